@@ -30,6 +30,14 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(TOTAL)
 
 
+def widest_gap(first: str, second: str) -> Column:
+    """Aggregate: the largest distance between any value of one amount and any of the other; none counts as 0.
+
+    It lies between their extremes, so no rows need to be paired.
+    """
+    return F.greatest(or_zero(F.max(first)) - or_zero(F.min(second)), or_zero(F.max(second)) - or_zero(F.min(first)))
+
+
 def beyond_tolerance(difference: Column | str, tolerance: float) -> Column:
     return F.abs(difference) > exact(tolerance)
 

@@ -42,17 +42,15 @@ def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> C
     return F.when(~text.isin(*markers), text) if markers else text
 
 
-def parse_value(text: Column, data_type: DataType, date_format: str | None = None) -> Column:
+def parse_value(text: Column, data_type: DataType) -> Column:
     """Text as a value of ``data_type``, or null if it is not one.
 
-    Stricter than a cast, which would take "12.0" for an id, "2024" for a date and "1d" for a number.
-    Money is rounded half away from zero. Dates are yyyy-MM-dd unless ``date_format`` says otherwise.
+    Stricter than a cast, which would take "-12" for an id, "2024" for a date and "1d" for a number.
+    Money is rounded half away from zero.
     """
     if isinstance(data_type, LongType):
         return F.when(text.rlike(_ID), text.try_cast(data_type))
     if isinstance(data_type, DateType):
-        if date_format:
-            return F.try_to_date(text, date_format)
         return F.when(text.rlike(_ISO_DATE), text.try_cast(data_type))
     if isinstance(data_type, DoubleType):
         number = text.try_cast(data_type)

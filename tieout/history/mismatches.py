@@ -5,21 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import beyond_tolerance
+from tieout.functions.amounts import beyond_tolerance, or_zero, widest_gap
 from tieout.operators.calendar import compare_with_previous_run, distinct_dates
-from tieout.operators.reconcile import widest_gaps
+from tieout.operators.frames import stack
 from tieout.policy import TOLERANCE
 from tieout.sources.schemas import DAILY_LEDGER, DAILY_ORIGINATION, LOAN_KEY
 from tieout.sources.tables import read_tables
 
-_DAILY_KEY = [*LOAN_KEY, "run_date"]
-
 
 def movement(daily_origination: DataFrame, daily_ledger: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per run date, the keys that are open, and how they compare with the run before."""
-    states = widest_gaps(daily_origination, daily_ledger, _DAILY_KEY).withColumn(
-        "state", beyond_tolerance("max_abs_difference", tolerance)
-    )
+    states = _daily_gaps(daily_origination, daily_ledger).withColumn("state", beyond_tolerance("gap", tolerance))
     was_open, is_open = F.coalesce("before", F.lit(False)), F.col("after")
     return (
         compare_with_previous_run(states, LOAN_KEY, distinct_dates(daily_origination, daily_ledger))
@@ -44,12 +40,12 @@ def aging(daily_origination: DataFrame, daily_ledger: DataFrame, tolerance: floa
     latest_first = F.lit(distinct_dates(daily_origination, daily_ledger)[::-1]).cast("array<date>")
     # A key has at most one entry per run date, so the calendar bounds its list.
     keys = (
-        widest_gaps(daily_origination, daily_ledger, _DAILY_KEY)
-        .where(beyond_tolerance("max_abs_difference", tolerance))
+        _daily_gaps(daily_origination, daily_ledger)
+        .where(beyond_tolerance("gap", tolerance))
         .groupBy(*LOAN_KEY)
         .agg(
             F.sort_array(F.collect_list("run_date"), asc=False).alias("open_dates"),
-            F.max_by("max_abs_difference", "run_date").alias("max_abs_difference"),
+            F.max_by("gap", "run_date").alias("max_abs_difference"),
         )
     )
     # Counting back, a key's open dates keep step with the calendar until its first break, and never again.
@@ -71,3 +67,12 @@ def aging(daily_origination: DataFrame, daily_ledger: DataFrame, tolerance: floa
 def mismatch_aging(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
     """Age the mismatches that are open in the latest run, and mark those that came back."""
     return aging(*read_tables(spark, data_dir, DAILY_ORIGINATION, DAILY_LEDGER), tolerance)
+
+
+def _daily_gaps(daily_origination: DataFrame, daily_ledger: DataFrame) -> DataFrame:
+    """Each key's largest absolute difference on each run date on which either book has it."""
+    amounts = stack(
+        daily_origination.select("run_date", *LOAN_KEY, or_zero("importeaprobado").alias("approved")),
+        daily_ledger.select("run_date", *LOAN_KEY, or_zero("saldocontable").alias("booked")),
+    )
+    return amounts.groupBy("run_date", *LOAN_KEY).agg(widest_gap("approved", "booked").alias("gap"))

@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
 from tieout.functions.risk import valid_rate
-from tieout.learning.features import (
-    approval_facts,
-    approval_features,
-    curve,
-    grade_indicators,
-    indicator,
-    log_odds,
-    relative_gap,
-)
+from tieout.learning.features import approval_features, curve, flags, has_each_grade, loan_facts, log_odds, relative_gap
 from tieout.learning.regression import is_held_out, predict_fraction
 from tieout.sources.schemas import FEEDS, LOAN_OUTCOMES, ORIGINATION, RISK
 from tieout.sources.tables import read_tables
 from tieout.workspace import stage
 
+# Where an unrated loan starts out, before the model has learned anything about such loans.
+_TYPICAL_PD = 0.05
+_LGD_KNOTS = (0, 0.5, 1)
 _GAP_KNOTS = (-1, -0.2, -0.02, 0, 0.02, 0.2, 1)
-_LAG_KNOTS = (-30, 0, 7, 30, 180)
 
 
 def default_probabilities(origination: DataFrame, ledger: DataFrame, risk: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -31,28 +25,34 @@ def default_probabilities(origination: DataFrame, ledger: DataFrame, risk: DataF
     It starts from the risk system's PD and corrects it by the books. A PD of exactly 0 or 1 is more often a
     placeholder than a forecast, so those loans count as unrated, and for them the grade gets its own weights.
     """
-    balances = ledger.groupBy("loanid").agg(
-        F.avg("saldocontable").cast("double").alias("balance"), F.min("fecha").alias("first_booked")
+    pd = F.col("pd")
+    facts = loan_facts(
+        origination,
+        ["loanid"],
+        [
+            ledger.select("loanid", "saldocontable"),
+            risk.select("loanid", "pd", "lgd"),
+            outcomes.select("loanid", "defaulted"),
+        ],
+        balance=F.max("saldocontable"),
+        pd=F.max(valid_rate("pd")),
+        lgd=F.max(valid_rate("lgd")),
+        defaulted=F.max("defaulted"),
     )
-    loans = stage(
-        approval_facts(origination, ["loanid"])
-        .join(balances, "loanid", "left")
-        .join(_ratings(risk), "loanid", "left")
-        .join(outcomes.select("loanid", "defaulted"), "loanid", "left")
-        .withColumn("held_out", is_held_out())
+    derived = {
+        "held_out": is_held_out(),
+        "pd_log_odds": F.when((pd > 0) & (pd < 1), log_odds(pd) - log_odds(F.lit(_TYPICAL_PD))),
+        "balance_gap": relative_gap(F.col("approved"), F.col("balance")),
+    }
+    loans = stage(facts.withColumns(derived))
+    unrated = F.isnull("pd_log_odds")
+    features = F.concat(
+        F.array(or_zero("pd_log_odds")),
+        flags(unrated, pd == 1, *(unrated & has_grade for has_grade in has_each_grade())),
+        approval_features(),
+        curve("lgd", _LGD_KNOTS),
+        curve("balance_gap", _GAP_KNOTS),
     )
-    pd = F.when((F.col("pd") > 0) & (F.col("pd") < 1), F.col("pd"))
-    unrated = indicator(pd.isNull())
-    features = [
-        or_zero(log_odds(pd)),
-        unrated,
-        indicator(F.col("pd") == 1),
-        *(unrated * grade for grade in grade_indicators()),
-        *approval_features(),
-        *curve(F.col("lgd"), (0, 0.5, 1)),
-        *curve(relative_gap(F.col("amount"), F.col("balance")), _GAP_KNOTS),
-        *curve(F.datediff("first_booked", "disbursed"), _LAG_KNOTS),
-    ]
     scored = predict_fraction(loans, features, F.col("defaulted") == 1, "binomial", into="default_probability")
     return scored.select("loanid", "held_out", "defaulted", "default_probability")
 
@@ -64,11 +64,8 @@ def default_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_lgd(origination: DataFrame, risk: DataFrame) -> DataFrame:
     """Every approved loan's observed LGD, the LGD that its amount, date and grade predict, and the one to use."""
-    loans = stage(
-        approval_facts(origination, ["loanid"])
-        .join(_ratings(risk).select("loanid", F.col("lgd").alias("observed_lgd")), "loanid", "left")
-        .withColumn("held_out", is_held_out())
-    )
+    facts = loan_facts(origination, ["loanid"], [risk.select("loanid", "lgd")], observed_lgd=F.max(valid_rate("lgd")))
+    loans = stage(facts.withColumn("held_out", is_held_out()))
     predicted = predict_fraction(loans, approval_features(), F.col("observed_lgd"), "gaussian", into="predicted_lgd")
     filled = F.coalesce("observed_lgd", "predicted_lgd")
     return predicted.select("loanid", "held_out", "observed_lgd", "predicted_lgd", filled.alias("filled_lgd"))
@@ -77,8 +74,3 @@ def impute_lgd(origination: DataFrame, risk: DataFrame) -> DataFrame:
 def missing_lgd_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate loss given default where it is missing or invalid, so that those mismatches need not score zero."""
     return impute_lgd(*read_tables(spark, data_dir, ORIGINATION, RISK))
-
-
-def _ratings(risk: DataFrame) -> DataFrame:
-    """Each loan's highest valid PD and LGD."""
-    return risk.groupBy("loanid").agg(*(F.max(valid_rate(name)).alias(name) for name in ("pd", "lgd")))

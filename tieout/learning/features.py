@@ -1,7 +1,7 @@
 """Model inputs built from dirty loan data.
 
-Features are fixed expressions, bounded and never null. So nothing about them is fitted, a wild value cannot
-dominate a model, and every loan gets a prediction whatever it lacks.
+Features come as arrays of fixed expressions, bounded and never null. So nothing about them is fitted, a wild
+value cannot dominate a model, and every loan gets a prediction whatever it lacks.
 """
 
 from __future__ import annotations
@@ -13,47 +13,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
+from tieout.operators.frames import stack
 
 GRADES = ("A", "B", "C", "D")
+DAYS_PER_YEAR = 365.25
 
 # Amounts bend the models at every quarter of a decade from a thousand to ten million.
 _LOG_AMOUNT_KNOTS = [3 + step / 4 for step in range(17)]
 # Disbursement dates count in years since 1970, which itself stands for an unknown date.
 _YEAR_KNOTS = (30, 40, 45, 48, 50, 52, 54, 56, 60, 70)
-_DAYS_PER_YEAR = 365.25
 
 
-def approval_facts(origination: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key. Of repeated approvals the greatest amount, latest date and worst grade count."""
+def loan_facts(origination: DataFrame, keys: Sequence[str], others: Sequence[DataFrame], **facts: Column) -> DataFrame:
+    """One row per approved key with its amount, date and grade, and further ``facts`` aggregated from ``others``.
+
+    Of repeated approvals the greatest amount, latest date and worst grade count. The tables are stacked, not
+    joined, so one shuffle serves them all and repeated keys never multiply.
+    """
+    grade = F.array_position(F.lit(list(GRADES)), F.upper(F.trim("riesgoasignado")))
+    approvals = origination.select(
+        *keys,
+        or_zero("importeaprobado").alias("approved"),
+        (F.nullif(F.unix_date("fechadesembolso"), F.lit(0)) / DAYS_PER_YEAR).alias("year"),
+        grade.alias("grade"),
+    )
     return (
-        origination.dropna(subset=list(keys))
+        stack(approvals, *others)
+        .dropna(subset=list(keys))
         .groupBy(*keys)
         .agg(
-            F.max("importeaprobado").cast("double").alias("amount"),
-            F.max("fechadesembolso").alias("disbursed"),
-            F.max(F.array_position(F.lit(list(GRADES)), F.upper(F.trim("riesgoasignado")))).alias("grade"),
+            *(F.max(name).alias(name) for name in ("approved", "year", "grade")),
+            *(fact.alias(name) for name, fact in facts.items()),
         )
+        .where(F.isnotnull("approved"))
+        .withColumn("log_amount", F.log10("approved"))
     )
 
 
-def approval_features() -> list[Column]:
-    """The features of ``approval_facts``."""
-    year = F.nullif(F.unix_date("disbursed"), F.lit(0)) / _DAYS_PER_YEAR
-    return [*curve(F.log10("amount"), _LOG_AMOUNT_KNOTS), *curve(year, _YEAR_KNOTS), *grade_indicators()]
+def approval_features() -> Column:
+    """The features of an approval, from ``loan_facts``."""
+    return F.concat(curve("log_amount", _LOG_AMOUNT_KNOTS), curve("year", _YEAR_KNOTS), flags(*has_each_grade()))
 
 
-def grade_indicators() -> list[Column]:
-    return [indicator(F.col("grade") == position) for position, _ in enumerate(GRADES, start=1)]
+def has_each_grade() -> list[Column]:
+    return [F.col("grade") == position for position, _ in enumerate(GRADES, start=1)]
 
 
-def indicator(condition: Column) -> Column:
-    return or_zero(condition.cast("double"))
+def flags(*conditions: Column) -> Column:
+    return F.array(*(or_zero(condition.cast("double")) for condition in conditions))
 
 
-def curve(value: Column, knots: Sequence[float]) -> list[Column]:
+def curve(name: str, knots: Sequence[float]) -> Column:
     """Features with which a linear model can draw any broken line through the knots, plus a missing-value flag."""
-    ramps = (or_zero(clamp((value - low) / (high - low), 0.0, 1.0)) for low, high in pairwise(knots))
-    return [indicator(value.isNull()), *ramps]
+    segments = F.lit([[float(low), float(high - low)] for low, high in pairwise(knots)])
+
+    def ramp(segment: Column) -> Column:
+        return F.least(F.greatest((F.col(name) - segment[0]) / segment[1], F.lit(0.0)), F.lit(1.0))
+
+    return F.concat(flags(F.isnull(name)), F.transform(segments, ramp))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

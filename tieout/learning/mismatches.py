@@ -7,13 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import beyond_tolerance, or_zero
+from tieout.functions.amounts import beyond_tolerance, or_zero, widest_gap
 from tieout.functions.risk import rate_or_zero
-from tieout.functions.text import folded
-from tieout.learning.features import approval_facts, approval_features, clamp, log_odds, relative_gap
+from tieout.learning.features import approval_features, clamp, loan_facts, log_odds, relative_gap
 from tieout.learning.regression import is_held_out, predict_fraction
 from tieout.operators.joins import lookup
-from tieout.operators.reconcile import widest_gaps
 from tieout.policy import TOLERANCE
 from tieout.sources.portfolio import read_enriched
 from tieout.sources.schemas import LEDGER, LOAN_KEY, ORIGINATION
@@ -28,20 +26,17 @@ _CENTER_PRIOR_LOANS = 30
 
 def propensities(origination: DataFrame, ledger: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each key in both books with its chance of a mismatch, judged by amount, date, grade and cost centre alone."""
-    labels = (
-        widest_gaps(origination, ledger)
-        .where(F.col("_merge") == "both")
-        .select(*LOAN_KEY, beyond_tolerance("max_abs_difference", tolerance).alias("mismatch"))
-    )
-    centers = ledger.groupBy(*LOAN_KEY).agg(folded(F.max("centrocosto")).alias("center"))
-    loans = stage(
-        approval_facts(origination, LOAN_KEY)
-        .join(labels, list(LOAN_KEY))
-        .join(centers, list(LOAN_KEY))
-        .withColumn("held_out", is_held_out())
+    center = F.xxhash64(F.lower(F.trim("centrocosto")))
+    facts = loan_facts(
+        origination,
+        LOAN_KEY,
+        [ledger.select(*LOAN_KEY, or_zero("saldocontable").alias("booked"), center.alias("center"))],
+        center=F.max("center"),
+        mismatch=beyond_tolerance(widest_gap("approved", "booked"), tolerance),
     )
+    loans = stage(facts.where(F.isnotnull("center")).withColumn("held_out", is_held_out()))
     loans = lookup(loans, stage(_center_effects(loans.where("not held_out"))), ["center"])
-    features = [or_zero("center_effect"), *approval_features()]
+    features = F.array_append(approval_features(), or_zero("center_effect"))
     scored = predict_fraction(loans, features, F.col("mismatch"), "binomial", into="mismatch_probability")
     return scored.select(*LOAN_KEY, "held_out", "mismatch", "mismatch_probability")
 

@@ -7,6 +7,7 @@ stretch the covariance until they look normal.
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -15,14 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
-from tieout.learning.features import clamp, relative_gap
+from tieout.learning.features import DAYS_PER_YEAR, clamp, relative_gap
 from tieout.operators.quantiles import flag_anomalies
 from tieout.policy import ANOMALY_QUANTILE
 from tieout.sources.portfolio import read_enriched
 from tieout.sources.schemas import LOAN_KEY
 from tieout.workspace import stage
 
-_REFITS = 2
+_TRIMMED_FITS = 2
 # Loans beyond this distance are left out of a refit; of normally distributed ones, that is one in a thousand.
 _TRIM_DISTANCE = 5.1
 # Differences in a trait below this are noise, even if nearly all loans agree on it exactly.
@@ -36,7 +37,7 @@ def traits() -> dict[str, Column]:
     pd, lgd = (clamp(F.col(name), -100.0, 100.0) for name in ("pd", "lgd"))
     return {
         "amount": F.asinh(F.coalesce(approved, booked)),
-        "disbursement_date": F.unix_date("fechadesembolso") / 365.25,
+        "disbursement_date": F.unix_date("fechadesembolso") / DAYS_PER_YEAR,
         "booking_lag": F.asinh(F.datediff("fecha", "fechadesembolso")),
         "balance_gap": relative_gap(approved, booked),
         "exposure_gap": relative_gap(F.col("ead"), F.coalesce(approved, booked)),
@@ -48,41 +49,50 @@ def traits() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class NormalLoan:
-    """The mean of each trait, and the inverse of their covariance."""
+    """The mean and covariance of the traits. A missing trait counts as average."""
 
     names: list[str]
     mean: np.ndarray
-    precision: np.ndarray
+    covariance: np.ndarray
 
     @classmethod
-    def fit(cls, loans: DataFrame, names: list[str]) -> NormalLoan:
-        """Two aggregations, whose results are a few dozen numbers. A missing trait counts as average."""
+    def learn(cls, loans: DataFrame, names: list[str]) -> NormalLoan:
         mean = np.array(loans.agg(*(or_zero(F.avg(name)) for name in names)).first())
-        deviations = _deviations(names, mean)
-        products = (first * second for first, second in combinations_with_replacement(deviations, 2))
-        upper = np.zeros((len(names), len(names)))
-        upper[np.triu_indices(len(names))] = loans.agg(*(or_zero(F.avg(product)) for product in products)).first()
-        covariance = upper + np.triu(upper, 1).T + _RESOLUTION**2 * np.eye(len(names))
-        return cls(names, mean, np.linalg.inv(covariance))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``anomaly_score``, and as ``main_trait`` the trait that contributes most to it."""
-
-        def add_up(values: Column) -> Column:
-            return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-        def contribution(deviation: Column, weights: Column) -> Column:
-            return deviation * add_up(F.zip_with("_deviations", weights, lambda other, weight: other * weight))
-
-        largest = F.array_position("_contributions", F.array_max("_contributions")).cast("int")
-        return (
-            rows.withColumn("_deviations", F.array(*_deviations(self.names, self.mean)))
-            .withColumn("_contributions", F.zip_with("_deviations", F.lit(self.precision.tolist()), contribution))
-            .withColumns(
-                {"anomaly_score": F.sqrt(add_up(F.col("_contributions"))), "main_trait": F.element_at(F.lit(self.names), largest)}
-            )
-            .drop("_deviations", "_contributions")
-        )
+        model = cls(names, mean, np.eye(len(names)))
+        model = model._refit(model.deviations(loans))
+        for _ in range(_TRIMMED_FITS):
+            model = model._refit(model.deviations(loans).where(model.distance() <= _TRIM_DISTANCE))
+        return model
+
+    def deviations(self, rows: DataFrame) -> DataFrame:
+        """Replace each trait by its deviation from the mean, which ``distance`` and ``main_trait`` work on."""
+        means = zip(self.names, self.mean.tolist())
+        return rows.withColumns({name: or_zero(F.col(name) - mean) for name, mean in means})
+
+    def distance(self) -> Column:
+        deviations = [F.col(name) for name in self.names]
+        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
+        # The matrix is lower triangular, so each row ends at the diagonal.
+        axes = (sum(map(operator.mul, deviations, row[: position + 1])) for position, row in enumerate(whitening))
+        return F.sqrt(sum(axis**2 for axis in axes))
+
+    def main_trait(self) -> Column:
+        """The trait that lies the most standard deviations from normal."""
+        spreads = zip(self.names, np.sqrt(np.diag(self.covariance)).tolist())
+        ranked = (F.struct((F.abs(name) / spread).alias("size"), F.lit(name).alias("trait")) for name, spread in spreads)
+        return F.greatest(*ranked)["trait"]
+
+    def _refit(self, deviations: DataFrame) -> NormalLoan:
+        """One aggregation, whose result is a few dozen sums."""
+        size = len(self.names)
+        products = (F.col(first) * F.col(second) for first, second in combinations_with_replacement(self.names, 2))
+        count, *sums = deviations.agg(F.count("*"), *map(F.sum, [*self.names, *products])).first()
+        if not count:
+            return self
+        shift, moments = np.array(sums[:size]) / count, np.zeros((size, size))
+        moments[np.triu_indices(size)] = np.array(sums[size:]) / count
+        covariance = moments + np.triu(moments, 1).T - np.outer(shift, shift)
+        return NormalLoan(self.names, self.mean + shift, covariance + _RESOLUTION**2 * np.eye(size))
 
 
 def odd_loans(enriched: DataFrame, quantile: float = ANOMALY_QUANTILE) -> DataFrame:
@@ -94,12 +104,10 @@ def odd_loans(enriched: DataFrame, quantile: float = ANOMALY_QUANTILE) -> DataFr
     names = list(traits())
     rows = stage(enriched.withColumns(traits()).select(*LOAN_KEY, "abs_difference", *names))
     loans = stage(rows.groupBy(*LOAN_KEY).agg(*(F.avg(name).alias(name) for name in names)))
-    normal = NormalLoan.fit(loans, names)
-    for _ in range(_REFITS):
-        normal = NormalLoan.fit(normal.score(loans).where(F.col("anomaly_score") <= _TRIM_DISTANCE), names)
-
+    normal = NormalLoan.learn(loans, names)
     scored = stage(
-        normal.score(flag_anomalies(rows, quantile))
+        normal.deviations(flag_anomalies(rows, quantile))
+        .withColumns({"anomaly_score": normal.distance(), "main_trait": normal.main_trait()})
         .groupBy(*LOAN_KEY)
         .agg(
             F.max(F.struct("anomaly_score", "main_trait")).alias("oddest"),
@@ -115,7 +123,3 @@ def odd_loans(enriched: DataFrame, quantile: float = ANOMALY_QUANTILE) -> DataFr
 def multivariate_anomalies(spark: SparkSession, data_dir: str, quantile: float = ANOMALY_QUANTILE) -> DataFrame:
     """Learn what normal loans look like across amounts, dates and risk figures, and flag the odd ones."""
     return odd_loans(read_enriched(spark, data_dir), quantile)
-
-
-def _deviations(names: list[str], mean: np.ndarray) -> list[Column]:
-    return [or_zero(F.col(name) - float(center)) for name, center in zip(names, mean)]

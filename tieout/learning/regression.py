@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +16,8 @@ HOLDOUT_ONE_IN = 5
 
 # The strength of the ridge penalty, in rows' worth of evidence; it fades as the training set grows.
 _PRIOR_ROWS = 20
+# Newton steps converge quadratically, so after a step this small the next would change nothing that matters.
+_WEIGHT_TOLERANCE = 0.02
 
 
 def is_held_out() -> Column:
@@ -24,26 +25,27 @@ def is_held_out() -> Column:
 
 
 def predict_fraction(
-    rows: DataFrame, features: Sequence[Column], label: Column, family: Literal["binomial", "gaussian"], into: str
+    rows: DataFrame, features: Column, label: Column, family: Literal["binomial", "gaussian"], into: str
 ) -> DataFrame:
     """Learn ``label`` from the rows that have one and are not ``held_out``; predict it, within 0 to 1, for all.
 
     A generalised linear model needs only a handful of passes, each summing a small matrix, and its fit does
-    not depend on partitioning. ``rows`` is read in every pass, so stage it first.
+    not depend on partitioning. ``rows`` is read several times, so stage it first.
     """
-    prepared = rows.withColumns({"_features": array_to_vector(F.array(*features)), "_label": label.cast("double")})
-    training = prepared.where(~F.col("held_out") & F.isnotnull("_label"))
-    num_rows, lowest, highest = training.agg(F.count("*"), F.min("_label"), F.max("_label")).first()
-    if lowest == highest:
-        return rows.withColumn(into, F.lit(0.5 if lowest is None else lowest))
-
-    learner = GeneralizedLinearRegression(
-        featuresCol="_features",
-        labelCol="_label",
-        predictionCol=into,
-        family=family,
-        regParam=_PRIOR_ROWS / num_rows,
-        tol=1e-3,
-    )
-    predicted = learner.fit(training).transform(prepared)
-    return predicted.withColumn(into, clamp(F.col(into), 0.0, 1.0)).drop("_features", "_label")
+    prepared = rows.withColumns({"_features": array_to_vector(features), "_label": label.cast("double")})
+    training = prepared.where(~F.col("held_out") & F.isnotnull("_label")).select("_features", "_label").persist()
+    try:
+        num_rows, lowest, highest = training.agg(F.count("*"), F.min("_label"), F.max("_label")).first()
+        if lowest == highest:
+            return rows.withColumn(into, F.lit(0.5 if lowest is None else lowest))
+        model = GeneralizedLinearRegression(
+            featuresCol="_features",
+            labelCol="_label",
+            predictionCol=into,
+            family=family,
+            regParam=_PRIOR_ROWS / num_rows,
+            tol=_WEIGHT_TOLERANCE,
+        ).fit(training)
+    finally:
+        training.unpersist()
+    return model.transform(prepared).withColumn(into, clamp(F.col(into), 0.0, 1.0)).drop("_features", "_label")

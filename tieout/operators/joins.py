@@ -4,13 +4,14 @@ Adaptive execution splits a skewed partition only on the preserved side of a one
 full outer join, which is the join a reconciliation needs. So hot keys are found in a sample and cut into
 slices: each of their rows goes to one slice, and their partners on the other side are copied to all.
 
-A row's slice follows from the partition it arrives in. Unlike a hash of the row, that also spreads
-identical copies; unlike a random number, it stays the same when a lost task runs again.
+A row's slice follows from its amounts and from the partition that it arrives in. Unlike a hash of the row
+alone, that also spreads identical copies; unlike a random number, it stays the same when a lost task runs again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_TASK = 50
 _MAX_SLICES_PER_PARTITION = 4
-_SLICE = "_slice"
 
 
 def equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,11 +42,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     ``how`` is inner, left, semi or anti. A table within Spark's broadcast threshold needs no shuffle.
     Otherwise ``rows`` is sampled first, so it should be cheap to read.
     """
-    hot = None if fits_broadcast(table) else _hot_keys(keys, rows)
+    hot = None if fits_broadcast(table) else _HotKeys.find(keys, rows)
     if hot is None:
         return equi_join(rows, table, keys, how)
-    sliced = equi_join(_sliced(rows, hot, keys, "left"), _sliced(table, hot, keys, "right"), [*keys, _SLICE], how)
-    return sliced.drop(_SLICE, "_left_copies", "_right_copies")
+    return hot.join(rows, table, how).drop("_left_copies", "_right_copies")
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,67 +62,82 @@ def balanced_join(
 ) -> DataFrame:
     """``equi_join`` for sides that may both have hot keys; ``how`` is inner, left, right or full.
 
-    Both sides are sampled first. If ``left`` is costly to compute, pass as ``left_keys`` a cheap frame
-    that has the same keys in about the same numbers, and no others.
+    Both sides are sampled first. If ``left`` is costly to compute and the join is inner or left, pass as
+    ``left_keys`` a cheap frame that has its keys in about the same numbers.
     """
     broadcastable = {"inner": (left, right), "left": (right,), "right": (left,), "full": ()}[how]
-    if any(map(fits_broadcast, broadcastable)):
-        return equi_join(left, right, keys, how)
-    hot = _hot_keys(keys, left if left_keys is None else left_keys, right)
+    sampled_left = left if left_keys is None or how in ("right", "full") else left_keys
+    hot = None if any(map(fits_broadcast, broadcastable)) else _HotKeys.find(keys, sampled_left, right)
     if hot is None:
         return equi_join(left, right, keys, how)
-    sliced = equi_join(_sliced(left, hot, keys, "left"), _sliced(right, hot, keys, "right"), [*keys, _SLICE], how)
     # A row was copied only because its key was seen on the other side, so it has a partner in some slice.
     # Copies that landed in an empty slice must not pass for unpaired rows.
     paired = F.isnotnull("_left_copies") & F.isnotnull("_right_copies")
     uncopied = F.coalesce("_left_copies", "_right_copies") == 1
-    return sliced.where(paired | uncopied).drop(_SLICE, "_left_copies", "_right_copies")
-
-
-def _hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> DataFrame | None:
-    """The keys too heavy for one task, with the number of slices for each side; None if there are none."""
-    sides = [side.select(*keys) for side in (left, right) if side is not None]
-    if all(fits_one_task(side) for side in sides):
-        return None
-
-    spark = left.sparkSession
-    task_rows = rows_per_task(spark)
-    task_hits = min(_SAMPLED_ROWS_PER_TASK, task_rows)
-    max_slices = _MAX_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def slices(hits: Column) -> Column:
-        return F.least(F.greatest(F.ceil(hits / task_hits), F.lit(1)), F.lit(max_slices))
-
-    left_hits, right_hits = F.col("_left_hits"), F.col("_right_hits")
-    output_hits = F.greatest(left_hits, F.lit(1.0)) * F.greatest(right_hits, F.lit(1.0))
-    hot = (
-        stack(*(side.withColumn("_is_left", F.lit(position == 0)) for position, side in enumerate(sides)))
-        .sample(fraction=task_hits / task_rows, seed=0)
-        .groupBy(*keys)
-        .agg(F.count_if("_is_left").alias("_left_hits"), F.count_if(~F.col("_is_left")).alias("_right_hits"))
-        .where(output_hits > task_hits)
-        .orderBy(output_hits.desc())
-        .limit(MAX_HOT_KEYS)
-        # The heavier side is cut by the size of the output, which is larger still if both sides repeat the key.
-        .select(
-            *keys,
-            slices(F.when(left_hits >= right_hits, output_hits).otherwise(left_hits)).alias("_left_slices"),
-            slices(F.when(left_hits < right_hits, output_hits).otherwise(right_hits)).alias("_right_slices"),
+    return hot.join(left, right, how).where(paired | uncopied).drop("_left_copies", "_right_copies")
+
+
+@dataclass(frozen=True)
+class _HotKeys:
+    """The keys too heavy for one task. ``table`` has each with its ``_left_slices`` and ``_right_slices``."""
+
+    keys: Sequence[str]
+    table: DataFrame
+    sides_cut: frozenset[str]
+
+    @classmethod
+    def find(cls, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> _HotKeys | None:
+        sides = [side.select(*keys) for side in (left, right) if side is not None]
+        if all(map(fits_one_task, sides)):
+            return None
+
+        spark = left.sparkSession
+        task_rows = rows_per_task(spark)
+        task_hits = min(_SAMPLED_ROWS_PER_TASK, task_rows)
+        max_slices = _MAX_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+        def slices(hits: Column) -> Column:
+            return F.least(F.greatest(F.ceil(hits / task_hits), F.lit(1)), F.lit(max_slices))
+
+        left_hits, right_hits = F.col("_left_hits"), F.col("_right_hits")
+        output_hits = F.greatest(left_hits, F.lit(1.0)) * F.greatest(right_hits, F.lit(1.0))
+        heaviest = (
+            stack(*(side.withColumn("_is_left", F.lit(side is sides[0])) for side in sides))
+            .sample(fraction=task_hits / task_rows, seed=0)
+            .groupBy(*keys)
+            .agg(F.count_if("_is_left").alias("_left_hits"), F.count_if(~F.col("_is_left")).alias("_right_hits"))
+            .where(output_hits > task_hits)
+            .orderBy(output_hits.desc())
+            .limit(MAX_HOT_KEYS)
+            # The heavier side is cut by the size of the output, which is larger still if both sides repeat the key.
+            .select(
+                *keys,
+                slices(F.when(left_hits >= right_hits, output_hits).otherwise(left_hits)).alias("_left_slices"),
+                slices(F.when(left_hits < right_hits, output_hits).otherwise(right_hits)).alias("_right_slices"),
+            )
+        )
+        # Fixed as constants, so that both sides and any repeated task slice by the same list.
+        found = heaviest.toArrow()
+        if not found.num_rows:
+            return None
+        sides_cut = frozenset(side for side in ("left", "right") if max(found[f"_{side}_slices"].to_pylist()) > 1)
+        return cls(keys, spark.createDataFrame(found, heaviest.schema), sides_cut)
+
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        """Join cell by cell. ``_left_copies`` and ``_right_copies`` tell to how many cells each row went."""
+        left, right = self._place(left, "left", "right"), self._place(right, "right", "left")
+        return equi_join(left, right, [*self.keys, "_cell"], how).drop("_cell")
+
+    def _place(self, rows: DataFrame, side: str, other: str) -> DataFrame:
+        """Put one side on each hot key's grid of left slices by right slices. Other keys get cell 0."""
+        amounts = [f"`{name}`" for name, kind in rows.dtypes if kind.startswith("decimal")]
+        salt = F.hash(F.spark_partition_id(), *amounts) if side in self.sides_cut else F.lit(0)
+        cell = F.col("_left_slice") * F.col("_right_slices") + F.col("_right_slice")
+        return (
+            equi_join(rows, F.broadcast(self.table), self.keys, "left")
+            .withColumn(f"_{side}_slice", F.pmod(salt, F.col(f"_{side}_slices")))
+            .withColumn(f"_{other}_slice", F.explode_outer(F.sequence(F.lit(0), F.col(f"_{other}_slices") - 1)))
+            .withColumn("_cell", F.coalesce(cell, F.lit(0)))
+            .withColumn(f"_{side}_copies", F.coalesce(f"_{other}_slices", F.lit(1)))
+            .drop("_left_slice", "_right_slice", "_left_slices", "_right_slices")
         )
-    )
-    # Fixed as constants, so that both sides and any repeated task slice by the same list.
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
-
-
-def _sliced(rows: DataFrame, hot: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    """Place one side on each hot key's grid of left slices by right slices. Other keys get cell 0."""
-    other = "right" if side == "left" else "left"
-    cell = F.col("_left_slice") * F.col("_right_slices") + F.col("_right_slice")
-    return (
-        equi_join(rows, F.broadcast(hot), keys, "left")
-        .withColumn(f"_{side}_slice", F.pmod(F.spark_partition_id(), F.col(f"_{side}_slices")))
-        .withColumn(f"_{other}_slice", F.explode_outer(F.sequence(F.lit(0), F.col(f"_{other}_slices") - 1)))
-        .withColumns({_SLICE: F.coalesce(cell, F.lit(0)), f"_{side}_copies": F.coalesce(f"_{other}_slices", F.lit(1))})
-        .drop("_left_slice", "_right_slice", "_left_slices", "_right_slices")
-    )

@@ -123,27 +123,13 @@ def enrich(
     Rows pair only if they also agree on the ``within`` columns, such as the run date of daily extracts.
     """
     loan = ["loanid", *within]
-    reconciled = reconcile(origination, ledger, tolerance, keys=[*LOAN_KEY, *within])
-    book_keys = stack(origination.select(*loan), ledger.select(*loan))
-    return with_risk_score(with_pd_bucket(attach_risk(reconciled, risk, keys=loan, book_keys=book_keys)))
-
-
-def widest_gaps(origination: DataFrame, ledger: DataFrame, keys: Sequence[str] = LOAN_KEY) -> DataFrame:
-    """One row per key with ``_merge`` and ``max_abs_difference``, the largest among its reconciled rows.
-
-    The widest gap lies between the extremes of the two books, so no rows need to be paired.
-    """
-    amounts = stack(
-        origination.select(*keys, or_zero("importeaprobado").alias("approved")),
-        ledger.select(*keys, or_zero("saldocontable").alias("booked")),
-    )
-    return amounts.groupBy(*keys).agg(
-        provenance(F.count("approved") > 0, F.count("booked") > 0).alias("_merge"),
-        F.greatest(
-            or_zero(F.max("approved")) - or_zero(F.min("booked")),
-            or_zero(F.max("booked")) - or_zero(F.min("approved")),
-        ).alias("max_abs_difference"),
-    )
+    paired = pair_books(origination, ledger, [*LOAN_KEY, *within])
+    rated = attach_risk(paired, risk, keys=loan, book_keys=stack(origination.select(*loan), ledger.select(*loan)))
+    # The differences are worked out last, so that they do not travel through the shuffle of the second join.
+    compared = compare_amounts(rated, tolerance)
+    risk_start = len(paired.columns)
+    order = [*rated.columns[:risk_start], "difference", "abs_difference", "mismatch", *rated.columns[risk_start:]]
+    return with_risk_score(with_pd_bucket(compared.select(*(f"`{name}`" for name in dict.fromkeys(order)))))
 
 
 def _suffix_shared(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from tieout.workspace import output_folder, scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
+Period = Literal["day", "week", "month", "quarter"]
+
 _STAMP = ("change_id", "changed_at", "received_at")
 _STAMP_SCHEMA = "change_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz"
 
@@ -55,8 +58,8 @@ class ChangeFedTable(ABC):
         with scratch_scope(self.spark):
             self._apply(self._table.next_batch_id(), unapplied_changes(changes, self._table.read_versions()))
 
-    def catch_up(self, feed: DataFrame, period: str = "month") -> None:
-        """Merge the feed in order of receipt, one batch per day, week or month.
+    def catch_up(self, feed: DataFrame, period: Period = "month") -> None:
+        """Merge the feed in order of receipt, one batch per calendar period.
 
         After a stop it resumes with the period of the last change applied, which may have grown since.
         """
@@ -109,7 +112,7 @@ class StoredReconciliation(ChangeFedTable):
 
 
 def ledger_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "month"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = "month"
 ) -> DataFrame:
     """Keep a stored ledger current by merging its change feed, with deletes, repeats and late changes."""
     ledger, feed = read_tables(spark, data_dir, LEDGER, LEDGER_CHANGES)
@@ -123,7 +126,7 @@ def incremental_reconciliation(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    period: str = "month",
+    period: Period = "month",
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Keep the published reconciliation current as the ledger changes, redoing only the loans that changed."""

@@ -81,26 +81,33 @@ def tie_back(origination: DataFrame, ledger: DataFrame, risk: DataFrame) -> Data
     A book's row appears once per partner in the other book and per risk row of its loan, at least once. A
     risk row appears once per reconciled row of its loan. So key counts alone give the output's totals.
     """
-    keys = _stack_sources(origination, ledger, risk).groupBy(*LOAN_KEY).agg(
-        *(F.struct(_rows_of(feed).alias("rows"), _total_of(feed).alias("amount")).alias(feed) for feed in FEEDS)
+    approvals, entries = F.col("approvals"), F.col("entries")
+    keys = _stack_sources(origination, ledger).groupBy(*LOAN_KEY).agg(
+        _rows_of(ORIGINATION).alias("approvals"),
+        _rows_of(LEDGER).alias("entries"),
+        _total_of(ORIGINATION).alias("approved"),
+        _total_of(LEDGER).alias("booked"),
     )
 
-    def after_pairing(feed: str, partners: Column) -> Column:
-        rows, amount, copies = F.col(f"{feed}.rows"), F.col(f"{feed}.amount"), F.greatest(partners, F.lit(1))
+    def after_pairing(rows: Column, amount: str, partners: Column) -> Column:
+        copies = F.greatest(partners, F.lit(1))
         return F.struct(
             F.sum(rows).alias("rows"),
             F.sum(amount).alias("amount"),
             F.sum(rows * copies).alias("paired_rows"),
-            F.sum(amount * copies).alias("paired_amount"),
+            F.sum(F.when(copies > 1, F.col(amount) * (copies - 1))).alias("repeated_amount"),
             F.sum(F.when(copies > 1, rows)).alias("multiplied_rows"),
-        ).alias(feed)
-
-    approvals, entries = F.col(f"{ORIGINATION}.rows"), F.col(f"{LEDGER}.rows")
-    loans = keys.groupBy("loanid").agg(
-        after_pairing(ORIGINATION, entries),
-        after_pairing(LEDGER, approvals),
-        after_pairing(RISK, F.lit(1)),
-        F.sum(F.greatest(approvals * entries, approvals, entries)).alias("reconciled_rows"),
+        )
+
+    loans = (
+        stack(keys, risk.select("loanid", F.lit(1).alias("ratings"), "ead"))
+        .groupBy("loanid")
+        .agg(
+            after_pairing(approvals, "approved", entries).alias(ORIGINATION),
+            after_pairing(entries, "booked", approvals).alias(LEDGER),
+            after_pairing(F.col("ratings"), "ead", F.lit(1)).alias(RISK),
+            or_zero(F.sum(F.greatest(approvals * entries, approvals, entries))).alias("reconciled_rows"),
+        )
     )
 
     def after_risk(feed: str, copies: Column) -> Column:
@@ -110,7 +117,7 @@ def tie_back(origination: DataFrame, ledger: DataFrame, risk: DataFrame) -> Data
             or_zero(F.sum(source.rows)).alias("input_rows"),
             total(source.amount).alias("input_total"),
             or_zero(F.sum(source.paired_rows * copies)).alias("output_rows"),
-            total(source.paired_amount * copies).alias("output_total"),
+            total((source.amount + or_zero(source.repeated_amount)) * copies).alias("output_total"),
             or_zero(F.sum(F.when(copies == 0, source.rows))).alias("dropped_rows"),
             or_zero(F.sum(F.when(copies > 1, source.rows).otherwise(source.multiplied_rows))).alias("multiplied_rows"),
         )

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, DateType, LongType, StringType
 
-from tieout.functions.text import MISSING_MARKERS, null_if_missing, parse_value
+from tieout.functions.text import null_if_missing
 from tieout.sources.schemas import LOAN_KEY, SCHEMAS, require_columns
 
 # RFC 4180: quotes are doubled, quoted fields may span lines, and spaces belong to the value.
@@ -36,7 +36,7 @@ class CsvFormat:
     """How values are written in a set of files.
 
     Attributes:
-        date_format: A Spark date pattern; by default yyyy-MM-dd.
+        date_format: A Spark date pattern; by default ISO dates, ignoring any time of day.
         text_ids: Loan and customer ids are text, such as "L-0042", rather than digits.
         verbatim_text: In text columns, markers such as "NA" are values and only an empty field is missing.
         lenient: A malformed value becomes null instead of stopping the job.
@@ -70,8 +70,17 @@ def _typed(table: str, name: str, csv_format: CsvFormat) -> Column:
         return field if csv_format.verbatim_text else null_if_missing(field)
 
     text = null_if_missing(field)
-    value = parse_value(field, data_type, csv_format.date_format)
+    value = _cast(text, data_type, csv_format.date_format)
     if csv_format.lenient:
         return value
     complaint = F.concat(F.lit(f"{table}.{name} is not a valid {data_type.simpleString()}: "), text)
     return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
+
+
+def _cast(text: Column, data_type: DataType, date_format: str | None) -> Column:
+    if isinstance(data_type, DateType) and date_format:
+        return F.try_to_date(text, date_format)
+    if isinstance(data_type, LongType):
+        # Tools that hold a column with gaps as floats export the id 101 as 101.0.
+        return F.coalesce(text.try_cast(data_type), F.regexp_replace(text, r"\.0+$", "").try_cast(data_type))
+    return text.try_cast(data_type)
