@@ -1,4 +1,4 @@
-"""Comparing Spark results with their SQL specifications and with each other."""
+"""Comparing results with their SQL specifications, and stopping jobs half-way."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame
 
+from tieout.sinks.batches import BatchLog
 from tieout.sources.schemas import SCHEMAS
 from tieout.specs import spec_sql
 
@@ -52,19 +54,30 @@ def assert_meets_spec(result: DataFrame, name: str, data_dir: str | Path) -> Non
     assert_same_rows(rows_of(result), query(data_dir, sql))
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
 @contextlib.contextmanager
-def settings(spark: SparkSession, changed: dict[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
+def stopped_while_writing(table: str, batch_id: int) -> Iterator[None]:
+    """Expect the block to die half-way through one batch of a table: its files are there, but it is not complete."""
+    write = BatchLog.write
+
+    def dying_write(log: BatchLog, current_id: int, rows: DataFrame) -> DataFrame:
+        if current_id == batch_id and log.path.endswith(table):
+            unmarked = rows.to(log.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            unmarked.parquet(f"{log.path}/batch={batch_id}")
+            raise Stopped("stopped on purpose")
+        return write(log, current_id, rows)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(BatchLog, "write", dying_write)
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """Spark names every file that it writes anew, so an unchanged set means that nothing was rewritten."""
+    return set(folder.rglob("part-*"))
 
 
 def _sort_key(row: tuple) -> tuple:
