@@ -40,7 +40,8 @@ def traits() -> dict[str, Column]:
         "disbursement_date": F.unix_date("fechadesembolso") / DAYS_PER_YEAR,
         "booking_lag": F.asinh(F.datediff("fecha", "fechadesembolso")),
         "balance_gap": relative_gap(approved, booked),
-        "exposure_gap": relative_gap(F.col("ead"), F.coalesce(approved, booked)),
+        # The exposure may follow either book; it is odd only if it follows neither.
+        "exposure_gap": F.least(*(F.abs(relative_gap(F.col("ead"), amount)) for amount in (approved, booked))),
         "provision_gap": relative_gap(F.col("provision"), pd * lgd * F.col("ead")),
         "pd": F.asinh(pd * 1000),
         "lgd": F.asinh(lgd),

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from typing import Literal
 
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,19 +37,32 @@ def predict_fraction(
     not depend on partitioning. ``rows`` is read several times, so stage it first.
     """
     prepared = rows.withColumns({"_features": array_to_vector(features), "_label": label.cast("double")})
-    training = prepared.where(~F.col("held_out") & F.isnotnull("_label")).select("_features", "_label").persist()
+    training = prepared.where(~F.col("held_out") & F.isnotnull("_label")).select("_features", "_label")
+    if training.isEmpty():
+        return rows.withColumn(into, F.lit(0.5))
+
+    training.persist()
     try:
-        num_rows, lowest, highest = training.agg(F.count("*"), F.min("_label"), F.max("_label")).first()
-        if lowest == highest:
-            return rows.withColumn(into, F.lit(0.5 if lowest is None else lowest))
-        model = GeneralizedLinearRegression(
-            featuresCol="_features",
+        num_rows, mean_label, label_varies, extremes = training.agg(
+            F.count("*"),
+            F.avg("_label"),
+            F.min("_label") < F.max("_label"),
+            Summarizer.metrics("min", "max").summary(F.col("_features")),
+        ).first()
+        # A constant feature cannot be told from the intercept, and would make the equations singular.
+        varying = np.flatnonzero(extremes.min.toArray() < extremes.max.toArray()).tolist() if label_varies else []
+        if not varying:
+            return rows.withColumn(into, F.lit(mean_label))
+        select_varying = VectorSlicer(inputCol="_features", outputCol="_varying", indices=varying)
+        regression = GeneralizedLinearRegression(
+            featuresCol="_varying",
             labelCol="_label",
             predictionCol=into,
             family=family,
             regParam=_PRIOR_ROWS / num_rows,
             tol=_WEIGHT_TOLERANCE,
-        ).fit(training)
+        )
+        model = Pipeline(stages=[select_varying, regression]).fit(training)
     finally:
         training.unpersist()
-    return model.transform(prepared).withColumn(into, clamp(F.col(into), 0.0, 1.0)).drop("_features", "_label")
+    return model.transform(prepared).select(*rows.columns, clamp(F.col(into), 0.0, 1.0).alias(into))
