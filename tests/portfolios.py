@@ -128,7 +128,7 @@ class MessyPortfolio:
     """
 
     AMOUNTS = ("0", "24.13", "1024.13", "1024.14", "1000", "2000", "2500.50", "3000", "-500", "-2000", "250000")
-    CENTERS = ("Norte", "norte", "Norte ", "Río", "Río", 'Canal "B", Sur', " ", "", "NA")
+    CENTERS = ("Norte", "norte", "Norte ", "Río", "Ri\u0301o", 'Canal "B", Sur', " ", "", "NA")
     RATES = (0.0, -0.0, 0.005, 0.01, 0.02, 0.03, 0.07, 0.0701, 0.45, 1.0, 4.5, -0.1, NAN)
     RUN_DATES = tuple(date(2025, 3, day) for day in (20, 21, 24, 25, 26, 27))
     HOT_KEY = (7, 3)

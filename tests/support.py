@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import math
+import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -54,6 +55,17 @@ def assert_meets_spec(result: DataFrame, name: str, data_dir: str | Path) -> Non
     assert_same_rows(rows_of(result), query(data_dir, sql))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_plan_scales(frame: DataFrame) -> None:
+    """No join of everything with everything, no row-at-a-time Python, and no window over a single partition."""
+    plan = plan_of(frame)
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.* Sort .*\n)?.*Exchange SinglePartition", plan), plan
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

@@ -12,7 +12,7 @@ from tests.portfolios import MessyPortfolio, write_tables
 from tests.support import assert_same_rows, query, rows_of
 from tieout.anomalies import approx_difference_quantiles
 from tieout.quality import approx_distinct_loans, frequent_ledger_loans
-from tieout.quality.sketches import flooding_loans
+from tieout.quality.sketches import distinct_estimates, distinct_sketches, flooding_loans
 from tieout.sources.schemas import DAILY_LEDGER
 from tieout.specs import spec_sql
 
@@ -30,7 +30,8 @@ def test_quantile_estimates_occur_and_are_close_in_rank(spark, data_dir):
         groups[True, None].append(value)
 
     estimates = rows_of(approx_difference_quantiles(spark, data_dir))
-    assert_same_rows((row[:3] for row in estimates), [(*group, level) for group in groups for level in (0.5, 0.9, 0.99)])
+    expected_keys = [(*group, level) for group in groups for level in (0.5, 0.9, 0.99)]
+    assert_same_rows((row[:3] for row in estimates), expected_keys)
     for all_centers, center, level, num_rows, estimate in estimates:
         values = groups[all_centers, center]
         assert num_rows == len(values)
@@ -54,6 +55,18 @@ def test_distinct_estimates(spark, data_dir):
         assert row[3:] == pytest.approx(truth[row[:3]], rel=0.05)
 
 
+def test_large_distinct_estimates_do_not_depend_on_repeats_or_partitioning(spark):
+    ledger = spark.range(60_000, numPartitions=1).selectExpr(
+        "date '2025-03-31' as run_date", "'Sur' as centrocosto", "id as loanid", "cast(null as bigint) as clienteid"
+    )
+    once, twice = (
+        distinct_estimates(distinct_sketches(rows)).drop("num_rows").first()
+        for rows in (ledger, ledger.union(ledger).repartition(5))
+    )
+    assert once == twice
+    assert (once.loans, once.customers_to_date) == (pytest.approx(60_000, rel=0.05), 0)
+
+
 def test_to_date_estimates_need_no_earlier_extracts(spark, tmp_path, messy_dir):
     extracts, cut = MessyPortfolio(seed=1).tables()[DAILY_LEDGER], MessyPortfolio.RUN_DATES[3]
     earlier = write_tables(tmp_path / "earlier", {DAILY_LEDGER: [row for row in extracts if row[0] <= cut]})

@@ -22,7 +22,8 @@ from tieout.specs import spec_sql
 
 def auc(labels: pd.Series, scores: pd.Series) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    pairs_in_order = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * (len(labels) - positives))
 
 
 def altered_where_held_out(rows, column, value):
@@ -37,7 +38,8 @@ def messy(spark, messy_dir):
 def test_the_default_model_beats_the_risk_systems_pd(spark, sample_root):
     data_dir = str(sample_root / "sf0.1")
     loans = learning.default_model(spark, data_dir).toPandas().dropna(subset="defaulted")
-    pds = dict(query(data_dir, "SELECT loanid, max(pd) FROM riesgo WHERE NOT isnan(pd) AND pd BETWEEN 0 AND 1 GROUP BY 1"))
+    highest_pds = "SELECT loanid, max(pd) FROM riesgo WHERE NOT isnan(pd) AND pd BETWEEN 0 AND 1 GROUP BY loanid"
+    pds = dict(query(data_dir, highest_pds))
     test, base_rate = loans[loans.held_out], loans.defaulted[~loans.held_out].mean()
 
     assert auc(test.defaulted, test.default_probability) > auc(test.defaulted, test.loanid.map(pds).fillna(0)) + 0.02
@@ -47,9 +49,12 @@ def test_the_default_model_beats_the_risk_systems_pd(spark, sample_root):
 def test_every_messy_loan_is_scored_without_looking_at_held_out_outcomes(messy, messy_dir):
     *feeds, outcomes = messy
     scored = default_probabilities(*feeds, outcomes)
-    expected = "SELECT DISTINCT loanid, loanid % 5 = 0, defaulted FROM originacion LEFT JOIN loan_outcomes USING (loanid)"
+    expected = """
+        SELECT DISTINCT loanid, loanid % 5 = 0, defaulted
+        FROM originacion LEFT JOIN loan_outcomes USING (loanid) WHERE loanid IS NOT NULL
+    """
     in_range = scored.where("default_probability between 0 and 1").drop("default_probability")
-    assert_same_rows(rows_of(in_range), query(messy_dir, f"{expected} WHERE loanid IS NOT NULL"))
+    assert_same_rows(rows_of(in_range), query(messy_dir, expected))
 
     rescored = default_probabilities(*feeds, altered_where_held_out(outcomes, "defaulted", 1))
     assert_same_rows(rows_of(rescored.drop("defaulted")), rows_of(scored.drop("defaulted")))
@@ -64,7 +69,8 @@ def test_with_nothing_to_tell_apart_the_prediction_is_constant(messy, condition,
 
 def test_mismatch_propensity_beats_ranking_by_amount(spark, sample_dir):
     test = learning.mismatch_propensity(spark, sample_dir).where("held_out").toPandas()
-    amounts = dict(query(sample_dir, "SELECT loanid, coalesce(max(importeaprobado), 0)::DOUBLE FROM originacion GROUP BY 1"))
+    highest_amounts = "SELECT loanid, coalesce(max(importeaprobado), 0)::DOUBLE FROM originacion GROUP BY loanid"
+    amounts = dict(query(sample_dir, highest_amounts))
     assert auc(test.mismatch, test.mismatch_probability) > auc(test.mismatch, test.loanid.map(amounts)) + 0.03
     assert test.mismatch_probability.mean() == pytest.approx(test.mismatch.mean(), abs=0.03)
 
@@ -115,7 +121,8 @@ def test_clusters_are_compact_and_settled(spark, sample_dir):
 def test_every_mismatch_gets_coordinates_and_a_cluster(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     expected = f"""
-        SELECT loanid, clienteid, log10(abs_difference), difference / (abs(importeaprobado) + abs(saldocontable))::DOUBLE,
+        SELECT loanid, clienteid, log10(abs_difference),
+               difference / (abs(importeaprobado) + abs(saldocontable))::DOUBLE,
                least(greatest(coalesce(pd, 0), 0), 1)
         FROM ({spec_sql("enriched_rows")}) WHERE mismatch
     """
@@ -149,5 +156,5 @@ def test_planted_oddities_are_found_although_their_books_agree(spark):
 
 def test_every_messy_key_gets_a_finite_anomaly_score(spark, messy_dir):
     scored = learning.multivariate_anomalies(spark, messy_dir).where("anomaly_score between 0 and 1e6")
-    keys = query(messy_dir, "SELECT loanid, clienteid FROM originacion UNION SELECT loanid, clienteid FROM contabilidad")
-    assert_same_rows(rows_of(scored.select("loanid", "clienteid")), keys)
+    keys = "SELECT loanid, clienteid FROM originacion UNION SELECT loanid, clienteid FROM contabilidad"
+    assert_same_rows(rows_of(scored.select("loanid", "clienteid")), query(messy_dir, keys))

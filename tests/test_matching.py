@@ -48,12 +48,8 @@ def greedy_pairs(items):
 
 def random_items(seed, count, groups=(0, 0, 0, 1, 2)):
     draw = random.Random(seed)
-    return sorted(
-        {
-            (draw.choice(groups), draw.random() < 0.5, draw.randrange(9), draw.randrange(-3, 5), draw.randrange(-14, 25))
-            for _ in range(count)
-        }
-    )
+    fields = (groups, (True, False), range(9), range(-3, 5), range(-14, 25))
+    return sorted({tuple(map(draw.choice, fields)) for _ in range(count)})
 
 
 def pairs_in_task(items, is_crowded, slice_rows):

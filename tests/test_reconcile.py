@@ -109,7 +109,8 @@ def test_nan_rates_are_missing_rates(spark):
 
 def test_the_largest_amounts_do_not_overflow(spark):
     most = Decimal("9999999999999999.99")
-    origination, ledger = frame(spark, ORIGINATION, [(1, 1, None, most, "A")]), frame(spark, LEDGER, [(1, 1, None, -most, "")])
+    origination = frame(spark, ORIGINATION, [(1, 1, None, most, "A")])
+    ledger = frame(spark, LEDGER, [(1, 1, None, -most, "")])
     assert rows_of(reconcile(origination, ledger).select("abs_difference")) == [(2 * most,)]
 
 

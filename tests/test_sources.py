@@ -6,8 +6,8 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.portfolios import EDGE_CSV, NAN, frame, write_csv_files
 from tests.support import assert_same_rows, rows_of
@@ -36,7 +36,7 @@ def test_a_csv_folder_reads_like_a_parquet_folder(spark, tmp_path, edge_dir):
 
 def test_columns_bind_by_name_and_markers_mean_missing(spark, tmp_path):
     text = (
-        "﻿Nota,CENTROCOSTO,SaldoContable,fecha,ClienteID,LoanID\r\n"
+        "\ufeffNota,CENTROCOSTO,SaldoContable,fecha,ClienteID,LoanID\r\n"
         '"two\nlines", Sur ,1.005,2024-02-29 10:30:00,101.0,007\r\n'
         "None,NA,N/A,null,nan,\r\n"
     )
@@ -72,12 +72,14 @@ def test_missing_columns_are_named(spark, tmp_path):
 
 
 def test_conform_accepts_other_types_and_case(spark):
-    rows = literal_frame(spark, [("L1", NAN, 0.5, 10.005, 3)], "LoanID string, PD double, LGD float, EAD double, Provision int")
-    assert rows_of(conform(rows, RISK)) == [("L1", None, 0.5, Decimal("10.01"), Decimal("3.00"))]
+    schema = "LoanID string, PD double, LGD float, EAD double, Provision double"
+    conformed = conform(literal_frame(spark, [("L1", None, 0.5, 10.005, NAN)], schema), RISK)
+    assert rows_of(conformed) == [("L1", None, 0.5, Decimal("10.01"), None)]
 
 
 def test_csv_reports_read_back_exactly(spark, tmp_path):
-    texts = [None, "", " ", " a ", "NA", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#", "Málaga", "x" * 30_000]
+    texts = [None, "", " ", " a ", "NA", '"', '""', 'a,"b"', "a\nb", "a\r\nb", "a\rb"]
+    texts += ["\\", '\\"', "#", "Málaga", "x" * 30_000]
     rows = [(text, DAY, Decimal("-0.10"), 0.1 + 0.2, True) for text in texts] + [(None,) * 5]
     table = literal_frame(spark, rows, "text string, day date, amount decimal(38,2), rate double, flag boolean")
     assert_same_rows(rows_of(write_csv(table, str(tmp_path / "report"))), rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -59,6 +60,7 @@ def test_a_late_change_splits_extends_and_closes_episodes(spark, tmp_path):
 
 def test_with_an_interval_a_job_keeps_picking_up_files(spark, tmp_path):
     changes, out = MessyPortfolio(seed=3).tables()[LEDGER_CHANGES], tmp_path / "out"
+    monitor = partial(streaming.stream_center_daily_quality, spark, str(tmp_path), str(out))
 
     def wait_for_batch(batch_id):
         deadline = time.monotonic() + 60
@@ -68,7 +70,7 @@ def test_with_an_interval_a_job_keeps_picking_up_files(spark, tmp_path):
 
     deliver(tmp_path, LEDGER_CHANGES, changes[::2])
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(streaming.stream_center_daily_quality, spark, str(tmp_path), str(out), interval="1 second")
+        running = pool.submit(monitor, interval="1 second")
         try:
             wait_for_batch(0)
             deliver(tmp_path, LEDGER_CHANGES, changes[1::2])
@@ -79,5 +81,5 @@ def test_with_an_interval_a_job_keeps_picking_up_files(spark, tmp_path):
         assert_meets_spec(running.result(), "stream_center_daily_quality", tmp_path)
 
     written = data_files(out)
-    streaming.stream_center_daily_quality(spark, str(tmp_path), str(out))
+    monitor()
     assert data_files(out) == written

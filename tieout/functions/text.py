@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, LongType
@@ -38,8 +36,8 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    return F.when(~text.isin(*markers), text) if markers else text
+def null_if_missing(text: Column) -> Column:
+    return F.when(~F.array_contains(F.lit(list(MISSING_MARKERS)), text), text)
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:

@@ -32,7 +32,8 @@ def month_end_totals(
     """One row per basis and end of a month in which the ledger changed."""
     month_ends = distinct_dates(changes, column=F.last_day("changed_at"))
     states = stage(_states(changes))
-    spans = stack(_opening_spans(origination, ledger, states, tolerance), _changed_spans(origination, states, tolerance))
+    opening = _opening_spans(origination, ledger, states, tolerance)
+    spans = stack(opening, _changed_spans(origination, states, tolerance))
 
     covered = F.filter(
         F.lit(month_ends).cast("array<date>"),

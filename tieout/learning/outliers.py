@@ -80,7 +80,7 @@ class NormalLoan:
     def main_trait(self) -> Column:
         """The trait that lies the most standard deviations from normal."""
         spreads = zip(self.names, np.sqrt(np.diag(self.covariance)).tolist())
-        ranked = (F.struct((F.abs(name) / spread).alias("size"), F.lit(name).alias("trait")) for name, spread in spreads)
+        ranked = (F.struct(F.abs(name) / spread, F.lit(name).alias("trait")) for name, spread in spreads)
         return F.greatest(*ranked)["trait"]
 
     def _refit(self, deviations: DataFrame) -> NormalLoan:

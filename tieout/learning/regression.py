@@ -1,4 +1,4 @@
-"""The supervised learner behind the models, and the split that keeps some loans back to judge it by."""
+"""The supervised learner behind the models, and the split that keeps some loans back to test it on."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import equi_join, lookup
+from tieout.operators.joins import equi_join, lookup, rows_with_keys
 from tieout.sources.schemas import LOAN_KEY
 from tieout.workspace import stage
 
@@ -29,9 +29,20 @@ def latest_changes(changes: DataFrame, by: Sequence[str] = LOAN_KEY) -> DataFram
     return changes.groupBy(*by).agg(F.max(F.struct(*CHANGE_ORDER, *payload)).alias("winner")).select(*by, "winner.*")
 
 
+def unseen_changes(changes: DataFrame, seen: DataFrame) -> DataFrame:
+    """One copy of each change whose id is not in ``seen``.
+
+    Copies agree on ``changed_at``, so only the part of ``seen`` from the same days is read.
+    """
+    day = F.to_date("changed_at")
+    first_day, day_after = changes.agg(F.min(day), F.max(day) + 1).first()
+    same_days = seen.where((F.col("changed_at") >= first_day) & (F.col("changed_at") < day_after))
+    return changes.distinct().join(rows_with_keys(same_days, changes, ["change_id"]), "change_id", "anti")
+
+
 def unapplied_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """The winning change of each key, unless ``applied`` has that change or a later one for the key."""
-    winners = stage(latest_changes(changes), applied.sparkSession)
+    winners = stage(latest_changes(changes))
     known = (
         lookup(applied.where(F.isnotnull("change_id")), winners.select(*LOAN_KEY), LOAN_KEY, "semi")
         .groupBy(*LOAN_KEY)

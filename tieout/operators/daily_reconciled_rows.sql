@@ -5,7 +5,9 @@ SELECT coalesce(o.run_date, l.run_date) AS run_date,
        coalesce(o.importeaprobado, 0) AS importeaprobado,
        coalesce(l.saldocontable, 0) AS saldocontable,
        l.centrocosto,
-       CASE WHEN l.run_date IS NULL THEN 'left_only' WHEN o.run_date IS NULL THEN 'right_only' ELSE 'both' END AS _merge,
+       CASE WHEN l.run_date IS NULL THEN 'left_only'
+            WHEN o.run_date IS NULL THEN 'right_only'
+            ELSE 'both' END AS _merge,
        (coalesce(o.importeaprobado, 0)::DECIMAL(19, 2) - coalesce(l.saldocontable, 0))::DECIMAL(19, 2) AS difference,
        abs(difference) AS abs_difference,
        abs(difference) > 1000 AS mismatch

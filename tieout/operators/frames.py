@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def add_up(partial_totals: DataFrame, *by: str) -> DataFrame:
+    """Sum every column other than ``by``, keeping its name."""
+    return partial_totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in partial_totals.drop(*by).columns))
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few constant rows as a local relation, which needs no Python worker and has a known size."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

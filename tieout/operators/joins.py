@@ -94,22 +94,25 @@ class _HotKeys:
         spark = left.sparkSession
         task_rows = rows_per_task(spark)
         task_hits = min(_SAMPLED_ROWS_PER_TASK, task_rows)
+        fraction = task_hits / task_rows
         max_slices = _MAX_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
         def slices(hits: Column) -> Column:
             return F.least(F.greatest(F.ceil(hits / task_hits), F.lit(1)), F.lit(max_slices))
 
         left_hits, right_hits = F.col("_left_hits"), F.col("_right_hits")
-        output_hits = F.greatest(left_hits, F.lit(1.0)) * F.greatest(right_hits, F.lit(1.0))
+        # A key that both sides repeat multiplies out. One hit on each side may be an ordinary key's luck.
+        multiplied = F.when(left_hits + right_hits > 2, left_hits * (right_hits / fraction))
+        output_hits = F.greatest(left_hits, right_hits, multiplied)
         heaviest = (
             stack(*(side.withColumn("_is_left", F.lit(side is sides[0])) for side in sides))
-            .sample(fraction=task_hits / task_rows, seed=0)
+            .sample(fraction=fraction, seed=0)
             .groupBy(*keys)
             .agg(F.count_if("_is_left").alias("_left_hits"), F.count_if(~F.col("_is_left")).alias("_right_hits"))
             .where(output_hits > task_hits)
             .orderBy(output_hits.desc())
             .limit(MAX_HOT_KEYS)
-            # The heavier side is cut by the size of the output, which is larger still if both sides repeat the key.
+            # The heavier side is cut by the size of the output, the lighter one only by its own.
             .select(
                 *keys,
                 slices(F.when(left_hits >= right_hits, output_hits).otherwise(left_hits)).alias("_left_slices"),

@@ -98,8 +98,8 @@ def _with_choices(items: DataFrame, by: Sequence[str], max_gap: int, max_lag: in
             ),
         )
     )
-    replies = choices.select(
-        *by, "link", (~F.col("is_left")).alias("is_left"), F.lit(True).alias("mutual"), F.col("runner_up").alias("rival")
+    replies = choices.select(*by, "link", "is_left", F.col("runner_up").alias("rival")).withColumns(
+        {"is_left": ~F.col("is_left"), "mutual": F.lit(True)}
     )
     answered = choices.join(replies, [*by, "link", "is_left"], "left")
     beats_rival = F.isnull("rival") | (F.struct("best.gap", *ITEM) < F.col("rival"))

@@ -2,7 +2,8 @@ WITH o AS (SELECT COLUMNS(* EXCLUDE nota)::VARCHAR FROM originacion),
 l AS (SELECT COLUMNS(* EXCLUDE nota)::VARCHAR FROM contabilidad),
 -- Adding zero turns -0.0 into 0.0 before the rates become text.
 r AS (SELECT COLUMNS(*)::VARCHAR
-      FROM (SELECT * REPLACE (if(isnan(pd), NULL, pd) + 0.0 AS pd, if(isnan(lgd), NULL, lgd) + 0.0 AS lgd) FROM riesgo)),
+      FROM (SELECT * REPLACE (if(isnan(pd), NULL, pd) + 0.0 AS pd, if(isnan(lgd), NULL, lgd) + 0.0 AS lgd)
+            FROM riesgo)),
 counts AS (
     SELECT source, column_name, value, count(*) AS n
     FROM (SELECT 'originacion' AS source, * FROM o UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.calendar import distinct_dates
@@ -14,6 +14,7 @@ from tieout.sources.tables import read_table
 from tieout.workspace import output_folder
 
 FLOODING_SHARE = 0.002
+_MERGE_SHARDS = 512
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _LOG2_REGISTERS = 14
@@ -27,12 +28,18 @@ def flooding_loans(ledger: DataFrame, share: float = FLOODING_SHARE) -> DataFram
     With 20 / ``share`` counters that is under a quarter of ``share``, so the cut can lie at three quarters.
     """
     counters, most_reported = math.ceil(20 / share), math.ceil(2 / share)
-    return (
+    # The tasks' sketches are merged in two steps, so that no task has to take in all of them.
+    shards = (
         ledger.where(F.isnotnull("loanid"))
-        .agg(
-            F.call_function("approx_top_k", F.col("loanid"), F.lit(most_reported), F.lit(counters)).alias("heaviest"),
-            F.count("*").alias("total_rows"),
-        )
+        .withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS)
+        .groupBy("shard")
+        .agg(F.expr(f"approx_top_k_accumulate(loanid, {counters})").alias("sketch"), F.count("*").alias("num_rows"))
+    )
+    heaviest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})")
+    return (
+        # Grouped, because combining no sketches at all is an error.
+        shards.groupBy(F.lit(LEDGER))
+        .agg(heaviest.alias("heaviest"), F.sum("num_rows").alias("total_rows"))
         .select(F.inline("heaviest").alias("loanid", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") > 0.75 * share * F.col("total_rows"))
     )
@@ -55,14 +62,15 @@ def distinct_sketches(daily_ledger: DataFrame) -> DataFrame:
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """The daily and to-date estimates, from the sketches alone."""
     to_date = Window.partitionBy("centrocosto").orderBy("run_date")
-    return sketches.withColumns(
-        {
-            "loans": F.hll_sketch_estimate("loans"),
-            "customers": F.hll_sketch_estimate("customers"),
-            "loans_to_date": F.hll_sketch_estimate(F.hll_union_agg("loans").over(to_date)),
-            "customers_to_date": F.hll_sketch_estimate(F.hll_union_agg("customers").over(to_date)),
-        }
+
+    def estimate(sketch: Column) -> Column:
+        # A sketch that was never merged estimates by the order of its rows; after a union only the values count.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+    merged = sketches.withColumns(
+        {f"{name}_to_date": F.hll_union_agg(name).over(to_date) for name in ("loans", "customers")}
     )
+    return merged.withColumns({name: estimate(F.col(name)) for name, kind in merged.dtypes if kind == "binary"})
 
 
 def approx_distinct_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -47,11 +47,12 @@ def project_buckets(daily_risk: DataFrame, runs: int = PROJECTED_RUNS) -> DataFr
         return or_zero(F.sum(F.when(condition, F.col("num_loans")))).cast("double")
 
     def share(before: str, after: str) -> Column:
-        observed = F.try_divide(loans((origin == before) & (target == after)), loans((origin == before) & (target != ABSENT)))
-        return F.coalesce(observed, F.lit(float(before == after)))
+        moves = (origin == before) & (target != ABSENT)
+        return F.coalesce(F.try_divide(loans(moves & (target == after)), loans(moves)), F.lit(float(before == after)))
 
+    is_last_run = F.col("run_date").isin(run_dates[-1:])
     chain = _count_moves(rated, run_dates).agg(
-        F.array(*(loans(F.col("run_date").isin(run_dates[-1:]) & (target == name)) for name in PD_BUCKETS)).alias("start"),
+        F.array(*(loans(is_last_run & (target == bucket)) for bucket in PD_BUCKETS)).alias("start"),
         F.array(*(F.array(*(share(before, after) for before in PD_BUCKETS)) for after in PD_BUCKETS)).alias("inflows"),
     )
 

@@ -1,4 +1,6 @@
-WITH valid AS (SELECT run_date, pd, ${pd_bucket_label} AS pd_bucket FROM riesgo_daily WHERE NOT isnan(pd) AND pd BETWEEN 0 AND 1),
+WITH valid AS (
+    SELECT run_date, pd, ${pd_bucket_label} AS pd_bucket FROM riesgo_daily WHERE NOT isnan(pd) AND pd BETWEEN 0 AND 1
+),
 baseline AS (SELECT * FROM valid WHERE run_date = (SELECT min(run_date) FROM valid)),
 later AS (SELECT * FROM valid WHERE run_date > (SELECT min(run_date) FROM valid)),
 -- Each later date's rows together with the baseline's.

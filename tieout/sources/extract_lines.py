@@ -37,38 +37,39 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     keep their ``raw_line``, and ``detail`` says what is wrong with them.
     """
     schema = SCHEMAS[feed]
-    split = lines.where(F.col("feed") == feed).withColumns(
-        {"_names": header_names(), "_fields": csv_fields(F.col("raw_line"))}
+    texts = {name: f"_{name}" for name in schema.names}
+    positions = {text: F.array_position("_names", name).cast("int") - 1 for name, text in texts.items()}
+    # Each step is a projection of its own. Nested, the steps would repeat each other in the generated code,
+    # and make it too long for the JVM to compile.
+    typed = (
+        lines.where(F.col("feed") == feed)
+        .withColumns({"_names": header_names(), "_fields": csv_fields(F.col("raw_line"))})
+        .withColumns({text: F.get("_fields", position) for text, position in positions.items()})
+        .withColumns({text: unquote(F.col(text)) for text in texts.values()})
+        .withColumns({text: null_if_missing(F.col(text)) for text in texts.values()})
+        .withColumns({name: parse_value(F.col(text), schema[name].dataType) for name, text in texts.items()})
     )
-    fields = split.withColumns(
-        {f"_{name}": F.get("_fields", F.array_position("_names", name).cast("int") - 1) for name in schema.names}
-    )
-    texts = fields.withColumns({f"_{name}": null_if_missing(unquote(F.col(f"_{name}"))) for name in schema.names})
-    typed = texts.withColumns({field.name: parse_value(F.col(f"_{field.name}"), field.dataType) for field in schema})
-
-    ill_typed = (F.when(F.isnotnull(f"_{name}") & F.isnull(name), name) for name in schema.names)
-    faults = typed.withColumns(
-        {
-            "_lacking": F.array_join(F.array_except(F.lit(schema.names), "_names"), ","),
-            "_broken": F.when(F.isnull("_fields"), "broken quoting")
-            .when(F.size("_fields") > F.size("_names"), "surplus fields")
-            .otherwise(""),
-            "_ill_typed": F.concat_ws(",", *ill_typed),
-        }
-    )
-    status, detail = F.when(~has_content(), EMPTY), F.when(~has_content(), F.lit(None))
-    for verdict, finding in ((BAD_HEADER, "_lacking"), (BAD_LINE, "_broken"), (BAD_VALUE, "_ill_typed")):
-        found = F.col(finding) != ""
-        status, detail = status.when(found, verdict), detail.when(found, F.col(finding))
-
-    return faults.withColumns({"status": status.otherwise(ACCEPTED), "detail": detail}).select(
-        "line_id",
-        "feed",
-        "file_name",
-        "status",
-        "detail",
-        F.when(is_rejected(), F.col("raw_line")).alias("raw_line"),
-        *(F.when(F.col("status") == ACCEPTED, F.col(name)).alias(name) for name in schema.names),
+    ill_typed = (F.when(F.isnotnull(text) & F.isnull(name), name) for name, text in texts.items())
+    has_surplus = F.size("_fields") > F.size("_names")
+    findings = {
+        BAD_HEADER: F.array_join(F.array_except(F.lit(schema.names), "_names"), ","),
+        BAD_LINE: F.when(F.isnull("_fields"), "broken quoting").when(has_surplus, "surplus fields"),
+        BAD_VALUE: F.concat_ws(",", *ill_typed),
+    }
+    first_fault = F.coalesce(*(F.when(F.col(fault) != "", fault) for fault in findings), F.lit(ACCEPTED))
+    status = F.col("status")
+    return (
+        typed.withColumns(findings)
+        .withColumn("status", F.when(has_content(), first_fault).otherwise(EMPTY))
+        .select(
+            "line_id",
+            "feed",
+            "file_name",
+            "status",
+            F.coalesce(*(F.when(status == fault, F.col(fault)) for fault in findings)).alias("detail"),
+            F.when(is_rejected(), F.col("raw_line")).alias("raw_line"),
+            *(F.when(status == ACCEPTED, F.col(name)).alias(name) for name in schema.names),
+        )
     )
 
 

@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import nan_to_null
 from tieout.sources.csv_files import read_csv
 from tieout.sources.schemas import LOAN_KEY, SCHEMAS, require_columns
 from tieout.workspace import list_paths, run_together
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input with its required columns checked and typed, NaN as null, and extra columns passed through."""
+    """One input with its required columns checked and typed, and extra columns passed through."""
     parquet, csv = f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"
     if list_paths(spark, csv) and not list_paths(spark, parquet):
         return read_csv(spark, csv, table)
@@ -29,7 +28,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Bring rows from any source into the shape of ``table``. Ids keep their type, since they are only matched."""
     require_columns(table, rows.columns)
-    rows = nan_to_null(rows.toDF(*(name.lower() for name in rows.columns)))
+    rows = rows.toDF(*(name.lower() for name in rows.columns))
     casts = {
         field.name: F.col(field.name).cast(field.dataType)
         for field in SCHEMAS[table]

@@ -1,9 +1,13 @@
 """Structured Streaming jobs over the change feed and the deliveries.
 
-A reconciliation may not lose a record for being late, so no job sets a watermark. Each gives the same result
-for any batching, order of arrival or restart. All take the same options: with an ``interval`` such as
-"1 minute" a job keeps running, and without one it works through the input that is there and returns its
-table; ``files_per_batch`` limits the size of a batch. Run again with the same ``output_dir``, a job resumes.
+A reconciliation may not lose a record for being late, so no job sets a watermark, and nothing that a job has
+seen can ever be forgotten. That much does not belong in the executors' state stores. It is kept in Parquet
+tables, which a batch reads with pruning and joins without skew. Each job gives the same result for any
+batching, order of arrival or restart.
+
+All take the same options. With an ``interval`` such as "10 minutes" a job keeps running; without one it works
+through the input that is there and returns its table. ``files_per_batch`` limits the size of a batch. Run
+again with the same ``output_dir``, a job resumes.
 """
 
 from tieout.streaming.alerts import stream_mismatch_alerts

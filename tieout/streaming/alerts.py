@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators.changes import is_delete
+from tieout.operators.changes import is_delete, unseen_changes
 from tieout.operators.joins import balanced_join, rows_with_keys
 from tieout.operators.reconcile import attach_risk, compare_amounts, with_risk_score
 from tieout.policy import TOLERANCE
 from tieout.sinks.batches import BatchLog
-from tieout.sources.schemas import LEDGER_CHANGES, LOAN_KEY, ORIGINATION, RISK
+from tieout.sources.schemas import LEDGER_CHANGES, LOAN_KEY, ORIGINATION, RISK, SCHEMAS
 from tieout.sources.tables import read_tables, stream_table
 from tieout.streaming.runner import run_stream
 from tieout.workspace import output_folder, run_together, stage
@@ -20,7 +20,9 @@ ALERT_SCHEMA = """
 """
 
 
-def raise_alerts(changes: DataFrame, origination: DataFrame, risk: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def raise_alerts(
+    changes: DataFrame, origination: DataFrame, risk: DataFrame, tolerance: float = TOLERANCE
+) -> DataFrame:
     """The mismatches among new balances, scored. ``changes`` is read several times.
 
     The two large tables are first cut down to the changed loans, so a small batch does not shuffle them.
@@ -44,12 +46,13 @@ def stream_mismatch_alerts(
 ) -> DataFrame:
     """Append a risk-scored alert as soon as a ledger change puts a loan outside the tolerance."""
     folder = f"{output_folder(spark, output_dir)}/mismatch_alerts"
+    journal = BatchLog(spark, f"{folder}/journal", SCHEMAS[LEDGER_CHANGES])
     alerts = BatchLog(spark, f"{folder}/alerts", ALERT_SCHEMA)
 
     def write_batch(batch_id: int, changes: DataFrame) -> None:
-        origination, risk = read_tables(spark, data_dir, ORIGINATION, RISK)
-        alerts.write(batch_id, raise_alerts(stage(changes, spark), origination, risk, tolerance))
+        news = journal.write(batch_id, unseen_changes(changes, journal.read(before=batch_id)))
+        alerts.write(batch_id, raise_alerts(news, *read_tables(spark, data_dir, ORIGINATION, RISK), tolerance))
 
     new_balances = stream_table(spark, data_dir, LEDGER_CHANGES, files_per_batch).where(~is_delete())
-    run_stream(new_balances.dropDuplicates(["change_id"]), write_batch, folder, interval)
+    run_stream(new_balances, write_batch, folder, interval)
     return alerts.read()

@@ -1,7 +1,7 @@
 """Matching approvals with their ledger entries while both stream in.
 
-Without a watermark, a stream-stream join would hold both books in the state store, and a busy key's rows in
-one partition of it. So what has arrived is kept in Parquet tables, and each batch is joined against those.
+Each batch joins its new approvals with all entries so far, and its new entries with the earlier approvals.
+So every pair forms exactly once, in the batch that brings its second half.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ def booked_pairs(
     disbursed = F.col("fechadesembolso")
     due = approvals.withColumn("period", F.explode(F.sequence(period(disbursed), period(disbursed + booking_days))))
     dated = entries.where(F.isnotnull("fecha")).withColumn("period", period(F.col("fecha")))
-    pairs = balanced_join(due, dated, [*LOAN_KEY, "period"]).where(F.datediff("fecha", disbursed).between(0, booking_days))
+    in_time = F.datediff("fecha", disbursed).between(0, booking_days)
+    pairs = balanced_join(due, dated, [*LOAN_KEY, "period"]).where(in_time)
     return compare_amounts(pairs, tolerance).withColumn("booked", F.lit(True))
 
 

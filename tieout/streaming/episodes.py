@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import beyond_tolerance
-from tieout.operators.changes import CHANGE_ORDER, change_position
+from tieout.operators.changes import CHANGE_ORDER, change_position, unseen_changes
 from tieout.operators.frames import stack
 from tieout.operators.joins import lookup
 from tieout.operators.running_totals import running_totals
@@ -80,12 +80,12 @@ def stream_mismatch_episodes(
     episodes = KeyedTable(spark, f"{folder}/episodes", EPISODE_SCHEMA, ["first_change_id"])
 
     def write_batch(batch_id: int, changes: DataFrame) -> None:
-        arrivals = gaps.write(batch_id, with_gap(stage(changes, spark), read_table(spark, data_dir, ORIGINATION)))
         history = gaps.read(before=batch_id)
+        news = stage(unseen_changes(changes.drop("fecha", "centrocosto", "received_at"), history))
+        arrivals = gaps.write(batch_id, with_gap(news, read_table(spark, data_dir, ORIGINATION)))
         redone = stage(unsettled_history(history, arrivals, tolerance)) if batch_id else history
         withdrawn = redone.where(beyond_tolerance("gap", tolerance)).select(F.col("change_id").alias("first_change_id"))
         episodes.replace(batch_id, find_episodes(stack(arrivals, redone), tolerance), cleared=withdrawn)
 
-    changes = stream_table(spark, data_dir, LEDGER_CHANGES, files_per_batch).dropDuplicates(["change_id"])
-    run_stream(changes, write_batch, folder, interval)
+    run_stream(stream_table(spark, data_dir, LEDGER_CHANGES, files_per_batch), write_batch, folder, interval)
     return episodes.read()

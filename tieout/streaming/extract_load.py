@@ -5,9 +5,8 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tieout.operators.frames import stack
+from tieout.operators.frames import add_up, stack
 from tieout.sinks.batches import BatchLog
 from tieout.sources.extract_lines import accepted_rows, line_counts, parse_feed, rejected_lines
 from tieout.sources.schemas import EXTRACT_LINES, FEEDS, SCHEMAS
@@ -32,7 +31,7 @@ class FeedLoader:
         self.controls = BatchLog(spark, f"{folder}/line_counts/{feed}", CONTROL_SCHEMA)
 
     def write_batch(self, batch_id: int, lines: DataFrame) -> None:
-        parsed = stage(parse_feed(lines, self.feed), self.spark)
+        parsed = stage(parse_feed(lines, self.feed))
         run_together(
             self.spark,
             lambda: self.accepted.write(batch_id, accepted_rows(parsed, self.feed)),
@@ -57,5 +56,4 @@ def stream_extract_load(
 
     run_stream(stream_table(spark, data_dir, EXTRACT_LINES, files_per_batch), write_batch, folder, interval)
     # A file's lines may be spread over several batches, each with control figures of its own.
-    controls = stack(*(loader.controls.read() for loader in loaders))
-    return controls.groupBy("feed", "file_name").agg(*(F.sum(name).alias(name) for name in controls.columns[2:]))
+    return add_up(stack(*(loader.controls.read() for loader in loaders)), "feed", "file_name")

@@ -5,27 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.changes import is_delete
-from tieout.sinks.batches import KeyedTable
-from tieout.sources.schemas import LEDGER_CHANGES
+from tieout.operators.changes import is_delete, unseen_changes
+from tieout.operators.frames import add_up, stack
+from tieout.sinks.batches import BatchLog, KeyedTable
+from tieout.sources.schemas import LEDGER_CHANGES, SCHEMAS
 from tieout.sources.tables import stream_table
 from tieout.streaming.runner import run_stream
 from tieout.workspace import output_folder
 
+_GROUP = ("change_date", "centrocosto")
+QUALITY_SCHEMA = """
+    change_date date, centrocosto string, num_changes bigint, num_deletes bigint, num_negative_saldo bigint,
+    num_missing_saldo bigint, num_late bigint
+"""
+
 
 def daily_quality(changes: DataFrame) -> DataFrame:
-    """Counts per day of change and cost centre, each change counting once. Works on a table or a stream."""
+    """Counts of distinct changes per cost centre and day on which they were made."""
     change_date = F.to_date("changed_at")
-    return (
-        changes.dropDuplicates(["change_id"])
-        .groupBy(change_date.alias("change_date"), "centrocosto")
-        .agg(
-            F.count("*").alias("num_changes"),
-            F.count_if(is_delete()).alias("num_deletes"),
-            F.count_if(~is_delete() & (F.col("saldocontable") < 0)).alias("num_negative_saldo"),
-            F.count_if(~is_delete() & F.isnull("saldocontable")).alias("num_missing_saldo"),
-            F.count_if(F.to_date("received_at") > change_date).alias("num_late"),
-        )
+    return changes.groupBy(change_date.alias("change_date"), "centrocosto").agg(
+        F.count("*").alias("num_changes"),
+        F.count_if(is_delete()).alias("num_deletes"),
+        F.count_if(~is_delete() & (F.col("saldocontable") < 0)).alias("num_negative_saldo"),
+        F.count_if(~is_delete() & F.isnull("saldocontable")).alias("num_missing_saldo"),
+        F.count_if(F.to_date("received_at") > change_date).alias("num_late"),
     )
 
 
@@ -38,7 +41,12 @@ def stream_center_daily_quality(
 ) -> DataFrame:
     """Monitor the ledger feed per day and cost centre for negative balances, missing balances and late arrivals."""
     folder = f"{output_folder(spark, output_dir)}/center_daily_quality"
-    counts = daily_quality(stream_table(spark, data_dir, LEDGER_CHANGES, files_per_batch))
-    stored = KeyedTable(spark, f"{folder}/counts", counts.schema, ["change_date", "centrocosto"])
-    run_stream(counts, stored.replace, folder, interval, output_mode="update")
-    return stored.read()
+    journal = BatchLog(spark, f"{folder}/journal", SCHEMAS[LEDGER_CHANGES])
+    counts = KeyedTable(spark, f"{folder}/counts", QUALITY_SCHEMA, _GROUP)
+
+    def write_batch(batch_id: int, changes: DataFrame) -> None:
+        added = daily_quality(journal.write(batch_id, unseen_changes(changes, journal.read(before=batch_id))))
+        counts.replace(batch_id, add_up(stack(counts.read(before=batch_id, only=added), added), *_GROUP))
+
+    run_stream(stream_table(spark, data_dir, LEDGER_CHANGES, files_per_batch), write_batch, folder, interval)
+    return counts.read()

@@ -16,8 +16,7 @@ def with_gap(changes: DataFrame, origination: DataFrame) -> DataFrame:
 
     ``changes`` is read several times.
     """
-    approved = (
-        rows_with_keys(origination, changes, LOAN_KEY).groupBy(*LOAN_KEY).agg(F.max("importeaprobado").alias("approved"))
-    )
+    approvals = rows_with_keys(origination, changes, LOAN_KEY)
+    approved = approvals.groupBy(*LOAN_KEY).agg(F.max("importeaprobado").alias("approved"))
     gap = F.abs(or_zero("approved") - or_zero(F.when(~is_delete(), F.col("saldocontable"))))
     return lookup(changes, approved, LOAN_KEY).withColumn("gap", gap).drop("approved")

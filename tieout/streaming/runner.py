@@ -10,13 +10,9 @@ from tieout.workspace import scratch_scope
 
 
 def run_stream(
-    stream: DataFrame,
-    write_batch: Callable[[int, DataFrame], object],
-    folder: str,
-    interval: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, write_batch: Callable[[int, DataFrame], None], folder: str, interval: str | None = None
 ) -> None:
-    """Hand every micro-batch to ``write_batch``, keeping the stream's progress and state below ``folder``.
+    """Hand every micro-batch to ``write_batch``, keeping the stream's progress below ``folder``.
 
     After a failure Spark delivers the last batch again, with the same id and rows. ``write_batch`` must then
     write the same again, which holds if it reads only batches before that id and writes only under it.
@@ -26,7 +22,7 @@ def run_stream(
         with scratch_scope(stream.sparkSession):
             write_batch(batch_id, batch)
 
-    writer = stream.writeStream.foreachBatch(write_in_scope).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(write_in_scope)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{folder}/_progress")
     try:

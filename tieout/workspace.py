@@ -66,14 +66,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark)
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them read back from shared storage.
 
     This cuts the lineage and survives lost executors, as a checkpoint does. Later steps can also prune
-    columns, and Spark sees the true size when it decides on a broadcast. Pass ``spark`` to continue in
-    that session, such as when leaving the restricted session of a streaming batch.
+    columns, and Spark sees the true size when it decides on a broadcast.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
