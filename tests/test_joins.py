@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
+from tieout import stage
 from tieout.operators import joins
 from tieout.operators.frames import literal_frame
 from tieout.operators.joins import balanced_join, lookup
@@ -74,17 +75,20 @@ def test_lookup(strained_spark, how):
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("in_one_file", [False, True])
 @pytest.mark.parametrize("hot_side", ["left", "right"])
-def test_identical_copies_of_one_row_are_spread_over_tasks(spark, hot_side):
+def test_identical_copies_of_one_row_are_spread_over_tasks(spark, hot_side, in_one_file):
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK_SETTING, "1000")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     plain = session.range(0, 90_000, numPartitions=32).toDF("k")
     skewed = plain.select(F.when(F.col("k") % 3 == 0, 0).otherwise(F.col("k")).alias("k"))
+    if in_one_file:
+        skewed = stage(skewed.coalesce(1))
     sides = (skewed, plain) if hot_side == "left" else (plain, skewed)
 
     joined = balanced_join(*sides, ["k"], "full")
     loads = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
 
     assert sum(loads) == 119_999
-    assert max(loads) < 30_000
+    assert max(loads) < 22_500

@@ -24,10 +24,12 @@ def test_the_plan_check_catches_what_it_should(spark):
             assert_plan_scales(frame)
 
 
-@pytest.mark.parametrize("session", ["spark", "strained_spark"])
-def test_a_report_reads_only_the_columns_it_needs(request, small_sample_dir, session):
+# Where keys are hot, the scan also numbers its rows; that reads nothing more from the file.
+@pytest.mark.parametrize(("session", "generated"), [("spark", set()), ("strained_spark", {"_tmp_metadata_row_index"})])
+def test_a_report_reads_only_the_columns_it_needs(request, small_sample_dir, session, generated):
     chart = reports.mismatch_by_risk_segment(request.getfixturevalue(session), small_sample_dir)
-    assert columns_read(chart) == {"loanid", "clienteid", "importeaprobado", "saldocontable", "riesgoasignado"}
+    needed = {"loanid", "clienteid", "importeaprobado", "saldocontable", "riesgoasignado"}
+    assert columns_read(chart) == needed | generated
 
 
 def test_filters_reach_the_scan(spark, small_sample_dir):

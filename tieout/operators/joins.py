@@ -3,16 +3,15 @@
 Adaptive execution splits a skewed partition only on the preserved side of a one-sided join, and never in a
 full outer join, which is the join a reconciliation needs. So hot keys are found in a sample and cut into
 slices: each of their rows goes to one slice, and their partners on the other side are copied to all.
-
-A row's slice follows from its amounts and from the partition that it arrives in. Unlike a hash of the row
-alone, that also spreads identical copies; unlike a random number, it stays the same when a lost task runs again.
 """
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,8 @@ from tieout.operators.sizing import fits_broadcast, fits_one_task, rows_per_task
 MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_TASK = 50
-_MAX_SLICES_PER_PARTITION = 4
+# Slices are hashed to tasks, so several small ones per task even out better than one each.
+_SLICES_PER_TASK = 8
 
 
 def equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -95,10 +95,11 @@ class _HotKeys:
         task_rows = rows_per_task(spark)
         task_hits = min(_SAMPLED_ROWS_PER_TASK, task_rows)
         fraction = task_hits / task_rows
-        max_slices = _MAX_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        max_slices = _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
         def slices(hits: Column) -> Column:
-            return F.least(F.greatest(F.ceil(hits / task_hits), F.lit(1)), F.lit(max_slices))
+            needed = F.least(F.ceil(hits / task_hits * _SLICES_PER_TASK), F.lit(max_slices))
+            return F.when(hits > task_hits, needed).otherwise(1)
 
         left_hits, right_hits = F.col("_left_hits"), F.col("_right_hits")
         # A key that both sides repeat multiplies out. One hit on each side may be an ordinary key's luck.
@@ -133,14 +134,27 @@ class _HotKeys:
 
     def _place(self, rows: DataFrame, side: str, other: str) -> DataFrame:
         """Put one side on each hot key's grid of left slices by right slices. Other keys get cell 0."""
-        amounts = [f"`{name}`" for name, kind in rows.dtypes if kind.startswith("decimal")]
-        salt = F.hash(F.spark_partition_id(), *amounts) if side in self.sides_cut else F.lit(0)
+        salted = rows.withColumn("_salt", _salt(rows) if side in self.sides_cut else F.lit(0))
         cell = F.col("_left_slice") * F.col("_right_slices") + F.col("_right_slice")
         return (
-            equi_join(rows, F.broadcast(self.table), self.keys, "left")
-            .withColumn(f"_{side}_slice", F.pmod(salt, F.col(f"_{side}_slices")))
+            equi_join(salted, F.broadcast(self.table), self.keys, "left")
+            .withColumn(f"_{side}_slice", F.pmod("_salt", f"_{side}_slices"))
             .withColumn(f"_{other}_slice", F.explode_outer(F.sequence(F.lit(0), F.col(f"_{other}_slices") - 1)))
             .withColumn("_cell", F.coalesce(cell, F.lit(0)))
             .withColumn(f"_{side}_copies", F.coalesce(f"_{other}_slices", F.lit(1)))
-            .drop("_left_slice", "_right_slice", "_left_slices", "_right_slices")
+            .drop("_salt", "_left_slice", "_right_slice", "_left_slices", "_right_slices")
         )
+
+
+def _salt(rows: DataFrame) -> Column:
+    """A number that differs among a key's rows, even identical ones, and is the same when a lost task runs again.
+
+    A random number or a row counter would not be: after a shuffle, rows can arrive in another order. So it is a
+    hash of the row's amounts, its partition and, for Parquet, its position in the file.
+    """
+    parts = [F.spark_partition_id(), *(f"`{name}`" for name, kind in rows.dtypes if kind.startswith("decimal"))]
+    with contextlib.suppress(AnalysisException):
+        file = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(file).schema[0].dataType.names:
+            parts.append(file["row_index"])
+    return F.hash(*parts)

@@ -14,6 +14,7 @@ Items are as in ``tieout.operators.nearest``, distinct, and without nulls.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -31,6 +32,10 @@ from tieout.workspace import stage
 ITEM = ("id", "day", "cents")
 _SIDES = {"left": True, "right": False}
 
+# Where each pair waits for the one before, a step leaves nearly all items. Slices then grow, within a bound.
+_STALLED_SHARE = 0.9
+_MAX_SLICE_GROWTH = 8
+
 
 def pair_closest(items: DataFrame, by: Sequence[str], max_gap: int, max_lag: int) -> DataFrame:
     """Pair items that have ``is_left`` with items of the same group that do not.
@@ -38,19 +43,22 @@ def pair_closest(items: DataFrame, by: Sequence[str], max_gap: int, max_lag: int
     Partners are at most ``max_gap`` cents apart, and the right one is 0 to ``max_lag`` days later. Returns the
     group with ``left_id``, ``left_day``, ``left_cents`` and the same for the right.
     """
-    limit = rows_per_task(items.sparkSession)
+    limit = first_limit = rows_per_task(items.sparkSession)
     items = stage(items.select(*by, "is_left", *ITEM))
-    found = []
+    found, crowd_before = [], math.inf
     while True:
-        groups = stage(
-            items.groupBy(*by)
-            .agg((F.count("*") > limit).alias("is_crowded"), (F.min("is_left") != F.max("is_left")).alias("two_sided"))
-            .where("two_sided")
-        )
-        items = lookup(items, groups, by, "inner").select(*by, "is_crowded", "is_left", *ITEM)
+        two_sided = F.min("is_left") != F.max("is_left")
+        groups = stage(items.groupBy(*by).agg(F.when(two_sided, F.count("*")).alias("size")).dropna())
+        is_crowded = F.col("size") > limit
+        items = lookup(items, groups, by, "inner").select(*by, is_crowded.alias("is_crowded"), "is_left", *ITEM)
         found.append(stage(_pair_in_tasks(items, by, max_gap, max_lag, limit)))
-        if groups.where("is_crowded").isEmpty():
+
+        crowd = groups.where(is_crowded).agg(F.sum("size")).first()[0]
+        if not crowd:
             return stack(*found)
+        if crowd > _STALLED_SHARE * crowd_before:
+            limit = min(2 * limit, _MAX_SLICE_GROWTH * first_limit)
+        crowd_before = crowd
 
         items = stage(_unpaired(items.where("is_crowded").drop("is_crowded"), found[-1], by))
         choosers = _with_choices(items, by, max_gap, max_lag)
