@@ -19,7 +19,6 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "10000",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -38,7 +38,7 @@ def test_columns_bind_by_name_and_markers_mean_missing(spark, tmp_path):
     text = (
         "\ufeffNota,CENTROCOSTO,SaldoContable,fecha,ClienteID,LoanID\r\n"
         '"two\nlines", Sur ,1.005,2024-02-29 10:30:00,101.0,007\r\n'
-        "None,NA,N/A,null,nan,\r\n"
+        "None,NA,#N/A,null,nan,\r\n"
     )
     ledger = ledger_file(spark, tmp_path, text)
     assert ledger.columns == ["loanid", "clienteid", "fecha", "saldocontable", "centrocosto", "nota"]

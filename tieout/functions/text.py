@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, LongType
 
 # The spellings of a missing value in delivered files.
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
+# Further spellings, left by spreadsheets and statistics tools in the files that they export.
+EXPORT_MARKERS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "n/a")
 
 # One RFC 4180 field. The quantifiers are possessive so that a long remark cannot overflow the regex stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -36,8 +40,8 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def null_if_missing(text: Column) -> Column:
-    return F.when(~F.array_contains(F.lit(list(MISSING_MARKERS)), text), text)
+def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    return F.when(~F.array_contains(F.lit(list(markers)), text), text)
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:

@@ -1,16 +1,23 @@
 """Loans booked in pieces, or merged into one entry: groups of orphans whose amounts add up.
 
-Among a large customer's orphans some arbitrary subset adds up to almost any amount, so a sum alone proves
-nothing. A group must therefore belong together for a reason of its own: its rows share a loan id, a day, or
-both. Such bundles are then paired like single orphans, by their total and their first date.
+Orphans are put into bundles, and bundles are paired like single orphans, by their total and their first date.
+Among many orphans some subset adds up to almost any amount, so not every subset may be a bundle. The evidence
+is taken in two passes, the stronger first:
+
+1. Rows that belong together for a reason of their own: they share a loan id, a day, or both. Such a bundle
+   may have any number of rows.
+2. Of what is left, any rows close in time, provided that the customer has so few orphans around then that a
+   matching sum is no coincidence.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import TOTAL, from_cents
+from tieout.functions.amounts import TOTAL, from_cents, quotient
 from tieout.matching.orphans import CUSTOMER, item_columns, orphans, tolerance_in_cents
 from tieout.operators.frames import stack
 from tieout.operators.joins import lookup
@@ -23,7 +30,10 @@ from tieout.workspace import stage
 _ORPHAN = [*CUSTOMER, "is_left", *ITEM]
 
 # What the rows of a bundle share, from the strongest reason to the weakest. The first is a row by itself.
-_BUNDLINGS = (("id", "day", "cents"), ("id", "day"), ("id",), ("day",))
+_RELATIONS = (("id", "day", "cents"), ("id", "day"), ("id",), ("day",))
+
+# The most orphans in one book within two booking periods for which a sum alone counts as evidence.
+_FEW_ORPHANS = 6
 
 
 def match_groups(
@@ -31,18 +41,20 @@ def match_groups(
 ) -> DataFrame:
     """One row per orphan in a match of more than two rows. No orphan is in two matches.
 
-    Bundles overlap, so proposed matches can compete for a row. The closest total wins, then the stronger
-    bundling; the losers' remaining rows are bundled and paired again. Plain pairs compete too, which keeps
+    Bundles overlap, so proposed matches can compete for a row. The closest total wins, then the simpler
+    bundle; the losers' remaining rows are bundled and paired again. Plain pairs compete too, which keeps
     a stray entry from being added to a loan that has a perfect partner, but they are not reported.
     """
-    items, settled = stage(orphans(origination, ledger)), []
-    while True:
-        claims = _claims(items, tolerance_in_cents(tolerance), booking_days)
-        settled.append(claims.where("won"))
-        contested = claims.where("not won").select(*CUSTOMER).distinct()
-        if contested.isEmpty():
-            return _report(stack(*settled))
-        items = stage(lookup(items, contested, CUSTOMER, "semi").join(settled[-1], _ORPHAN, "anti"))
+    unsettled, settled = orphans(origination, ledger), []
+    for bundle in (_bundle_related, partial(_bundle_neighbours, booking_days=booking_days)):
+        contested = True
+        while contested:
+            items = stage(unsettled)
+            claims = _claims(bundle(items), tolerance_in_cents(tolerance), booking_days)
+            settled.append(claims.where("won"))
+            unsettled = items.join(settled[-1], _ORPHAN, "anti")
+            contested = not claims.where("not won").isEmpty()
+    return _report(stack(*settled))
 
 
 def split_booking_match(
@@ -52,17 +64,40 @@ def split_booking_match(
     return match_groups(*read_tables(spark, data_dir, ORIGINATION, LEDGER), tolerance, booking_days)
 
 
-def _claims(items: DataFrame, max_gap: int, booking_days: int) -> DataFrame:
+def _bundle_related(items: DataFrame) -> DataFrame:
+    """One row per orphan and ``bundle`` that it is in. Bundle names sort by the strength of the relation."""
+    names = (F.concat_ws(":", F.lit(strength), *shared) for strength, shared in enumerate(_RELATIONS))
+    return items.withColumn("bundle", F.explode(F.array(*names)))
+
+
+def _bundle_neighbours(items: DataFrame, booking_days: int) -> DataFrame:
+    """As ``_bundle_related``, for every subset of a quiet stretch of time. Bundle names sort by size.
+
+    Stretches are two booking periods long and overlap by one, so rows within a period of each other share one.
+    """
+    period, stretch = quotient(F.col("day"), booking_days + 1), [*CUSTOMER, "is_left", "stretch"]
+    placed = items.withColumn("stretch", F.explode(F.array(period - 1, period)))
+    quiet = placed.groupBy(*stretch).count().where(F.col("count") <= _FEW_ORPHANS)
+    chosen = F.filter("orphans", lambda _, position: F.bit_get("subset", position) == 1)
+    return stage(
+        lookup(placed, quiet, stretch, "semi")
+        .groupBy(*stretch)
+        .agg(F.sort_array(F.collect_list(F.struct(*ITEM))).alias("orphans"))
+        .withColumn("subset", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(orphans)) - 1"))))
+        .withColumn("bundle", F.concat_ws(":", F.bit_count("subset"), "stretch", "subset"))
+        .select(*CUSTOMER, "is_left", F.inline(chosen), "bundle")
+    )
+
+
+def _claims(members: DataFrame, max_gap: int, booking_days: int) -> DataFrame:
     """One row per proposed match and orphan in it; a match has ``won`` if it is the best claim on all its rows."""
-    names = (F.concat_ws(":", F.lit(strength), *shared) for strength, shared in enumerate(_BUNDLINGS))
-    members = items.withColumn("bundle", F.explode(F.array(*names)))
-    pairs = pair_closest(_bundles(members, booking_days), CUSTOMER, max_gap, booking_days)
+    pairs = pair_closest(_as_items(members, booking_days), CUSTOMER, max_gap, booking_days)
 
     gap = F.abs(F.col("left_cents") - F.col("right_cents")).alias("gap")
     proposals = paired_items(pairs).select(
         *CUSTOMER, "is_left", F.col("id").alias("bundle"), F.struct(gap, "left_id", "right_id").alias("match")
     )
-    # An orphan is in one bundle per bundling, so this window holds at most four rows.
+    # An orphan is in a few dozen bundles at most, which bounds this window.
     is_best = F.col("match") == F.min("match").over(Window.partitionBy(*_ORPHAN))
     claims = stage(lookup(members, proposals, [*CUSTOMER, "is_left", "bundle"], "inner").withColumn("is_best", is_best))
     is_left = F.col("is_left")
@@ -77,20 +112,20 @@ def _claims(items: DataFrame, max_gap: int, booking_days: int) -> DataFrame:
     return stage(lookup(claims, matches, [*CUSTOMER, "match"], "inner"))
 
 
-def _bundles(members: DataFrame, booking_days: int) -> DataFrame:
-    """The bundles as items. One that a stronger bundling has too, or that outlasts the booking period, is left out."""
-    days_spanned = F.max("day") - F.min("day")
-    is_new = F.array(F.lit(True), F.count("*") > 1, days_spanned > 0, F.min("id") != F.max("id"))
-    strength = F.substring_index("bundle", ":", 1).cast("int")
+def _as_items(members: DataFrame, booking_days: int) -> DataFrame:
+    """The bundles that fit in a booking period. Several that hold the same rows count once, under the first name."""
+    side = [*CUSTOMER, "is_left"]
     return (
-        members.groupBy(*CUSTOMER, "is_left", "bundle")
+        members.groupBy(*side, "bundle")
         .agg(
             F.min("day").alias("day"),
+            F.max("day").alias("last_day"),
             F.try_sum("cents").alias("cents"),
-            (is_new[strength] & (days_spanned <= booking_days)).alias("is_candidate"),
+            F.bit_xor(F.xxhash64(*ITEM)).alias("fingerprint"),
         )
-        .where(F.col("is_candidate") & F.isnotnull("cents"))
-        .withColumnRenamed("bundle", "id")
+        .where((F.col("last_day") - F.col("day") <= booking_days) & F.isnotnull("cents"))
+        .groupBy(*side, "day", "cents", "fingerprint")
+        .agg(F.min("bundle").alias("id"))
     )
 
 

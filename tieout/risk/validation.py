@@ -92,6 +92,7 @@ def drift(daily_risk: DataFrame) -> DataFrame:
     stability_index = sum((share - first) * F.log(share / first) for share, first in zip(shares, first_shares))
     return (
         later_running.join(first_running, "pd")
+        # One row per run date.
         .join(F.broadcast(extracts), "run_date")
         .groupBy("run_date", "num_rows", stability_index.alias("stability_index"))
         .agg(F.max(F.greatest(gap_at, gap_before)).alias("max_cdf_gap"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StringType
 
-from tieout.functions.text import null_if_missing
+from tieout.functions.text import EXPORT_MARKERS, MISSING_MARKERS, null_if_missing
 from tieout.sources.schemas import LOAN_KEY, SCHEMAS, require_columns
 
 # RFC 4180: quotes are doubled, quoted fields may span lines, and spaces belong to the value.
@@ -66,10 +66,10 @@ def _typed(table: str, name: str, csv_format: CsvFormat) -> Column:
     schema, field = SCHEMAS[table], F.col(f"`{name}`")
     declared = name in schema.names and not (csv_format.text_ids and name in LOAN_KEY)
     data_type = schema[name].dataType if declared else StringType()
+    text = null_if_missing(field, MISSING_MARKERS + EXPORT_MARKERS)
     if data_type == StringType():
-        return field if csv_format.verbatim_text else null_if_missing(field)
+        return field if csv_format.verbatim_text else text
 
-    text = null_if_missing(field)
     value = _cast(text, data_type, csv_format.date_format)
     if csv_format.lenient:
         return value
