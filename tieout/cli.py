@@ -15,6 +15,39 @@ from typing import Any
 from tieout.jobs import JOBS
 from tieout.session import build_session
 
+OPTION_HELP = {
+    "booking_days": "days after disbursement within which the ledger should book a loan",
+    "clusters": "number of kinds of mismatch",
+    "count": "customers to list per centre",
+    "date_format": "Spark pattern of the dates in the files, if they are not ISO dates",
+    "dates_per_step": "run dates to work on and commit together",
+    "files_per_batch": "most input files in one micro-batch",
+    "first_date": "first run date to include, YYYY-MM-DD",
+    "interval": 'keep running, and look for new input this often, such as "10 minutes"',
+    "last_date": "last run date to include, YYYY-MM-DD",
+    "lenient": "read a malformed value as missing instead of stopping",
+    "levels": "quantiles to report, from 0 to 1",
+    "line_breaks": "fields may hold line breaks, so that a file cannot be split over tasks",
+    "list_empty_buckets": "also list PD buckets without rows",
+    "max_change": "share by which a feed's row count may move between runs without an alert",
+    "max_passes": "most times to remove extremes",
+    "output_dir": "folder to write to; without it nothing is kept",
+    "percents": "percentages of the total difference to reach",
+    "period": "span of receipt times merged as one batch",
+    "points": "selection points to spread over the money at stake",
+    "quantile": "quantile above which a value is an anomaly",
+    "run_date": "the one date to run, YYYY-MM-DD, instead of all",
+    "runs": "runs to project ahead",
+    "share": "share of the ledger's rows above which a loan floods it",
+    "sigmas": "standard deviations above the mean beyond which a value is removed",
+    "table": "name of the table in the catalog",
+    "table_format": "storage format of the table",
+    "text_ids": "loan and customer ids are text rather than numbers",
+    "tolerance": "largest difference at which two amounts still agree",
+    "tolerances": "tolerances to compare",
+    "verbatim_text": 'in text columns, take markers such as "NA" as values',
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
@@ -47,10 +80,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, kind, default in _options(function):
-        flag, shared = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)s"}
         if dataclasses.is_dataclass(kind):
             _add_options(command, kind)
-        elif kind is bool:
+            continue
+        flag = f"--{name.replace('_', '-')}"
+        shared = {"default": default, "help": OPTION_HELP[name] + ("" if default is None else " (%(default)s)")}
+        if kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
         elif typing.get_origin(kind) is Sequence:
             command.add_argument(flag, type=typing.get_args(kind)[0], nargs="+", **shared)

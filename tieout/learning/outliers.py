@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
-from tieout.learning.features import DAYS_PER_YEAR, clamp, relative_gap
+from tieout.functions.risk import valid_rate
+from tieout.learning.features import DAYS_PER_YEAR, log_odds, relative_gap
 from tieout.operators.quantiles import flag_anomalies
 from tieout.policy import ANOMALY_QUANTILE
 from tieout.sources.portfolio import read_enriched
@@ -34,7 +35,6 @@ def traits() -> dict[str, Column]:
     """What describes an enriched row, null where it cannot be told. Gaps are relative, so size is a trait apart."""
     approved = F.when(F.col("_merge") != "right_only", F.col("importeaprobado"))
     booked = F.when(F.col("_merge") != "left_only", F.col("saldocontable"))
-    pd, lgd = (clamp(F.col(name), -100.0, 100.0) for name in ("pd", "lgd"))
     return {
         "amount": F.asinh(F.coalesce(approved, booked)),
         "disbursement_date": F.unix_date("fechadesembolso") / DAYS_PER_YEAR,
@@ -42,9 +42,10 @@ def traits() -> dict[str, Column]:
         "balance_gap": relative_gap(approved, booked),
         # The exposure may follow either book; it is odd only if it follows neither.
         "exposure_gap": F.least(*(F.abs(relative_gap(F.col("ead"), amount)) for amount in (approved, booked))),
-        "provision_gap": relative_gap(F.col("provision"), pd * lgd * F.col("ead")),
-        "pd": F.asinh(pd * 1000),
-        "lgd": F.asinh(lgd),
+        "provision_gap": relative_gap(F.col("provision"), valid_rate("pd") * valid_rate("lgd") * F.col("ead")),
+        # On this scale a rate of 0 or 1, or one beyond them, lies far from all real ones.
+        "pd": log_odds(F.col("pd"), floor=1e-9),
+        "lgd": log_odds(F.col("lgd"), floor=1e-9),
     }
 
 
