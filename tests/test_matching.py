@@ -120,9 +120,10 @@ def test_split_and_merged_bookings(spark):
         (70, None, "2024-01-01", 30_000),
         (80, 8, "2024-01-01", 50_000),
         (90, 9, "2024-01-01", 12_000),
-        (91, 9, "2024-01-08", 77_000),
-        (92, 9, "2024-01-20", 21_000),
-        (100, 10, "2024-01-01", 21_000),
+        (91, 9, "2024-01-08", 21_000),
+        (92, 9, "2024-01-20", 77_000),
+        (100, 10, "2024-01-01", 1_500 * sum(range(1, 21))),
+        (130, 13, "2024-01-01", 50_000),
     ]
     entries = [
         # Three pieces on two days, one of them delivered twice.
@@ -145,13 +146,15 @@ def test_split_and_merged_bookings(spark):
         (62, 6, "2024-01-03", 20_300),
         (71, None, "2024-01-02", 10_000),
         (71, None, "2024-01-02", 20_000),
-        # Pieces with neither id nor day in common, around an entry that has nothing to do with them.
-        (81, 8, "2024-01-02", 18_000),
-        (82, 8, "2024-01-11", 9_000),
+        # Pieces with neither id nor day in common, after an entry that has nothing to do with them.
+        (81, 8, "2024-01-02", 9_000),
+        (82, 8, "2024-01-11", 18_000),
         (83, 8, "2024-01-29", 32_000),
         (93, 9, "2024-01-25", 33_000),
-        # Among this many unrelated entries, several subsets fit by chance.
-        *((100 + day, 10, f"2024-01-{day:02d}", 1_500 * day) for day in range(1, 13)),
+        *((100 + day, 10, f"2024-01-{day:02d}", 1_500 * day) for day in range(1, 21)),
+        # Unrelated entries that are a cent off.
+        (131, 13, "2024-01-11", 18_000),
+        (132, 13, "2024-01-29", "32000.01"),
     ]
     matches = match_groups(
         frame(spark, ORIGINATION, [(*row, "A") for row in approvals]),
@@ -164,8 +167,9 @@ def test_split_and_merged_bookings(spark):
             *(("2/20/2024-01-01/40000.00", "merged", loan, -100) for loan in (20, 21, 22)),
             *(("3/30/2024-01-01/10000.00", "regrouped", loan, 0) for loan in (30, 31, 32, 33)),
             *(("6/61/2024-01-02/30400.00", "split", loan, 100) for loan in (61, 62, 62)),
-            *(("8/80/2024-01-01/50000.00", "split", loan, 0) for loan in (80, 81, 83)),
-            *(("9/90/2024-01-01/12000.00", "merged", loan, 0) for loan in (90, 92, 93)),
+            *(("8/80/2024-01-01/50000.00", "split", loan, 0) for loan in (80, 82, 83)),
+            *(("9/90/2024-01-01/12000.00", "merged", loan, 0) for loan in (90, 91, 93)),
+            *(("10/100/2024-01-01/315000.00", "split", loan, 0) for loan in range(100, 121)),
         ],
     )
 

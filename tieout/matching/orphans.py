@@ -80,7 +80,7 @@ def pair_orphans(
     origination: DataFrame, ledger: DataFrame, tolerance: float = TOLERANCE, booking_days: int = BOOKING_DAYS
 ) -> DataFrame:
     """One row per pair of orphans; no orphan is used twice, and no two unused ones could still be paired."""
-    pairs = pair_closest(orphans(origination, ledger), CUSTOMER, tolerance_in_cents(tolerance), booking_days)
+    pairs = pair_closest(stage(orphans(origination, ledger)), CUSTOMER, tolerance_in_cents(tolerance), booking_days)
     gap = F.abs(F.col("left_cents") - F.col("right_cents"))
     return pairs.select(
         *_as_approval("left_"), *_as_entry("right_"), from_cents(gap).cast(DIFFERENCE).alias("abs_difference")

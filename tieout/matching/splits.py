@@ -1,23 +1,20 @@
 """Loans booked in pieces, or merged into one entry: groups of orphans whose amounts add up.
 
 Orphans are put into bundles, and bundles are paired like single orphans, by their total and their first date.
-Among many orphans some subset adds up to almost any amount, so not every subset may be a bundle. The evidence
-is taken in two passes, the stronger first:
+Among many orphans some subset adds up to almost any amount, so a bundle needs a reason besides its sum. It may
+have any number of rows. The evidence is taken in two passes:
 
-1. Rows that belong together for a reason of their own: they share a loan id, a day, or both. Such a bundle
-   may have any number of rows.
-2. Of what is left, any rows close in time, provided that the customer has so few orphans around then that a
-   matching sum is no coincidence.
+1. Rows that share a loan id, a day, or both. Their total must agree within the tolerance.
+2. Of what is left, also all of a customer's rows from one day through a later one. That is a weaker reason,
+   so the total must agree to the cent.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import TOTAL, from_cents, quotient
+from tieout.functions.amounts import TOTAL, from_cents
 from tieout.matching.orphans import CUSTOMER, item_columns, orphans, tolerance_in_cents
 from tieout.operators.frames import stack
 from tieout.operators.joins import lookup
@@ -27,13 +24,13 @@ from tieout.sources.schemas import LEDGER, ORIGINATION
 from tieout.sources.tables import read_tables
 from tieout.workspace import stage
 
-_ORPHAN = [*CUSTOMER, "is_left", *ITEM]
-
-# What the rows of a bundle share, from the strongest reason to the weakest. The first is a row by itself.
-_RELATIONS = (("id", "day", "cents"), ("id", "day"), ("id",), ("day",))
+_SIDE = [*CUSTOMER, "is_left"]
+_ORPHAN = [*_SIDE, *ITEM]
 
-# The most orphans in one book within two booking periods for which a sum alone counts as evidence.
-_FEW_ORPHANS = 6
+# What related rows share, from the strongest relation to the weakest. A bundle's name starts with the letter,
+# so that names, which break ties, sort by strength.
+_RELATIONS = {"a": ("id", "day", "cents"), "b": ("id", "day"), "c": ("id",), "d": ("day",)}
+_SAME_DAY, _RUN_OF_DAYS = "d", "e"
 
 
 def match_groups(
@@ -46,11 +43,11 @@ def match_groups(
     a stray entry from being added to a loan that has a perfect partner, but they are not reported.
     """
     unsettled, settled = orphans(origination, ledger), []
-    for bundle in (_bundle_related, partial(_bundle_neighbours, booking_days=booking_days)):
+    for max_gap, with_runs in ((tolerance_in_cents(tolerance), False), (0, True)):
         contested = True
         while contested:
             items = stage(unsettled)
-            claims = _claims(bundle(items), tolerance_in_cents(tolerance), booking_days)
+            claims = _claims(items, max_gap, booking_days, with_runs)
             settled.append(claims.where("won"))
             unsettled = items.join(settled[-1], _ORPHAN, "anti")
             contested = not claims.where("not won").isEmpty()
@@ -64,42 +61,21 @@ def split_booking_match(
     return match_groups(*read_tables(spark, data_dir, ORIGINATION, LEDGER), tolerance, booking_days)
 
 
-def _bundle_related(items: DataFrame) -> DataFrame:
-    """One row per orphan and ``bundle`` that it is in. Bundle names sort by the strength of the relation."""
-    names = (F.concat_ws(":", F.lit(strength), *shared) for strength, shared in enumerate(_RELATIONS))
-    return items.withColumn("bundle", F.explode(F.array(*names)))
-
-
-def _bundle_neighbours(items: DataFrame, booking_days: int) -> DataFrame:
-    """As ``_bundle_related``, for every subset of a quiet stretch of time. Bundle names sort by size.
-
-    Stretches are two booking periods long and overlap by one, so rows within a period of each other share one.
-    """
-    period, stretch = quotient(F.col("day"), booking_days + 1), [*CUSTOMER, "is_left", "stretch"]
-    placed = items.withColumn("stretch", F.explode(F.array(period - 1, period)))
-    quiet = placed.groupBy(*stretch).count().where(F.col("count") <= _FEW_ORPHANS)
-    chosen = F.filter("orphans", lambda _, position: F.bit_get("subset", position) == 1)
-    return stage(
-        lookup(placed, quiet, stretch, "semi")
-        .groupBy(*stretch)
-        .agg(F.sort_array(F.collect_list(F.struct(*ITEM))).alias("orphans"))
-        .withColumn("subset", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(orphans)) - 1"))))
-        .withColumn("bundle", F.concat_ws(":", F.bit_count("subset"), "stretch", "subset"))
-        .select(*CUSTOMER, "is_left", F.inline(chosen), "bundle")
-    )
-
-
-def _claims(members: DataFrame, max_gap: int, booking_days: int) -> DataFrame:
+def _claims(items: DataFrame, max_gap: int, booking_days: int, with_runs: bool) -> DataFrame:
     """One row per proposed match and orphan in it; a match has ``won`` if it is the best claim on all its rows."""
-    pairs = pair_closest(_as_items(members, booking_days), CUSTOMER, max_gap, booking_days)
+    names = (F.concat_ws(":", F.lit(letter), *shared) for letter, shared in _RELATIONS.items())
+    members = items.withColumn("part", F.explode(F.array(*names)))
+    bundles = stage(_bundles(members, booking_days, with_runs))
 
     gap = F.abs(F.col("left_cents") - F.col("right_cents")).alias("gap")
-    proposals = paired_items(pairs).select(
-        *CUSTOMER, "is_left", F.col("id").alias("bundle"), F.struct(gap, "left_id", "right_id").alias("match")
+    proposals = (
+        paired_items(pair_closest(bundles, CUSTOMER, max_gap, booking_days))
+        .join(bundles, _ORPHAN)
+        .select(*_SIDE, F.explode("parts").alias("part"), F.struct(gap, "left_id", "right_id").alias("match"))
     )
-    # An orphan is in a few dozen bundles at most, which bounds this window.
+    # The booking period bounds the number of bundles that hold one orphan, and so this window.
     is_best = F.col("match") == F.min("match").over(Window.partitionBy(*_ORPHAN))
-    claims = stage(lookup(members, proposals, [*CUSTOMER, "is_left", "bundle"], "inner").withColumn("is_best", is_best))
+    claims = stage(lookup(members, proposals, [*_SIDE, "part"], "inner").withColumn("is_best", is_best))
     is_left = F.col("is_left")
     matches = claims.groupBy(*CUSTOMER, "match").agg(
         F.bool_and("is_best").alias("won"),
@@ -112,20 +88,44 @@ def _claims(members: DataFrame, max_gap: int, booking_days: int) -> DataFrame:
     return stage(lookup(claims, matches, [*CUSTOMER, "match"], "inner"))
 
 
-def _as_items(members: DataFrame, booking_days: int) -> DataFrame:
-    """The bundles that fit in a booking period. Several that hold the same rows count once, under the first name."""
-    side = [*CUSTOMER, "is_left"]
-    return (
-        members.groupBy(*side, "bundle")
+def _bundles(members: DataFrame, booking_days: int, with_runs: bool) -> DataFrame:
+    """The bundles that fit in a booking period, as items, each with the ``parts`` of related rows that make it up."""
+    parts = (
+        members.groupBy(*_SIDE, "part")
         .agg(
             F.min("day").alias("day"),
             F.max("day").alias("last_day"),
             F.try_sum("cents").alias("cents"),
             F.bit_xor(F.xxhash64(*ITEM)).alias("fingerprint"),
         )
-        .where((F.col("last_day") - F.col("day") <= booking_days) & F.isnotnull("cents"))
-        .groupBy(*side, "day", "cents", "fingerprint")
-        .agg(F.min("bundle").alias("id"))
+        .where(F.col("last_day") - F.col("day") <= booking_days)
+    )
+    # Several relations may hold the same rows; those count once, under the strongest.
+    bundles = (
+        parts.groupBy(*_SIDE, "day", "cents", "fingerprint")
+        .agg(F.min("part").alias("id"))
+        .withColumn("parts", F.array("id"))
+    )
+    if with_runs:
+        bundles = stack(bundles, _runs_of_days(parts.where(F.col("part").startswith(_SAME_DAY)), booking_days))
+    return bundles.where(F.isnotnull("cents")).select(*_ORPHAN, "parts")
+
+
+def _runs_of_days(days: DataFrame, booking_days: int) -> DataFrame:
+    """Every run of two or more successive days with orphans. Days are totals already, so a busy one costs no more."""
+    period_ahead = Window.partitionBy(*_SIDE).orderBy("day").rangeBetween(0, booking_days)
+    run = F.slice("ahead", 1, "length")
+    return (
+        days.withColumn("ahead", F.collect_list(F.struct("part", "cents")).over(period_ahead))
+        .where(F.size("ahead") > 1)
+        .withColumn("length", F.explode(F.sequence(F.lit(2), F.size("ahead"))))
+        .select(
+            *_SIDE,
+            F.concat_ws(":", F.lit(_RUN_OF_DAYS), "day", "length").alias("id"),
+            "day",
+            F.aggregate(run["cents"], F.lit(0).cast("bigint"), F.try_add).alias("cents"),
+            run["part"].alias("parts"),
+        )
     )
 
 

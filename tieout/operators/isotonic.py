@@ -1,12 +1,14 @@
 """Isotonic regression of a rate, by pooling adjacent violators.
 
-The order in which violators are pooled does not affect the fit, so each block of the sorted points is pooled
-by itself and neighbouring blocks are then merged as a tree. Only pools move up the tree. Their rates are
+The order in which violators are pooled does not affect the fit, so each batch of the sorted points is pooled
+by itself and the results are then merged as a tree. Only pools move up the tree. Their rates are
 distinct fractions, so n trials leave at most about n^(2/3) of them, and in practice about n^(1/3).
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,17 +24,21 @@ def isotonic_rates(points: DataFrame, x: str, trials: str, successes: str, into:
     blocks = ordered_blocks(points, x)
     num_blocks = (blocks.agg(F.max(BLOCK)).first()[0] or 0) + 1
 
-    pools = blocks.select(
+    singles = blocks.select(
         F.col(x).alias("start"),
         F.col(BLOCK).alias("first_block"),
         F.col(BLOCK).alias("last_block"),
         F.col(trials).alias("trials"),
         F.col(successes).alias("successes"),
     )
-    spans = [1]
-    while spans[-1] < num_blocks:
-        spans.append(spans[-1] * _BLOCKS_PER_MERGE)
-    for span in spans:
+    pools = (
+        singles.repartitionByRange("start")
+        .sortWithinPartitions("start")
+        .mapInPandas(partial(map, pool_violators), singles.schema)
+    )
+    span = 1
+    while span <= num_blocks:
+        span *= _BLOCKS_PER_MERGE
         pools = pools.groupBy(F.floor(F.col("first_block") / span)).applyInPandas(pool_violators, pools.schema)
 
     # Each pool is sent to the blocks that it covers, where its rate is filled forward over the points.

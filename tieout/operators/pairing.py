@@ -41,10 +41,10 @@ def pair_closest(items: DataFrame, by: Sequence[str], max_gap: int, max_lag: int
     """Pair items that have ``is_left`` with items of the same group that do not.
 
     Partners are at most ``max_gap`` cents apart, and the right one is 0 to ``max_lag`` days later. Returns the
-    group with ``left_id``, ``left_day``, ``left_cents`` and the same for the right.
+    group with ``left_id``, ``left_day``, ``left_cents`` and the same for the right. ``items`` is read several
+    times, so stage it first.
     """
     limit = first_limit = rows_per_task(items.sparkSession)
-    items = stage(items.select(*by, "is_left", *ITEM))
     found, crowd_before = [], math.inf
     while True:
         two_sided = F.min("is_left") != F.max("is_left")
