@@ -94,10 +94,10 @@ def data_files(folder: Path) -> set[Path]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
-    return exact, [value for value in row if isinstance(value, float)]
+    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
 
 
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.portfolios import NAN, frame
 from tests.support import assert_same_rows, rows_of
-from tieout import attach_risk, enrich, read_tables, reconcile, with_pd_bucket
+from tieout import enrich, read_tables, reconcile, with_pd_bucket
 from tieout.functions.checks import failure_reasons, quality_checks
 from tieout.operators.frames import literal_frame
 from tieout.sources.schemas import FEEDS, LEDGER, ORIGINATION, RISK
@@ -69,8 +69,7 @@ def test_a_row_of_nothing_but_nulls_is_still_present(spark):
 
 
 def test_null_keys_can_be_left_unpaired(edge):
-    origination, ledger, risk = edge
-    strict = attach_risk(reconcile(origination, ledger, match_nulls=False), risk, match_nulls=False)
+    strict = enrich(*edge, match_nulls=False)
     incomplete = strict.where("loanid is null or clienteid is null").select("loanid", "_merge", "pd")
     assert_same_rows(
         rows_of(incomplete),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import or_zero, total
-from tieout.operators.calendar import compare_with_previous_run, distinct_dates
+from tieout.functions.amounts import total
+from tieout.operators.calendar import beside_previous_run, distinct_dates
 from tieout.sources.schemas import DAILY_LEDGER, LEDGER, LOAN_KEY, SCHEMAS
 from tieout.sources.tables import read_table
 
@@ -17,11 +17,11 @@ def diff_extracts(daily_ledger: DataFrame) -> DataFrame:
     Each distinct row's number of copies is compared, which is exact and never gathers a key's rows in one place.
     """
     run_dates, content = distinct_dates(daily_ledger), SCHEMAS[LEDGER].names
-    copies = daily_ledger.groupBy("run_date", *content).agg(F.count("*").alias("state"))
-    before, after = or_zero("before"), or_zero("after")
+    before, after = F.col("before"), F.col("after")
     change_kind = F.when(F.sum(before) == 0, "inserted").when(F.sum(after) == 0, "deleted")
     return (
-        compare_with_previous_run(copies, content, run_dates)
+        beside_previous_run(daily_ledger, content, F.lit(True), run_dates)
+        .agg(F.count(before).alias("before"), F.count(after).alias("after"))
         .where(F.col("run_date").isin(run_dates[1:]))
         .groupBy("run_date", *LOAN_KEY)
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import beyond_tolerance, or_zero, widest_gap
-from tieout.operators.calendar import compare_with_previous_run, distinct_dates
+from tieout.operators.calendar import beside_previous_run, distinct_dates
 from tieout.operators.frames import stack
 from tieout.policy import TOLERANCE
 from tieout.sources.schemas import DAILY_LEDGER, DAILY_ORIGINATION, LOAN_KEY
@@ -15,10 +15,11 @@ from tieout.sources.tables import read_tables
 
 def movement(daily_origination: DataFrame, daily_ledger: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per run date, the keys that are open, and how they compare with the run before."""
-    states = _daily_gaps(daily_origination, daily_ledger).withColumn("state", beyond_tolerance("gap", tolerance))
+    gaps, run_dates = _daily_gaps(daily_origination, daily_ledger), distinct_dates(daily_origination, daily_ledger)
     was_open, is_open = F.coalesce("before", F.lit(False)), F.col("after")
     return (
-        compare_with_previous_run(states, LOAN_KEY, distinct_dates(daily_origination, daily_ledger))
+        beside_previous_run(gaps, LOAN_KEY, beyond_tolerance("gap", tolerance), run_dates)
+        .agg(F.bool_or("before").alias("before"), F.bool_or("after").alias("after"))
         .groupBy("run_date")
         .agg(
             F.count_if(is_open).alias("num_open"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import literal_frame, stack
@@ -25,21 +25,17 @@ def with_neighbouring_runs(rows: DataFrame, run_dates: Sequence[date]) -> DataFr
     return rows.join(F.broadcast(calendar), "run_date")
 
 
-def compare_with_previous_run(states: DataFrame, keys: Sequence[str], run_dates: Sequence[date]) -> DataFrame:
-    """Set each key's state on a run date beside its state on the run before.
+def beside_previous_run(rows: DataFrame, keys: Sequence[str], value: Column, run_dates: Sequence[date]) -> GroupedData:
+    """Group each key's rows of a run date together with its rows of the run before, in one shuffle and no join.
 
-    ``states`` has one row per run date and key, with a non-null ``state``. The result has ``before`` and
-    ``after`` for every key present on either date, null where it is absent; on the first run date nothing
-    came before.
+    A row's ``value`` is in ``after`` on its own date, and in ``before`` on the next. So aggregates of the two
+    compare the runs, and are null or 0 where the key is absent; on the first run date nothing came before.
     """
-    sightings = F.array(
-        F.struct(F.col("run_date"), F.lit(None).alias("before"), F.col("state").alias("after")),
-        F.struct(F.col("next_date").alias("run_date"), F.col("state").alias("before"), F.lit(None).alias("after")),
-    )
+    own_run = F.struct("run_date", F.lit(None).alias("before"), value.alias("after"))
+    next_run = F.struct(F.col("next_date").alias("run_date"), value.alias("before"), F.lit(None).alias("after"))
     return (
-        with_neighbouring_runs(states, run_dates)
-        .select(*keys, F.inline(sightings))
+        with_neighbouring_runs(rows, run_dates)
+        .select(*keys, F.inline(F.array(own_run, next_run)))
         .where(F.isnotnull("run_date"))
         .groupBy("run_date", *keys)
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
     )

@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from math import inf
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,14 +22,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ROWS_PER_OUTPUT_BATCH = 10_000
 
 
+class _Pool(NamedTuple):
+    start: float
+    first_block: int
+    last_block: int
+    trials: int
+    successes: int
+
+
 def pool_violators(pools: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbouring pools until their rates rise strictly."""
-    kept: list[tuple] = []
-    for start, first_block, last_block, trials, successes in pools.sort_values("start").itertuples(index=False):
-        while kept and kept[-1][4] * trials >= successes * kept[-1][3]:
-            start, first_block, _, earlier_trials, earlier_successes = kept.pop()
-            trials, successes = trials + earlier_trials, successes + earlier_successes
-        kept.append((start, first_block, last_block, trials, successes))
+    kept: list[_Pool] = []
+    for pool in map(_Pool._make, pools.sort_values("start").itertuples(index=False)):
+        while kept and kept[-1].successes * pool.trials >= pool.successes * kept[-1].trials:
+            earlier = kept.pop()
+            trials, successes = earlier.trials + pool.trials, earlier.successes + pool.successes
+            pool = _Pool(earlier.start, earlier.first_block, pool.last_block, trials, successes)
+        kept.append(pool)
     return pd.DataFrame(kept, columns=pools.columns)
 
 
@@ -44,60 +54,72 @@ def pair_sorted_items(
         (*group, *pair)
         for (*group, is_crowded), members in groupby(rows, key=lambda row: row[:-4])
         for items in _chunks((row[-4:] for row in members), slice_rows)
-        for pair in _pair_slice(items, max_gap, max_lag, is_crowded)
+        for pair in _Slice(items, max_gap, max_lag, is_partial=is_crowded).pairs()
     )
     return map(pd.DataFrame, _chunks(pairs, _ROWS_PER_OUTPUT_BATCH))
 
 
-class _Side:
-    """The unpaired items of one side. Items with the same day and cents queue up by id."""
-
-    def __init__(self, items: Iterable[tuple[int, int, int]]) -> None:
-        self.queues: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for item_id, day, cents in sorted(items, reverse=True):
-            self.queues[day, cents].append(item_id)
-        self.amounts: dict[int, list[int]] = defaultdict(list)
-        for day, cents in sorted(self.queues):
-            self.amounts[day].append(cents)
-        self.days = list(self.amounts)
-
-    def neighbours(self, first_day: int, last_day: int, cents: int) -> Iterator[tuple[int, int, int, int]]:
-        """(gap, id, day, cents) of the items next to an amount, on each day of a range."""
-        for day in self.days[bisect_left(self.days, first_day) : bisect_right(self.days, last_day)]:
-            position = bisect_left(self.amounts[day], cents)
-            for other in self.amounts[day][max(position - 1, 0) : position + 1]:
-                yield abs(other - cents), self.queues[day, other][-1], day, other
-
-    def take(self, day: int, cents: int) -> tuple[int, int, int]:
-        if len(self.queues[day, cents]) == 1:
-            del self.amounts[day][bisect_left(self.amounts[day], cents)]
-        return self.queues[day, cents].pop(), day, cents
-
-
-def _pair_slice(items: list[tuple], max_gap: int, max_lag: int, is_partial: bool) -> Iterator[tuple]:
-    """Follow chains of closest partners until two items choose each other; such a pair is final.
-
-    In a partial view of a group, an item whose choice reaches the edge of the view may have a better partner
-    beyond it. It stays undecided, and so does every item that waits for it.
-    """
-    sides = {side: _Side(item[1:] for item in items if item[0] == side) for side in (True, False)}
-    lowest, highest = (items[0][3], items[-1][3]) if is_partial else (-inf, inf)
-    undecided: set[tuple] = set()
-    for start, queue in sides[True].queues.items():
-        chain: list[tuple] = []
-        while queue and (True, *start) not in undecided:
-            chain = chain or [(True, *start)]
-            is_left, day, cents = chain[-1]
-            days = (day, day + max_lag) if is_left else (day - max_lag, day)
-            gap, _, *point = min(sides[not is_left].neighbours(*days, cents), default=(inf, None))
-            choice = (not is_left, *point)
-            if gap > max_gap or not lowest < cents - gap <= cents + gap < highest or choice in undecided:
-                undecided.update(chain)
-            elif chain[-2:-1] == [choice]:
-                right, left = sorted([chain.pop(), chain.pop()])
-                yield *sides[True].take(*left[1:]), *sides[False].take(*right[1:])
-            else:
-                chain.append(choice)
+class _Point(NamedTuple):
+    is_left: bool
+    day: int
+    cents: int
+
+
+class _Slice:
+    """The unpaired items of a group, or of a range of its amounts. Items at the same point queue up by id."""
+
+    def __init__(self, items: list[tuple], max_gap: int, max_lag: int, is_partial: bool) -> None:
+        self.max_gap, self.max_lag = max_gap, max_lag
+        self.lowest, self.highest = (items[0][-1], items[-1][-1]) if is_partial else (-inf, inf)
+        self.queues: dict[_Point, list] = defaultdict(list)
+        for is_left, item_id, day, cents in sorted(items, reverse=True):
+            self.queues[_Point(is_left, day, cents)].append(item_id)
+        self.amounts: dict[tuple[bool, int], list[int]] = defaultdict(list)
+        for point in sorted(self.queues):
+            self.amounts[point.is_left, point.day].append(point.cents)
+        self.side_days = list(self.amounts)
+
+    def pairs(self) -> Iterator[tuple]:
+        """Follow chains of first choices until two items choose each other; such a pair is final.
+
+        An item without a sure choice stays undecided, and so does every item that waits for it.
+        """
+        undecided: set[_Point] = set()
+        for start, queue in self.queues.items():
+            chain: list[_Point] = []
+            while start.is_left and queue and start not in undecided:
+                chain = chain or [start]
+                choice = self._first_choice(chain[-1])
+                if choice is None or choice in undecided:
+                    undecided.update(chain)
+                elif len(chain) > 1 and choice == chain[-2]:
+                    right, left = sorted([chain.pop(), chain.pop()])
+                    yield *self._take(left), *self._take(right)
+                else:
+                    chain.append(choice)
+
+    def _first_choice(self, point: _Point) -> _Point | None:
+        """The closest partner within reach; None also if a better one could lie beyond the edge of the slice."""
+        gap, _, day, cents = min(self._neighbours(point), default=(inf, None, None, None))
+        is_sure = gap <= self.max_gap and self.lowest < point.cents - gap and point.cents + gap < self.highest
+        return _Point(not point.is_left, day, cents) if is_sure else None
+
+    def _neighbours(self, point: _Point) -> Iterator[tuple]:
+        """(gap, id, day, cents) of the other side's next lower and next higher item, on each day within reach."""
+        side, first_day = not point.is_left, point.day if point.is_left else point.day - self.max_lag
+        first = bisect_left(self.side_days, (side, first_day))
+        last = bisect_right(self.side_days, (side, first_day + self.max_lag))
+        for _, day in self.side_days[first:last]:
+            amounts = self.amounts[side, day]
+            position = bisect_left(amounts, point.cents)
+            for cents in amounts[max(position - 1, 0) : position + 1]:
+                yield abs(cents - point.cents), self.queues[side, day, cents][-1], day, cents
+
+    def _take(self, point: _Point) -> tuple:
+        queue, amounts = self.queues[point], self.amounts[point.is_left, point.day]
+        if len(queue) == 1:
+            del amounts[bisect_left(amounts, point.cents)]
+        return queue.pop(), point.day, point.cents
 
 
 def _chunks(values: Iterator, size: int) -> Iterator[list]:

@@ -117,14 +117,16 @@ def enrich(
     tolerance: float = TOLERANCE,
     *,
     within: Sequence[str] = (),
+    match_nulls: bool = True,
 ) -> DataFrame:
     """The rows behind every report: both books reconciled, with risk figures, PD bucket and score.
 
     Rows pair only if they also agree on the ``within`` columns, such as the run date of daily extracts.
     """
     loan = ["loanid", *within]
-    paired = pair_books(origination, ledger, [*LOAN_KEY, *within])
-    rated = attach_risk(paired, risk, keys=loan, book_keys=stack(origination.select(*loan), ledger.select(*loan)))
+    paired = pair_books(origination, ledger, [*LOAN_KEY, *within], match_nulls=match_nulls)
+    book_keys = stack(origination.select(*loan), ledger.select(*loan))
+    rated = attach_risk(paired, risk, keys=loan, match_nulls=match_nulls, book_keys=book_keys)
     # The differences are worked out last, so that they do not travel through the shuffle of the second join.
     compared = compare_amounts(rated, tolerance)
     risk_start = len(paired.columns)

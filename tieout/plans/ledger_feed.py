@@ -106,7 +106,7 @@ class StoredReconciliation(ChangeFedTable):
 
     def _apply(self, batch_id: int, changes: DataFrame) -> None:
         changes = stage(changes)
-        approvals = lookup(self.origination, changes.select(*LOAN_KEY), LOAN_KEY, "semi")
+        approvals = stage(lookup(self.origination, changes.select(*LOAN_KEY), LOAN_KEY, "semi"))
         rows = reconcile(approvals, changes.where(~is_delete()), self.tolerance)
         self._table.replace(batch_id, rows, cleared=changes.where(is_delete()))
 

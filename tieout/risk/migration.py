@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
 from tieout.functions.risk import PD_BUCKETS, is_valid_rate, pd_bucket, rate_or_zero
-from tieout.operators.calendar import compare_with_previous_run, distinct_dates
+from tieout.operators.calendar import beside_previous_run, distinct_dates
 from tieout.sources.schemas import DAILY_RISK
 from tieout.sources.tables import read_table
 
@@ -71,17 +71,12 @@ def pd_migration_projection(spark: SparkSession, data_dir: str, runs: int = PROJ
 
 
 def _count_moves(daily_risk: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    ratings = (
-        daily_risk.where(F.isnotnull("loanid"))
-        .groupBy("run_date", "loanid")
-        .agg(F.max(rate_or_zero("pd")).alias("state"))
-    )
-
     def bucket(pd: str) -> Column:
-        return F.when(F.isnull(pd), ABSENT).otherwise(pd_bucket(pd))
+        return F.when(F.count(pd) == 0, ABSENT).otherwise(pd_bucket(F.max(pd)))
 
     return (
-        compare_with_previous_run(ratings, ["loanid"], run_dates)
-        .groupBy("run_date", bucket("before").alias("from_bucket"), bucket("after").alias("to_bucket"))
+        beside_previous_run(daily_risk.where(F.isnotnull("loanid")), ["loanid"], rate_or_zero("pd"), run_dates)
+        .agg(bucket("before").alias("from_bucket"), bucket("after").alias("to_bucket"))
+        .groupBy("run_date", "from_bucket", "to_bucket")
         .agg(F.count("*").alias("num_loans"))
     )

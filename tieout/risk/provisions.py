@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero, total
 from tieout.functions.risk import is_valid_rate, rate_or_zero, risk_weighted
-from tieout.operators.calendar import compare_with_previous_run, distinct_dates, with_neighbouring_runs
+from tieout.operators.calendar import beside_previous_run, distinct_dates, with_neighbouring_runs
 from tieout.policy import TOLERANCE
 from tieout.sources.portfolio import read_enriched
 from tieout.sources.schemas import DAILY_RISK, RISK
@@ -49,10 +49,10 @@ def provision_shortfall(spark: SparkSession, data_dir: str, tolerance: float = T
 def roll_forward(daily_risk: DataFrame) -> DataFrame:
     """Per run date: opening total + arrivals - exits + increases - decreases = closing total, to the cent."""
     run_dates = distinct_dates(daily_risk)
-    provisions = daily_risk.groupBy("run_date", "loanid").agg(total("provision").alias("state"))
     before, after = F.col("before"), F.col("after")
     movements = (
-        compare_with_previous_run(provisions, ["loanid"], run_dates)
+        beside_previous_run(daily_risk, ["loanid"], or_zero("provision"), run_dates)
+        .agg(F.sum(before).alias("before"), F.sum(after).alias("after"))
         .groupBy("run_date")
         .agg(
             total(before).alias("opening_total"),
