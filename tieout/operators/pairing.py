@@ -82,7 +82,7 @@ def _unpaired(items: DataFrame, pairs: DataFrame, by: Sequence[str]) -> DataFram
 def _pair_in_tasks(items: DataFrame, by: Sequence[str], max_gap: int, max_lag: int, limit: int) -> DataFrame:
     schema = items.select(*by, *(F.col(name).alias(f"{side}_{name}") for side in _SIDES for name in ITEM)).schema
     return (
-        items.repartitionByRange(*by, F.when(F.col("is_crowded"), F.col("cents")))
+        items.repartitionByRange(*by, F.when(F.col("is_crowded"), F.struct("cents", "day", "id")))
         .sortWithinPartitions(*by, "cents")
         .mapInPandas(partial(pair_sorted_items, max_gap=max_gap, max_lag=max_lag, slice_rows=limit), schema)
     )

@@ -1,6 +1,6 @@
 """How well the three systems' keys line up.
 
-None of these controls joins rows. Each stacks the inputs and counts per key, so a loan with millions of rows
+None of these controls pairs rows. Each stacks the inputs and counts per key, so a loan with millions of rows
 costs no more than their scan, and a key repeated on both sides is never multiplied out.
 """
 
