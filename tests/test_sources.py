@@ -59,6 +59,15 @@ def test_format_options(spark, tmp_path):
     assert rows_of(ledger) == [("L-01", "007", DAY, None, "NA")]
 
 
+@pytest.mark.parametrize(("center", "is_split"), [('Canal "B", Sur', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, center, is_split):
+    quoted = center.replace('"', '""')
+    text = f"{HEADER}\n" + "1000000001,5000000002,2024-02-29,12.50,Sur\n" * 250_000 + f'7,7,,1,"{quoted}"\n'
+    ledger = ledger_file(spark, tmp_path, text)
+    assert (ledger.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(rows_of(ledger.groupBy("centrocosto").count()), [("Sur", 250_000), (center, 1)])
+
+
 def test_files_with_different_headers_are_not_misread(spark, tmp_path):
     swapped = HEADER.replace("LoanID,ClienteID", "ClienteID,LoanID")
     write_csv_files(tmp_path, {"a": f"{HEADER}\n1,2,,,\n", "b": f"{swapped}\n2,1,,,\n"})

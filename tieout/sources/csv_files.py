@@ -30,6 +30,9 @@ CSV_READ_OPTIONS = {
     "nullValue": "\u0000",
 }
 
+# A smaller file gains nothing from being split.
+_LARGE_FILE_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -40,14 +43,15 @@ class CsvFormat:
         text_ids: Loan and customer ids are text, such as "L-0042", rather than digits.
         verbatim_text: In text columns, markers such as "NA" are values and only an empty field is missing.
         lenient: A malformed value becomes null instead of stopping the job.
-        line_breaks: Fields may hold line breaks. Without them Spark can split a large file over many tasks.
+        line_breaks: Whether fields hold line breaks. Only without them can Spark split a file over many tasks.
+            By default, large files are scanned to find out.
     """
 
     date_format: str | None = None
     text_ids: bool = False
     verbatim_text: bool = False
     lenient: bool = False
-    line_breaks: bool = True
+    line_breaks: bool | None = None
 
 
 def read_csv(spark: SparkSession, path: str, table: str, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
@@ -55,13 +59,23 @@ def read_csv(spark: SparkSession, path: str, table: str, csv_format: CsvFormat =
 
     Columns are bound by name, in any case and order. Extra columns follow the required ones, as text.
     """
-    text = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", csv_format.line_breaks).csv(path)
+    split_files = _worth_splitting(spark, path) if csv_format.line_breaks is None else not csv_format.line_breaks
+    text = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", not split_files).csv(path)
     require_columns(table, text.columns)
     required = SCHEMAS[table].names
     extra = [name.lower() for name in text.columns if name.lower() not in required]
     return text.select(*(_typed(table, name, csv_format).alias(name) for name in [*required, *extra]))
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large and no field spans lines, which would leave a line with an odd number of quotes."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES).isEmpty():
+        return False
+    num_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(num_quotes % 2 == 1).isEmpty()
+
+
 def _typed(table: str, name: str, csv_format: CsvFormat) -> Column:
     schema, field = SCHEMAS[table], F.col(f"`{name}`")
     declared = name in schema.names and not (csv_format.text_ids and name in LOAN_KEY)
