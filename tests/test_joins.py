@@ -92,3 +92,20 @@ def test_identical_copies_of_one_row_are_spread_over_tasks(spark, hot_side, in_o
 
     assert sum(loads) == 119_999
     assert max(loads) < 22_500
+
+
+def test_losing_shuffle_files_half_way_neither_drops_nor_doubles_rows(strained_spark):
+    def in_random_order(batches):
+        return (batch.sample(frac=1) for batch in batches)
+
+    plain = strained_spark.range(0, 300, numPartitions=6).selectExpr("0 as k", "cast(id as decimal(9,0)) as mine")
+    left = plain.mapInPandas(in_random_order, plain.schema)
+    tasks = balanced_join(left, literal_frame(strained_spark, [(0, 1)], "k int, theirs int"), ["k"], "full").rdd
+    context = strained_spark.sparkContext
+
+    before_loss = context.runJob(tasks, list, [0])
+    context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.getConf().get("spark.executor.id"))
+    after_loss = context.runJob(tasks, list, [1, 2])
+
+    assert before_loss and after_loss
+    assert_same_rows(before_loss + after_loss, [(0, number, 1) for number in range(300)])

@@ -56,14 +56,14 @@ def unsettled_history(history: DataFrame, arrivals: DataFrame, tolerance: float
     A key is settled up to its last change within tolerance that precedes all of its arrivals.
     """
     earliest = arrivals.groupBy(*LOAN_KEY).agg(F.min(change_position()).alias("earliest_arrival"))
-    touched = stage(lookup(history, earliest, LOAN_KEY, "inner"))
-    settled = (
-        touched.where(~beyond_tolerance("gap", tolerance) & (change_position() < F.col("earliest_arrival")))
+    settles = ~beyond_tolerance("gap", tolerance) & (change_position() < F.col("earliest_arrival"))
+    touched_keys = stage(
+        lookup(history, earliest, LOAN_KEY, "inner")
         .groupBy(*LOAN_KEY)
-        .agg(F.max(change_position()).alias("settled_up_to"))
+        .agg(F.max(F.when(settles, change_position())).alias("settled_up_to"))
     )
     is_unsettled = F.isnull("settled_up_to") | (change_position() > F.col("settled_up_to"))
-    return lookup(touched, settled, LOAN_KEY).where(is_unsettled).select(*history.columns)
+    return lookup(history, touched_keys, LOAN_KEY, "inner").where(is_unsettled).select(*history.columns)
 
 
 def stream_mismatch_episodes(
