@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import or_zero
 from tieout.functions.risk import valid_rate
 from tieout.learning.features import approval_features, curve, flags, has_each_grade, loan_facts, log_odds, relative_gap
-from tieout.learning.regression import is_held_out, predict_fraction
+from tieout.learning.regression import is_held_out, learn_fraction
 from tieout.sources.schemas import FEEDS, LOAN_OUTCOMES, ORIGINATION, RISK
 from tieout.sources.tables import read_tables
 from tieout.workspace import stage
@@ -53,8 +53,8 @@ def default_probabilities(origination: DataFrame, ledger: DataFrame, risk: DataF
         curve("lgd", _LGD_KNOTS),
         curve("balance_gap", _GAP_KNOTS),
     )
-    scored = predict_fraction(loans, features, F.col("defaulted") == 1, "binomial", into="default_probability")
-    return scored.select("loanid", "held_out", "defaulted", "default_probability")
+    probability = learn_fraction(loans, features, F.col("defaulted") == 1, "binomial")
+    return loans.select("loanid", "held_out", "defaulted", probability.alias("default_probability"))
 
 
 def default_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +66,10 @@ def impute_lgd(origination: DataFrame, risk: DataFrame) -> DataFrame:
     """Every approved loan's observed LGD, the LGD that its amount, date and grade predict, and the one to use."""
     facts = loan_facts(origination, ["loanid"], [risk.select("loanid", "lgd")], observed_lgd=F.max(valid_rate("lgd")))
     loans = stage(facts.withColumn("held_out", is_held_out()))
-    predicted = predict_fraction(loans, approval_features(), F.col("observed_lgd"), "gaussian", into="predicted_lgd")
-    filled = F.coalesce("observed_lgd", "predicted_lgd")
-    return predicted.select("loanid", "held_out", "observed_lgd", "predicted_lgd", filled.alias("filled_lgd"))
+    predicted = learn_fraction(loans, approval_features(), F.col("observed_lgd"), "gaussian")
+    return loans.select("loanid", "held_out", "observed_lgd", predicted.alias("predicted_lgd")).withColumn(
+        "filled_lgd", F.coalesce("observed_lgd", "predicted_lgd")
+    )
 
 
 def missing_lgd_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

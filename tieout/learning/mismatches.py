@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import beyond_tolerance, or_zero, widest_gap
 from tieout.functions.risk import rate_or_zero
 from tieout.learning.features import approval_features, clamp, loan_facts, log_odds, relative_gap
-from tieout.learning.regression import is_held_out, predict_fraction
+from tieout.learning.regression import is_held_out, learn_fraction
 from tieout.operators.joins import lookup
 from tieout.policy import TOLERANCE
 from tieout.sources.portfolio import read_enriched
@@ -37,8 +37,8 @@ def propensities(origination: DataFrame, ledger: DataFrame, tolerance: float = T
     loans = stage(facts.where(F.isnotnull("center")).withColumn("held_out", is_held_out()))
     loans = lookup(loans, stage(_center_effects(loans.where("not held_out"))), ["center"])
     features = F.array_append(approval_features(), or_zero("center_effect"))
-    scored = predict_fraction(loans, features, F.col("mismatch"), "binomial", into="mismatch_probability")
-    return scored.select(*LOAN_KEY, "held_out", "mismatch", "mismatch_probability")
+    probability = learn_fraction(loans, features, F.col("mismatch"), "binomial")
+    return loans.select(*LOAN_KEY, "held_out", "mismatch", probability.alias("mismatch_probability"))
 
 
 def mismatch_propensity(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from typing import Literal
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -13,8 +13,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.learning.features import clamp
-
 # One loan in this many is held out. The split is by id, so a loan stays on its side from run to run.
 HOLDOUT_ONE_IN = 5
 
@@ -22,47 +20,50 @@ HOLDOUT_ONE_IN = 5
 _PRIOR_ROWS = 20
 # Newton steps converge quadratically, so after a step this small the next would change nothing that matters.
 _WEIGHT_TOLERANCE = 0.02
+# The digits after these depend on the order in which tasks finish. Without them, a rerun gives the same scores.
+_WEIGHT_DECIMALS = 6
+
+Family = Literal["binomial", "gaussian"]
 
 
 def is_held_out() -> Column:
     return F.col("loanid") % HOLDOUT_ONE_IN == 0
 
 
-def predict_fraction(
-    rows: DataFrame, features: Column, label: Column, family: Literal["binomial", "gaussian"], into: str
-) -> DataFrame:
-    """Learn ``label`` from the rows that have one and are not ``held_out``; predict it, within 0 to 1, for all.
+def learn_fraction(rows: DataFrame, features: Column, label: Column, family: Family) -> Column:
+    """Learn ``label`` from the rows that have one and are not ``held_out``, and return its prediction, from 0 to 1.
 
     A generalised linear model needs only a handful of passes, each summing a small matrix, and its fit does
     not depend on partitioning. ``rows`` is read several times, so stage it first.
     """
-    prepared = rows.withColumns({"_features": array_to_vector(features), "_label": label.cast("double")})
-    training = prepared.where(~F.col("held_out") & F.isnotnull("_label")).select("_features", "_label")
+    training = rows.where(~F.col("held_out") & label.isNotNull()).select(
+        array_to_vector(features).alias("all_features"), label.cast("double").alias("label")
+    )
     if training.isEmpty():
-        return rows.withColumn(into, F.lit(0.5))
-
-    training.persist()
+        return F.lit(0.5)
     try:
-        num_rows, mean_label, label_varies, extremes = training.agg(
-            F.count("*"),
-            F.avg("_label"),
-            F.min("_label") < F.max("_label"),
-            Summarizer.metrics("min", "max").summary(F.col("_features")),
-        ).first()
-        # A constant feature cannot be told from the intercept, and would make the equations singular.
-        varying = np.flatnonzero(extremes.min.toArray() < extremes.max.toArray()).tolist() if label_varies else []
-        if not varying:
-            return rows.withColumn(into, F.lit(mean_label))
-        select_varying = VectorSlicer(inputCol="_features", outputCol="_varying", indices=varying)
-        regression = GeneralizedLinearRegression(
-            featuresCol="_varying",
-            labelCol="_label",
-            predictionCol=into,
-            family=family,
-            regParam=_PRIOR_ROWS / num_rows,
-            tol=_WEIGHT_TOLERANCE,
-        )
-        model = Pipeline(stages=[select_varying, regression]).fit(training)
+        return _fit(training.persist(), features, family)
     finally:
         training.unpersist()
-    return model.transform(prepared).select(*rows.columns, clamp(F.col(into), 0.0, 1.0).alias(into))
+
+
+def _fit(training: DataFrame, features: Column, family: Family) -> Column:
+    num_rows, mean_label, label_varies, extremes = training.agg(
+        F.count("*"),
+        F.avg("label"),
+        F.min("label") < F.max("label"),
+        Summarizer.metrics("min", "max").summary(F.col("all_features")),
+    ).first()
+    # A constant feature cannot be told from the intercept, and would make the equations singular.
+    varying = np.flatnonzero(extremes.min.toArray() < extremes.max.toArray()).tolist()
+    if not (label_varies and varying):
+        return F.lit(mean_label)
+
+    learner = GeneralizedLinearRegression(family=family, regParam=_PRIOR_ROWS / num_rows, tol=_WEIGHT_TOLERANCE)
+    select_varying = VectorSlicer(inputCol="all_features", outputCol="features", indices=varying)
+    model = learner.fit(select_varying.transform(training))
+    weights = np.zeros(len(extremes.min))
+    weights[varying] = model.coefficients.toArray().round(_WEIGHT_DECIMALS)
+    terms = F.zip_with(features, F.lit(weights.tolist()), lambda feature, weight: feature * weight)
+    linear = F.aggregate(terms, F.lit(round(model.intercept, _WEIGHT_DECIMALS)), operator.add)
+    return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.least(F.greatest(linear, F.lit(0.0)), F.lit(1.0))
