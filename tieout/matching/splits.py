@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import TOTAL, from_cents
 from tieout.matching.orphans import CUSTOMER, item_columns, orphans, tolerance_in_cents
 from tieout.operators.frames import stack
-from tieout.operators.joins import lookup
+from tieout.operators.joins import lookup, rows_with_keys
 from tieout.operators.pairing import ITEM, pair_closest, paired_items
 from tieout.policy import BOOKING_DAYS, TOLERANCE
 from tieout.sources.schemas import LEDGER, ORIGINATION
@@ -38,20 +38,13 @@ def match_groups(
 ) -> DataFrame:
     """One row per orphan in a match of more than two rows. No orphan is in two matches.
 
-    Bundles overlap, so proposed matches can compete for a row. The closest total wins, then the simpler
-    bundle; the losers' remaining rows are bundled and paired again. Plain pairs compete too, which keeps
-    a stray entry from being added to a loan that has a perfect partner, but they are not reported.
+    Plain pairs are matched too, though not reported. That keeps a stray entry from being added to a loan that
+    has a perfect partner.
     """
-    unsettled, settled = orphans(origination, ledger), []
-    for max_gap, with_runs in ((tolerance_in_cents(tolerance), False), (0, True)):
-        contested = True
-        while contested:
-            items = stage(unsettled)
-            claims = _claims(items, max_gap, booking_days, with_runs)
-            settled.append(claims.where("won"))
-            unsettled = items.join(settled[-1], _ORPHAN, "anti")
-            contested = not claims.where("not won").isEmpty()
-    return _report(stack(*settled))
+    items = stage(orphans(origination, ledger))
+    related = _settle(items, tolerance_in_cents(tolerance), booking_days, with_runs=False)
+    runs = _settle(stage(items.join(related, _ORPHAN, "anti")), 0, booking_days, with_runs=True)
+    return _report(stack(related, runs))
 
 
 def split_booking_match(
@@ -61,6 +54,22 @@ def split_booking_match(
     return match_groups(*read_tables(spark, data_dir, ORIGINATION, LEDGER), tolerance, booking_days)
 
 
+def _settle(items: DataFrame, max_gap: int, booking_days: int, with_runs: bool) -> DataFrame:
+    """The matched orphans of one pass.
+
+    Bundles overlap, so proposed matches can compete for a row. The closest total wins, then the stronger
+    relation. Where a match has lost, the customer's remaining rows are bundled and paired again.
+    """
+    settled = []
+    while True:
+        claims = _claims(items, max_gap, booking_days, with_runs)
+        settled.append(claims.where("won"))
+        lost = claims.where("not won")
+        if lost.isEmpty():
+            return stack(*settled)
+        items = stage(rows_with_keys(items, lost, CUSTOMER).join(settled[-1], _ORPHAN, "anti"))
+
+
 def _claims(items: DataFrame, max_gap: int, booking_days: int, with_runs: bool) -> DataFrame:
     """One row per proposed match and orphan in it; a match has ``won`` if it is the best claim on all its rows."""
     names = (F.concat_ws(":", F.lit(letter), *shared) for letter, shared in _RELATIONS.items())
