@@ -46,13 +46,13 @@ def default_probabilities(origination: DataFrame, ledger: DataFrame, risk: DataF
     }
     loans = stage(facts.withColumns(derived))
     unrated = F.isnull("pd_log_odds")
-    features = F.concat(
-        F.array(or_zero("pd_log_odds")),
-        flags(unrated, pd == 1, *(unrated & has_grade for has_grade in has_each_grade())),
-        approval_features(),
-        curve("lgd", _LGD_KNOTS),
-        curve("balance_gap", _GAP_KNOTS),
-    )
+    features = [
+        or_zero("pd_log_odds"),
+        *flags(unrated, pd == 1, *(unrated & has_grade for has_grade in has_each_grade())),
+        *approval_features(),
+        *curve("lgd", _LGD_KNOTS),
+        *curve("balance_gap", _GAP_KNOTS),
+    ]
     probability = learn_fraction(loans, features, F.col("defaulted") == 1, "binomial")
     return loans.select("loanid", "held_out", "defaulted", probability.alias("default_probability"))
 

@@ -1,7 +1,7 @@
 """Model inputs built from dirty loan data.
 
-Features come as arrays of fixed expressions, bounded and never null. So nothing about them is fitted, a wild
-value cannot dominate a model, and every loan gets a prediction whatever it lacks.
+Features are fixed expressions, bounded and never null. So nothing about them is fitted, a wild value cannot
+dominate a model, and every loan gets a prediction whatever it lacks.
 """
 
 from __future__ import annotations
@@ -50,27 +50,24 @@ def loan_facts(origination: DataFrame, keys: Sequence[str], others: Sequence[Dat
     )
 
 
-def approval_features() -> Column:
+def approval_features() -> list[Column]:
     """The features of an approval, from ``loan_facts``."""
-    return F.concat(curve("log_amount", _LOG_AMOUNT_KNOTS), curve("year", _YEAR_KNOTS), flags(*has_each_grade()))
+    return [*curve("log_amount", _LOG_AMOUNT_KNOTS), *curve("year", _YEAR_KNOTS), *flags(*has_each_grade())]
 
 
 def has_each_grade() -> list[Column]:
     return [F.col("grade") == position for position, _ in enumerate(GRADES, start=1)]
 
 
-def flags(*conditions: Column) -> Column:
-    return F.array(*(or_zero(condition.cast("double")) for condition in conditions))
+def flags(*conditions: Column) -> list[Column]:
+    return [or_zero(condition.cast("double")) for condition in conditions]
 
 
-def curve(name: str, knots: Sequence[float]) -> Column:
+def curve(name: str, knots: Sequence[float]) -> list[Column]:
     """Features with which a linear model can draw any broken line through the knots, plus a missing-value flag."""
-    segments = F.lit([[float(low), float(high - low)] for low, high in pairwise(knots)])
-
-    def ramp(segment: Column) -> Column:
-        return F.least(F.greatest((F.col(name) - segment[0]) / segment[1], F.lit(0.0)), F.lit(1.0))
-
-    return F.concat(flags(F.isnull(name)), F.transform(segments, ramp))
+    value, zero, one = F.col(name), F.lit(0.0), F.lit(1.0)
+    ramps = (F.least(F.greatest((value - low) * (1 / (high - low)), zero), one) for low, high in pairwise(knots))
+    return [*flags(value.isNull()), *ramps]
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

@@ -36,7 +36,7 @@ def propensities(origination: DataFrame, ledger: DataFrame, tolerance: float = T
     )
     loans = stage(facts.where(F.isnotnull("center")).withColumn("held_out", is_held_out()))
     loans = lookup(loans, stage(_center_effects(loans.where("not held_out"))), ["center"])
-    features = F.array_append(approval_features(), or_zero("center_effect"))
+    features = [*approval_features(), or_zero("center_effect")]
     probability = learn_fraction(loans, features, F.col("mismatch"), "binomial")
     return loans.select(*LOAN_KEY, "held_out", "mismatch", probability.alias("mismatch_probability"))
 

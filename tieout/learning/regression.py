@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import operator
+from collections.abc import Sequence
 from typing import Literal
 
 import numpy as np
@@ -30,14 +30,14 @@ def is_held_out() -> Column:
     return F.col("loanid") % HOLDOUT_ONE_IN == 0
 
 
-def learn_fraction(rows: DataFrame, features: Column, label: Column, family: Family) -> Column:
+def learn_fraction(rows: DataFrame, features: Sequence[Column], label: Column, family: Family) -> Column:
     """Learn ``label`` from the rows that have one and are not ``held_out``, and return its prediction, from 0 to 1.
 
     A generalised linear model needs only a handful of passes, each summing a small matrix, and its fit does
     not depend on partitioning. ``rows`` is read several times, so stage it first.
     """
     training = rows.where(~F.col("held_out") & label.isNotNull()).select(
-        array_to_vector(features).alias("all_features"), label.cast("double").alias("label")
+        array_to_vector(F.array(*features)).alias("all_features"), label.cast("double").alias("label")
     )
     if training.isEmpty():
         return F.lit(0.5)
@@ -47,7 +47,7 @@ def learn_fraction(rows: DataFrame, features: Column, label: Column, family: Fam
         training.unpersist()
 
 
-def _fit(training: DataFrame, features: Column, family: Family) -> Column:
+def _fit(training: DataFrame, features: Sequence[Column], family: Family) -> Column:
     num_rows, mean_label, label_varies, extremes = training.agg(
         F.count("*"),
         F.avg("label"),
@@ -62,8 +62,6 @@ def _fit(training: DataFrame, features: Column, family: Family) -> Column:
     learner = GeneralizedLinearRegression(family=family, regParam=_PRIOR_ROWS / num_rows, tol=_WEIGHT_TOLERANCE)
     select_varying = VectorSlicer(inputCol="all_features", outputCol="features", indices=varying)
     model = learner.fit(select_varying.transform(training))
-    weights = np.zeros(len(extremes.min))
-    weights[varying] = model.coefficients.toArray().round(_WEIGHT_DECIMALS)
-    terms = F.zip_with(features, F.lit(weights.tolist()), lambda feature, weight: feature * weight)
-    linear = F.aggregate(terms, F.lit(round(model.intercept, _WEIGHT_DECIMALS)), operator.add)
+    intercept, *weights = np.round([model.intercept, *model.coefficients], _WEIGHT_DECIMALS).tolist()
+    linear = intercept + sum(features[position] * weight for position, weight in zip(varying, weights))
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.least(F.greatest(linear, F.lit(0.0)), F.lit(1.0))

@@ -116,9 +116,9 @@ class KeyedTable:
         rows = self._stored(snapshot_ids, change_ids)
         if only is not None:
             rows = lookup(rows, only.select(*self.keys), self.keys, "semi")
-        batch_ids = [*snapshot_ids, *change_ids]
-        if len(batch_ids) > 1:
-            # The oldest batch is the bulk of the table and replaces nothing, so it is not aggregated.
-            latest = rows.where(F.col(BATCH) > batch_ids[0]).groupBy(*self.keys).agg(F.max(BATCH).alias("_latest"))
+        # The oldest batch is the bulk of the table and replaces nothing. While the others are small, their keys
+        # are broadcast and the bulk is never shuffled.
+        if later_ids := [*snapshot_ids, *change_ids][1:]:
+            latest = self._changes.read_batches(later_ids).groupBy(*self.keys).agg(F.max(BATCH).alias("_latest"))
             rows = lookup(rows, latest, self.keys).where(F.col(BATCH) == F.coalesce("_latest", BATCH))
         return rows.drop(BATCH, "_latest")
