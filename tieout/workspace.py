@@ -72,10 +72,14 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives lost executors, as a checkpoint does. Later steps can also prune
     columns, and Spark sees the true size when it decides on a broadcast.
     """
-    spark = rows.sparkSession
+    return _write_and_reread(rows, scratch_folder(rows.sparkSession))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what ``compute`` returns, and give back all that it staged on the way there."""
     folder = scratch_folder(spark)
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope(spark):
+        return _write_and_reread(compute(), folder)
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -93,6 +97,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in pending]
 
 
+def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
