@@ -31,8 +31,7 @@ THRESHOLD = 0.5
 _PUNCTUATION = string.punctuation + "«»“”‘’„…¿¡"
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_TOXIC_SHARE = 0.25
-_STEPS, _LEARNING_RATE = 500, 0.05
-_SPARSITY, _DECAY = 3e-5, 1e-6
+_STEPS, _LEARNING_RATE, _SPARSITY = 400, 0.08, 25.0
 
 
 class ToxicityModel(NamedTuple):
@@ -143,24 +142,28 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior:
 
 
 def _minimise_risk(patterns: list, n_terms: int, prior: float) -> tuple[np.ndarray, float]:
-    """Adam on the non-negative risk with the sigmoid loss. A term can only ever add to a score."""
+    """Adam on ``risk on toxic text + max(0, risk on clean text)`` with the sigmoid loss. No weight is negative."""
     confirmed, term_lists, counts = zip(*patterns)
-    confirmed, counts = np.array(confirmed), np.array(counts)
+    toxic, unlabelled = np.where(confirmed, counts, 0), np.where(confirmed, 0, counts)
     rows = np.repeat(np.arange(len(patterns)), list(map(len, term_lists)))
     terms = np.array([term for found in term_lists for term in found], np.int64)
-    as_toxic = prior * counts * confirmed / counts[confirmed].sum()
-    as_clean = counts * ~confirmed / counts[~confirmed].sum() - as_toxic
+    as_toxic = prior * toxic / toxic.sum()
+    as_clean = unlabelled / unlabelled.sum() - as_toxic
 
-    start = np.append(np.zeros(n_terms), np.log(prior / (1 - prior)))
-    parameters, (mean, variance) = start.copy(), np.zeros((2, n_terms + 1))
+    # An adaptive lasso: the likelier it is that chance put a term among the toxic texts, the more its weight costs.
+    share = toxic.sum() / sum(counts)
+    expected = np.bincount(terms, (toxic + unlabelled)[rows], n_terms) * share
+    deviations = (np.bincount(terms, toxic[rows], n_terms) - expected) / np.sqrt(expected * (1 - share))
+    penalties = _SPARSITY * prior / toxic.sum() / deviations.clip(min=0.5) ** 4
+
+    parameters = np.append(np.zeros(n_terms), np.log(prior / (1 - prior)))
+    mean, variance = np.zeros((2, n_terms + 1))
     for step in range(1, _STEPS + 1):
         scores = _sigmoid(np.bincount(rows, parameters[terms], len(patterns)) + parameters[-1])
-        # Once the estimated risk on clean text is negative, the model overfits, and the step undoes that instead.
-        slopes = (as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean) * scores * (1 - scores)
-        gradient = np.append(np.bincount(terms, slopes[rows], n_terms) + _SPARSITY, slopes.sum())
-        gradient += _DECAY * (parameters - start)
+        slopes = (as_clean * (as_clean @ scores > 0) - as_toxic) * scores * (1 - scores)
+        gradient = np.append(np.bincount(terms, slopes[rows], n_terms) + penalties, slopes.sum())
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
-        parameters -= _LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
+        parameters -= _LEARNING_RATE * mean / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
         parameters[:-1] = parameters[:-1].clip(min=0)
     return parameters[:-1], float(parameters[-1])
 
