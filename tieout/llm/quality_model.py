@@ -70,6 +70,11 @@ def fit_quality(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, dimension
     return QualityModel(projection, _unit_rows(weights @ projection), found["label"].to_numpy()[order])
 
 
+def latent_vectors(texts: pa.Array, projection: np.ndarray) -> np.ndarray:
+    """One unit vector per text, or zeros for a text without words."""
+    return _unit_rows(_term_weights(texts) @ projection)
+
+
 def quality_score(spark: SparkSession, model: QualityModel, neighbours: int = 10, sharpness: float = 8.0) -> Column:
     """The mean label of the ``text``'s nearest examples, each weighted by its cosine to the power of ``sharpness``.
 
@@ -82,7 +87,7 @@ def quality_score(spark: SparkSession, model: QualityModel, neighbours: int = 10
         projection, examples, labels = shipped.value
         if not len(labels):
             return pa.array(np.full(len(texts), 0.5))
-        vectors, scores = _unit_rows(_term_weights(texts) @ projection), np.full(len(texts), labels.mean())
+        vectors, scores = latent_vectors(texts, projection), np.full(len(texts), labels.mean())
         last = -min(neighbours, len(labels))
         for first in range(0, len(texts), _ROWS_PER_BLOCK):
             block = slice(first, first + _ROWS_PER_BLOCK)
