@@ -1,9 +1,9 @@
 """Exact Jaccard self-join of word shingles, as a blocked product of the document-by-shingle matrix with itself.
 
 1. Documents with equal sets become one *node*, a row of the matrix.
-2. Two nodes can only reach the threshold if they share a shingle among the rarest few of each, its *prefix*
-   (Bayardo, Ma and Srikant, WWW 2007). Nodes are put into *groups* so that all holders of such a shingle meet in
-   one. Everything outside the groups is known to be below the threshold, and most nodes are in none.
+2. Two nodes can only reach the threshold if they are of like size and share several shingles among the rarest few
+   of each, its *prefix* (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", SIGMOD 2012). Nodes are put into
+   *groups* so that every such pair meets in one. The rest of the product is known to be below the threshold.
 3. Each group is cut into *blocks* of bounded size. A task multiplies one pair of blocks, a *tile*, and discards
    the pairs whose overlap is below what their sizes require.
 
@@ -12,7 +12,6 @@ Candidate pairs are never listed, and no group, shingle or document is capped.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -25,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.functions.amounts import quotient
 from tieout.llm.arrays import map_texts, text_chunks
 from tieout.llm.columns import row_key, text_or_empty
 from tieout.llm.shingles import overlaps, shingle_sets
@@ -34,6 +34,8 @@ from tieout.operators.frames import stack
 from tieout.workspace import stage, stage_result
 
 _MAX_COMMON_SHINGLES = 1_000_000
+# A prefix covers the shingles that a partner may lack, one more, and another for every so many of those.
+_SLACK_PER_EXTRA_SHINGLE = 4
 _ROWS_PER_BLOCK = 1024
 # A group of more blocks than this is not simply multiplied out.
 _CROWDED_BLOCKS = 6
@@ -132,11 +134,11 @@ class _Matrix:
     def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
         self.similarity = similarity
         self.rows = stage(_profile(docs, similarity))
-        first = F.min_by(F.struct(F.col("row").alias("node"), "key", "n_bytes", "n_shingles", "prefix"), "row")
+        first = F.min_by(F.struct(F.col("row").alias("node"), "n_shingles", "prefix"), "row")
         sets = self.rows.where(F.col("n_shingles") > 0).groupBy("set_digest").agg(first.alias("first"))
         nodes = self.rows.select(F.col("row").alias("node"), "key", "n_shingles", "n_bytes")
         weight = F.greatest(F.col("n_bytes") / similarity.block_bytes, F.lit(1 / _ROWS_PER_BLOCK))
-        groups = _groups(sets.select("first.*")).join(nodes, "node")
+        groups = _groups(sets.select("first.*"), similarity.ratio).join(nodes, "node")
         self.members = stage(groups.withColumn("weight", F.least(weight, F.lit(1.0))))
 
         wanted = broadcast_if_small(stage(self.members.select("key", "node").distinct()))
@@ -236,7 +238,8 @@ def _profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sizes, shingles = np.array(list(map(len, sets))), np.concatenate(sets)
         ranks = common.value.get_indexer(shingles)
         by_rarity = map(np.sort, np.split(np.where(ranks < 0, shingles, ranks), np.cumsum(sizes)[:-1]))
-        prefixes = [found[: len(found) - math.ceil(ratio * len(found)) + 1] for found in by_rarity]
+        slack = sizes * (ratio.denominator - ratio.numerator) // ratio.denominator
+        prefixes = [found[:length] for found, length in zip(by_rarity, slack + 1 + slack // _SLACK_PER_EXTRA_SHINGLE)]
         digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
         columns = [sizes, digests, pa.array(prefixes, pa.list_(pa.int64()))]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "set_digest", "prefix"])
@@ -250,24 +253,45 @@ def _profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return described.select(F.monotonically_increasing_id().alias("row"), "doc_id", "key", "n_bytes", "set.*")
 
 
-def _groups(nodes: DataFrame) -> DataFrame:
-    """Distinct (``group``, ``node``) such that all nodes with a given shingle in their prefix share a group.
+def _groups(nodes: DataFrame, ratio: Fraction) -> DataFrame:
+    """Distinct (``group``, ``node``) such that any two nodes that might link share a group.
 
     A group per shingle would do, but near copies would then meet in hundreds. So each node names its most widely
     held shingle as its *home*, and a shingle's holders all go to the best home among them.
     """
-    entries = nodes.select("node", F.explode("prefix").alias("shingle"))
-    is_common = F.col("shingle") >= 0
-    # A common shingle may be hot, so its holders are not brought together to be counted.
-    holders = F.count("*").over(Window.partitionBy("shingle", F.when(is_common, F.col("node"))))
-    shared = entries.withColumn("holders", holders).where(is_common | (F.col("holders") > 1))
-    appeal = F.struct(is_common.alias("common"), "holders", (-F.col("shingle")).alias("rarity"))
-    homed = stage(shared.select("node", "shingle", F.max(appeal).over(Window.partitionBy("node")).alias("home")))
+    entries = _promising_entries(nodes, ratio)
+    appeal = F.struct(F.isnotnull("apart").alias("common"), "holders", (-F.col("shingle")).alias("rarity"))
+    homed = stage(entries.select("node", "shingle", F.max(appeal).over(Window.partitionBy("node")).alias("home")))
     meetings = homed.groupBy("shingle").agg(F.xxhash64(F.max("home")).alias("group"), F.count("*").alias("holders"))
     meetings = stage(meetings.where(F.col("holders") > 1).drop("holders"))
     return homed.join(meetings, "shingle").select("group", "node").distinct()
 
 
+def _promising_entries(nodes: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each ``node`` with every ``shingle`` that could be the rarest one it has in common with a partner."""
+    size, (p, q) = F.col("n_shingles"), ratio.as_integer_ratio()
+
+    def slack(set_size: Column) -> Column:
+        return quotient(set_size * (q - p), q)
+
+    # A common shingle may be hot, so its holders are kept apart and it is taken to be shared.
+    entries = nodes.select("node", size, F.posexplode("prefix").alias("place", "shingle"))
+    entries = entries.withColumn("apart", F.when(F.col("shingle") >= 0, F.col("node")))
+    holders = Window.partitionBy("shingle", "apart")
+    smaller, larger = (neighbour(size).over(holders.orderBy(size)) for neighbour in (F.lag, F.lead))
+    is_shared = F.isnotnull("apart") | (smaller * q >= size * p) | (size * q >= larger * p)
+    # This is both the size of the smallest possible partner and the least overlap with any.
+    least = size - slack(size)
+    needed = F.least(least, 1 + quotient(slack(least), _SLACK_PER_EXTRA_SHINGLE))
+    return (
+        entries.withColumn("is_shared", is_shared)
+        .where("is_shared")
+        .withColumn("holders", F.count("*").over(holders))
+        .withColumn("n_shared", F.count("*").over(Window.partitionBy("node")))
+        .where((F.col("n_shared") >= needed) & (F.col("place") <= slack(size)))
+    )
+
+
 def _tile_links(width: int, ratio: Fraction, spanning: bool) -> Callable[[tuple, pa.Table], pa.Table]:
     def link(key: tuple, tile: pa.Table) -> pa.Table:
         tile, (_, low, high) = tile.sort_by("block"), key
