@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tieout.operators.frames import stack
 from tieout.operators.joins import lookup
-from tieout.workspace import stage
+from tieout.workspace import discard, stage
 
 
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
@@ -23,7 +23,9 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
         .distinct()
     )
     while not _only_stars(links):
-        links = stage(_small_star(stage(_large_star(links))))
+        for step in (_large_star, _small_star):
+            links, superseded = stage(step(links)), links
+            discard(superseded)
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return stack(links, roots).withColumnRenamed("parent", "component")
 

@@ -10,6 +10,7 @@ import contextlib
 import contextvars
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scoped_folders: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("scoped_folders", default=None)
+_staged_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,8 +59,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folders.reset(token)
         for folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
+            remove_own_folder(spark, folder)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -82,6 +83,18 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
         return _write_and_reread(compute(), folder)
 
 
+def discard(*staged: DataFrame) -> None:
+    """Give back the folders of frames that ``stage`` or ``stage_result`` returned, once nothing reads them."""
+    for rows in staged:
+        remove_own_folder(rows.sparkSession, _staged_folders.pop(rows))
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
     file_system, path = _locate(spark, pattern)
@@ -99,7 +112,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def _write_and_reread(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
