@@ -59,13 +59,33 @@ def test_format_options(spark, tmp_path):
     assert rows_of(ledger) == [("L-01", "007", DAY, None, "NA")]
 
 
-@pytest.mark.parametrize(("center", "is_split"), [('Canal "B", Sur', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, center, is_split):
-    quoted = center.replace('"', '""')
-    text = f"{HEADER}\n" + "1000000001,5000000002,2024-02-29,12.50,Sur\n" * 250_000 + f'7,7,,1,"{quoted}"\n'
-    ledger = ledger_file(spark, tmp_path, text)
-    assert (ledger.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(rows_of(ledger.groupBy("centrocosto").count()), [("Sur", 250_000), (center, 1)])
+UNTIDY_LINES = (
+    '1,1,,1,Sur\r\n2,1,,1,"a,b"\r\n  \n\n\r\n3,1,,1\n4,1,,1\r\n5,1,,1,Canal 5"\n6,1,,1,\r\n \t\r\n7\n8,1,,1, x '
+)
+UNTIDY_CENTERS = [(1, "Sur"), (2, "a,b"), (3, None), (4, None), (5, 'Canal 5"'), (6, None), (7, None), (8, " x ")]
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize(("num_rows", "line_end"), [(10, "\n"), (10, "\r\n"), (250_000, "\n")])
+def test_untidy_lines_read_alike_at_any_size_and_in_both_modes(spark, tmp_path, num_rows, line_end, line_breaks):
+    text = f"{HEADER}{line_end}" + f"1000000001,5000000002,2024-02-29,12.50,Sur{line_end}" * num_rows + UNTIDY_LINES
+    ledger = ledger_file(spark, tmp_path, text, line_breaks=line_breaks, verbatim_text=True)
+    assert (ledger.rdd.getNumPartitions() > 1) == (num_rows > 10 and not line_breaks)
+    counts = rows_of(ledger.groupBy("loanid", "centrocosto").count())
+    assert_same_rows(counts, [(1000000001, "Sur", num_rows), *((*row, 1) for row in UNTIDY_CENTERS)])
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("line", ["1,2,,1,Sur,", '1,2,,1,"a,b",c,d'])
+def test_surplus_fields_fail_whichever_columns_are_read(spark, tmp_path, line, line_breaks):
+    with pytest.raises(PySparkException, match="more fields than the header"):
+        ledger_file(spark, tmp_path, f"{HEADER}\n{line}\n", line_breaks=line_breaks).select("loanid").collect()
+
+
+def test_files_of_one_table_may_differ_in_case_and_line_end(spark, tmp_path):
+    write_csv_files(tmp_path, {"a": f"{HEADER}\n1,2,,,x\n", "b": f"\ufeff{HEADER.upper()}\r\n2,1,,,x\r\n"})
+    ledger = read_csv(spark, str(tmp_path), LEDGER)
+    assert_same_rows(rows_of(ledger.select("loanid", "centrocosto")), [(1, "x"), (2, "x")])
 
 
 def test_files_with_different_headers_are_not_misread(spark, tmp_path):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import csv
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ CSV_READ_OPTIONS = {
     "nullValue": "\u0000",
 }
 
-# A smaller file gains nothing from being split.
-_LARGE_FILE_BYTES = 8 * 2**20
+CSV_SETTINGS_PREFIX = "spark.tieout.csv."
+
+# Spark puts the text of a record here if its number of fields is not the header's.
+_UNEVEN_RECORD = "_uneven_record"
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 
 @dataclass(frozen=True)
@@ -43,41 +47,72 @@ class CsvFormat:
         text_ids: Loan and customer ids are text, such as "L-0042", rather than digits.
         verbatim_text: In text columns, markers such as "NA" are values and only an empty field is missing.
         lenient: A malformed value becomes null instead of stopping the job.
-        line_breaks: Whether fields hold line breaks. Only without them can Spark split a file over many tasks.
-            By default, large files are scanned to find out.
+        line_breaks: Quoted fields may hold line breaks. Turn it off to let Spark split a file over many tasks.
     """
 
     date_format: str | None = None
     text_ids: bool = False
     verbatim_text: bool = False
     lenient: bool = False
-    line_breaks: bool | None = None
+    line_breaks: bool = True
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> CsvFormat:
+        """The format given by settings such as ``spark.tieout.csv.text_ids=true``, one for each attribute."""
+        given = {field.name: spark.conf.get(CSV_SETTINGS_PREFIX + field.name, None) for field in fields(cls)}
+        date_format = given.pop("date_format")
+        return cls(date_format, **{name: value.lower() == "true" for name, value in given.items() if value})
 
 
 def read_csv(spark: SparkSession, path: str, table: str, csv_format: CsvFormat = CsvFormat()) -> DataFrame:
     """Read a file, or a folder of files with one header, as ``table``.
 
-    Columns are bound by name, in any case and order. Extra columns follow the required ones, as text.
+    Columns are bound by name, in any case and order. Extra columns follow the required ones, as text. Lines may
+    end in LF or CRLF, also mixed, and blank ones are skipped. A line that ends early has its remaining values
+    missing; one with more fields than the header stops the job. A quote inside an unquoted field is kept.
     """
-    split_files = _worth_splitting(spark, path) if csv_format.line_breaks is None else not csv_format.line_breaks
-    text = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", not split_files).csv(path)
-    require_columns(table, text.columns)
-    required = SCHEMAS[table].names
-    extra = [name.lower() for name in text.columns if name.lower() not in required]
-    return text.select(*(_typed(table, name, csv_format).alias(name) for name in [*required, *extra]))
-
-
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large and no field spans lines, which would leave a line with an odd number of quotes."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES).isEmpty():
-        return False
-    num_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(num_quotes % 2 == 1).isEmpty()
-
-
-def _typed(table: str, name: str, csv_format: CsvFormat) -> Column:
-    schema, field = SCHEMAS[table], F.col(f"`{name}`")
+    header = _first_header(spark, path)
+    require_columns(table, header)
+    # With a fixed line end, both ways of reading see the same records, and CRLF leaves a CR to strip.
+    options = {"multiLine": csv_format.line_breaks, "lineSep": "\n", "header": False, "columnPruning": False}
+    schema = ", ".join(f"{name} string" for name in [*(f"_{place}" for place in range(len(header))), _UNEVEN_RECORD])
+    reader = spark.read.options(**CSV_READ_OPTIONS | options)
+    records = reader.csv(path, schema, mode="PERMISSIVE", columnNameOfCorruptRecord=_UNEVEN_RECORD)
+
+    texts = [F.rtrim(F.nullif(f"_{place}", F.lit("\r")), F.lit("\r")) for place in range(len(header))]
+    names = [name for name in dict.fromkeys([*SCHEMAS[table].names, *header]) if name and name in header]
+    typed = (_typed(table, name, texts[header.index(name)], csv_format).alias(name) for name in names)
+    return records.where(_is_data(table, header, texts)).select(*typed)
+
+
+def _first_header(spark: SparkSession, path: str) -> list[str]:
+    first_line = spark.read.text(path).where(F.col("value").rlike(r"\S")).first()
+    return next(csv.reader([first_line.value.lower()])) if first_line else []
+
+
+def _is_data(table: str, header: list[str], texts: list[Column]) -> Column:
+    """False for a blank line and for each file's header. Surplus fields and a reordered header stop the job."""
+    uneven = F.col(_UNEVEN_RECORD)
+
+    def fail(fault: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"{table}: {fault}: "), F.coalesce(uneven, F.concat_ws(",", *texts))))
+
+    separators = F.regexp_count(F.regexp_replace(uneven, _QUOTED_FIELD, ""), F.lit(","))
+    as_names = F.array(*(F.lower(F.ltrim(F.coalesce(text, F.lit("")), F.lit("\N{BOM}"))) for text in texts))
+    first, second = SCHEMAS[table].names[:2]
+    # Nearly every row has a digit in its first required column, which saves looking at all its fields.
+    has_digit = F.coalesce(texts[header.index(first)].rlike("[0-9]"), F.lit(False))
+    is_header = ~has_digit & F.array_contains(as_names, first) & F.array_contains(as_names, second)
+    return (
+        F.when(is_header, F.when(as_names == F.lit(header), False).otherwise(fail("header does not conform")))
+        .when(uneven.isNull(), True)
+        .when(separators >= len(header), fail("more fields than the header"))
+        .otherwise(uneven.rlike(r"\S"))
+    )
+
+
+def _typed(table: str, name: str, field: Column, csv_format: CsvFormat) -> Column:
+    schema = SCHEMAS[table]
     declared = name in schema.names and not (csv_format.text_ids and name in LOAN_KEY)
     data_type = schema[name].dataType if declared else StringType()
     text = null_if_missing(field, MISSING_MARKERS + EXPORT_MARKERS)

@@ -36,6 +36,9 @@ ORDER_LINES = "lineitem"
 # Loan and customer together match an approval to the ledger.
 LOAN_KEY = ("loanid", "clienteid")
 
+# Any of the three feeds may deliver the risk grade and the cost centre. These are the ones that usually do.
+DIMENSION_HOMES = {"riesgoasignado": ORIGINATION, "centrocosto": LEDGER}
+
 # The amount that each feed is controlled by.
 CONTROL_AMOUNTS = {ORIGINATION: "importeaprobado", LEDGER: "saldocontable", RISK: "ead"}
 
@@ -72,8 +75,8 @@ class MissingColumnsError(ValueError):
 
 
 def require_columns(table: str, present: Iterable[str]) -> None:
-    """Raise unless ``present`` has every required column of ``table``, in any case and order."""
-    names = {name.lower() for name in present}
+    """Raise unless ``present`` has every column of ``table`` that no other input may hold, in any case and order."""
+    names = {name.lower() for name in present} | (DIMENSION_HOMES.keys() if table in FEEDS else set())
     missing = [name for name in SCHEMAS[table].names if name not in names]
     if missing:
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")

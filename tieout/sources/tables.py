@@ -7,22 +7,45 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.sources.csv_files import read_csv
-from tieout.sources.schemas import LOAN_KEY, SCHEMAS, require_columns
+from tieout.sources.csv_files import CsvFormat, read_csv
+from tieout.sources.schemas import DIMENSION_HOMES, FEEDS, LOAN_KEY, SCHEMAS, MissingColumnsError, require_columns
 from tieout.workspace import list_paths, run_together
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One input with its required columns checked and typed, and extra columns passed through."""
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     parquet, csv = f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"
-    if list_paths(spark, csv) and not list_paths(spark, parquet):
-        return read_csv(spark, csv, table)
-    return conform(spark.read.parquet(parquet), table)
+    return csv if list_paths(spark, csv) and not list_paths(spark, parquet) else parquet
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One input with its required columns checked and typed, and extra columns passed through.
+
+    CSV files are read in the format that the session's settings describe; see ``CsvFormat.of_session``.
+    """
+    path = table_path(spark, data_dir, table)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, table, CsvFormat.of_session(spark))
+    return conform(spark.read.parquet(path), table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """``read_table`` for several inputs, listing their files side by side."""
-    return run_together(spark, *(partial(read_table, spark, data_dir, table) for table in tables))
+    inputs = run_together(spark, *(partial(read_table, spark, data_dir, table) for table in tables))
+    return place_dimensions(*inputs) if tables == FEEDS else inputs
+
+
+def place_dimensions(origination: DataFrame, ledger: DataFrame, risk: DataFrame) -> list[DataFrame]:
+    """The three feeds, of which exactly one has the risk grade and exactly one the cost centre.
+
+    If several deliver one, the usual feed keeps it, or else the first. The others' get their feed's name appended.
+    """
+    feeds = dict(zip(FEEDS, (origination, ledger, risk)))
+    for name, home in DIMENSION_HOMES.items():
+        holders = [feed for feed in dict.fromkeys([home, *FEEDS]) if name in feeds[feed].columns]
+        if not holders:
+            raise MissingColumnsError(f"{home} lacks required columns: {name}, and no other feed has it")
+        feeds |= {feed: feeds[feed].withColumnRenamed(name, f"{name}_{feed}") for feed in holders[1:]}
+    return list(feeds.values())
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -32,7 +55,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     casts = {
         field.name: F.col(field.name).cast(field.dataType)
         for field in SCHEMAS[table]
-        if field.name not in LOAN_KEY and rows.schema[field.name].dataType != field.dataType
+        if field.name in set(rows.columns) - set(LOAN_KEY) and rows.schema[field.name].dataType != field.dataType
     }
     return rows.withColumns(casts) if casts else rows
 
