@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.portfolios import MessyPortfolio, edge_tables, empty_tables, write_tables
-from tieout.operators.sizing import ROWS_PER_TASK_SETTING
+from tieout.operators.sizing import BUCKET_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from tieout.session import build_session
 
 
@@ -37,6 +37,14 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def bucketing_spark(spark: SparkSession) -> SparkSession:
+    """A session in which a table of a few hundred rows is stored in several buckets."""
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "2000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -7,12 +7,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.portfolios import MessyPortfolio, frame
+from tests.portfolios import MessyPortfolio, deliver, frame, write_tables
 from tests.support import assert_meets_spec, assert_same_rows, data_files, rows_of, stopped_while_writing
-from tieout import plans, read_table, read_tables
+from tieout import plans, quality, read_table, read_tables
 from tieout.plans.ledger_feed import StoredLedger, StoredReconciliation
 from tieout.plans.risk_history import RiskHistory
-from tieout.sources.schemas import DAILY_RISK, LEDGER, LEDGER_CHANGES, ORIGINATION
+from tieout.sources.schemas import DAILY_LEDGER, DAILY_RISK, LEDGER, LEDGER_CHANGES, ORIGINATION
 
 RUN_DATES = MessyPortfolio.RUN_DATES
 
@@ -46,7 +46,8 @@ def test_only_the_touched_keys_are_reconciled_again(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/changes").where("batch > 0 and loanid = 1").isEmpty()
 
 
-def test_batches_in_any_order_and_repeated(spark, tmp_path, messy_dir):
+def test_batches_in_any_order_and_repeated(bucketing_spark, tmp_path, messy_dir):
+    spark = bucketing_spark
     origination, ledger, feed = read_tables(spark, messy_dir, ORIGINATION, LEDGER, LEDGER_CHANGES)
     stored, reconciled = StoredLedger(spark, f"{tmp_path}/a"), StoredReconciliation(spark, f"{tmp_path}/b", origination)
     for table in (stored, reconciled):
@@ -59,6 +60,39 @@ def test_batches_in_any_order_and_repeated(spark, tmp_path, messy_dir):
     assert_meets_spec(result, "incremental_reconciliation", messy_dir)
 
 
+@pytest.mark.parametrize("job", [plans.ledger_upsert, plans.incremental_reconciliation])
+def test_a_later_file_with_changes_of_an_earlier_period_is_merged(spark, tmp_path, job):
+    books = {ORIGINATION: [(1, 1, None, 5000, "A")], LEDGER: [(loan, 1, None, 5000, "Sur") for loan in (1, 2)]}
+    data = write_tables(tmp_path / "in put", books)
+
+    def run_after(loan, balance, at):
+        deliver(tmp_path / "in put", LEDGER_CHANGES, [(loan, "upsert", loan, 1, None, balance, "Sur", at, at)])
+        return job(spark, data, f"{tmp_path}/out")
+
+    run_after(1, 70, "2025-05-01 00:01:00")
+    resumed = run_after(2, 99, "2025-04-30 23:59:00")
+    assert_same_rows(rows_of(resumed.select("loanid", "saldocontable")), [(1, 70), (2, 99)])
+    assert_same_rows(rows_of(resumed), rows_of(job(spark, data)))
+
+    written = data_files(tmp_path / "out")
+    job(spark, data, f"{tmp_path}/out")
+    assert data_files(tmp_path / "out") == written
+
+
+def test_a_date_that_is_delivered_in_parts_is_sketched_whole(spark, tmp_path):
+    def run_after(day, loans):
+        deliver(tmp_path, DAILY_LEDGER, [(f"2025-03-{day}", loan, 1, None, 5, "Sur") for loan in loans])
+        return quality.approx_distinct_loans(spark, str(tmp_path), f"{tmp_path}/out")
+
+    run_after(20, range(10))
+    run_after(21, range(95, 105))
+    resumed = run_after(20, range(10, 100))
+    counts = resumed.selectExpr("day(run_date)", "num_rows", "loans", "loans_to_date")
+    assert_same_rows(rows_of(counts), [(20, 100, 100, 100), (21, 10, 10, 105)])
+    assert_same_rows(rows_of(resumed), rows_of(quality.approx_distinct_loans(spark, str(tmp_path))))
+    assert spark.read.parquet(f"{tmp_path}/out/distinct_sketches/changes").count() == 3
+
+
 def test_a_stopped_catch_up_resumes(spark, tmp_path, small_sample_dir):
     with stopped_while_writing("changes", 3):
         plans.incremental_reconciliation(spark, small_sample_dir, str(tmp_path))

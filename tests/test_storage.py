@@ -9,10 +9,22 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, stopped_while_writing
+from tests.portfolios import deliver
+from tests.support import assert_same_rows, data_files, plan_of, rows_of, stopped_while_writing
 from tieout.operators.frames import literal_frame
-from tieout.sinks.batches import BatchLog, KeyedTable
-from tieout.workspace import SHARED_FOLDER_SETTING, run_together, scratch_scope, shared_folder, stage
+from tieout.sinks.batches import BatchLog
+from tieout.sinks.keyed import KeyedLog, KeyedTable
+from tieout.sources.incremental import LookupTable
+from tieout.sources.schemas import LOAN_KEY, ORIGINATION
+from tieout.workspace import (
+    SHARED_FOLDER_SETTING,
+    discard,
+    run_together,
+    scratch_scope,
+    shared_folder,
+    stage,
+    stage_result,
+)
 
 
 def session_like(master, settings):
@@ -29,10 +41,25 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_like("yarn", {}))
 
 
-def test_a_scope_gives_back_only_what_was_staged_inside_it(spark):
-    def first_file(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path)
+def first_file(rows):
+    return Path(urlparse(rows.inputFiles()[0]).path)
+
+
+def folders_read(rows):
+    return {"/".join(Path(file).parts[-4:-1]) for file in rows.inputFiles()}
+
 
+def test_a_staged_result_outlives_its_steps_until_it_is_discarded(spark):
+    steps = []
+    result = stage_result(spark, lambda: steps.append(stage(spark.range(3))) or steps[0].where("id > 0"))
+    assert result.count() == 2 and not first_file(steps[0]).exists()
+    discard(result)
+    assert not first_file(result).exists()
+    with pytest.raises(KeyError):
+        discard(spark.range(1))
+
+
+def test_a_scope_gives_back_only_what_was_staged_inside_it(spark):
     outside = first_file(stage(spark.range(3)))
     with scratch_scope(spark):
         (inside,) = map(first_file, run_together(spark, lambda: stage(spark.range(3))))
@@ -56,19 +83,56 @@ def test_a_half_written_batch_is_not_read_and_a_repeated_one_not_doubled(spark,
     assert_same_rows(rows_of(log.read_last()), zip(range(2, 4)))
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], snapshot_every=3)
-    draw, model, states = random.Random(2), {}, []
+def test_a_keyed_table_follows_a_dictionary_through_merges_and_repeats(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], merge_every=2)
+    draw, model, state = random.Random(2), {}, []
     for batch_id in range(8):
         changed = {key: [batch_id] * draw.randrange(3) for key in draw.sample([None, 1, 2, 3, 4], 3)}
         rows = literal_frame(spark, [(key, v) for key, values in changed.items() for v in values], "k int, v int")
-        table.replace(batch_id, rows, cleared=literal_frame(spark, zip(changed), "k int"))
+        for _ in range(2 if batch_id == 4 else 1):
+            table.replace(batch_id, rows, cleared=literal_frame(spark, zip(changed), "k int"))
+            assert_same_rows(rows_of(table.read(before=batch_id)), state)
         model |= changed
-        states.append([(key, v) for key, values in model.items() for v in values])
+        state = [(key, v) for key, values in model.items() for v in values]
 
-    for batch_id, state in enumerate(states):
-        assert_same_rows(rows_of(table.read(before=batch_id + 1)), state)
+    assert_same_rows(rows_of(table.read()), state)
     only = literal_frame(spark, [(None,), (2,)], "k int")
-    assert_same_rows(rows_of(table.read(only=only)), [row for row in states[-1] if row[0] in (None, 2)])
-    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert folders_read == {"batch=5", "batch=6", "batch=7"}
+    assert_same_rows(rows_of(table.read(only=only)), [row for row in state if row[0] in (None, 2)])
+    left = {str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("*/*")}
+    assert left == {"merged/batch=3", "merged/batch=5", "changes/batch=6", "changes/batch=7"}
+
+
+def test_folders_of_an_earlier_run_are_listed_but_not_removed(spark, tmp_path):
+    earlier, later = (KeyedLog(spark, str(tmp_path), "id bigint", ["id"], merge_every=2) for _ in range(2))
+    for batch_id, log in enumerate([earlier, later, later, later]):
+        log.append(batch_id, spark.range(batch_id, batch_id + 2))
+    assert [Path(folder).name for folder in later.superseded_folders()] == ["batch=0"]
+    assert_same_rows(rows_of(earlier.read()), zip([0, 1, 1, 2, 2, 3, 3, 4]))
+
+
+def test_one_key_is_read_from_one_bucket_of_each_batch(bucketing_spark, tmp_path):
+    table = KeyedTable(bucketing_spark, str(tmp_path), "k bigint, v bigint", ["k"])
+    table.replace(0, bucketing_spark.range(3000).selectExpr("nullif(id, 0) AS k", "id AS v"))
+    table.replace(1, bucketing_spark.range(1, 600, numPartitions=1).selectExpr("id AS k", "-id AS v"))
+    assert len(folders_read(table.read())) >= 20
+
+    for key, value in [(7, -7), (2500, 2500), (None, 0)]:
+        found = table.read(only=literal_frame(bucketing_spark, [(key,)], "k int"))
+        assert rows_of(found) == [(key, value)]
+        assert len(folders_read(found)) == 2 and "EqualTo(_hash," in plan_of(found)
+    assert rows_of(table.read(only=literal_frame(bucketing_spark, [], "k int"))) == []
+
+
+def test_a_lookup_reads_one_bucket_of_a_copy_that_follows_its_input(bucketing_spark, tmp_path):
+    data = str(tmp_path)
+    approvals = LookupTable(bucketing_spark, data, ORIGINATION, LOAN_KEY, ["importeaprobado"], f"{data}/out")
+    wanted = literal_frame(bucketing_spark, [(7, 1)], "loanid bigint, clienteid bigint")
+    deliver(tmp_path, ORIGINATION, [(loan, 1, None, loan, "A") for loan in range(2000)])
+    found = approvals.rows_for(wanted)
+    copied = data_files(tmp_path / "out")
+    assert rows_of(found) == [(7, 1, 7)] and len(found.inputFiles()) == 1 < len(copied)
+    assert rows_of(approvals.rows_for(wanted)) == [(7, 1, 7)] and data_files(tmp_path / "out") == copied
+
+    deliver(tmp_path, ORIGINATION, [(7, 1, None, 99, "A")])
+    assert_same_rows(rows_of(approvals.rows_for(wanted)), [(7, 1, 7), (7, 1, 99)])
+    assert not copied & data_files(tmp_path / "out")

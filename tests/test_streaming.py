@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -13,6 +14,7 @@ from tests.support import assert_meets_spec, assert_same_rows, data_files, rows_
 from tieout import streaming
 from tieout.jobs import JOBS
 from tieout.sources.schemas import EXTRACT_LINES, LEDGER, LEDGER_CHANGES, ORIGINATION
+from tieout.streaming.booking import unbooked_table
 
 # Each job with the tables that it streams, and the table that its batches write last.
 STREAMS = {
@@ -20,13 +22,13 @@ STREAMS = {
     "stream_center_daily_quality": ([LEDGER_CHANGES], "counts/changes"),
     "stream_open_mismatches": ([LEDGER_CHANGES], "positions/changes"),
     "stream_mismatch_episodes": ([LEDGER_CHANGES], "episodes/changes"),
-    "stream_booking_match": ([ORIGINATION, LEDGER], "pairs"),
+    "stream_booking_match": ([ORIGINATION, LEDGER], "unbooked/changes"),
     "stream_extract_load": ([EXTRACT_LINES], "line_counts/riesgo"),
 }
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_and_a_stop_in_mid_batch(spark, tmp_path, name):
+def test_shuffled_deliveries_and_a_stop_in_mid_batch(bucketing_spark, tmp_path, name):
     streamed, last_written = STREAMS[name]
     tables, data, out = MessyPortfolio(seed=2).tables(), tmp_path / "in", tmp_path / "out"
     write_tables(data, {table: rows for table, rows in tables.items() if table not in streamed})
@@ -35,7 +37,7 @@ def test_shuffled_deliveries_and_a_stop_in_mid_batch(spark, tmp_path, name):
         for table in streamed:
             for part in parts:
                 deliver(data, table, tables[table][part::3])
-        return JOBS[name](spark, str(data), str(out), files_per_batch=1)
+        return JOBS[name](bucketing_spark, str(data), str(out), files_per_batch=1)
 
     with stopped_while_writing(last_written, 1):
         run_after(0, 1)
@@ -58,28 +60,54 @@ def test_a_late_change_splits_extends_and_closes_episodes(spark, tmp_path):
     assert_same_rows(episodes_after((1, 0), (7, 4000)), [(1, 4, 2, 5000), (6, 7, 1, 3000)])
 
 
-def test_with_an_interval_a_job_keeps_picking_up_files(spark, tmp_path):
-    changes, out = MessyPortfolio(seed=3).tables()[LEDGER_CHANGES], tmp_path / "out"
-    monitor = partial(streaming.stream_center_daily_quality, spark, str(tmp_path), str(out))
+@contextlib.contextmanager
+def running(spark, job, out):
+    """Keep a job running inside the block, which gets a function that waits for a batch to be committed."""
 
     def wait_for_batch(batch_id):
-        deadline = time.monotonic() + 60
+        deadline = time.monotonic() + 90
         while not any(out.rglob(f"commits/{batch_id}")):
-            assert time.monotonic() < deadline and not running.done()
+            assert time.monotonic() < deadline and not future.done()
             time.sleep(0.1)
 
-    deliver(tmp_path, LEDGER_CHANGES, changes[::2])
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(monitor, interval="1 second")
+        future = pool.submit(job, interval="1 second")
         try:
-            wait_for_batch(0)
-            deliver(tmp_path, LEDGER_CHANGES, changes[1::2])
-            wait_for_batch(1)
+            yield wait_for_batch
         finally:
             for active in spark.streams.active:
                 active.stop()
-        assert_meets_spec(running.result(), "stream_center_daily_quality", tmp_path)
+        future.result()
+
+
+def test_with_an_interval_a_job_keeps_picking_up_files(spark, tmp_path):
+    changes, out = MessyPortfolio(seed=3).tables()[LEDGER_CHANGES], tmp_path / "out"
+    monitor = partial(streaming.stream_center_daily_quality, spark, str(tmp_path), str(out))
+
+    deliver(tmp_path, LEDGER_CHANGES, changes[::2])
+    with running(spark, monitor, out) as wait_for_batch:
+        wait_for_batch(0)
+        deliver(tmp_path, LEDGER_CHANGES, changes[1::2])
+        wait_for_batch(1)
 
     written = data_files(out)
-    monitor()
+    assert_meets_spec(monitor(), "stream_center_daily_quality", tmp_path)
     assert data_files(out) == written
+
+
+def test_unbooked_loans_are_reported_while_the_stream_runs(spark, tmp_path):
+    def waiting():
+        return sorted(rows_of(unbooked_table(spark, str(out)).read().select("loanid", "importeaprobado")))
+
+    out = tmp_path / "out"
+    deliver(tmp_path, ORIGINATION, [(loan, 1, "2025-01-01", 5000, "A") for loan in (1, 2, 3)])
+    deliver(tmp_path, LEDGER, [(1, 1, "2025-01-31", 5000, "Sur"), (2, 1, "2025-02-01", 5000, "Sur")])
+    with running(spark, partial(streaming.stream_booking_match, spark, str(tmp_path), str(out)), out) as wait_for_batch:
+        wait_for_batch(0)
+        assert waiting() == [(2, 5000), (3, 5000)]
+        deliver(tmp_path, LEDGER, [(3, 1, "2025-01-02", 5000, "Sur")])
+        wait_for_batch(1)
+        assert waiting() == [(2, 5000)]
+        deliver(tmp_path, ORIGINATION, [(loan, 1, "2025-01-01", 7000, "A") for loan in (1, 2)])
+        wait_for_batch(2)
+        assert waiting() == [(2, 5000), (2, 7000)]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import equi_join, lookup, rows_with_keys
+from tieout.operators.joins import equi_join, rows_with_keys
 from tieout.sources.schemas import LOAN_KEY
 from tieout.workspace import stage
 
@@ -40,13 +40,10 @@ def unseen_changes(changes: DataFrame, seen: DataFrame) -> DataFrame:
     return changes.distinct().join(rows_with_keys(same_days, changes, ["change_id"]), "change_id", "anti")
 
 
-def unapplied_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """The winning change of each key, unless ``applied`` has that change or a later one for the key."""
+def unapplied_changes(changes: DataFrame, applied_to: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The winning change of each key, unless the changes ``applied_to`` those keys have it or a later one."""
     winners = stage(latest_changes(changes))
-    known = (
-        lookup(applied.where(F.isnotnull("change_id")), winners.select(*LOAN_KEY), LOAN_KEY, "semi")
-        .groupBy(*LOAN_KEY)
-        .agg(F.max(change_position()).alias("_applied"))
-    )
+    applied = applied_to(winners).where(F.isnotnull("change_id"))
+    known = applied.groupBy(*LOAN_KEY).agg(F.max(change_position()).alias("_applied"))
     is_news = F.isnull("_applied") | (change_position() > F.col("_applied"))
     return equi_join(winners, known, LOAN_KEY, "left").where(is_news).drop("_applied")

@@ -1,4 +1,4 @@
-"""How much one task should handle, and whether a frame is below that."""
+"""How much one task or one stored bucket should hold, and how large a frame is."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_TASK_SETTING = "spark.tieout.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
-_STORED_BYTES_PER_KEY = 8
+BUCKET_BYTES_SETTING = "spark.tieout.bucketBytes"
+DEFAULT_BUCKET_BYTES = 128 << 20
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -15,15 +16,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def fits_one_task(keys: DataFrame) -> bool:
-    """Whether a frame of key columns is so small that none of its keys can hold up a task."""
-    return _estimated_bytes(keys) <= rows_per_task(keys.sparkSession) * _STORED_BYTES_PER_KEY
+def bucket_bytes(spark: SparkSession) -> int:
+    """The size above which a table that is looked up by key is stored in several buckets."""
+    return int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast the frame by itself, under ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate: about right for stored rows, and far too high after a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tieout.operators.calendar import distinct_dates
 from tieout.operators.changes import is_delete, unapplied_changes
-from tieout.operators.joins import lookup
 from tieout.operators.reconcile import reconcile
 from tieout.policy import TOLERANCE
-from tieout.sinks.batches import KeyedTable
+from tieout.sinks.keyed import KeyedLog, KeyedTable
+from tieout.sources.incremental import new_deliveries
 from tieout.sources.schemas import LEDGER, LEDGER_CHANGES, LOAN_KEY, ORIGINATION
-from tieout.sources.tables import read_tables
+from tieout.sources.tables import read_table, read_tables
 from tieout.workspace import output_folder, scratch_scope, stage
 
 logger = logging.getLogger(__name__)
@@ -38,6 +38,7 @@ class ChangeFedTable(ABC):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
+        self.path = path
         self._table = KeyedTable(spark, path, f"{self.schema}, {_STAMP_SCHEMA}", LOAN_KEY)
 
     @abstractmethod
@@ -51,27 +52,28 @@ class ChangeFedTable(ABC):
     def open(self, ledger: DataFrame) -> None:
         """Store the opening rows, unless the table exists already."""
         if self._table.next_batch_id() == 0:
-            self._table.replace(0, self._opening_rows(ledger))
+            with scratch_scope(self.spark):
+                self._table.replace(0, self._opening_rows(ledger))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply one batch of changes, whole or not at all."""
         with scratch_scope(self.spark):
-            self._apply(self._table.next_batch_id(), unapplied_changes(changes, self._table.read_versions()))
+            self._apply(self._table.next_batch_id(), unapplied_changes(changes, self._table.read_versions))
 
     def catch_up(self, feed: DataFrame, period: Period = "month") -> None:
-        """Merge the feed in order of receipt, one batch per calendar period.
-
-        After a stop it resumes with the period of the last change applied, which may have grown since.
-        """
+        """Merge all of ``feed`` in order of receipt, one batch per calendar period."""
         received_in = F.to_date("received_at") if period == "day" else F.trunc("received_at", period)
-        resume_with = self._table.read_versions().agg(F.max(received_in)).first()[0]
-        pending = feed.where(F.col("received_at") >= resume_with) if resume_with else feed
-        starts = distinct_dates(pending, column=received_in)
+        starts = distinct_dates(feed, column=received_in)
         for start, end in zip(starts, [*starts[1:], None]):
             batch = feed.where(F.col("received_at") >= start)
             self.merge(batch.where(F.col("received_at") < end) if end else batch)
             logger.info("Merged the changes received in the %s of %s", period, start)
 
+    def follow(self, data_dir: str, period: Period = "month") -> None:
+        """Catch up with the feed's files that are new to this table, however old the changes in them are."""
+        with new_deliveries(self.spark, data_dir, LEDGER_CHANGES, f"{self.path}/merged_files") as feed:
+            self.catch_up(feed, period)
+
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -89,7 +91,7 @@ class StoredLedger(ChangeFedTable):
 
 
 class StoredReconciliation(ChangeFedTable):
-    """The reconciliation of a fixed origination book against the changing ledger."""
+    """The reconciliation of the changing ledger against the origination book as it was when the table was opened."""
 
     schema = """
         loanid bigint, clienteid bigint, importeaprobado decimal(18,2), saldocontable decimal(18,2),
@@ -100,13 +102,14 @@ class StoredReconciliation(ChangeFedTable):
         super().__init__(spark, path)
         self.origination = origination.select(*LOAN_KEY, "importeaprobado")
         self.tolerance = tolerance
+        self._approvals = KeyedLog(spark, f"{path}/approvals", self.origination.schema, LOAN_KEY)
 
     def _opening_rows(self, ledger: DataFrame) -> DataFrame:
-        return reconcile(self.origination, ledger, self.tolerance)
+        return reconcile(self._approvals.append(0, self.origination), ledger, self.tolerance)
 
     def _apply(self, batch_id: int, changes: DataFrame) -> None:
         changes = stage(changes)
-        approvals = stage(lookup(self.origination, changes.select(*LOAN_KEY), LOAN_KEY, "semi"))
+        approvals = stage(self._approvals.read(only=changes))
         rows = reconcile(approvals, changes.where(~is_delete()), self.tolerance)
         self._table.replace(batch_id, rows, cleared=changes.where(is_delete()))
 
@@ -115,10 +118,9 @@ def ledger_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = "month"
 ) -> DataFrame:
     """Keep a stored ledger current by merging its change feed, with deletes, repeats and late changes."""
-    ledger, feed = read_tables(spark, data_dir, LEDGER, LEDGER_CHANGES)
     table = StoredLedger(spark, f"{output_folder(spark, output_dir)}/current_ledger")
-    table.open(ledger)
-    table.catch_up(feed, period)
+    table.open(read_table(spark, data_dir, LEDGER))
+    table.follow(data_dir, period)
     return table.read().drop("changed_at", "received_at")
 
 
@@ -130,9 +132,9 @@ def incremental_reconciliation(
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Keep the published reconciliation current as the ledger changes, redoing only the loans that changed."""
-    origination, ledger, feed = read_tables(spark, data_dir, ORIGINATION, LEDGER, LEDGER_CHANGES)
+    origination, ledger = read_tables(spark, data_dir, ORIGINATION, LEDGER)
     path = f"{output_folder(spark, output_dir)}/current_reconciliation"
     table = StoredReconciliation(spark, path, origination, tolerance)
     table.open(ledger)
-    table.catch_up(feed, period)
+    table.follow(data_dir, period)
     return table.read().drop(*_STAMP)

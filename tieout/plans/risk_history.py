@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import nan_to_null
 from tieout.operators.calendar import distinct_dates, with_neighbouring_runs
 from tieout.operators.frames import literal_frame, stack
-from tieout.sinks.batches import BatchLog, KeyedTable
+from tieout.sinks.batches import BatchLog
+from tieout.sinks.keyed import KeyedTable
 from tieout.sources.schemas import DAILY_RISK
 from tieout.sources.tables import read_table
 from tieout.workspace import output_folder, scratch_scope, stage

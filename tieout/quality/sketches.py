@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.calendar import distinct_dates
-from tieout.sinks.batches import BatchLog
+from tieout.sinks.keyed import KeyedTable
+from tieout.sources.incremental import new_deliveries
 from tieout.sources.schemas import DAILY_LEDGER, LEDGER
 from tieout.sources.tables import read_table
-from tieout.workspace import output_folder
+from tieout.workspace import output_folder, scratch_scope
 
 FLOODING_SHARE = 0.002
 _MERGE_SHARDS = 512
@@ -76,11 +77,13 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 def approx_distinct_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate distinct loans and customers per cost centre, daily and to date.
 
-    The sketches are stored, so a later run reads only the extracts of run dates that are new to it.
+    The sketches are stored. A later run sketches anew only the run dates that occur in new or changed files, so
+    a date may be delivered in parts, or delivered again.
     """
-    stored = BatchLog(spark, f"{output_folder(spark, output_dir)}/distinct_sketches", _SKETCH_SCHEMA)
-    extracts = read_table(spark, data_dir, DAILY_LEDGER)
-    new_extracts = extracts.where(~F.col("run_date").isin(distinct_dates(stored.read())))
-    if not new_extracts.isEmpty():
-        stored.write(stored.next_batch_id(), distinct_sketches(new_extracts))
+    path = f"{output_folder(spark, output_dir)}/distinct_sketches"
+    stored = KeyedTable(spark, path, _SKETCH_SCHEMA, ["run_date"])
+    with scratch_scope(spark), new_deliveries(spark, data_dir, DAILY_LEDGER, f"{path}/sketched_files") as delivered:
+        if run_dates := distinct_dates(delivered):
+            extracts = read_table(spark, data_dir, DAILY_LEDGER).where(F.col("run_date").isin(run_dates))
+            stored.replace(stored.next_batch_id(), distinct_sketches(extracts))
     return distinct_estimates(stored.read())

@@ -10,16 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tieout.operators.frames import literal_frame, stack
-from tieout.operators.joins import lookup
+from tieout.operators.frames import literal_frame
 from tieout.workspace import list_paths
 
 BATCH = "batch"
-_CLEARED = "_cleared"
 
 
 class BatchLog:
@@ -36,15 +33,17 @@ class BatchLog:
         ids = (int(marker.split("/")[-2].removeprefix(f"{BATCH}=")) for marker in markers)
         return sorted(batch_id for batch_id in ids if batch_id < before)
 
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
+
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store one batch and return it read back."""
-        folder = f"{self.path}/{BATCH}={batch_id}"
-        writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        writer = self._writer(rows.to(self.schema)).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder(batch_id))
+        return self.read_batches([batch_id]).drop(BATCH)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows of all complete batches, or of those before a given one."""
@@ -59,66 +58,7 @@ class BatchLog:
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
         if not batch_ids:
             return literal_frame(self.spark, [], schema)
-        folders = [f"{self.path}/{BATCH}={batch_id}" for batch_id in batch_ids]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-
-class KeyedTable:
-    """A table in which each batch replaces all rows of the keys that it mentions.
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, batch_ids))
 
-    A batch writes only those keys, so its cost follows the change and not the table. Readers take each key
-    from the last batch that mentions it. To keep that cheap, the table is written out whole once in
-    ``snapshot_every`` batches; older folders are no longer read and are left to the storage's retention rules.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], snapshot_every: int = 32
-    ) -> None:
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        stored = StructType([*schema, StructField(_CLEARED, BooleanType())])
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._changes = BatchLog(spark, f"{path}/changes", stored)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", stored)
-
-    def next_batch_id(self) -> int:
-        return self._changes.next_batch_id()
-
-    def replace(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Replace the keys of ``rows`` by those rows, and empty any other key listed in ``cleared``."""
-        parts = [rows.withColumn(_CLEARED, F.lit(False))]
-        if cleared is not None:
-            parts.append(cleared.withColumn(_CLEARED, F.lit(True)))
-        self._changes.write(batch_id, stack(*parts))
-
-        snapshot_ids, change_ids = self._live_batches(before=batch_id)
-        if len(change_ids) + 1 >= self.snapshot_every:
-            self._snapshots.write(batch_id, self._resolve(snapshot_ids, [*change_ids, batch_id], only=None))
-
-    def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from before a given batch; ``only`` is a frame of distinct keys to read."""
-        return self._resolve(*self._live_batches(before), only).where(~F.col(_CLEARED)).drop(_CLEARED)
-
-    def read_versions(self, before: float = math.inf) -> DataFrame:
-        """Everything stored, unresolved: current rows, the rows given as ``cleared``, and some replaced rows."""
-        return self._stored(*self._live_batches(before)).drop(BATCH, _CLEARED)
-
-    def _live_batches(self, before: float) -> tuple[list[int], list[int]]:
-        snapshot_ids = self._snapshots.batch_ids(before)[-1:]
-        covered = max(snapshot_ids, default=-1)
-        return snapshot_ids, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > covered]
-
-    def _stored(self, snapshot_ids: Sequence[int], change_ids: Sequence[int]) -> DataFrame:
-        changes = self._changes.read_batches(change_ids)
-        return stack(self._snapshots.read_batches(snapshot_ids), changes) if snapshot_ids else changes
-
-    def _resolve(self, snapshot_ids: Sequence[int], change_ids: Sequence[int], only: DataFrame | None) -> DataFrame:
-        rows = self._stored(snapshot_ids, change_ids)
-        if only is not None:
-            rows = lookup(rows, only.select(*self.keys), self.keys, "semi")
-        # The oldest batch is the bulk of the table and replaces nothing. While the others are small, their keys
-        # are broadcast and the bulk is never shuffled.
-        if later_ids := [*snapshot_ids, *change_ids][1:]:
-            latest = self._changes.read_batches(later_ids).groupBy(*self.keys).agg(F.max(BATCH).alias("_latest"))
-            rows = lookup(rows, latest, self.keys).where(F.col(BATCH) == F.coalesce("_latest", BATCH))
-        return rows.drop(BATCH, "_latest")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write

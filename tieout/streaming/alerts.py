@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.changes import is_delete, unseen_changes
-from tieout.operators.joins import balanced_join, rows_with_keys
+from tieout.operators.joins import balanced_join
 from tieout.operators.reconcile import attach_risk, compare_amounts, with_risk_score
 from tieout.policy import TOLERANCE
 from tieout.sinks.batches import BatchLog
-from tieout.sources.schemas import LEDGER_CHANGES, LOAN_KEY, ORIGINATION, RISK, SCHEMAS
-from tieout.sources.tables import read_tables, stream_table
+from tieout.sources.incremental import LookupTable
+from tieout.sources.schemas import LEDGER_CHANGES, LOAN_KEY, RISK, SCHEMAS
+from tieout.sources.tables import stream_table
+from tieout.streaming.gaps import approved_amounts
 from tieout.streaming.runner import run_stream
 from tieout.workspace import output_folder, run_together, stage
 
@@ -21,19 +25,12 @@ ALERT_SCHEMA = """
 
 
 def raise_alerts(
-    changes: DataFrame, origination: DataFrame, risk: DataFrame, tolerance: float = TOLERANCE
+    changes: DataFrame, approvals: DataFrame, ratings: DataFrame, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """The mismatches among new balances, scored. ``changes`` is read several times.
-
-    The two large tables are first cut down to the changed loans, so a small batch does not shuffle them.
-    """
-    approvals, ratings = run_together(
-        changes.sparkSession,
-        lambda: stage(rows_with_keys(origination.select(*LOAN_KEY, "importeaprobado"), changes, LOAN_KEY)),
-        lambda: stage(rows_with_keys(risk.select("loanid", "pd", "lgd"), changes, ["loanid"])),
-    )
+    """The mismatches among new balances, scored, given their loans' approvals and ratings."""
+    approvals, ratings = run_together(changes.sparkSession, partial(stage, approvals), partial(stage, ratings))
     mismatches = compare_amounts(balanced_join(changes, approvals, LOAN_KEY, "left"), tolerance).where("mismatch")
-    return with_risk_score(attach_risk(mismatches, ratings, book_keys=changes))
+    return with_risk_score(attach_risk(mismatches, ratings))
 
 
 def stream_mismatch_alerts(
@@ -48,10 +45,12 @@ def stream_mismatch_alerts(
     folder = f"{output_folder(spark, output_dir)}/mismatch_alerts"
     journal = BatchLog(spark, f"{folder}/journal", SCHEMAS[LEDGER_CHANGES])
     alerts = BatchLog(spark, f"{folder}/alerts", ALERT_SCHEMA)
+    approvals = approved_amounts(spark, data_dir, folder)
+    ratings = LookupTable(spark, data_dir, RISK, ["loanid"], ["pd", "lgd"], folder)
 
     def write_batch(batch_id: int, changes: DataFrame) -> None:
         news = journal.write(batch_id, unseen_changes(changes, journal.read(before=batch_id)))
-        alerts.write(batch_id, raise_alerts(news, *read_tables(spark, data_dir, ORIGINATION, RISK), tolerance))
+        alerts.write(batch_id, raise_alerts(news, approvals.rows_for(news), ratings.rows_for(news), tolerance))
 
     new_balances = stream_table(spark, data_dir, LEDGER_CHANGES, files_per_batch).where(~is_delete())
     run_stream(new_balances, write_batch, folder, interval)

@@ -1,7 +1,7 @@
 """Matching approvals with their ledger entries while both stream in.
 
-Each batch joins its new approvals with all entries so far, and its new entries with the earlier approvals.
-So every pair forms exactly once, in the batch that brings its second half.
+Each batch joins its new approvals with their loans' entries so far, and its new entries with their loans' earlier
+approvals. So every pair forms exactly once, in the batch that brings its second half.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import quotient
 from tieout.operators.frames import stack
-from tieout.operators.joins import balanced_join, lookup
+from tieout.operators.joins import balanced_join, lookup, rows_with_keys
 from tieout.operators.reconcile import compare_amounts
 from tieout.policy import BOOKING_DAYS, TOLERANCE
 from tieout.sinks.batches import BatchLog
-from tieout.sinks.files import write_parquet
+from tieout.sinks.keyed import KeyedLog, KeyedTable
 from tieout.sources.schemas import LEDGER, LOAN_KEY, ORIGINATION
 from tieout.sources.tables import stream_table
 from tieout.streaming.runner import run_stream
@@ -24,6 +24,8 @@ from tieout.workspace import output_folder, run_together
 _APPROVAL_SCHEMA = "loanid bigint, clienteid bigint, fechadesembolso date, importeaprobado decimal(18,2)"
 _ENTRY_SCHEMA = "loanid bigint, clienteid bigint, fecha date, saldocontable decimal(18,2)"
 MATCH_SCHEMA = f"{_APPROVAL_SCHEMA}, fecha date, saldocontable decimal(18,2), booked boolean, mismatch boolean"
+# Approvals that agree on these pair with the same entries, so they are all booked or all not.
+_DATED_KEY = (*LOAN_KEY, "fechadesembolso")
 
 
 def booked_pairs(
@@ -47,11 +49,15 @@ def booked_pairs(
 
 def unbooked(approvals: DataFrame, pairs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The approvals without a pair so far, in the shape of ``pairs``."""
-    dated_key = [*LOAN_KEY, "fechadesembolso"]
-    waiting = lookup(approvals, pairs.select(*dated_key).distinct(), dated_key, "anti")
+    waiting = lookup(approvals, pairs.select(*_DATED_KEY).distinct(), _DATED_KEY, "anti")
     return compare_amounts(waiting.to(pairs.schema), tolerance).withColumn("booked", F.lit(False)).to(pairs.schema)
 
 
+def unbooked_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The approvals that are waiting for their entry. Others may read it while the stream runs."""
+    return KeyedTable(spark, f"{output_dir}/booking_match/unbooked", MATCH_SCHEMA, _DATED_KEY)
+
+
 def stream_booking_match(
     spark: SparkSession,
     data_dir: str,
@@ -63,30 +69,33 @@ def stream_booking_match(
 ) -> DataFrame:
     """Match approvals and ledger entries as both stream in, and report the loans not booked in time.
 
-    Pairs are appended as they form. A late entry can still book any approval, so the unbooked ones are
-    written anew each time that the input runs out.
+    Pairs are appended as they form. Each batch also adds its unbooked approvals to ``unbooked_table``, and takes
+    out those that one of its entries has booked, however late.
     """
-    folder = f"{output_folder(spark, output_dir)}/booking_match"
-    approvals = BatchLog(spark, f"{folder}/approvals", _APPROVAL_SCHEMA)
-    entries = BatchLog(spark, f"{folder}/entries", _ENTRY_SCHEMA)
+    root = output_folder(spark, output_dir)
+    folder, waiting = f"{root}/booking_match", unbooked_table(spark, root)
+    approvals = KeyedLog(spark, f"{folder}/approvals", _APPROVAL_SCHEMA, LOAN_KEY)
+    entries = KeyedLog(spark, f"{folder}/entries", _ENTRY_SCHEMA, LOAN_KEY)
     pairs = BatchLog(spark, f"{folder}/pairs", MATCH_SCHEMA)
 
     def write_batch(batch_id: int, arrivals: DataFrame) -> None:
         new_approvals, new_entries = run_together(
             spark,
-            lambda: approvals.write(batch_id, arrivals.where(F.col("book") == ORIGINATION)),
-            lambda: entries.write(batch_id, arrivals.where(F.col("book") == LEDGER)),
+            lambda: approvals.append(batch_id, arrivals.where(F.col("book") == ORIGINATION)),
+            lambda: entries.append(batch_id, arrivals.where(F.col("book") == LEDGER)),
         )
         formed = stack(
-            booked_pairs(new_approvals, entries.read(before=batch_id + 1), tolerance, booking_days),
-            booked_pairs(approvals.read(before=batch_id), new_entries, tolerance, booking_days),
+            booked_pairs(new_approvals, entries.read(batch_id + 1, only=new_approvals), tolerance, booking_days),
+            booked_pairs(approvals.read(batch_id, only=new_entries), new_entries, tolerance, booking_days),
         )
-        pairs.write(batch_id, formed)
+        formed = pairs.write(batch_id, formed)
+        with_twins = rows_with_keys(approvals.read(batch_id + 1, only=new_approvals), new_approvals, _DATED_KEY)
+        now_booked = waiting.read(batch_id, only=formed)
+        waiting.replace(batch_id, unbooked(with_twins, formed, tolerance), cleared=now_booked)
 
     books = (
         stream_table(spark, data_dir, book, files_per_batch).withColumn("book", F.lit(book))
         for book in (ORIGINATION, LEDGER)
     )
     run_stream(stack(*books), write_batch, folder, interval)
-    booked = pairs.read()
-    return stack(booked, write_parquet(unbooked(approvals.read(), booked, tolerance), f"{folder}/unbooked"))
+    return stack(pairs.read(), waiting.read())

@@ -11,10 +11,10 @@ from tieout.operators.frames import stack
 from tieout.operators.joins import lookup
 from tieout.operators.running_totals import running_totals
 from tieout.policy import TOLERANCE
-from tieout.sinks.batches import BatchLog, KeyedTable
-from tieout.sources.schemas import LEDGER_CHANGES, LOAN_KEY, ORIGINATION
-from tieout.sources.tables import read_table, stream_table
-from tieout.streaming.gaps import with_gap
+from tieout.sinks.keyed import KeyedLog, KeyedTable
+from tieout.sources.schemas import LEDGER_CHANGES, LOAN_KEY
+from tieout.sources.tables import stream_table
+from tieout.streaming.gaps import approved_amounts, with_gap
 from tieout.streaming.runner import run_stream
 from tieout.workspace import output_folder, stage
 
@@ -76,13 +76,14 @@ def stream_mismatch_episodes(
 ) -> DataFrame:
     """Track from the ledger feed when each loan went out of tolerance and when it was put right."""
     folder = f"{output_folder(spark, output_dir)}/mismatch_episodes"
-    gaps = BatchLog(spark, f"{folder}/gaps", _GAP_SCHEMA)
+    approvals = approved_amounts(spark, data_dir, folder)
+    gaps = KeyedLog(spark, f"{folder}/gaps", _GAP_SCHEMA, LOAN_KEY)
     episodes = KeyedTable(spark, f"{folder}/episodes", EPISODE_SCHEMA, ["first_change_id"])
 
     def write_batch(batch_id: int, changes: DataFrame) -> None:
-        history = gaps.read(before=batch_id)
+        history = gaps.read(before=batch_id, only=changes)
         news = stage(unseen_changes(changes.drop("fecha", "centrocosto", "received_at"), history))
-        arrivals = gaps.write(batch_id, with_gap(news, read_table(spark, data_dir, ORIGINATION)))
+        arrivals = gaps.append(batch_id, with_gap(news, approvals))
         redone = stage(unsettled_history(history, arrivals, tolerance)) if batch_id else history
         withdrawn = redone.where(beyond_tolerance("gap", tolerance)).select(F.col("change_id").alias("first_change_id"))
         episodes.replace(batch_id, find_episodes(stack(arrivals, redone), tolerance), cleared=withdrawn)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tieout.operators.changes import is_delete, unseen_changes
 from tieout.operators.frames import add_up, stack
-from tieout.sinks.batches import BatchLog, KeyedTable
+from tieout.sinks.batches import BatchLog
+from tieout.sinks.keyed import KeyedTable
 from tieout.sources.schemas import LEDGER_CHANGES, SCHEMAS
 from tieout.sources.tables import stream_table
 from tieout.streaming.runner import run_stream

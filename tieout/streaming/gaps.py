@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
 from tieout.operators.changes import is_delete
-from tieout.operators.joins import lookup, rows_with_keys
-from tieout.sources.schemas import LOAN_KEY
+from tieout.operators.joins import lookup
+from tieout.sources.incremental import LookupTable
+from tieout.sources.schemas import LOAN_KEY, ORIGINATION
 
 
-def with_gap(changes: DataFrame, origination: DataFrame) -> DataFrame:
+def approved_amounts(spark: SparkSession, data_dir: str, folder: str) -> LookupTable:
+    return LookupTable(spark, data_dir, ORIGINATION, LOAN_KEY, ["importeaprobado"], folder)
+
+
+def with_gap(changes: DataFrame, approvals: LookupTable) -> DataFrame:
     """Add each change's ``gap`` from its key's greatest approved amount; a delete leaves a balance of 0.
 
     ``changes`` is read several times.
     """
-    approvals = rows_with_keys(origination, changes, LOAN_KEY)
-    approved = approvals.groupBy(*LOAN_KEY).agg(F.max("importeaprobado").alias("approved"))
+    approved = approvals.rows_for(changes).groupBy(*LOAN_KEY).agg(F.max("importeaprobado").alias("approved"))
     gap = F.abs(or_zero("approved") - or_zero(F.when(~is_delete(), F.col("saldocontable"))))
     return lookup(changes, approved, LOAN_KEY).withColumn("gap", gap).drop("approved")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from tieout.functions.amounts import beyond_tolerance, total
 from tieout.operators.changes import is_delete, unapplied_changes
 from tieout.operators.frames import stack
 from tieout.policy import TOLERANCE
-from tieout.sinks.batches import BatchLog, KeyedTable
-from tieout.sources.schemas import LEDGER_CHANGES, LOAN_KEY, ORIGINATION
-from tieout.sources.tables import read_table, stream_table
-from tieout.streaming.gaps import with_gap
+from tieout.sinks.batches import BatchLog
+from tieout.sinks.keyed import KeyedTable
+from tieout.sources.schemas import LEDGER_CHANGES, LOAN_KEY
+from tieout.sources.tables import stream_table
+from tieout.streaming.gaps import approved_amounts, with_gap
 from tieout.streaming.runner import run_stream
 from tieout.workspace import output_folder, stage
 
@@ -61,10 +64,11 @@ def stream_open_mismatches(
     folder = f"{output_folder(spark, output_dir)}/open_mismatches"
     positions = KeyedTable(spark, f"{folder}/positions", _POSITION_SCHEMA, LOAN_KEY)
     summaries = BatchLog(spark, f"{folder}/summary", SUMMARY_SCHEMA)
+    approvals = approved_amounts(spark, data_dir, folder)
 
     def write_batch(batch_id: int, changes: DataFrame) -> None:
-        news = unapplied_changes(changes, positions.read_versions(before=batch_id))
-        entered = stage(with_gap(news, read_table(spark, data_dir, ORIGINATION)))
+        news = unapplied_changes(changes, partial(positions.read_versions, before=batch_id))
+        entered = stage(with_gap(news, approvals))
         left = positions.read(before=batch_id, only=entered)
         summaries.write(batch_id, adjust_summary(summaries.read_last(before=batch_id), left, entered, tolerance))
         positions.replace(batch_id, entered)
