@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tieout import stage
+from tieout import enrich, reconcile, stage
 from tieout.operators import joins
 from tieout.operators.frames import literal_frame
 from tieout.operators.joins import balanced_join, lookup
@@ -45,8 +45,10 @@ def test_hot_keys_on_either_side(strained_spark, how):
     check_join(strained_spark, side(LEFT_COUNTS), side(RIGHT_COUNTS), how)
 
 
-def test_more_hot_keys_than_are_listed(strained_spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+def test_more_hot_keys_than_are_broadcast(strained_spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
+    sides = (literal_frame(strained_spark, side(counts), "k int, v int") for counts in (LEFT_COUNTS, RIGHT_COUNTS))
+    assert_same_rows(rows_of(joins.hot_keys(["k"], *sides).select("k")), zip([1, 2, 3, 4, 5, None]))
     check_join(strained_spark, side(LEFT_COUNTS), side(RIGHT_COUNTS), "full")
 
 
@@ -94,6 +96,27 @@ def test_identical_copies_of_one_row_are_spread_over_tasks(spark, hot_side, in_o
     assert max(loads) < 22_500
 
 
+@pytest.mark.parametrize("sampled", [False, True])
+@pytest.mark.parametrize(("key", "approvals", "entries"), [("NULL", 3000, 3000), ("-1", 1, 5_000_000)])
+def test_hot_loans_are_spread_at_the_default_task_size(spark, monkeypatch, key, approvals, entries, sampled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if sampled:
+        monkeypatch.setattr(joins, "_COUNTED_DIRECTLY_BYTES", 0)
+
+    def book(num_hot, *columns):
+        loan = f"if(id < {num_hot}, {key}, id - {num_hot}) AS loanid"
+        return stage(session.range(50_000 + num_hot, numPartitions=2).selectExpr(loan, *columns))
+
+    origination = book(approvals, "loanid AS clienteid", "1.00 AS importeaprobado")
+    ledger = book(entries, "loanid AS clienteid", "1.00 AS saldocontable")
+    for rows in (reconcile(origination, ledger), enrich(origination, ledger, book(1, "0.1d AS pd", "0.1d AS lgd"))):
+        loads = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+        assert sum(loads) == 50_000 + approvals * entries
+        assert max(loads) <= 2 * sum(loads) / 8
+
+
 def test_losing_shuffle_files_half_way_neither_drops_nor_doubles_rows(strained_spark):
     def in_random_order(batches):
         return (batch.sample(frac=1) for batch in batches)

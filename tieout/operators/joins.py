@@ -1,13 +1,16 @@
 """Equi-joins in which null matches null and no key can overload a task.
 
 Adaptive execution splits a skewed partition only on the preserved side of a one-sided join, and never in a
-full outer join, which is the join a reconciliation needs. So hot keys are found in a sample and cut into
-slices: each of their rows goes to one slice, and their partners on the other side are copied to all.
+full outer join, which is the join a reconciliation needs. So a key that would yield more rows than a task
+should handle is found beforehand and cut into slices: each of its rows goes to one slice, and its partners on
+the other side are copied to all.
 """
 
 from __future__ import annotations
 
 import contextlib
+import functools
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,12 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import stack
-from tieout.operators.sizing import fits_broadcast, fits_one_task, rows_per_task
+from tieout.operators.sizing import estimated_bytes, fits_broadcast, rows_per_task
+from tieout.workspace import stage
 
-# Bounds the broadcast list of hot keys. Any further key is lighter than all of these and joins unsliced.
-MAX_HOT_KEYS = 10_000
+# A longer list of keys is not broadcast, but stored and joined by a shuffle.
+MAX_BROADCAST_KEYS = 10_000
+SALT = "_row_salt"
 
-_SAMPLED_ROWS_PER_TASK = 50
+# Up to this size, counting all keys is quicker than sampling them first.
+_COUNTED_DIRECTLY_BYTES = 64 << 20
+# A sample is sized so that a hot key should be in it 24 times. Fewer than 4 times happens once in ten million.
+_EXPECTED_HITS, _SUSPECT_HITS = 24, 4
 # Slices are hashed to tasks, so several small ones per task even out better than one each.
 _SLICES_PER_TASK = 8
 
@@ -40,9 +48,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """``equi_join`` of ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
     ``how`` is inner, left, semi or anti. A table within Spark's broadcast threshold needs no shuffle.
-    Otherwise ``rows`` is sampled first, so it should be cheap to read.
+    Otherwise the keys of ``rows`` are read beforehand, which should be cheap.
     """
-    hot = None if fits_broadcast(table) else _HotKeys.find(keys, rows)
+    hot = None if fits_broadcast(table) else _HotKeys.of(keys, hot_keys(keys, rows))
     if hot is None:
         return equi_join(rows, table, keys, how)
     return hot.join(rows, table, how).drop("_left_copies", "_right_copies")
@@ -53,21 +61,42 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, wanted.select(*keys).distinct(), keys, "semi")
 
 
-def balanced_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    left_keys: DataFrame | None = None,
-) -> DataFrame:
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``equi_join`` for sides that may both have hot keys; ``how`` is inner, left, right or full.
 
-    Both sides are sampled first. If ``left`` is costly to compute and the join is inner or left, pass as
-    ``left_keys`` a cheap frame that has its keys in about the same numbers.
+    The keys of both sides are read beforehand, which should be cheap.
     """
     broadcastable = {"inner": (left, right), "left": (right,), "right": (left,), "full": ()}[how]
-    sampled_left = left if left_keys is None or how in ("right", "full") else left_keys
-    hot = None if any(map(fits_broadcast, broadcastable)) else _HotKeys.find(keys, sampled_left, right)
+    counts = None if any(map(fits_broadcast, broadcastable)) else hot_keys(keys, left, right)
+    return sliced_join(left, right, keys, how, counts)
+
+
+def hot_keys(keys: Sequence[str], *sides: DataFrame) -> DataFrame | None:
+    """The keys whose numbers of ``_rows`` on the sides multiply to more than a task should handle; None if none do.
+
+    Such a key has at least the n-th root of that on one of the n sides. So for large inputs a sample tells which
+    keys are worth counting, and the others are never shuffled.
+    """
+    spark = sides[0].sparkSession
+    limit = rows_per_task(spark)
+    tagged = stack(*(side.select(*keys, F.lit(number).alias("_side")) for number, side in enumerate(sides)))
+    fraction = _EXPECTED_HITS / limit ** (1 / len(sides))
+    if fraction < 1 and estimated_bytes(tagged) > _COUNTED_DIRECTLY_BYTES:
+        hits = tagged.sample(fraction=fraction, seed=0).groupBy(*keys).count()
+        suspects = _fixed(hits.where(F.col("count") >= _SUSPECT_HITS).select(*keys))
+        if suspects is None:
+            return None
+        tagged = equi_join(tagged, suspects, keys, "semi")
+    counts = [F.count_if(F.col("_side") == number).cast("double") for number in range(len(sides))]
+    product = functools.reduce(operator.mul, (F.greatest(F.col("_rows")[n], F.lit(1)) for n in range(len(sides))))
+    return _fixed(tagged.groupBy(*keys).agg(F.array(*counts).alias("_rows")).where(product > limit))
+
+
+def sliced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, counts: DataFrame | None
+) -> DataFrame:
+    """``balanced_join`` with the two sides' ``hot_keys`` at hand. A count may be too high, unless it is truly 0."""
+    hot = _HotKeys.of(keys, counts)
     if hot is None:
         return equi_join(left, right, keys, how)
     # A row was copied only because its key was seen on the other side, so it has a partner in some slice.
@@ -77,55 +106,34 @@ def balanced_join(
     return hot.join(left, right, how).where(paired | uncopied).drop("_left_copies", "_right_copies")
 
 
+def with_salt(rows: DataFrame) -> DataFrame:
+    """Add a ``SALT`` column that tells identical rows apart, so that a second join can spread them as the first did."""
+    return rows.withColumn(SALT, _salt(rows))
+
+
 @dataclass(frozen=True)
 class _HotKeys:
     """The keys too heavy for one task. ``table`` has each with its ``_left_slices`` and ``_right_slices``."""
 
     keys: Sequence[str]
     table: DataFrame
-    sides_cut: frozenset[str]
 
     @classmethod
-    def find(cls, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> _HotKeys | None:
-        sides = [side.select(*keys) for side in (left, right) if side is not None]
-        if all(map(fits_one_task, sides)):
+    def of(cls, keys: Sequence[str], counts: DataFrame | None) -> _HotKeys | None:
+        if counts is None:
             return None
+        limit = rows_per_task(counts.sparkSession)
+        max_slices = _SLICES_PER_TASK * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-        spark = left.sparkSession
-        task_rows = rows_per_task(spark)
-        task_hits = min(_SAMPLED_ROWS_PER_TASK, task_rows)
-        fraction = task_hits / task_rows
-        max_slices = _SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-        def slices(hits: Column) -> Column:
-            needed = F.least(F.ceil(hits / task_hits * _SLICES_PER_TASK), F.lit(max_slices))
-            return F.when(hits > task_hits, needed).otherwise(1)
-
-        left_hits, right_hits = F.col("_left_hits"), F.col("_right_hits")
-        # A key that both sides repeat multiplies out. One hit on each side may be an ordinary key's luck.
-        multiplied = F.when(left_hits + right_hits > 2, left_hits * (right_hits / fraction))
-        output_hits = F.greatest(left_hits, right_hits, multiplied)
-        heaviest = (
-            stack(*(side.withColumn("_is_left", F.lit(side is sides[0])) for side in sides))
-            .sample(fraction=fraction, seed=0)
-            .groupBy(*keys)
-            .agg(F.count_if("_is_left").alias("_left_hits"), F.count_if(~F.col("_is_left")).alias("_right_hits"))
-            .where(output_hits > task_hits)
-            .orderBy(output_hits.desc())
-            .limit(MAX_HOT_KEYS)
-            # The heavier side is cut by the size of the output, the lighter one only by its own.
-            .select(
-                *keys,
-                slices(F.when(left_hits >= right_hits, output_hits).otherwise(left_hits)).alias("_left_slices"),
-                slices(F.when(left_hits < right_hits, output_hits).otherwise(right_hits)).alias("_right_slices"),
-            )
-        )
-        # Fixed as constants, so that both sides and any repeated task slice by the same list.
-        found = heaviest.toArrow()
-        if not found.num_rows:
-            return None
-        sides_cut = frozenset(side for side in ("left", "right") if max(found[f"_{side}_slices"].to_pylist()) > 1)
-        return cls(keys, spark.createDataFrame(found, heaviest.schema), sides_cut)
+        def slices(rows: Column) -> Column:
+            needed = F.ceil(F.least(rows / limit * _SLICES_PER_TASK, F.lit(max_slices)))
+            return F.when(rows > limit, needed).otherwise(1)
+
+        left, right = (F.greatest(F.get("_rows", side), F.lit(1)) for side in (0, 1))
+        # The heavier side is cut by the size of the output, the lighter one only by its own.
+        left_slices = slices(F.when(left >= right, left * right).otherwise(left)).alias("_left_slices")
+        right_slices = slices(F.when(left < right, left * right).otherwise(right)).alias("_right_slices")
+        return cls(keys, counts.select(*keys, left_slices, right_slices))
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         """Join cell by cell. ``_left_copies`` and ``_right_copies`` tell to how many cells each row went."""
@@ -134,10 +142,10 @@ class _HotKeys:
 
     def _place(self, rows: DataFrame, side: str, other: str) -> DataFrame:
         """Put one side on each hot key's grid of left slices by right slices. Other keys get cell 0."""
-        salted = rows.withColumn("_salt", _salt(rows) if side in self.sides_cut else F.lit(0))
+        salted = rows.withColumn("_salt", _salt(rows))
         cell = F.col("_left_slice") * F.col("_right_slices") + F.col("_right_slice")
         return (
-            equi_join(salted, F.broadcast(self.table), self.keys, "left")
+            equi_join(salted, self.table, self.keys, "left")
             .withColumn(f"_{side}_slice", F.pmod("_salt", f"_{side}_slices"))
             .withColumn(f"_{other}_slice", F.explode_outer(F.sequence(F.lit(0), F.col(f"_{other}_slices") - 1)))
             .withColumn("_cell", F.coalesce(cell, F.lit(0)))
@@ -146,13 +154,22 @@ class _HotKeys:
         )
 
 
+def _fixed(keys: DataFrame) -> DataFrame | None:
+    """A list of keys computed once, so that both sides and any repeated task go by the same; None if it is empty."""
+    found = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if found.num_rows > MAX_BROADCAST_KEYS:
+        return stage(keys)
+    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)) if found.num_rows else None
+
+
 def _salt(rows: DataFrame) -> Column:
     """A number that differs among a key's rows, even identical ones, and is the same when a lost task runs again.
 
     A random number or a row counter would not be: after a shuffle, rows can arrive in another order. So it is a
-    hash of the row's amounts, its partition and, for Parquet, its position in the file.
+    hash of the row's amounts and earlier salts, its partition and, for Parquet, its position in the file.
     """
-    parts = [F.spark_partition_id(), *(f"`{name}`" for name, kind in rows.dtypes if kind.startswith("decimal"))]
+    varying = (f"`{name}`" for name, kind in rows.dtypes if kind.startswith("decimal") or name.startswith(SALT))
+    parts = [F.spark_partition_id(), *varying]
     with contextlib.suppress(AnalysisException):
         file = rows.metadataColumn("_metadata")
         if "row_index" in rows.select(file).schema[0].dataType.names:

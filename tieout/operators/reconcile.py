@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import beyond_tolerance, nan_to_null, or_zero
 from tieout.functions.risk import PD_BUCKETS, pd_bucket, risk_weighted
 from tieout.operators.frames import stack
-from tieout.operators.joins import balanced_join
+from tieout.operators.joins import SALT, balanced_join, equi_join, hot_keys, sliced_join, with_salt
 from tieout.policy import TOLERANCE
 from tieout.sources.schemas import LOAN_KEY
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def provenance(in_left: Column, in_right: Column) -> Column:
     """Which books hold a row: ``both``, ``left_only`` or ``right_only``."""
@@ -26,6 +29,7 @@ def pair_books(
     keys: Sequence[str] = LOAN_KEY,
     suffixes: tuple[str, str] = ("_orig", "_cont"),
     match_nulls: bool = True,
+    join: Join = balanced_join,
 ) -> DataFrame:
     """Pair the rows of two books by key, keep unpaired rows of both, and record provenance in ``_merge``.
 
@@ -36,10 +40,10 @@ def pair_books(
     # Any column may be null on a row that exists, so presence needs a marker of its own.
     left, right = left.withColumn("_in_left", F.lit(True)), right.withColumn("_in_right", F.lit(True))
     if match_nulls:
-        paired = balanced_join(left, right, keys, "full")
+        paired = join(left, right, keys, "full")
     else:
         incomplete = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
-        complete = balanced_join(left.where(~incomplete), right.where(~incomplete), keys, "full")
+        complete = join(left.where(~incomplete), right.where(~incomplete), keys, "full")
         paired = stack(complete, left.where(incomplete), right.where(incomplete))
     return paired.withColumn("_merge", provenance(F.col("_in_left"), F.col("_in_right"))).drop("_in_left", "_in_right")
 
@@ -90,15 +94,14 @@ def attach_risk(
     *,
     keys: Sequence[str] = ("loanid",),
     match_nulls: bool = True,
-    book_keys: DataFrame | None = None,
+    join: Join = balanced_join,
 ) -> DataFrame:
     """Attach each loan's risk rows. A loan without any keeps nulls, and one rated twice appears twice.
 
-    ``book_keys`` holds the key columns of both books; it saves reconciling once more to look for hot loans.
+    The default ``join`` reads the keys of ``reconciled`` beforehand, so stage it if it is costly.
     """
     risk = nan_to_null(risk if match_nulls else risk.dropna(subset=list(keys)))
-    reconciled, risk = _suffix_shared(reconciled, risk, keys, ("_x", "_y"))
-    return balanced_join(reconciled, risk, keys, "left", left_keys=book_keys)
+    return join(*_suffix_shared(reconciled, risk, keys, ("_x", "_y")), keys, "left")
 
 
 def with_pd_bucket(rows: DataFrame, buckets: Mapping[str, float] = PD_BUCKETS) -> DataFrame:
@@ -124,14 +127,22 @@ def enrich(
     Rows pair only if they also agree on the ``within`` columns, such as the run date of daily extracts.
     """
     loan = ["loanid", *within]
-    paired = pair_books(origination, ledger, [*LOAN_KEY, *within], match_nulls=match_nulls)
-    book_keys = stack(origination.select(*loan), ledger.select(*loan))
-    rated = attach_risk(paired, risk, keys=loan, match_nulls=match_nulls, book_keys=book_keys)
+    # Loans are counted once for both joins. Unless one is hot, no key of the first join can be.
+    hot_loans = hot_keys(loan, origination, ledger, risk)
+    first_join = second_join = equi_join
+    if hot_loans is not None:
+        approvals, entries, ratings = (F.col("_rows")[side] for side in range(3))
+        most_pairs = F.greatest(approvals * entries, approvals, entries)
+        origination, ledger, first_join = with_salt(origination), with_salt(ledger), balanced_join
+        second_join = partial(sliced_join, counts=hot_loans.withColumn("_rows", F.array(most_pairs, ratings)))
+    paired = pair_books(origination, ledger, [*LOAN_KEY, *within], match_nulls=match_nulls, join=first_join)
+    rated = attach_risk(paired, risk, keys=loan, match_nulls=match_nulls, join=second_join)
     # The differences are worked out last, so that they do not travel through the shuffle of the second join.
     compared = compare_amounts(rated, tolerance)
     risk_start = len(paired.columns)
     order = [*rated.columns[:risk_start], "difference", "abs_difference", "mismatch", *rated.columns[risk_start:]]
-    return with_risk_score(with_pd_bucket(compared.select(*(f"`{name}`" for name in dict.fromkeys(order)))))
+    columns = (f"`{name}`" for name in dict.fromkeys(order) if not name.startswith(SALT))
+    return with_risk_score(with_pd_bucket(compared.select(*columns)))
 
 
 def _suffix_shared(
