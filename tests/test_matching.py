@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 
 from tests.portfolios import frame
 from tests.support import assert_same_rows, rows_of
+from tieout import read_tables
 from tieout.matching import split_booking_match
+from tieout.matching.orphans import orphans
 from tieout.matching.splits import match_groups
 from tieout.operators import pairing
 from tieout.operators.components import connected_components
@@ -98,6 +100,15 @@ def test_many_equal_loans_are_paired_in_one_step(strained_spark, monkeypatch):
     assert len(steps) == 1
 
 
+def test_groups_with_a_lone_item_on_one_side_never_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "_pair_in_tasks", None)
+    crowds = [(group, group % 2 == 0, *item) for group, _, *item in random_items(3, 400, range(40))]
+    items = sorted({*crowds, *((group, group % 2 == 1, 0, 1, 5) for group in range(40))})
+    pairs = pairing.pair_closest(literal_frame(spark, items, ITEM_SCHEMA), ["g"], MAX_GAP, MAX_LAG)
+    assert_same_rows(rows_of(pairs), greedy_pairs(items))
+    assert pairs.count() > 10
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(strained_spark):
     chain = random.Random(1).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((250, spoke) for spoke in range(200, 260)), (300, 301), (301, 302), (302, 300)]
@@ -161,7 +172,7 @@ def test_split_and_merged_bookings(spark):
         frame(spark, LEDGER, [(*row, "Sur") for row in entries]),
     )
     assert_same_rows(
-        rows_of(matches.select("match_id", "match_kind", "loanid", "difference")),
+        rows_of(matches.where("status = 'matched'").select("match_id", "match_kind", "loanid", "difference")),
         [
             *(("1/10/2024-01-01/90000.00", "split", loan, 0) for loan in (10, 11, 11, 11)),
             *(("2/20/2024-01-01/40000.00", "merged", loan, -100) for loan in (20, 21, 22)),
@@ -174,18 +185,67 @@ def test_split_and_merged_bookings(spark):
     )
 
 
+def statuses(spark, approvals, entries, **options):
+    """Made-up orphans of (loan, customer, day of January, amount)."""
+    origination, ledger = (
+        frame(spark, book, [(*key, f"2024-01-{day:02d}", amount, None) for *key, day, amount in rows])
+        for book, rows in ((ORIGINATION, approvals), (LEDGER, entries))
+    )
+    return match_groups(origination, ledger, **options)
+
+
+def test_equal_pieces_and_pieces_among_unrelated_entries(spark):
+    approvals = [(10, 1, 1, 10_000), (20, 2, 1, 50_000), (30, 3, 1, 50_000), (50, 5, 1, 9_000), (60, 6, 1, 8_000)]
+    approvals += [(40, 4, 1, 18_000), (41, 4, 2, 7_777), (42, 4, 3, 32_000), (70, 7, 9, 50_000)]
+    entries = [
+        *[(11, 1, 2, 5_000)] * 2,
+        *[(21, 2, 2, 18_000), (22, 2, 9, 7_777), (23, 2, 31, 32_000)],
+        *[(31, 3, 2, 18_000), (32, 3, 2, 7_777), (33, 3, 2, 32_000)],
+        (43, 4, 5, 50_000),
+        *[(51, 5, 2, 9_000)] * 2,
+        # One of the pieces was booked before the loan was paid out.
+        *[(71, 7, 8, 18_000), (72, 7, 10, 7_777), (73, 7, 11, 32_000)],
+    ]
+    found = rows_of(statuses(spark, approvals, entries).select("loanid", "status", "match_kind", "copies_matched"))
+    assert_same_rows(
+        found,
+        [
+            (11, "matched", "split", 2),
+            *((loan, "matched", "split", 1) for loan in (10, 20, 21, 23, 30, 31, 33)),
+            *((loan, "matched", "merged", 1) for loan in (40, 42, 43)),
+            *((loan, "paired", None, 1) for loan in (50, 51)),
+            *((loan, "unmatched", None, 0) for loan in (22, 32, 41, 60, 70, 71, 72, 73)),
+        ],
+    )
+
+
+def test_equal_loans_share_out_their_pieces_unless_a_sum_proves_nothing(spark):
+    approvals = [(loan, 1, 1, 50_000) for loan in range(4)]
+    entries = [(100 + number, 1, 2, amount) for number, amount in enumerate([18_000, 32_000] * 4 + [7_777])]
+    for max_in_reach, expected in [(9, {"matched": 12, "unmatched": 1}), (8, {"ambiguous": 4, "unmatched": 9})]:
+        found = statuses(spark, approvals, entries, max_in_reach=max_in_reach)
+        assert dict(rows_of(found.groupBy("status").count())) == expected
+
+
 @pytest.mark.parametrize("folder", ["messy_dir", "sample_dir"])
-def test_group_matches_add_up_and_share_no_rows(spark, request, folder):
-    members = split_booking_match(spark, request.getfixturevalue(folder)).collect()
+def test_every_orphan_is_reported_once_and_matches_add_up(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    members = split_booking_match(spark, data_dir).collect()
     matches = defaultdict(list)
     for row in members:
         matches[row.match_id].append(row)
 
-    assert matches
-    assert len({(row.source, row.loanid, row.clienteid, row.entry_date, row.amount) for row in members}) == len(members)
+    assert {row.status for row in matches.pop(None)} == {"unmatched"}
+    assert any(row.status == "matched" for row in members)
+    assert len({row[:5] for row in members}) == len(members)
+    assert len(members) == orphans(*read_tables(spark, data_dir, ORIGINATION, LEDGER)).count()
     for rows in matches.values():
-        approved, booked = ([row.amount for row in rows if row.source == book] for book in (ORIGINATION, LEDGER))
-        assert len(rows) > 2
+        approved, booked = (
+            [row.amount for row in rows if row.source == book for _ in range(row.copies_matched)]
+            for book in (ORIGINATION, LEDGER)
+        )
+        assert all(1 <= row.copies_matched <= row.copies for row in rows)
+        assert {row.status for row in rows} == {"matched" if len(approved + booked) > 2 else "paired"}
         assert (len(approved), len(booked)) == (rows[0].num_approvals, rows[0].num_entries)
         assert (sum(approved), sum(booked)) == (rows[0].total_approved, rows[0].total_ledger)
         assert abs(sum(approved) - sum(booked)) <= 1000

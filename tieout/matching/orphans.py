@@ -25,7 +25,7 @@ CUSTOMER = ["clienteid"]
 
 
 def orphans(origination: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The distinct, complete orphans of both books as items for matching; approvals are the left side."""
+    """The distinct, complete orphans of both books as items, with their ``copies``; approvals are the left side."""
 
     def items(book: DataFrame, is_left: bool, date: str, amount: str) -> DataFrame:
         return book.dropna(subset=["loanid", "clienteid"]).select(
@@ -40,7 +40,8 @@ def orphans(origination: DataFrame, ledger: DataFrame) -> DataFrame:
         items(origination, True, "fechadesembolso", "importeaprobado"), items(ledger, False, "fecha", "saldocontable")
     )
     keys = both_books.groupBy("id", "clienteid").agg((F.min("is_left") == F.max("is_left")).alias("in_one_book"))
-    return lookup(both_books, stage(keys.where("in_one_book")), ["id", "clienteid"], "semi").dropna().distinct()
+    unmatched = lookup(both_books, stage(keys.where("in_one_book")), ["id", "clienteid"], "semi").dropna()
+    return unmatched.groupBy(*unmatched.columns).agg(F.count("*").alias("copies"))
 
 
 def tolerance_in_cents(tolerance: float) -> int:

@@ -1,20 +1,27 @@
 """Loans booked in pieces, or merged into one entry: groups of orphans whose amounts add up.
 
-Orphans are put into bundles, and bundles are paired like single orphans, by their total and their first date.
-Among many orphans some subset adds up to almost any amount, so a bundle needs a reason besides its sum. It may
-have any number of rows. The evidence is taken in two passes:
+Among many orphans some subset adds up to almost any amount, so a group needs a reason besides its sum. The
+evidence is taken in three passes, each on what the one before left:
 
-1. Rows that share a loan id, a day, or both. Their total must agree within the tolerance.
-2. Of what is left, also all of a customer's rows from one day through a later one. That is a weaker reason,
-   so the total must agree to the cent.
+1. *Bundles* of any number of rows that share a loan id, a day, or both. They are paired like single orphans, by
+   their total and their first date, and the total must agree within the tolerance.
+2. Also all of a customer's rows from one day through a later one. That is a weaker reason, so the total must
+   agree to the cent.
+3. Any two rows within a booking period that add up to the cent to one row of the other book, whatever else lies
+   between them. For each row, the missing amount is looked up.
+
+Identical rows may be equal pieces or one piece delivered twice, so both readings are tried.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import TOTAL, from_cents
+from tieout.functions.amounts import TOTAL, from_cents, or_zero, quotient
 from tieout.matching.orphans import CUSTOMER, item_columns, orphans, tolerance_in_cents
 from tieout.operators.frames import stack
 from tieout.operators.joins import lookup, rows_with_keys
@@ -22,7 +29,10 @@ from tieout.operators.pairing import ITEM, pair_closest, paired_items
 from tieout.policy import BOOKING_DAYS, TOLERANCE
 from tieout.sources.schemas import LEDGER, ORIGINATION
 from tieout.sources.tables import read_tables
-from tieout.workspace import stage
+from tieout.workspace import discard, stage, stage_result
+
+# Two of this many rows make half a million sums, so that one of them soon fits by chance.
+MAX_ROWS_IN_REACH = 1000
 
 _SIDE = [*CUSTOMER, "is_left"]
 _ORPHAN = [*_SIDE, *ITEM]
@@ -30,71 +40,104 @@ _ORPHAN = [*_SIDE, *ITEM]
 # What related rows share, from the strongest relation to the weakest. A bundle's name starts with the letter,
 # so that names, which break ties, sort by strength.
 _RELATIONS = {"a": ("id", "day", "cents"), "b": ("id", "day"), "c": ("id",), "d": ("day",)}
-_SAME_DAY, _RUN_OF_DAYS = "d", "e"
+_SAME_DAY, _RUN_OF_DAYS, _ANY_TWO = "d", "e", "f"
+# A bundle that counts every copy of its rows has this before its name, and so yields to all others on a tie.
+_ALL_COPIES = "z"
 
 
 def match_groups(
-    origination: DataFrame, ledger: DataFrame, tolerance: float = TOLERANCE, booking_days: int = BOOKING_DAYS
+    origination: DataFrame,
+    ledger: DataFrame,
+    tolerance: float = TOLERANCE,
+    booking_days: int = BOOKING_DAYS,
+    max_in_reach: int = MAX_ROWS_IN_REACH,
 ) -> DataFrame:
-    """One row per orphan in a match of more than two rows. No orphan is in two matches.
+    """One row per distinct orphan, with its ``status`` and its match. No orphan is in two matches.
 
-    Plain pairs are matched too, though not reported. That keeps a stray entry from being added to a loan that
-    has a perfect partner.
+    The status is ``matched`` in a match of more than two rows, and ``paired`` with a single partner, which keeps a
+    stray entry from being added to a loan that needs none. It is otherwise ``unmatched``, or ``ambiguous`` if more
+    than ``max_in_reach`` rows of the other book are within its booking period, so that a bare sum proves nothing.
     """
-    items = stage(orphans(origination, ledger))
-    related = _settle(items, tolerance_in_cents(tolerance), booking_days, with_runs=False)
-    runs = _settle(stage(items.join(related, _ORPHAN, "anti")), 0, booking_days, with_runs=True)
-    return _report(stack(related, runs))
+    everything = stage(orphans(origination, ledger))
+    passes = (
+        partial(_bundle_claims, max_gap=tolerance_in_cents(tolerance), booking_days=booking_days, with_runs=False),
+        partial(_bundle_claims, max_gap=0, booking_days=booking_days, with_runs=True),
+    )
+    matched, items = [], _of_two_sided_customers(everything)
+    for propose in passes:
+        matched.append(_settle(items, propose))
+        items = _of_two_sided_customers(items.join(matched[-1], _ORPHAN, "anti"))
+    items = stage(_with_ambiguity(items, booking_days, max_in_reach))
+    matched.append(_settle(items, partial(_two_piece_claims, booking_days=booking_days)))
+    ambiguous = items.where("ambiguous").select(*_ORPHAN, "ambiguous")
+    return _report(everything.join(stack(*matched), _ORPHAN, "left").join(ambiguous, _ORPHAN, "left"))
 
 
 def split_booking_match(
-    spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE, booking_days: int = BOOKING_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    tolerance: float = TOLERANCE,
+    booking_days: int = BOOKING_DAYS,
+    max_in_reach: int = MAX_ROWS_IN_REACH,
 ) -> DataFrame:
     """Match groups of unmatched approvals to groups of unmatched ledger entries whose amounts add up."""
-    return match_groups(*read_tables(spark, data_dir, ORIGINATION, LEDGER), tolerance, booking_days)
+    return match_groups(*read_tables(spark, data_dir, ORIGINATION, LEDGER), tolerance, booking_days, max_in_reach)
+
 
+def _of_two_sided_customers(items: DataFrame) -> DataFrame:
+    customers = items.groupBy(*CUSTOMER).agg((F.min("is_left") != F.max("is_left")).alias("two_sided"))
+    return stage(lookup(items, customers.where("two_sided"), CUSTOMER, "semi"))
 
-def _settle(items: DataFrame, max_gap: int, booking_days: int, with_runs: bool) -> DataFrame:
-    """The matched orphans of one pass.
 
-    Bundles overlap, so proposed matches can compete for a row. The closest total wins, then the stronger
-    relation. Where a match has lost, the customer's remaining rows are bundled and paired again.
+def _settle(items: DataFrame, propose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The matched orphans of one pass. ``propose`` gives a row per ``match`` and orphan, with the copies ``used``.
+
+    Proposed matches can compete for a row, and the one that sorts first wins. Where a match has lost, the
+    customer's remaining rows are tried again.
     """
-    settled = []
+    settled, pending = [], items
     while True:
-        claims = _claims(items, max_gap, booking_days, with_runs)
+        claims = stage_result(items.sparkSession, lambda: _decide(propose(pending)))
         settled.append(claims.where("won"))
         lost = claims.where("not won")
         if lost.isEmpty():
             return stack(*settled)
-        items = stage(rows_with_keys(items, lost, CUSTOMER).join(settled[-1], _ORPHAN, "anti"))
+        pending, tried = stage(rows_with_keys(pending, lost, CUSTOMER).join(settled[-1], _ORPHAN, "anti")), pending
+        if tried is not items:
+            discard(tried)
+
+
+def _decide(proposals: DataFrame) -> DataFrame:
+    """Add each match's totals, and whether it has ``won`` by being the best claim on all its rows."""
+    # The booking period bounds the number of matches that claim one orphan, and so this window.
+    is_best = F.col("match") == F.min("match").over(Window.partitionBy(*_ORPHAN))
+    claims = stage(proposals.select(*_ORPHAN, "match", "used", is_best.alias("is_best")))
+    is_left, cents = F.col("is_left"), F.col("cents") * F.col("used")
+    matches = claims.groupBy(*CUSTOMER, "match").agg(
+        F.bool_and("is_best").alias("won"),
+        F.sum(F.when(is_left, F.col("used"))).alias("num_approvals"),
+        F.sum(F.when(~is_left, F.col("used"))).alias("num_entries"),
+        F.sum(F.when(is_left, cents)).alias("approved_cents"),
+        F.sum(F.when(~is_left, cents)).alias("booked_cents"),
+        F.min(F.when(is_left, F.struct(*ITEM))).alias("first_approval"),
+    )
+    return lookup(claims, matches, [*CUSTOMER, "match"], "inner")
 
 
-def _claims(items: DataFrame, max_gap: int, booking_days: int, with_runs: bool) -> DataFrame:
-    """One row per proposed match and orphan in it; a match has ``won`` if it is the best claim on all its rows."""
+def _bundle_claims(items: DataFrame, max_gap: int, booking_days: int, with_runs: bool) -> DataFrame:
+    """Pairs of bundles. The closest total sorts first, then the stronger relation."""
     names = (F.concat_ws(":", F.lit(letter), *shared) for letter, shared in _RELATIONS.items())
     members = items.withColumn("part", F.explode(F.array(*names)))
     bundles = stage(_bundles(members, booking_days, with_runs))
 
-    gap = F.abs(F.col("left_cents") - F.col("right_cents")).alias("gap")
+    match = F.struct(F.abs(F.col("left_cents") - F.col("right_cents")).alias("gap"), "left_id", "right_id")
     proposals = (
         paired_items(pair_closest(bundles, CUSTOMER, max_gap, booking_days))
         .join(bundles, _ORPHAN)
-        .select(*_SIDE, F.explode("parts").alias("part"), F.struct(gap, "left_id", "right_id").alias("match"))
-    )
-    # The booking period bounds the number of bundles that hold one orphan, and so this window.
-    is_best = F.col("match") == F.min("match").over(Window.partitionBy(*_ORPHAN))
-    claims = stage(lookup(members, proposals, [*_SIDE, "part"], "inner").withColumn("is_best", is_best))
-    is_left = F.col("is_left")
-    matches = claims.groupBy(*CUSTOMER, "match").agg(
-        F.bool_and("is_best").alias("won"),
-        F.count_if(is_left).alias("num_approvals"),
-        F.count_if(~is_left).alias("num_entries"),
-        F.sum(F.when(is_left, F.col("cents"))).alias("approved_cents"),
-        F.sum(F.when(~is_left, F.col("cents"))).alias("booked_cents"),
-        F.min(F.when(is_left, F.struct(*ITEM))).alias("first_approval"),
+        .select(*_SIDE, F.explode("parts").alias("part"), match.alias("match"), F.col("id").alias("bundle"))
     )
-    return stage(lookup(claims, matches, [*CUSTOMER, "match"], "inner"))
+    used = F.when(F.col("bundle").startswith(_ALL_COPIES), F.col("copies")).otherwise(1)
+    return lookup(members, proposals, [*_SIDE, "part"], "inner").withColumn("used", used)
 
 
 def _bundles(members: DataFrame, booking_days: int, with_runs: bool) -> DataFrame:
@@ -105,48 +148,118 @@ def _bundles(members: DataFrame, booking_days: int, with_runs: bool) -> DataFram
             F.min("day").alias("day"),
             F.max("day").alias("last_day"),
             F.try_sum("cents").alias("cents"),
+            F.try_sum(F.try_multiply("cents", "copies")).alias("copied_cents"),
             F.bit_xor(F.xxhash64(*ITEM)).alias("fingerprint"),
         )
         .where(F.col("last_day") - F.col("day") <= booking_days)
     )
     # Several relations may hold the same rows; those count once, under the strongest.
     bundles = (
-        parts.groupBy(*_SIDE, "day", "cents", "fingerprint")
+        parts.groupBy(*_SIDE, "day", "cents", "copied_cents", "fingerprint")
         .agg(F.min("part").alias("id"))
         .withColumn("parts", F.array("id"))
     )
     if with_runs:
         bundles = stack(bundles, _runs_of_days(parts.where(F.col("part").startswith(_SAME_DAY)), booking_days))
-    return bundles.where(F.isnotnull("cents")).select(*_ORPHAN, "parts")
+    with_copies = F.struct(F.concat(F.lit(_ALL_COPIES), "id").alias("id"), F.col("copied_cents").alias("cents"))
+    readings = F.array(F.struct("id", "cents"), F.when(F.col("copied_cents") != F.col("cents"), with_copies))
+    return bundles.select(*_SIDE, "day", "parts", F.inline(readings)).where(F.isnotnull("cents"))
 
 
 def _runs_of_days(days: DataFrame, booking_days: int) -> DataFrame:
     """Every run of two or more successive days with orphans. Days are totals already, so a busy one costs no more."""
     period_ahead = Window.partitionBy(*_SIDE).orderBy("day").rangeBetween(0, booking_days)
-    run = F.slice("ahead", 1, "length")
+    run, totals = F.slice("ahead", 1, "length"), ("cents", "copied_cents")
     return (
-        days.withColumn("ahead", F.collect_list(F.struct("part", "cents")).over(period_ahead))
+        days.withColumn("ahead", F.collect_list(F.struct("part", *totals)).over(period_ahead))
         .where(F.size("ahead") > 1)
         .withColumn("length", F.explode(F.sequence(F.lit(2), F.size("ahead"))))
         .select(
             *_SIDE,
             F.concat_ws(":", F.lit(_RUN_OF_DAYS), "day", "length").alias("id"),
             "day",
-            F.aggregate(run["cents"], F.lit(0).cast("bigint"), F.try_add).alias("cents"),
+            *(F.aggregate(run[name], F.lit(0).cast("bigint"), F.try_add).alias(name) for name in totals),
             run["part"].alias("parts"),
         )
     )
 
 
-def _report(claims: DataFrame) -> DataFrame:
+def _period(day: Column, booking_days: int) -> Column:
+    return quotient(day, booking_days + 1)
+
+
+def _facing_other_book(wholes: DataFrame, booking_days: int) -> DataFrame:
+    """Each row as a ``whole``, keyed by the other side and by each ``period`` that its pieces could lie in."""
+    first_day = F.col("day") - F.when(F.col("is_left"), 0).otherwise(booking_days)
+    periods = F.sequence(_period(first_day, booking_days), _period(first_day + booking_days, booking_days))
+    whole, other_side = F.struct(*wholes.drop(*CUSTOMER).columns).alias("whole"), (~F.col("is_left")).alias("is_left")
+    facing = wholes.select(*CUSTOMER, whole, other_side, first_day.alias("first_day"), periods.alias("periods"))
+    return facing.withColumn("period", F.explode("periods"))
+
+
+def _in_reach(day: Column, booking_days: int) -> Column:
+    return (day - F.col("first_day")).between(0, booking_days)
+
+
+def _with_ambiguity(items: DataFrame, booking_days: int, max_in_reach: int) -> DataFrame:
+    """Add whether too many rows of the other book are in reach. Only daily counts are joined for that."""
+    days = items.groupBy(*_SIDE, "day").count()
+    reach = (
+        _facing_other_book(days.drop("count"), booking_days)
+        .join(days.withColumn("period", _period(F.col("day"), booking_days)), [*_SIDE, "period"])
+        .where(_in_reach(F.col("day"), booking_days))
+        .groupBy(*CUSTOMER, "whole")
+        .agg((F.sum("count") > max_in_reach).alias("ambiguous"))
+    )
+    return lookup(items, reach.select(*CUSTOMER, "whole.*", "ambiguous"), [*_SIDE, "day"], "inner")
+
+
+def _two_piece_claims(items: DataFrame, booking_days: int) -> DataFrame:
+    """For each row, two rows of the other book that add up to it.
+
+    Of several such pairs a hash decides, so that equal loans do not all reach for the same pieces.
+    """
+
+    def pieces(name: str) -> DataFrame:
+        period = _period(F.col("day"), booking_days).alias("period")
+        return items.select(*_SIDE, period, F.struct("is_left", *ITEM, "copies").alias(name))
+
+    whole, smaller, larger = map(F.col, ("whole", "smaller", "larger"))
+    wholes = _facing_other_book(items.where("not ambiguous").select(*_ORPHAN, "copies"), booking_days)
+    sums = (
+        wholes.join(pieces("smaller"), [*_SIDE, "period"])
+        .where(_in_reach(smaller.day, booking_days) & (smaller.cents > 0) & (2 * smaller.cents <= whole.cents))
+        .withColumn("period", F.explode("periods"))
+        .withColumn("missing", whole.cents - smaller.cents)
+        .join(pieces("larger").withColumn("missing", larger.cents), [*_SIDE, "period", "missing"])
+        .where(_in_reach(larger.day, booking_days) & ((smaller != larger) | (smaller.copies > 1)))
+    )
+    choice = F.min(F.struct(F.xxhash64(whole, smaller, larger).alias("draw"), smaller, larger))
+    chosen = sums.groupBy(*CUSTOMER, whole).agg(choice.alias("choice")).select(*CUSTOMER, whole, "choice.*")
+    match = F.struct(
+        F.lit(0).cast("bigint").alias("gap"),
+        F.concat(F.lit(_ANY_TWO), "draw").alias("left_id"),
+        F.to_json(whole).alias("right_id"),
+    )
+    rows = chosen.select(*CUSTOMER, match.alias("match"), F.inline(F.array(whole, smaller, larger)))
+    return rows.groupBy(*_ORPHAN, "match").agg(F.count("*").alias("used"))
+
+
+def _report(items: DataFrame) -> DataFrame:
+    size = F.col("num_approvals") + F.col("num_entries")
+    status = F.when(size > 2, "matched").when(size == 2, "paired").when(F.col("ambiguous"), "ambiguous")
     kind = F.when(F.col("num_approvals") == 1, "split").when(F.col("num_entries") == 1, "merged").otherwise("regrouped")
     approved, booked = (from_cents(F.col(name)).cast(TOTAL) for name in ("approved_cents", "booked_cents"))
-    return claims.where(F.col("num_approvals") + F.col("num_entries") > 2).select(
-        F.concat_ws("/", "clienteid", *item_columns("first_approval.", "loanid", "date", "amount")).alias("match_id"),
+    match_id = F.concat_ws("/", "clienteid", *item_columns("first_approval.", "loanid", "date", "amount"))
+    return items.select(
         "clienteid",
-        kind.alias("match_kind"),
         F.when(F.col("is_left"), ORIGINATION).otherwise(LEDGER).alias("source"),
         *item_columns("", "loanid", "entry_date", "amount"),
+        "copies",
+        status.otherwise("unmatched").alias("status"),
+        or_zero("used").alias("copies_matched"),
+        F.when(size.isNotNull(), match_id).alias("match_id"),
+        F.when(size > 2, kind).alias("match_kind"),
         "num_approvals",
         "num_entries",
         approved.alias("total_approved"),

@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_PER_OUTPUT_BATCH = 10_000
+_WORTHWHILE_SHRINKAGE = 0.9
+_MERGED_POOL = {"start": "first", "first_block": "first", "last_block": "last", "trials": "sum", "successes": "sum"}
 
 
 class _Pool(NamedTuple):
@@ -32,8 +34,13 @@ class _Pool(NamedTuple):
 
 def pool_violators(pools: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbouring pools until their rates rise strictly."""
+    pools, size = pools.sort_values("start"), inf
+    # Merging every run of falling rates at once about halves the pools. The loop below gets what that leaves.
+    while len(pools) < _WORTHWHILE_SHRINKAGE * size:
+        size, rises = len(pools), (pools["successes"] / pools["trials"]).diff() > 0
+        pools = pools.groupby(rises.cumsum().to_numpy()).agg(_MERGED_POOL)
     kept: list[_Pool] = []
-    for pool in map(_Pool._make, pools.sort_values("start").itertuples(index=False)):
+    for pool in map(_Pool._make, pools.itertuples(index=False)):
         while kept and kept[-1].successes * pool.trials >= pool.successes * kept[-1].trials:
             earlier = kept.pop()
             trials, successes = earlier.trials + pool.trials, earlier.successes + pool.successes

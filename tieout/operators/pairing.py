@@ -4,7 +4,8 @@ The result is that of going through all possible pairs in order of (gap, left id
 cents) and accepting each whose items are both still free. That list is never made. Two items that are each
 other's first choice are certain to be paired, so such pairs can be taken out anywhere and in any order:
 
-- A group that fits in a task is finished there.
+- Most groups have a side with a single item, which simply takes its first choice. That is an aggregate.
+- Any other group that fits in a task is finished there.
 - A crowded group is cut into slices by amount, and each task takes the pairs that its slice alone decides.
   A distributed step then takes mutual first choices across the slices and drops items that have no choice
   left. The two alternate until the rest of the group fits in a task.
@@ -15,7 +16,7 @@ Items are as in ``tieout.operators.nearest``, distinct, and without nulls.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from tieout.operators.kernels import pair_sorted_items
 from tieout.operators.nearest import nearest, points_of
 from tieout.operators.running_totals import running_totals
 from tieout.operators.sizing import rows_per_task
-from tieout.workspace import stage
+from tieout.workspace import discard, stage, stage_result
 
 ITEM = ("id", "day", "cents")
 _SIDES = {"left": True, "right": False}
@@ -44,35 +45,67 @@ def pair_closest(items: DataFrame, by: Sequence[str], max_gap: int, max_lag: int
     group with ``left_id``, ``left_day``, ``left_cents`` and the same for the right. ``items`` is read several
     times, so stage it first.
     """
-    limit = first_limit = rows_per_task(items.sparkSession)
-    found, crowd_before = [], math.inf
-    while True:
-        two_sided = F.min("is_left") != F.max("is_left")
-        groups = stage(items.groupBy(*by).agg(F.when(two_sided, F.count("*")).alias("size")).dropna())
-        is_crowded = F.col("size") > limit
-        items = lookup(items, groups, by, "inner").select(*by, is_crowded.alias("is_crowded"), "is_left", *ITEM)
-        found.append(stage(_pair_in_tasks(items, by, max_gap, max_lag, limit)))
+    return stage_result(items.sparkSession, lambda: stack(*_steps(items, by, max_gap, max_lag)))
+
+
+def paired_items(pairs: DataFrame) -> DataFrame:
+    """Two rows per pair, adding ``is_left``, ``id``, ``day`` and ``cents`` of either item."""
+    both = (
+        F.struct(F.lit(is_left).alias("is_left"), *(F.col(f"{side}_{name}").alias(name) for name in ITEM))
+        for side, is_left in _SIDES.items()
+    )
+    return pairs.select("*", F.inline(F.array(*both)))
+
 
-        crowd = groups.where(is_crowded).agg(F.sum("size")).first()[0]
+def _steps(items: DataFrame, by: Sequence[str], max_gap: int, max_lag: int) -> Iterator[DataFrame]:
+    """The pairs that each step takes out. What a step needed is given back once the next has what it needs."""
+    spark, columns = items.sparkSession, [*by, "is_left", *ITEM]
+    limit = first_limit = rows_per_task(spark)
+    items, crowd_before = stage_result(spark, partial(_with_group_facts, items.select(*columns), by)), math.inf
+    while True:
+        is_crowded = (F.col("size") > limit).alias("is_crowded")
+        contested = items.where(F.isnull("lone")).select(*by, is_crowded, "is_left", *ITEM)
+        num_contested, crowd = contested.select(F.count("*"), F.count_if("is_crowded")).first()
+        pairs = _pair_lone_items(items, by, max_gap, max_lag)
+        if num_contested:
+            pairs = stack(pairs, _pair_in_tasks(contested, by, max_gap, max_lag, limit))
         if not crowd:
-            return stack(*found)
+            yield pairs
+            return
+        yield (pairs := stage(pairs))
         if crowd > _STALLED_SHARE * crowd_before:
             limit = min(2 * limit, _MAX_SLICE_GROWTH * first_limit)
         crowd_before = crowd
 
-        items = stage(_unpaired(items.where("is_crowded").drop("is_crowded"), found[-1], by))
-        choosers = _with_choices(items, by, max_gap, max_lag)
-        found.append(stage(_pair_mutual_choices(choosers, by)))
-        items = stage(_unpaired(choosers.select(*items.columns), found[-1], by))
+        waiting = stage(_unpaired(contested.where("is_crowded").select(*columns), pairs, by))
+        choosers = stage_result(spark, partial(_with_choices, waiting, by, max_gap, max_lag))
+        yield (pairs := stage_result(spark, partial(_pair_mutual_choices, choosers, by)))
+        left_over = stage(_unpaired(choosers.select(*columns), pairs, by))
+        discard(items, waiting, choosers)
+        items = stage_result(spark, partial(_with_group_facts, left_over, by))
+        discard(left_over)
 
 
-def paired_items(pairs: DataFrame) -> DataFrame:
-    """Two rows per pair, adding ``is_left``, ``id``, ``day`` and ``cents`` of either item."""
-    both = (
-        F.struct(F.lit(is_left).alias("is_left"), *(F.col(f"{side}_{name}").alias(name) for name in ITEM))
+def _with_group_facts(items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The items of two-sided groups, with the group's ``size`` and the ``lone`` item of a side that has just one."""
+    is_left, item = F.col("is_left"), F.struct("is_left", *ITEM)
+    lone = (F.when(F.count_if(side) == 1, F.max(F.when(side, item))) for side in (is_left, ~is_left))
+    size = F.when(F.min(is_left) != F.max(is_left), F.count("*"))
+    groups = items.groupBy(*by).agg(size.alias("size"), F.coalesce(*lone).alias("lone")).where(F.isnotnull("size"))
+    return lookup(items, stage(groups), by, "inner")
+
+
+def _pair_lone_items(items: DataFrame, by: Sequence[str], max_gap: int, max_lag: int) -> DataFrame:
+    ends = (
+        F.when(F.col("is_left") == is_left, F.col(name)).otherwise(F.col("lone")[name]).alias(f"{side}_{name}")
         for side, is_left in _SIDES.items()
+        for name in ITEM
     )
-    return pairs.select("*", F.inline(F.array(*both)))
+    options = items.where(F.col("is_left") != F.col("lone.is_left")).select(*by, *ends)
+    gap = F.abs(F.col("left_cents") - F.col("right_cents"))
+    in_reach = options.where((gap <= max_gap) & (F.col("right_day") - F.col("left_day")).between(0, max_lag))
+    best = F.min(F.struct(gap.alias("gap"), *options.drop(*by).columns))
+    return in_reach.groupBy(*by).agg(best.alias("best")).select(*by, "best.*").drop("gap")
 
 
 def _unpaired(items: DataFrame, pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -112,7 +145,7 @@ def _with_choices(items: DataFrame, by: Sequence[str], max_gap: int, max_lag: in
     answered = choices.join(replies, [*by, "link", "is_left"], "left")
     beats_rival = F.isnull("rival") | (F.struct("best.gap", *ITEM) < F.col("rival"))
     choosers = lookup(items, answered, [*by, "is_left", "day", "cents"], "inner")
-    return stage(choosers.select(*items.columns, "link", (F.col("mutual") & beats_rival).alias("wanted")))
+    return choosers.select(*items.columns, "link", (F.col("mutual") & beats_rival).alias("wanted"))
 
 
 def _pair_mutual_choices(choosers: DataFrame, by: Sequence[str]) -> DataFrame:
