@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.portfolios import MessyPortfolio, write_tables
+from tests.portfolios import EDGE_CSV, MessyPortfolio, deliver, write_csv_files, write_tables
 from tests.support import assert_meets_spec, assert_same_rows, data_files, query, rows_of, stopped_while_writing
 from tieout import plans, reports
-from tieout.sources.schemas import DAILY_FEEDS, LEDGER, ORIGINATION, RISK
+from tieout.plans import audited
+from tieout.sources.schemas import DAILY_FEEDS, DAILY_LEDGER, DAILY_ORIGINATION, LEDGER, ORIGINATION, RISK
 from tieout.specs import spec_sql
 
 RUN_DATES = MessyPortfolio.RUN_DATES
@@ -28,6 +30,61 @@ def test_publishing_again_replaces_the_table(spark, tmp_path, messy_dir, edge_di
     assert (headline.num_mismatches, headline.num_anomalies) == (7, 0)
 
 
+def test_a_failed_publish_leaves_the_old_table(spark, tmp_path):
+    def publish(files):
+        return plans.publish_enriched_table(spark, write_csv_files(tmp_path / "in", files), f"{tmp_path}/out", "kept")
+
+    published = rows_of(publish(EDGE_CSV))
+    with pytest.raises(PySparkException, match="not a valid"):
+        # Made up for the test: a malformed amount.
+        publish(EDGE_CSV | {LEDGER: EDGE_CSV[LEDGER] + "1,101,,12 EUR,Sur\n"})
+    assert_same_rows(rows_of(spark.table("kept")), published)
+
+
+def test_readers_see_the_last_good_day_whatever_a_run_does(spark, tmp_path, monkeypatch):
+    def send(day, *sizes):
+        values = ((1, None, 5000, "A"), (1, None, day, "Sur"), (0.1, 0.1, 1, 1))
+        for table, size, rest in zip(DAILY_FEEDS, sizes, values):
+            deliver(tmp_path, table, [(date(2025, 3, day), loan, *rest) for loan in range(size)])
+
+    def run(day):
+        log = plans.daily_audited_publish(spark, str(tmp_path), f"{tmp_path}/out", date(2025, 3, day), "audited")
+        return sorted(rows_of(log.selectExpr("day(run_date)", "failed_feeds", "day(published_date)", "num_rows")))
+
+    def shown():
+        return rows_of(spark.table("audited").groupBy(F.day("run_date")).count())
+
+    for delivery in [(3, 10, 10, 0), (4, 10, 10, 10), (5, 11, 20, 8), (6, 11, 9, 10), (7, 11, 9, 10)]:
+        send(*delivery)
+    *_, log = map(run, (3, 4, 5, 6))
+    assert log == [(3, "riesgo", None, None), (4, "", 4, 10), (5, "contabilidad,riesgo", 4, 10), (6, "", 6, 11)]
+
+    written = data_files(tmp_path)
+    assert run(4) == run(6) == log and data_files(tmp_path) == written
+    monkeypatch.setattr(audited, "enrich", lambda *_, **__: spark.range(1).select(F.raise_error("stopped").cast("int")))
+    with pytest.raises(PySparkException, match="stopped"):
+        run(7)
+    assert run(8)[4:] == [(8, "originacion,contabilidad,riesgo", 6, 11)]
+    assert shown() == [(6, 11)]
+
+
+def test_suspense_is_posted_once_and_reversed_where_it_was_held(spark, tmp_path):
+    def post(day, *entries):
+        deliver(tmp_path, DAILY_ORIGINATION, [(date(2025, 3, day), loan, 1, None, 5000, "A") for loan, *_ in entries])
+        deliver(tmp_path, DAILY_LEDGER, [(date(2025, 3, day), loan, 1, None, *rest) for loan, *rest in entries])
+        journal = plans.suspense_journal(spark, str(tmp_path), f"{tmp_path}/out")
+        return set(rows_of(journal.selectExpr("day(run_date)", "loanid", "centrocosto", "amount", "suspense_balance")))
+
+    first = post(3, (1, 1000, "Sur"), (1, 1000, "Sur"), (2, 4000, "Sur"), (3, 7000, None))
+    assert first == {(3, 1, "Sur", 4000, 4000), (3, 3, None, -2000, -2000)}
+    moved_and_gone = {(5, 1, "Sur", -4000, 0), (5, 1, "Este", 3000, 3000), (5, 3, None, 2000, 0)}
+    assert post(5, (1, 2000, "Este")) == first | moved_and_gone
+
+    written = data_files(tmp_path / "out")
+    assert post(5, (1, 2000, "Este")) == first | moved_and_gone and data_files(tmp_path / "out") == written
+    assert post(4, (1, 2000, "Este")) == first | {(4, *entry[1:]) for entry in moved_and_gone}
+
+
 def test_the_gate_empties_the_quarantine_once_all_rows_are_sound(spark, tmp_path, edge_dir):
     def sizes():
         tables = (f"{tmp_path}/out/gated_loans/destination={name}" for name in ("published", "quarantine"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import inspect
 import logging
 import types
@@ -14,15 +13,18 @@ from typing import Any
 
 from tieout.jobs import JOBS
 from tieout.session import build_session
+from tieout.sources.csv_files import CSV_SETTINGS_PREFIX, CsvFormat
 
 OPTION_HELP = {
     "booking_days": "days after disbursement within which the ledger should book a loan",
     "clusters": "number of kinds of mismatch",
     "count": "customers to list per centre",
     "date_format": "Spark pattern of the dates in the files, if they are not ISO dates",
+    "date_pattern": "Spark pattern of the other lender's dates",
     "dates_per_step": "run dates to work on and commit together",
     "files_per_batch": "most input files in one micro-batch",
     "first_date": "first run date to include, YYYY-MM-DD",
+    "id_type": "what the other lender's loan and customer ids are",
     "interval": 'keep running, and look for new input this often, such as "10 minutes"',
     "last_date": "last run date to include, YYYY-MM-DD",
     "lenient": "read a malformed value as missing instead of stopping",
@@ -30,6 +32,7 @@ OPTION_HELP = {
     "line_breaks": "fields may hold line breaks, so that a file cannot be split over tasks",
     "list_empty_buckets": "also list PD buckets without rows",
     "max_change": "share by which a feed's row count may move between runs without an alert",
+    "max_in_reach": "most rows in a booking period among which two that add up still count as a match",
     "max_passes": "most times to remove extremes",
     "output_dir": "folder to write to; without it nothing is kept",
     "percents": "percentages of the total difference to reach",
@@ -40,6 +43,7 @@ OPTION_HELP = {
     "runs": "runs to project ahead",
     "share": "share of the ledger's rows above which a loan floods it",
     "sigmas": "standard deviations above the mean beyond which a value is removed",
+    "source_headers": "spell the written headers as the source systems do, such as LoanID",
     "table": "name of the table in the catalog",
     "table_format": "storage format of the table",
     "text_ids": "loan and customer ids are text rather than numbers",
@@ -54,7 +58,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tieout").setLevel(logging.INFO)
 
-    spark = build_session(f"tieout {arguments.job}", dict(arguments.conf))
+    csv_options = _option_values(CsvFormat, arguments).items()
+    csv_settings = {CSV_SETTINGS_PREFIX + name: str(value) for name, value in csv_options if value is not None}
+    spark = build_session(f"tieout {arguments.job}", csv_settings | dict(arguments.conf))
     job = JOBS[arguments.job]
     result = job(spark, arguments.data_dir, **_option_values(job, arguments))
     if arguments.save:
@@ -75,14 +81,12 @@ def build_parser() -> argparse.ArgumentParser:
             "--conf", metavar="KEY=VALUE", type=_setting, action="append", default=[], help="a Spark setting"
         )
         _add_options(command, job)
+        _add_options(command.add_argument_group("format of CSV inputs"), CsvFormat)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, kind, default in _options(function):
-        if dataclasses.is_dataclass(kind):
-            _add_options(command, kind)
-            continue
         flag = f"--{name.replace('_', '-')}"
         shared = {"default": default, "help": OPTION_HELP[name] + ("" if default is None else " (%(default)s)")}
         if kind is bool:
@@ -96,17 +100,14 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def _option_values(function: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
-    return {
-        name: kind(**_option_values(kind, arguments)) if dataclasses.is_dataclass(kind) else getattr(arguments, name)
-        for name, kind, _ in _options(function)
-    }
+    return {name: getattr(arguments, name) for name, _, _ in _options(function)}
 
 
 def _options(function: Callable) -> Iterator[tuple[str, Any, Any]]:
-    """The name, type and default of each optional parameter."""
+    """The name, type and default of each optional parameter. The CSV format reaches a job through its session."""
     kinds = typing.get_type_hints(function)
     for name, parameter in inspect.signature(function).parameters.items():
-        if parameter.default is not parameter.empty:
+        if parameter.default is not parameter.empty and name != "csv_format":
             kind = kinds[name]
             yield name, typing.get_args(kind)[0] if isinstance(kind, types.UnionType) else kind, parameter.default
 

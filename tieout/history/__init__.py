@@ -1,5 +1,6 @@
 """The books over time: from one daily run to the next, and from one month end to the next."""
 
+from tieout.history.last_known_risk import last_known_risk_scores
 from tieout.history.ledger_diff import daily_ledger_diff
 from tieout.history.mismatches import daily_mismatch_movement, mismatch_aging
 from tieout.history.month_end import month_end_reconciliation
@@ -9,4 +10,5 @@ __all__ = [
     "mismatch_aging",
     "daily_ledger_diff",
     "month_end_reconciliation",
+    "last_known_risk_scores",
 ]

@@ -1,18 +1,23 @@
 """End-to-end batch jobs: they read deliveries, and write the reports and tables that others depend on."""
 
+from tieout.plans.audited import daily_audited_publish
 from tieout.plans.daily import daily_backfill_restart, daily_snapshot
 from tieout.plans.extracts import load_ledger_csv, load_origination_csv, load_risk_csv, raw_extract_reconciliation
-from tieout.plans.full_run import reconciliation_run
+from tieout.plans.full_run import foreign_layout_run, reconciliation_run
 from tieout.plans.ledger_feed import incremental_reconciliation, ledger_upsert
 from tieout.plans.publish import publish_enriched_table, quality_gate_publish
 from tieout.plans.risk_history import risk_history_merge
+from tieout.plans.suspense import suspense_journal
 
 __all__ = [
     "reconciliation_run",
+    "foreign_layout_run",
     "raw_extract_reconciliation",
     "publish_enriched_table",
     "daily_snapshot",
     "daily_backfill_restart",
+    "daily_audited_publish",
+    "suspense_journal",
     "load_origination_csv",
     "load_ledger_csv",
     "load_risk_csv",

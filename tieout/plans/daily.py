@@ -10,7 +10,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.calendar import distinct_dates
@@ -57,10 +57,14 @@ def daily_snapshot(
     run_dates = [run_date] if run_date else distinct_dates(*extracts)
     with scratch_scope(spark):
         detail = daily_detail(extracts, run_dates, tolerance, quantile)
-        write_empty_partitions(detail, path, "run_date", set(run_dates) - set(distinct_dates(detail)))
-        snapshots = write_partitioned(detail, path, "run_date", keep_others=True)
+        # Without the rebalance, every task would write a file for every date.
+        by_date = detail.hint("rebalance", "run_date") if len(run_dates) > 1 else detail
+        written = Observation()
+        counted = by_date.observe(written, F.collect_set("run_date").alias("dates"))
+        write_partitioned(counted, path, "run_date", keep_others=True)
+        write_empty_partitions(detail, path, "run_date", set(run_dates) - set(written.get.get("dates", ())))
     findings = ("_merge", "difference", "abs_difference", "mismatch", "anomaly", "risk_mismatch_score")
-    return snapshots.select("run_date", *LOAN_KEY, "centrocosto", *findings)
+    return spark.read.schema(detail.schema).parquet(path).select("run_date", *LOAN_KEY, "centrocosto", *findings)
 
 
 def daily_backfill_restart(

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.frames import literal_frame
 from tieout.sources.csv_files import CSV_DIALECT, CSV_READ_OPTIONS
+from tieout.workspace import list_paths, scratch_scope, stage
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write a folder of headed CSV files. Sorted rows stay in order across the files, by file name."""
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, headers: Iterable[str] = ()) -> DataFrame:
+    """Write a folder of headed CSV files. Sorted rows stay in order across the files, by file name.
+
+    A column that is among ``headers`` in another case is spelled that way in the files.
+    """
+    spelled = rows.withColumnsRenamed({header.lower(): header for header in headers}) if headers else rows
+    spelled.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
@@ -45,6 +50,22 @@ def write_empty_partitions(like: DataFrame, path: str, column: str, values: Iter
 
 
 def publish_table(rows: DataFrame, name: str, path: str, table_format: str = "parquet") -> DataFrame:
-    """Create or replace a catalog table at ``path``, in any format that the session has a connector for."""
-    rows.write.saveAsTable(name, format=table_format, mode="overwrite", path=path)
-    return rows.sparkSession.table(name)
+    """Create or replace a catalog table at ``path``, in any format that the session has a connector for.
+
+    Spark drops the old table before it writes the new one. So the rows that replace a table are computed in full
+    first, and bad input leaves the old one as it is.
+    """
+    spark = rows.sparkSession
+    with scratch_scope(spark):
+        ready = stage(rows) if spark.catalog.tableExists(name) or list_paths(spark, path) else rows
+        ready.write.saveAsTable(name, format=table_format, mode="overwrite", path=path)
+    return spark.table(name)
+
+
+def point_table_at(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Let a catalog table show a finished Parquet folder. Its readers see the old folder or the new, never neither."""
+    if spark.catalog.tableExists(name):
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args={"name": name, "path": path})
+    else:
+        spark.catalog.createTable(name, path, source="parquet")
+    return spark.table(name)
