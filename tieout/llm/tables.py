@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.columns import in_fold
+from tieout.workspace import scratch_scope, stage
 
 BROADCAST_BYTES_SETTING = "spark.tieout.llm.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 << 20
@@ -49,8 +50,13 @@ def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
 def sample_values(rows: DataFrame, column: str, limit: int) -> DataFrame:
     """The rows of at most ``limit`` distinct values of a column, chosen by hash so that every run takes the same."""
     rank = F.xxhash64(column)
-    lowest = rows.select(rank.alias("rank")).distinct().orderBy("rank").limit(limit)
-    return rows.where(rank <= F.lit(lowest.select(F.max("rank")).first()[0]).cast("long"))
+    with scratch_scope(rows.sparkSession):
+        ranks = stage(rows.select(rank.alias("rank")).distinct())
+        # Hashes are spread evenly, so the lowest are surely within this share, and no task has to send in more.
+        share = min(1.0, (2 * limit + 100) / max(ranks.count(), 1))
+        lowest = ranks.where(F.col("rank") <= (share - 0.5) * 2.0**64).orderBy("rank").limit(limit)
+        last = lowest.select(F.max("rank")).first()[0]
+    return rows.where(rank <= F.lit(last).cast("long"))
 
 
 def most_frequent(counts: DataFrame, column: str, limit: int) -> DataFrame:
