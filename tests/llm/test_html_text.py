@@ -27,7 +27,8 @@ CASES = {
         f"Title\n\n{LONG}\n\nEnd.",
     ),
     "only the curve tells": (
-        f"<div>Log in</div><div><ul>{LINKS}</ul></div><div><h2>Title</h2><p>{LONG}</p><p>Short.</p></div><div>© us</div>",
+        f"<div>Log in</div><div><ul>{LINKS}</ul></div>"
+        f"<div><h2>Title</h2><p>{LONG}</p><p>Short.</p></div><div>© us</div>",
         f"Title\n\n{LONG}\n\nShort.",
     ),
     "two surges": (f"<div>{LONG}</div><div>Print</div><div>{LONG}</div>", f"{LONG}\n\n{LONG}"),

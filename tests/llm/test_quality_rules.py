@@ -58,7 +58,8 @@ def test_shared_lines_go_and_depleted_documents_with_them(either_spark, rng):
     passage = distinct_words(60, "shared")
 
     def site(host, shared_by, own_words, others=0):
-        texts = [f"{distinct_words(own_words, n)}\n\n{' ' * n}{passage.upper() if n % 2 else passage}" for n in range(shared_by)]
+        spellings = (" " * n + (passage.upper() if n % 2 else passage) for n in range(shared_by))
+        texts = [f"{distinct_words(own_words, n)}\n\n{spelling}" for n, spelling in enumerate(spellings)]
         return [(None, text, host) for text in [*texts, *(distinct_words(3, f"o{n}") for n in range(others))]]
 
     rows = [

@@ -160,7 +160,8 @@ class _Matrix:
         """Split groups into bands of set size. A node also joins the band of the largest partner it could have."""
         reach = 1 / self.similarity.threshold + 1e-6
         bands = (F.floor(F.log(max(reach**3, 1.25), F.col("n_shingles") * factor)) for factor in (1, reach))
-        return members.withColumn("group", F.explode(F.array_distinct(F.array(*(F.xxhash64("group", b) for b in bands)))))
+        groups = F.array_distinct(F.array(*(F.xxhash64("group", band) for band in bands)))
+        return members.withColumn("group", F.explode(groups))
 
     def multiply(self, members: DataFrame, spanning: bool, settled: Column | None = None) -> DataFrame:
         """The links within each group, or with ``spanning`` only enough of each tile's to connect the same nodes.
@@ -209,7 +210,8 @@ class _Matrix:
         largest = F.max_by("component", F.struct("count", "component")).alias("largest")
         leaders = broadcast_if_small(stage(crowd.groupBy("group", "component").count().groupBy("group").agg(largest)))
         more = self.multiply(crowd.join(leaders, "group"), True, settled=F.col("component") == F.col("largest"))
-        return stage(connected_components(stack(more, components.withColumnRenamed("component", "other")), "node", "other"))
+        links = stack(more, components.withColumnRenamed("component", "other"))
+        return stage(connected_components(links, "node", "other"))
 
 
 def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:

@@ -171,7 +171,8 @@ def _add_up_words(docs: DataFrame, scored: DataFrame, broadcast_words: int) -> D
         rare = pa.ListArray.from_arrays(offsets, words.vocabulary.take(words.codes[is_rare]))
         return pa.StructArray.from_arrays([words.counts, *sums, rare], ["n_words", *measures, "rare"])
 
-    sums = map_texts(add_frequent, "n_words bigint, known bigint, log_count double, log_prob double, rare array<string>")
+    fields = "n_words bigint, known bigint, log_count double, log_prob double, rare array<string>"
+    sums = map_texts(add_frequent, fields)
     numbered = docs.select("doc_id", "held_out", sums.alias("sums")).withColumn("row", F.monotonically_increasing_id())
     # Staging fixes the row numbers, which tell rows apart whatever their ids are.
     begun = stage(numbered.select("row", "doc_id", "held_out", "sums.*"))

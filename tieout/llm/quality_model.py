@@ -95,8 +95,8 @@ def quality_score(spark: SparkSession, model: QualityModel, neighbours: int = 10
             needed = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - _TIE, _TIE)
             rows, voters = np.nonzero(cosines >= needed)
             weights = (cosines[rows, voters] / cosines.max(axis=1)[rows]) ** sharpness
-            totals = np.bincount(rows, weights, len(cosines))
-            np.divide(np.bincount(rows, weights * labels[voters], len(cosines)), totals, scores[block], where=totals > 0)
+            votes, totals = (np.bincount(rows, values, len(cosines)) for values in (weights * labels[voters], weights))
+            np.divide(votes, totals, out=scores[block], where=totals > 0)
         return pa.array(scores.round(9))
 
     return map_texts(vote, "double")
@@ -131,7 +131,8 @@ def _term_weights(texts: pa.Array) -> np.ndarray:
     spellings = (hash_strings(pc.utf8_lower(words.vocabulary)) % _WORD_BUCKETS).astype(np.int64)[words.codes]
     shapes = _WORD_BUCKETS + _shape_buckets(words.vocabulary)[words.codes]
     shapes[1:][(np.diff(words.codes) == 0) & (np.diff(words.owners) == 0)] = _ECHO
-    counts = sum(np.bincount(words.owners * _TERMS + terms, minlength=len(texts) * _TERMS) for terms in (spellings, shapes))
+    cells = np.concatenate([words.owners * _TERMS + terms for terms in (spellings, shapes)])
+    counts = np.bincount(cells, minlength=len(texts) * _TERMS)
     return np.sqrt(counts).reshape(-1, _TERMS)
 
 
