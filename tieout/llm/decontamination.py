@@ -9,9 +9,8 @@ neighbours into spans. All of this is built-in Spark SQL.
 
 from __future__ import annotations
 
-import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,10 +105,10 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
         items = items.withColumn("width", F.least(F.size("words"), F.lit(window))).where(F.col("width") > 0)
         widths = sorted(width for (width,) in items.select("width").distinct().collect()) or [window]
-        tests = stage(_winnow(items, widths).select("item_id", "fingerprint", _passage()).distinct())
+        tests = stage(_winnow(items, window).select("item_id", "fingerprint", _passage()).distinct())
 
         corpus = docs.select(row_key().alias("key"), _words().alias("words"))
-        hits = _join_fingerprints(_winnow(corpus.withColumn("width", F.explode(F.lit(widths))), widths), tests)
+        hits = _join_fingerprints(_winnow(corpus.withColumn("width", F.explode(F.lit(widths))), window), tests)
         confirmed = stage(hits.join(broadcast_if_small(tests.select("passage")), "passage", "semi"))
 
         passages = confirmed.select("key", "passage").distinct()
@@ -128,30 +127,28 @@ def _passage() -> Column:
     return F.array_join(F.slice("words", F.col("start") + 1, F.col("width")), " ").alias("passage")
 
 
-def _winnow(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _winnow(texts: DataFrame, widest: int) -> DataFrame:
     """One row per window of ``width`` of a row's ``words``, with its ``start`` and its ``fingerprint``.
 
-    The rows exist only inside generated code, which hands them to the next join without copying the arrays.
+    k is half the width. The rows exist only inside generated code, which hands them to the next join without
+    copying the words.
     """
-    last_start = F.size("words") - F.col("width")
-    # With a plain explode, Spark would add a filter for empty arrays that splits every text a second time.
-    starts = F.explode_outer(F.when(last_start >= 0, F.sequence(F.lit(0), last_start)))
+    k = F.ceil(F.col("width") / 2).cast("int")
     hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    fingerprint = F.coalesce(*(F.when(F.col("width") == width, _least_gram_hash(width)) for width in widths))
-    return hashed.withColumn("start", starts).where(F.isnotnull("start")).withColumn("fingerprint", fingerprint)
-
-
-def _least_gram_hash(width: int) -> Column:
-    """The least hash among the k-grams of the window at ``start``, where k is half its width."""
-    k = math.ceil(width / 2)
-    hashes = [F.get("hashes", F.col("start") + place) for place in range(width)]
-
-    def gram_hash(first: int) -> Column:
-        shifted = (F.shiftleft(word, place) for place, word in enumerate(hashes[first : first + k]))
-        return functools.reduce(Column.bitwiseXOR, shifted)
-
-    grams = [gram_hash(first) for first in range(width - k + 1)]
-    return F.least(*grams) if len(grams) > 1 else grams[0]
+    grams = _slide(hashed, k, math.ceil(widest / 2), lambda first, second: F.xxhash64(first, second))
+    minima = _slide(grams, F.col("width") - k + 1, widest // 2 + 1, lambda first, second: F.least(first, second))
+    # With a plain explode, Spark would add a filter for empty arrays that works every text through a second time.
+    return minima.select(*texts.columns, F.posexplode_outer("hashes").alias("start", "fingerprint"))
+
+
+def _slide(texts: DataFrame, length: Column, longest: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Combine every run of ``length`` of the ``hashes`` into one. Each step doubles the runs, up to that length."""
+    for step in range((longest - 1).bit_length()):
+        shift = F.greatest(F.lit(0), F.least(F.lit(2**step), length - 2**step))
+        count = F.greatest(F.lit(0), F.size("hashes") - shift)
+        halves = F.slice("hashes", 1, count), F.slice("hashes", 1 + shift, count)
+        texts = texts.withColumn("hashes", F.zip_with(*halves, combine))
+    return texts
 
 
 def _join_fingerprints(windows: DataFrame, tests: DataFrame) -> DataFrame:
