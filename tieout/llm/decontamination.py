@@ -23,7 +23,9 @@ from tieout.workspace import stage, stage_result
 WINDOW_WORDS = 10
 
 # A word is a run of ASCII letters, digits and anything beyond ASCII, so punctuation cannot hide a passage.
-_WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests listed characters against one table, but ranges one after the other, which takes three times as long.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD_PATTERN = f"[^{_SEPARATORS}]+"
 _FINGERPRINT_BYTES = 8
 
 CONTAMINATION_SQL = r"""
