@@ -166,12 +166,13 @@ def _salt(rows: DataFrame) -> Column:
     """A number that differs among a key's rows, even identical ones, and is the same when a lost task runs again.
 
     A random number or a row counter would not be: after a shuffle, rows can arrive in another order. So it is a
-    hash of the row's amounts and earlier salts, its partition and, for Parquet, its position in the file.
+    hash of the row's earlier salts, if any, or else of its partition and its position in a Parquet file, if any, or
+    else of its partition and its amounts.
     """
-    varying = (f"`{name}`" for name, kind in rows.dtypes if kind.startswith("decimal") or name.startswith(SALT))
-    parts = [F.spark_partition_id(), *varying]
+    if earlier := [name for name in rows.columns if name.startswith(SALT)]:
+        return F.hash(*earlier)
     with contextlib.suppress(AnalysisException):
         file = rows.metadataColumn("_metadata")
         if "row_index" in rows.select(file).schema[0].dataType.names:
-            parts.append(file["row_index"])
-    return F.hash(*parts)
+            return F.hash(F.spark_partition_id(), file["row_index"])
+    return F.hash(F.spark_partition_id(), *(f"`{name}`" for name, kind in rows.dtypes if kind.startswith("decimal")))
