@@ -6,8 +6,10 @@ Each gets a new folder of its own, and only such folders are ever removed.
 
 from __future__ import annotations
 
+import atexit
 import contextlib
 import contextvars
+import shutil
 import tempfile
 import uuid
 import weakref
@@ -32,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
+    temporary = tempfile.mkdtemp(prefix="tieout-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
