@@ -41,6 +41,15 @@ def test_odd_rows_each_get_a_place(either_spark):
     assert_gapless(sharded)
 
 
+def test_one_record_with_a_third_of_the_rows_is_spread_over_all_shards(either_spark):
+    flood = either_spark.range(3000).selectExpr("7L AS doc_id", "repeat('x', 300) AS text", "greatest(id, 2900) AS id")
+    docs = with_clashes(corpus(either_spark, 6000).union(flood), "record", "first", "number")
+    sharded = assign_shards(docs, 8, virtual_slots=512)
+    assert_same_rows(rows_of(sharded.select("doc_id", "text", "id")), rows_of(docs.select("doc_id", "text", "id")))
+    assert_balanced(sharded, 8)
+    assert sharded.groupBy("virtual_slot").count().select(F.max("count")).first()[0] < 50
+
+
 def test_rebalancing_edits_the_map_and_moves_little(spark, tmp_path):
     def run(n_rows, shards):
         sharded = assign_shards(corpus(spark, n_rows), shards, str(tmp_path), virtual_slots=2048)

@@ -13,14 +13,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.columns import text_or_empty
+from tieout.llm.columns import digest, text_or_empty
 from tieout.llm.tables import attach, read_corpus
 from tieout.operators.frames import literal_frame
+from tieout.operators.running_totals import running_totals
 from tieout.workspace import list_paths, output_folder
 
 SHARDS = 16
 VIRTUAL_SLOTS = 8192
 
+# A virtual slot with this many times the usual rows has not got them by chance.
+_FLOOD_FACTOR = 20
 _MAP_SCHEMA = "virtual_slot int, shard int, first_slot bigint, n_rows bigint, n_bytes bigint"
 
 
@@ -63,8 +66,8 @@ def assign_shards(
     one, virtual slots leave their shard only until all shards are within ``tolerance`` of the mean size.
 
     A null text counts as empty and a null id is hashed like any other. Both are hashed together, so copies of a
-    text and rows of one id spread out. Rows equal in both get neighbouring slots. An empty table gives no rows
-    and a map that deals the virtual slots round.
+    text and rows of one id spread out. Rows equal in both share a virtual slot, unless they flood it; then they are
+    dealt on to the following ones. An empty table gives no rows and a map that deals the virtual slots in turn.
     """
     if not 0 < shards <= virtual_slots:
         raise ValueError("The number of shards must be between 1 and the number of virtual slots.")
@@ -76,9 +79,11 @@ def assign_shards(
             "virtual_slot": F.pmod(F.xxhash64("doc_id", text_or_empty()), F.lit(virtual_slots)).cast("int"),
         }
     )
-    n_rows, n_bytes = np.zeros((2, virtual_slots), np.int64)
-    for slot, rows, size in slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum("size")).collect():
-        n_rows[slot], n_bytes[slot] = rows, size
+    n_rows, n_bytes = _loads(slotted, virtual_slots)
+    if len(flooded := np.flatnonzero(n_rows > _FLOOD_FACTOR * max(n_rows.mean(), 1))):
+        is_flooded = F.col("virtual_slot").isin(flooded.tolist())
+        slotted = slotted.where(~is_flooded).union(_deal_out_repeats(slotted.where(is_flooded), virtual_slots))
+        n_rows, n_bytes = _loads(slotted, virtual_slots)
 
     owners = rebalance(_latest_owners(maps, virtual_slots), n_bytes, shards, tolerance)
     first_slots, filled = [], [0] * shards
@@ -140,6 +145,28 @@ def shard_assignment(spark: SparkSession, data_dir: str, map_dir: str | None = N
     )
 
 
+def _loads(slotted: DataFrame, virtual_slots: int) -> np.ndarray:
+    """The rows and the bytes in each virtual slot."""
+    loads = np.zeros((2, virtual_slots), np.int64)
+    for slot, *load in slotted.groupBy("virtual_slot").agg(F.count("*"), F.sum("size")).collect():
+        loads[:, slot] = load
+    return loads
+
+
+def _deal_out_repeats(slotted: DataFrame, virtual_slots: int) -> DataFrame:
+    """Move a record's n-th row on by n virtual slots. Equal rows are counted and made anew, so they never meet."""
+    record = F.struct("doc_id", "size", "text_crc32").alias("record")
+    counted = slotted.select(record, F.struct("*").alias("row")).groupBy("record", "row").count()
+    numbered = running_totals(counted, [digest(F.to_json("row"))], {"end": "count"}, by=["record"])
+    first, last = F.col("end") - F.col("count"), F.col("end") - 1
+    portions = numbered.withColumn("first", F.explode(F.sequence(first, last, F.lit(virtual_slots))))
+    numbers = F.sequence("first", F.least(F.col("first") + virtual_slots - 1, last))
+    tasks = int(slotted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = portions.repartition(tasks, "record", "first").withColumn("number", F.explode(numbers))
+    moved = ((F.col("row.virtual_slot") + F.col("number")) % virtual_slots).cast("int")
+    return copies.select(F.col("row").withField("virtual_slot", moved).alias("row")).select("row.*")
+
+
 def _latest_owners(maps: SlotMaps, virtual_slots: int) -> np.ndarray:
     if not (versions := maps.versions()):
         return np.full(virtual_slots, -1)
