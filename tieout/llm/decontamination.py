@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.columns import ascii_lower, row_key, text_or_empty, word_count
-from tieout.llm.tables import attach, broadcast_bytes, broadcast_if_small, read_corpus
+from tieout.llm.tables import attach, broadcast_bytes, broadcast_if_small, read_corpus, sparse_join
 from tieout.operators.frames import stack
 from tieout.workspace import stage, stage_result
 
@@ -81,9 +81,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows, unchanged, in which ``mark_contamination`` finds nothing."""
-    contaminated = broadcast_if_small(_findings(docs, benchmark, window).select("key"))
+    contaminated = _findings(docs, benchmark, window).select("key")
     keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.join(contaminated, "key", "anti").select("row.*")
+    return sparse_join(keyed, contaminated, "key", "anti").select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from tieout.functions.amounts import quotient
 from tieout.llm.arrays import map_texts, text_chunks
 from tieout.llm.columns import row_key, text_or_empty
 from tieout.llm.shingles import overlaps, shingle_sets
-from tieout.llm.tables import broadcast_if_small, most_frequent, read_corpus
+from tieout.llm.tables import broadcast_if_small, most_frequent, read_corpus, sparse_join
 from tieout.operators.components import connected_components
 from tieout.operators.frames import stack
 from tieout.workspace import stage, stage_result
@@ -113,9 +113,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     judged = stage_result(docs.sparkSession, verdicts)
-    kept = keyed.join(broadcast_if_small(judged), "key", "anti")
+    kept = sparse_join(keyed, judged, "key", "anti")
     if not (repeated := judged.where("one_stays")).isEmpty():
-        twins = keyed.join(broadcast_if_small(repeated), "key", "semi")
+        twins = sparse_join(keyed, repeated, "key", "semi")
         kept = stack(kept, twins.groupBy("key").agg(F.min_by("row", F.col("row").cast("string")).alias("row")))
     return kept.select("row.*")
 
@@ -141,8 +141,8 @@ class _Matrix:
         groups = _groups(sets.select("first.*"), similarity.ratio).join(nodes, "node")
         self.members = stage(groups.withColumn("weight", F.least(weight, F.lit(1.0))))
 
-        wanted = broadcast_if_small(stage(self.members.select("key", "node").distinct()))
-        texts = docs.select(row_key().alias("key"), "text").join(wanted, "key")
+        wanted = stage(self.members.select("key", "node").distinct())
+        texts = sparse_join(docs.select(row_key().alias("key"), "text"), wanted, "key", "inner")
         self.texts = stage(texts.select("node", "text").dropDuplicates(["node"]))
 
     def rows_with_nodes(self) -> DataFrame:

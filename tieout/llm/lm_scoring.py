@@ -3,7 +3,7 @@
 The model spells a text as pieces of an existing vocabulary, followed by an end piece. Pieces never span words, so
 the sum over all segmentations of a text is the product of the sums for its words. Spark therefore counts the
 words of the corpus, solves one lattice per *distinct* word, and adds the results up per document. The most
-frequent words are broadcast and the rest are joined, so no word can be a hot key and none is left out.
+frequent words are broadcast and the rest are joined, so the join is spared its hot keys and no word is left out.
 """
 
 from __future__ import annotations

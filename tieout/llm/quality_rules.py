@@ -44,6 +44,7 @@ def apply_quality_rules(
     """
     key = F.concat(row_key(), F.coalesce(F.concat(F.lit("="), F.col(host).cast("string")), F.lit("")).cast("binary"))
     removals = stage_result(docs.sparkSession, lambda: _removals(docs, key, host, max_documents, max_share))
+    # The line numbers travel under the name of the text that replaces them, so that they displace no other column.
     judged = attach(text_statistics(docs), key, removals.withColumnRenamed("numbers", "clean_text"))
     return judged.fillna(0, ["n_removed_lines", "n_removed_words"]).withColumns(
         {

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.columns import in_fold
+from tieout.operators.sizing import estimated_bytes
 from tieout.workspace import scratch_scope, stage
 
 BROADCAST_BYTES_SETTING = "spark.tieout.llm.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 << 20
 
 _HASH_ENTRY_BYTES = 32
+_MAX_KEYS_PER_WORD = 32
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -30,9 +33,38 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     A larger one is joined by a shuffle, in which adaptive execution splits the hot keys of the other side.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _HASH_ENTRY_BYTES
-    total = table.select(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if total <= broadcast_bytes(table.sparkSession) else table
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """An inner, semi or anti join of wide rows with a staged table that has only a small part of their keys.
+
+    If the table is too large to broadcast, only the rows that pass its ``screen`` are shuffled.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    possible, excluded = screen(rows, table, key)
+    joined = possible.join(table, key, how)
+    return joined.unionByName(excluded) if how == "anti" else joined
+
+
+def screen(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key a staged table may have, and those whose key it surely lacks, by a Bloom filter.
+
+    The filter sets three bits in one 64-bit word per key, and is within ``broadcast_bytes``. If the keys would
+    fill it, all rows count as possible.
+    """
+    n_keys = table.count()
+    n_words = min(n_keys // 4 + 1, broadcast_bytes(table.sparkSession) // 8)
+    if n_keys > n_words * _MAX_KEYS_PER_WORD or not n_words:
+        return rows, rows.limit(0)
+    word = F.pmod(F.xxhash64(key), F.lit(n_words))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.lit(seed), key)) for seed in range(3))
+    mask = functools.reduce(lambda some, more: some.bitwiseOR(more), bits)
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = mask.eqNullSafe(F.col("_bits").bitwiseAND(mask))
+    return probed.where(passes).drop("_word", "_bits"), probed.where(~passes).drop("_word", "_bits")
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
@@ -87,3 +119,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``text`` and mean ``label`` for at most ``limit`` labelled ids. The texts are picked where they lie."""
     chosen = sample_values(labels, "doc_id", limit).groupBy("doc_id").agg(F.avg("label").alias("label"))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Compressed files can only rule a table out. Otherwise its rows are measured."""
+    limit = broadcast_bytes(table.sparkSession)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _HASH_ENTRY_BYTES
+    return estimated_bytes(table) <= limit and (table.select(F.sum(row_bytes)).first()[0] or 0) <= limit

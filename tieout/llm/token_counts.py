@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.arrays import text_chunks
 from tieout.llm.columns import digest, text_or_empty
-from tieout.llm.tables import attach, broadcast_if_small, read_corpus
+from tieout.llm.tables import attach, read_corpus, screen
 from tieout.operators.frames import literal_frame
 from tieout.workspace import list_paths, output_folder, stage, stage_result
 
@@ -64,9 +64,10 @@ def count_tokens(
     def counts() -> DataFrame:
         digests = stage(texts.select("digest").distinct())
         misses = stage(digests.join(_read_cache(spark, cache), "digest", "anti"))
-        if not misses.isEmpty():
-            # Copies collapse before the shuffle. If the misses are few, Spark also applies the join before it.
-            missed = texts.dropDuplicates(["digest"]).join(broadcast_if_small(misses), "digest", "semi")
+        if n_misses := misses.count():
+            # Copies collapse before the shuffle, and with a warm cache most texts are screened out where they lie.
+            likely = screen(texts, misses, "digest")[0] if 2 * n_misses < digests.count() else texts
+            missed = likely.dropDuplicates(["digest"]).join(misses, "digest", "semi")
             _encode(missed, suffix, definition).write.mode("append").parquet(cache)
         return _read_cache(spark, cache).join(digests, "digest", "semi").distinct()
 
