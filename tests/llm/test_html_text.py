@@ -34,6 +34,7 @@ CASES = {
     "two surges": (f"<div>{LONG}</div><div>Print</div><div>{LONG}</div>", f"{LONG}\n\n{LONG}"),
     "tied peaks of a short page": ("<div>abcd</div><div>x</div><div>efgh</div>", "abcd\n\nefgh"),
     "short article": (f"<div>{LONG}</div><article><p>Yes.</p></article>", "Yes."),
+    "misleading wrapper": ('<div class="content-sidebar-wrap"><main>Kept.</main><p>Not.</p></div>', "Kept."),
     "page in a form": (f"<form><div>{LONG}</div><main>Kept.</main></form>", "Kept."),
     "references and spaces": (
         "<P>\n a &amp;amp;\t<B>b</B>old&nbsp;&#233;&#x1F600; &lt;p&gt; 1 < 2<br>next <a href=x>link</a></P>",

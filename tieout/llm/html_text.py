@@ -144,10 +144,11 @@ def _strip_markup(source: str) -> Iterator[_Line]:
 def _enter(parent: _Place, name: str, attributes: str) -> _Place:
     is_article = name in ("article", "main")
     # On the outermost elements, a class such as "has-sidebar" describes the page and not the element.
-    may_be_marked = bool(attributes) and name not in ("html", "body", "main")
+    may_be_marked = bool(attributes) and name not in ("html", "body")
+    is_furniture = name in _FURNITURE or (may_be_marked and _marks_furniture(attributes))
     return _Place(
         name,
-        in_furniture=parent.in_furniture or name in _FURNITURE or (may_be_marked and _marks_furniture(attributes)),
+        in_furniture=name != "main" and (parent.in_furniture or is_furniture),
         # Some sites wrap the whole page, article included, in one form.
         in_form=name == "form" or (parent.in_form and not is_article),
         in_article=parent.in_article or is_article,
