@@ -16,7 +16,10 @@ from tieout.llm.mixing import mix, plan_mix
 from tieout.llm.quality_model import drop_low_quality, fit_on_labels
 from tieout.llm.sharding import assign_shards
 from tieout.llm.tables import read_corpus
-from tieout.workspace import stage_result
+from tieout.workspace import discard, stage_result
+
+# Names a folder in which the slot-to-shard map is kept from run to run. Without it, each run makes a new map.
+SLOT_MAP_SETTING = "spark.tieout.llm.slotMapDir"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeats included, its own place in one of sixteen shards of near equal bytes."""
-    return assign_shards(docs)
+    return assign_shards(docs, map_dir=spark.conf.get(SLOT_MAP_SETTING, None))
 
 
 STAGES = [
@@ -55,7 +58,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder that also holds ``labels`` and ``benchmark``."""
-    docs = read_corpus(spark, sf_dir)
+    docs = raw = read_corpus(spark, sf_dir)
     for _, apply_stage in STAGES:
-        docs = stage_result(spark, partial(apply_stage, spark, docs, sf_dir))
+        docs, consumed = stage_result(spark, partial(apply_stage, spark, docs, sf_dir)), docs
+        if consumed is not raw:
+            discard(consumed)
     return docs
