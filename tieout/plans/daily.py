@@ -9,8 +9,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.calendar import distinct_dates
@@ -22,7 +23,7 @@ from tieout.sinks.batches import BatchLog
 from tieout.sinks.files import write_empty_partitions, write_partitioned
 from tieout.sources.schemas import DAILY_FEEDS, LOAN_KEY
 from tieout.sources.tables import read_tables
-from tieout.workspace import output_folder, scratch_scope
+from tieout.workspace import output_folder, run_together, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -54,17 +55,18 @@ def daily_snapshot(
     """
     path = f"{output_folder(spark, output_dir)}/snapshots"
     extracts = read_tables(spark, data_dir, *DAILY_FEEDS)
-    run_dates = [run_date] if run_date else distinct_dates(*extracts)
+    if run_date:
+        extracts = [rows.where(F.col("run_date") == run_date) for rows in extracts]
+    *books, risk = extracts
+    with_loans, with_risk = run_together(spark, partial(distinct_dates, *books), partial(distinct_dates, risk))
     with scratch_scope(spark):
-        detail = daily_detail(extracts, run_dates, tolerance, quantile)
+        detail = daily_detail(extracts, with_loans, tolerance, quantile)
+        write_empty_partitions(detail, path, "run_date", set([run_date] if run_date else with_risk) - set(with_loans))
         # Without the rebalance, every task would write a file for every date.
-        by_date = detail.hint("rebalance", "run_date") if len(run_dates) > 1 else detail
-        written = Observation()
-        counted = by_date.observe(written, F.collect_set("run_date").alias("dates"))
-        write_partitioned(counted, path, "run_date", keep_others=True)
-        write_empty_partitions(detail, path, "run_date", set(run_dates) - set(written.get.get("dates", ())))
+        by_date = detail.hint("rebalance", "run_date") if len(with_loans) > 1 else detail
+        snapshots = write_partitioned(by_date, path, "run_date", keep_others=True)
     findings = ("_merge", "difference", "abs_difference", "mismatch", "anomaly", "risk_mismatch_score")
-    return spark.read.schema(detail.schema).parquet(path).select("run_date", *LOAN_KEY, "centrocosto", *findings)
+    return snapshots.select("run_date", *LOAN_KEY, "centrocosto", *findings)
 
 
 def daily_backfill_restart(
