@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tieout.llm.tables import BROADCAST_BYTES_SETTING
+from tieout.operators.sizing import ROWS_PER_TASK_SETTING
 
 
 @pytest.fixture
@@ -15,9 +16,10 @@ def rng() -> random.Random:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark: SparkSession) -> SparkSession:
-    """A session in which next to nothing is small enough to broadcast, as with a large corpus."""
+    """A session in which next to nothing is small enough to broadcast and keys are hot, as with a large corpus."""
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES_SETTING, "100")
+    session.conf.set(ROWS_PER_TASK_SETTING, "12")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -3,15 +3,18 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, plan_of, rows_of
 from tieout.llm.tables import (
     BROADCAST_BYTES_SETTING,
-    broadcast_if_small,
+    attach,
     most_frequent,
     sample_values,
     screen,
+    skew_join,
     sparse_join,
 )
+from tieout.operators.sizing import ROWS_PER_TASK_SETTING
 from tieout.workspace import stage
 
 
@@ -26,7 +29,7 @@ def session_with_limit(spark, limit):
 def test_a_broadcast_goes_by_measured_size_however_well_the_rows_compress(spark, length, is_broadcast):
     session = session_with_limit(spark, 200_000)
     table = stage(session.range(100, numPartitions=1).withColumn("text", F.repeat(F.lit("x"), length)))
-    assert ("Broadcast" in plan_of(session.range(5).join(broadcast_if_small(table), "id"))) == is_broadcast
+    assert ("Broadcast" in plan_of(skew_join(session.range(5), table, "id"))) == is_broadcast
 
 
 @pytest.mark.parametrize("limit", [8, 2_000, 2_000_000], ids=["shuffled", "screened", "broadcast"])
@@ -37,6 +40,26 @@ def test_a_sparse_join_is_exact_on_every_path(spark, limit):
     assert_same_rows(rows_of(sparse_join(rows, table, "id", "anti")), [(n,) for n in range(5_000) if n % 10])
 
 
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, table: skew_join(rows, table, "id"),
+        lambda rows, table: sparse_join(rows, table, "id", "inner"),
+        lambda rows, table: attach(with_clashes(rows, "_salt", "_cell", "_row_salt", "twice"), F.col("id"), table),
+    ],
+    ids=["skew_join", "sparse_join", "attach"],
+)
+def test_a_key_with_a_third_of_the_rows_is_spread_when_the_table_is_too_large_to_broadcast(spark, join):
+    session = session_with_limit(spark, 100)
+    session.conf.set(ROWS_PER_TASK_SETTING, "1000")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = stage(session.range(90_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS id"))
+    joined = join(rows, stage(session.range(90_000).withColumn("twice", F.col("id") * 2)))
+    per_task = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("twice") == F.col("id") * 2)))
+    loads = [load for _, load in per_task]
+    assert sum(loads) == 90_000 and max(loads) < 2 * 90_000 / 8
+
+
 def test_a_screen_lets_few_strangers_through(spark):
     possible, excluded = screen(spark.range(20_000), stage(spark.range(1_000)), "id")
     assert 1_000 <= possible.count() == 20_000 - excluded.count() < 1_400

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.columns import ascii_lower, row_key, text_or_empty, word_count
-from tieout.llm.tables import attach, broadcast_bytes, broadcast_if_small, read_corpus, sparse_join
+from tieout.llm.tables import attach, broadcast_bytes, read_corpus, skew_join, sparse_join
 from tieout.operators.frames import stack
 from tieout.workspace import stage, stage_result
 
@@ -111,10 +111,10 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 
         corpus = docs.select(row_key().alias("key"), _words().alias("words"))
         hits = _join_fingerprints(_winnow(corpus.withColumn("width", F.explode(F.lit(widths))), window), tests)
-        confirmed = stage(hits.join(broadcast_if_small(tests.select("passage")), "passage", "semi"))
+        confirmed = stage(skew_join(hits, tests.select("passage"), "passage", "semi"))
 
-        passages = confirmed.select("key", "passage").distinct()
-        sources = passages.join(broadcast_if_small(tests.select("passage", "item_id")), "passage")
+        passages = stage(confirmed.select("key", "passage").distinct())
+        sources = skew_join(passages, tests.select("passage", "item_id"), "passage")
         item_ids = sources.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         return _merge_into_spans(confirmed).join(item_ids, "key")
 

@@ -28,7 +28,7 @@ from tieout.functions.amounts import quotient
 from tieout.llm.arrays import map_texts, text_chunks
 from tieout.llm.columns import row_key, text_or_empty
 from tieout.llm.shingles import overlaps, shingle_sets
-from tieout.llm.tables import broadcast_if_small, most_frequent, read_corpus, sparse_join
+from tieout.llm.tables import most_frequent, read_corpus, skew_join, sparse_join
 from tieout.operators.components import connected_components
 from tieout.operators.frames import stack
 from tieout.workspace import stage, stage_result
@@ -90,9 +90,9 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     def label() -> DataFrame:
         rows = stage(_Matrix(docs, similarity).rows_with_components())
         shared = rows.groupBy("component").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
-        first_ids = broadcast_if_small(stage(shared.where(F.col("rows") > 1).drop("rows")))
+        first_ids = stage(shared.where(F.col("rows") > 1).drop("rows"))
         component_id = F.coalesce("first_id", "doc_id").alias("component_id")
-        return rows.join(first_ids, "component", "left").select("doc_id", "n_shingles", component_id)
+        return skew_join(rows, first_ids, "component", "left").select("doc_id", "n_shingles", component_id)
 
     return stage_result(docs.sparkSession, label)
 
@@ -107,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         firsts = keys.groupBy("component").agg(
             F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"), F.sum("count").alias("rows")
         )
-        contested = keys.join(broadcast_if_small(stage(firsts.where(F.col("rows") > 1))), "component")
+        contested = skew_join(keys, stage(firsts.where(F.col("rows") > 1)), "component")
         is_first = F.col("key") == F.col("first")
         return contested.where(~is_first | (F.col("count") > 1)).select("key", is_first.alias("one_stays"))
 
@@ -149,11 +149,11 @@ class _Matrix:
         """Every input row with its ``node``. A row without shingles is a node of its own."""
         sets = self.rows.where(F.col("n_shingles") > 0).groupBy("set_digest")
         copied = stage(sets.agg(F.min("row").alias("node"), F.count("*").alias("rows")).where(F.col("rows") > 1))
-        rows = self.rows.join(broadcast_if_small(copied), "set_digest", "left")
+        rows = skew_join(self.rows, copied, "set_digest", "left")
         return rows.select("doc_id", "key", "n_shingles", F.coalesce("node", "row").alias("node"))
 
     def rows_with_components(self) -> DataFrame:
-        rows = self.rows_with_nodes().join(broadcast_if_small(self._components()), "node", "left")
+        rows = skew_join(stage(self.rows_with_nodes()), self._components(), "node", "left")
         return rows.withColumn("component", F.coalesce("component", "node"))
 
     def by_size(self, members: DataFrame) -> DataFrame:
@@ -169,6 +169,7 @@ class _Matrix:
         Two members that are both ``settled`` are not compared.
         """
         members = members.withColumn("settled", F.lit(False) if settled is None else settled)
+        members = stage(members.select("group", "node", "weight", "settled"))
 
         def blocks(chosen: Column) -> Column:
             return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0))).cast("int")
@@ -180,7 +181,7 @@ class _Matrix:
         block = F.when(F.col("settled"), open_blocks + F.pmod(spread, settled_blocks))
         partners = open_blocks + F.when(F.col("settled"), 0).otherwise(settled_blocks)
         placed = (
-            members.join(broadcast_if_small(stage(counts.where(open_blocks > 0))), "group")
+            skew_join(members, stage(counts.where(open_blocks > 0)), "group")
             .join(self.texts, "node")
             .withColumn("block", block.otherwise(F.pmod(spread, open_blocks)))
             .select("group", "node", "text", "block", F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
@@ -197,19 +198,19 @@ class _Matrix:
         copies. The group's largest component is then settled, and only the rest is compared with everyone.
         """
         sizes = self.members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks"))
-        crowded = broadcast_if_small(stage(sizes.where(F.col("blocks") > _CROWDED_BLOCKS)))
+        crowded = stage(sizes.where(F.col("blocks") > _CROWDED_BLOCKS))
         cuts = (F.xxhash64("group", F.lit(cut), F.pmod(F.xxhash64("node", F.lit(cut)), "blocks")) for cut in (0, 1))
         parts = F.when(F.isnull("blocks"), F.array("group")).otherwise(F.array(*cuts))
-        cut_up = self.members.join(crowded, "group", "left").withColumn("group", F.explode(parts))
+        cut_up = skew_join(self.members, crowded, "group", "left").withColumn("group", F.explode(parts))
         components = stage(connected_components(self.multiply(cut_up, spanning=True), "node", "other"))
         if crowded.isEmpty():
             return components
 
-        crowd = self.by_size(self.members.join(crowded, "group", "semi")).join(components, "node", "left")
+        crowd = self.by_size(skew_join(self.members, crowded, "group", "semi")).join(components, "node", "left")
         crowd = stage(crowd.withColumn("component", F.coalesce("component", "node")))
         largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-        leaders = broadcast_if_small(stage(crowd.groupBy("group", "component").count().groupBy("group").agg(largest)))
-        more = self.multiply(crowd.join(leaders, "group"), True, settled=F.col("component") == F.col("largest"))
+        leaders = stage(crowd.groupBy("group", "component").count().groupBy("group").agg(largest))
+        more = self.multiply(skew_join(crowd, leaders, "group"), True, settled=F.col("component") == F.col("largest"))
         links = stack(more, components.withColumnRenamed("component", "other"))
         return stage(connected_components(links, "node", "other"))
 
@@ -266,7 +267,7 @@ def _groups(nodes: DataFrame, ratio: Fraction) -> DataFrame:
     homed = stage(entries.select("node", "shingle", F.max(appeal).over(Window.partitionBy("node")).alias("home")))
     meetings = homed.groupBy("shingle").agg(F.xxhash64(F.max("home")).alias("group"), F.count("*").alias("holders"))
     meetings = stage(meetings.where(F.col("holders") > 1).drop("holders"))
-    return homed.join(meetings, "shingle").select("group", "node").distinct()
+    return skew_join(homed, meetings, "shingle").select("group", "node").distinct()
 
 
 def _promising_entries(nodes: DataFrame, ratio: Fraction) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tieout.llm.arrays import Words, byte_lengths, chunks, map_texts, text_chunks
 from tieout.llm.columns import in_fold, text_or_empty
 from tieout.llm.lattice import Lattice, PieceTrie
-from tieout.llm.tables import most_frequent, read_corpus
+from tieout.llm.tables import most_frequent, read_corpus, skew_join
 from tieout.llm.token_counts import tokenizer_file
 from tieout.workspace import stage, stage_result
 
@@ -176,7 +176,8 @@ def _add_up_words(docs: DataFrame, scored: DataFrame, broadcast_words: int) -> D
     numbered = docs.select("doc_id", "held_out", sums.alias("sums")).withColumn("row", F.monotonically_increasing_id())
     # Staging fixes the row numbers, which tell rows apart whatever their ids are.
     begun = stage(numbered.select("row", "doc_id", "held_out", "sums.*"))
-    rare = begun.select("row", F.explode("rare").alias("word")).join(scored, "word")
+    # A word too long for the broadcast, such as a pasted address, can still be hot.
+    rare = skew_join(begun.select("row", F.explode("rare").alias("word")), scored, "word")
     rest = rare.groupBy("row").agg(F.struct(*(F.sum(name).alias(name) for name in measures)).alias("rest"))
     totals = {name: F.col(name) + F.coalesce(F.col("rest")[name], F.lit(0)) for name in measures}
     return begun.join(rest, "row", "left").withColumns(totals)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.arrays import Words, map_texts, tuple_ids
 from tieout.llm.columns import WORD_PATTERN, row_key, text_or_empty
-from tieout.llm.tables import attach, broadcast_if_small, read_corpus
+from tieout.llm.tables import attach, read_corpus, skew_join
 from tieout.workspace import stage, stage_result
 
 MIN_WORDS = 50
@@ -83,15 +83,11 @@ def _removals(docs: DataFrame, key: Column, host: str, max_documents: int, max_s
         .select("key", "host", "content", "number", F.xxhash64("words").alias("line"), F.size("words").alias("n_words"))
     )
     hosts = stage(lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents")))
-    recurring = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
+    counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("documents"))
+    recurring = stage(counts.where(F.col("documents") > min(2, max_documents)))
     limit = F.least(F.lit(max_documents), F.greatest(F.lit(2), F.col("host_documents") * max_share))
-    frequent = stage(
-        recurring.where(F.col("documents") > min(2, max_documents))
-        .join(broadcast_if_small(hosts), "host")
-        .where(F.col("documents") > limit)
-        .select("host", "line")
-    )
-    removed = lines.join(broadcast_if_small(frequent), ["host", "line"], "semi")
+    frequent = stage(skew_join(recurring, hosts, "host").where(F.col("documents") > limit).select("host", "line"))
+    removed = skew_join(lines, frequent, ["host", "line"], "semi")
     per_row = removed.groupBy("key").agg(F.collect_set(F.struct("number", "n_words")).alias("lines"))
     return per_row.select(
         "key",

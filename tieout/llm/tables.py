@@ -1,14 +1,16 @@
-"""Reading the corpus tables, and taking bounded parts of tables for broadcasts and model fits."""
+"""Reading the corpus tables, joining them whatever their skew, and taking bounded parts of them."""
 
 from __future__ import annotations
 
 import functools
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.columns import in_fold
+from tieout.operators.joins import equi_join, lookup
 from tieout.operators.sizing import estimated_bytes
 from tieout.workspace import scratch_scope, stage
 
@@ -28,23 +30,25 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a staged table, and mark it for broadcast if it is within ``broadcast_bytes``.
+def skew_join(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join of rows that may have hot keys with a staged table that has no null key.
 
-    A larger one is joined by a shuffle, in which adaptive execution splits the hot keys of the other side.
+    The table is measured, and broadcast if it is within ``broadcast_bytes``. A larger one is joined by a shuffle,
+    for which the keys of ``rows`` are counted beforehand and the hot ones salted.
     """
-    return F.broadcast(table) if _is_small(table) else table
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(F.broadcast(table), keys, how) if _is_small(table) else lookup(rows, table, keys, how)
 
 
 def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """An inner, semi or anti join of wide rows with a staged table that has only a small part of their keys.
 
-    If the table is too large to broadcast, only the rows that pass its ``screen`` are shuffled.
+    If the table is too large to broadcast, only the rows that pass its ``screen`` are shuffled, hot keys salted.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), key, how)
     possible, excluded = screen(rows, table, key)
-    joined = possible.join(table, key, how)
+    joined = lookup(possible, table, [key], how)
     return joined.unionByName(excluded) if how == "anti" else joined
 
 
@@ -71,12 +75,19 @@ def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """Look ``key`` up in the unique first column of a staged table, and add the table's other columns.
 
     Null finds null. The added columns are null where nothing is found, and replace columns of the same name.
+    As in ``skew_join``, the table is broadcast if it is small, and otherwise hot keys are salted.
     """
     table_key, *added = table.columns
-    wanted, offered = (f"key_{uuid.uuid4().hex}" for _ in range(2))
-    table = broadcast_if_small(table.withColumnRenamed(table_key, offered))
-    joined = rows.withColumn(wanted, key).drop(*added).join(table, F.col(wanted).eqNullSafe(F.col(offered)), "left")
-    return joined.drop(wanted, offered)
+    wanted = f"key_{uuid.uuid4().hex}"
+    keyed, table = rows.withColumn(wanted, key).drop(*added), table.withColumnRenamed(table_key, wanted)
+    # The caller's columns travel under numbered names, so that none clashes with those that salting adds.
+    kept = keyed.columns[:-1]
+    keyed = keyed.toDF(*(f"{wanted}_{number}" for number in range(len(kept))), wanted)
+    if _is_small(table):
+        joined = equi_join(keyed, F.broadcast(table), [wanted], "left")
+    else:
+        joined = lookup(keyed, table, [wanted])
+    return joined.drop(wanted).toDF(*kept, *added)
 
 
 def sample_values(rows: DataFrame, column: str, limit: int) -> DataFrame:
