@@ -34,6 +34,18 @@ CASES = {
     "two surges": (f"<div>{LONG}</div><div>Print</div><div>{LONG}</div>", f"{LONG}\n\n{LONG}"),
     "tied peaks of a short page": ("<div>abcd</div><div>x</div><div>efgh</div>", "abcd\n\nefgh"),
     "short article": (f"<div>{LONG}</div><article><p>Yes.</p></article>", "Yes."),
+    "the article's own header": (
+        f"<header><h1>Site</h1></header><article><header><h1>A <i>title</i></h1>By us</header><p>{LONG}</p>"
+        '<h2 class="section-header">Next</h2></article>',
+        f"A title\n\n{LONG}\n\nNext",
+    ),
+    "unmarked replies": (f"<main><article>{LONG}</article><div>I agree. {LONG}</div></main>", LONG),
+    "a card in the main text": (f"<main><p>{LONG}</p><article>Card.</article></main>", f"{LONG}\n\nCard."),
+    "camel case and hidden styles": (
+        f'<div class="cookieBanner">{LONG}</div><div ID="SideBar">{LONG}</div><div style="display: none">{LONG}</div>'
+        f'<div class="hasSidebar">Kept. {LONG}</div>',
+        f"Kept. {LONG}",
+    ),
     "misleading wrapper": ('<div class="content-sidebar-wrap"><main>Kept.</main><p>Not.</p></div>', "Kept."),
     "page in a form": (f"<form><div>{LONG}</div><main>Kept.</main></form>", "Kept."),
     "references and spaces": (

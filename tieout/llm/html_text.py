@@ -33,10 +33,13 @@ _SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 # Elements, and words in a class, id or role, that mark the furniture around an article.
 _FURNITURE = frozenset("aside button dialog footer header menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer header menu nav navbar navigation newsletter notice popup promo related share sidebar "
-    "sponsored".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup "
+    "promo related replies share sidebar sponsor sponsored subscribe toolbar".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements by which a page marks its main text. The higher the rank, the more closely they do so.
+_CONTENT_RANKS = {"main": 1, "article": 2}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -46,6 +49,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
+_LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class _Place(NamedTuple):
@@ -54,7 +59,8 @@ class _Place(NamedTuple):
     name: str = ""
     in_furniture: bool = False
     in_form: bool = False
-    in_article: bool = False
+    rank: int = 0
+    in_byline: bool = False
     in_link: bool = False
 
 
@@ -70,8 +76,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
     The curve surges where ``window`` lines hold ``surge`` characters, or at its peak on a page with less than
     that. All stretches that surge are kept, tied ones too, in page order. Menus, headers, footers, sidebars,
-    adverts, notices, forms and reader comments add nothing to the curve, nor does text outside an article that
-    the page marks as such.
+    adverts, notices, forms and reader comments add nothing to the curve, nor does hidden text, or text outside
+    an article that the page marks as such. Of the article's own header, only the headings are kept.
 
     Character references are decoded, white space in a block becomes one space, and an empty line separates
     blocks. Broken or cut-off markup is read as far as it goes. Null, and a page without text, give the empty text.
@@ -93,10 +99,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _main_text(source: str, window: int, surge: int) -> str:
     lines = list(_strip_markup(source))
-    has_article = any(line.place.in_article for line in lines)
+    rank = _content_rank(lines, surge)
     texts, lengths = [], []
     for line in lines:
-        counts = not line.place.in_form and line.place.in_article == has_article
+        counts = not line.place.in_form and line.place.rank >= rank
         gap = window if line.after_gap else 0
         texts += [""] * gap + [line.text if counts else ""]
         lengths += [0] * gap + [line.length if counts else 0]
@@ -111,15 +117,24 @@ def _main_text(source: str, window: int, surge: int) -> str:
     return "\n\n".join(kept)
 
 
+def _content_rank(lines: list[_Line], surge: int) -> int:
+    """The closest marking that holds enough text to surge, or else the loosest that holds any; 0 if none does."""
+    lengths = Counter()
+    for line in lines:
+        lengths[line.place.rank] += line.length
+    marked = lengths.keys() - {0}
+    return max((rank for rank in marked if lengths[rank] >= surge), default=min(marked, default=0))
+
+
 def _strip_markup(source: str) -> Iterator[_Line]:
     """The blocks of text outside the furniture. Outside an article, links do not add to a line's length."""
     places, open_names = [_Place()], Counter()
     parts, length, read, after_gap = [], 0, 0, False
     for tag in (*_MARKUP.finditer(source), None):
         place, between = places[-1], source[read : tag.start() if tag else None]
-        if between and not place.in_furniture:
+        if between and not place.in_furniture and not place.in_byline:
             parts.append(html.unescape(between))
-            length += len(parts[-1].strip()) if place.in_article or not place.in_link else 0
+            length += len(parts[-1].strip()) if place.rank or not place.in_link else 0
         read, name = (tag.end(), (tag["name"] or "").lower()) if tag else (read, "body")
         if name == "br":
             parts.append(" ")
@@ -128,7 +143,7 @@ def _strip_markup(source: str) -> Iterator[_Line]:
                 yield _Line(text, length, place, after_gap)
                 after_gap = False
             parts, length = [], 0
-            after_gap |= name in _LAYOUT and not place.in_article
+            after_gap |= name in _LAYOUT and not place.rank
 
         if not tag or not name or name in _VOID or tag["attributes"].endswith(('"/', "'/", " /")):
             continue
@@ -142,22 +157,30 @@ def _strip_markup(source: str) -> Iterator[_Line]:
 
 
 def _enter(parent: _Place, name: str, attributes: str) -> _Place:
-    is_article = name in ("article", "main")
+    marks = {name} & _FURNITURE
     # On the outermost elements, a class such as "has-sidebar" describes the page and not the element.
-    may_be_marked = bool(attributes) and name not in ("html", "body")
-    is_furniture = name in _FURNITURE or (may_be_marked and _marks_furniture(attributes))
+    if attributes and name not in ("html", "body"):
+        marks |= _furniture_marks(attributes)
+    heads_article = marks == {"header"} and parent.rank == _CONTENT_RANKS["article"]
     return _Place(
         name,
-        in_furniture=name != "main" and (parent.in_furniture or is_furniture),
+        in_furniture=name != "main" and (parent.in_furniture or (bool(marks) and not heads_article)),
         # Some sites wrap the whole page, article included, in one form.
-        in_form=name == "form" or (parent.in_form and not is_article),
-        in_article=parent.in_article or is_article,
+        in_form=name == "form" or (parent.in_form and name not in _CONTENT_RANKS),
+        rank=max(parent.rank, _CONTENT_RANKS.get(name, 0)),
+        in_byline=(parent.in_byline or heads_article) and name not in _HEADINGS,
         in_link=parent.in_link or name == "a",
     )
 
 
-def _marks_furniture(attributes: str) -> bool:
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    labels = re.findall(r"[\w-]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    own = (label for label in labels if not label.startswith(("has-", "no-", "with-")))
-    return "hidden" in values or any(word in _FURNITURE_WORDS for label in own for word in re.findall("[a-z]+", label))
+def _furniture_marks(attributes: str) -> set[str]:
+    """The words by which an element's attributes call it furniture, whether written ``side-nav`` or ``sideNav``."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        return {"hidden"}
+    words = set()
+    for label in re.findall(r"[\w-]+", " ".join(values.get(name, "") for name in ("class", "id", "role"))):
+        parts = [part.lower() for part in _LABEL_WORD.findall(label)]
+        if parts and parts[0] not in ("has", "no", "with"):
+            words.update(parts, re.findall("[a-z]+", label.lower()))
+    return words & _FURNITURE_WORDS
