@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.portfolios import EDGE_CSV, MessyPortfolio, deliver, write_csv_files, write_tables
 from tests.support import assert_meets_spec, assert_same_rows, data_files, query, rows_of, stopped_while_writing
 from tieout import plans, reports
 from tieout.plans import audited
+from tieout.sinks.files import publish_table
 from tieout.sources.schemas import DAILY_FEEDS, DAILY_LEDGER, DAILY_ORIGINATION, LEDGER, ORIGINATION, RISK
 from tieout.specs import spec_sql
 
@@ -41,6 +44,29 @@ def test_a_failed_publish_leaves_the_old_table(spark, tmp_path):
     assert_same_rows(rows_of(spark.table("kept")), published)
 
 
+def test_a_failure_while_the_tables_folder_is_rewritten_leaves_the_new_rows_readable(spark, tmp_path, monkeypatch):
+    path, save = f"{tmp_path}/numbers", DataFrameWriter.save
+
+    def failing_save(writer, target, *arguments, **options):
+        broken = spark.range(1).select(F.raise_error("stopped").cast("long").alias("id")).write
+        save(broken if target == path else writer, target, *arguments, **options)
+
+    publish_table(spark.range(2), "numbers", path)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+        patch.setattr(DataFrameWriter, "save", failing_save)
+        publish_table(spark.range(3), "numbers", path)
+    assert spark.table("numbers").count() == 3
+    assert publish_table(spark.range(4), "numbers", path).count() == spark.read.parquet(path).count() == 4
+
+
+def test_a_table_at_a_relative_path_can_be_republished_with_other_columns_and_format(spark, tmp_path):
+    plain, wider = spark.range(2), spark.range(3).withColumn("note", F.lit("new"))
+    for rows, table_format in [(plain, "parquet"), (wider, "parquet"), (wider, "orc"), (wider.where("id > 0"), "orc")]:
+        published = publish_table(rows, "changing", os.path.relpath(tmp_path / "changing"), table_format)
+        assert_same_rows(rows_of(published), rows_of(rows))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["changing"]
+
+
 def test_readers_see_the_last_good_day_whatever_a_run_does(spark, tmp_path, monkeypatch):
     def send(day, *sizes):
         values = ((1, None, 5000, "A"), (1, None, day, "Sur"), (0.1, 0.1, 1, 1))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.frames import literal_frame
 from tieout.sources.csv_files import CSV_DIALECT, CSV_READ_OPTIONS
-from tieout.workspace import list_paths, scratch_scope, stage
+from tieout.workspace import absolute_path, list_paths, remove_own_folder
 
 
 def write_csv(rows: DataFrame, path: str, headers: Iterable[str] = ()) -> DataFrame:
@@ -52,20 +53,43 @@ def write_empty_partitions(like: DataFrame, path: str, column: str, values: Iter
 def publish_table(rows: DataFrame, name: str, path: str, table_format: str = "parquet") -> DataFrame:
     """Create or replace a catalog table at ``path``, in any format that the session has a connector for.
 
-    Spark drops the old table before it writes the new one. So the rows that replace a table are computed in full
-    first, and bad input leaves the old one as it is.
+    Spark empties a folder before it writes to it. So the rows that replace a table first go to a spare folder beside
+    it, and the table shows that one while its own is rewritten. Whichever write fails, the table has all the old rows
+    or all the new. If the second fails, the spare folder stays, since the table still needs it.
     """
     spark = rows.sparkSession
-    with scratch_scope(spark):
-        ready = stage(rows) if spark.catalog.tableExists(name) or list_paths(spark, path) else rows
-        ready.write.saveAsTable(name, format=table_format, mode="overwrite", path=path)
-    return spark.table(name)
+    if not list_paths(spark, path):
+        rows.write.save(path, table_format)
+        return _show_in_table(rows, name, path, table_format)
+
+    spare = f"{path.rstrip('/')}-spare-{uuid.uuid4().hex}"
+    try:
+        rows.write.save(spare, table_format)
+    except Exception:
+        remove_own_folder(spark, spare)
+        raise
+    _show_in_table(rows, name, spare, table_format).write.save(path, table_format, mode="overwrite")
+    published = _show_in_table(rows, name, path, table_format)
+    remove_own_folder(spark, spare)
+    return published
 
 
 def point_table_at(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Let a catalog table show a finished Parquet folder. Its readers see the old folder or the new, never neither."""
+    path = absolute_path(spark, path)
     if spark.catalog.tableExists(name):
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :path", args={"name": name, "path": path})
     else:
         spark.catalog.createTable(name, path, source="parquet")
     return spark.table(name)
+
+
+def _show_in_table(rows: DataFrame, name: str, path: str, table_format: str) -> DataFrame:
+    """Let the table show the ``rows`` written at ``path``. It is declared anew only for other columns or format."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name):
+        details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+        if spark.table(name).dtypes == rows.dtypes and any(row[:2] == ("Provider", table_format) for row in details):
+            return point_table_at(spark, name, path)
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    return spark.catalog.createTable(name, absolute_path(spark, path), source=table_format, schema=rows.schema)

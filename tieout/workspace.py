@@ -105,6 +105,12 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """A location as Spark's writers understand it. The catalog would look for a relative one in its warehouse."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
