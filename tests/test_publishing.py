@@ -129,9 +129,9 @@ def test_every_delivered_line_is_accounted_for(spark, tmp_path, small_sample_dir
         summary = plans.raw_extract_reconciliation(spark, data_dir, str(tmp_path))
 
     lines = f"({spec_sql('parsed_lines')}) JOIN extract_lines USING (line_id, feed, file_name)"
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/*").select("line_id", "file_name", "raw_line", "reason")
+    quarantine = spark.read.parquet(f"{tmp_path}/*/outcome=quarantine")
     assert_same_rows(
-        rows_of(quarantine),
+        rows_of(quarantine.select("line_id", "file_name", "raw_line", "reason")),
         query(messy_dir, f"SELECT line_id, file_name, raw_line, status FROM {lines} WHERE status LIKE 'bad%'"),
     )
     counts = spark.read.csv(f"{tmp_path}/line_counts/*", header=True, inferSchema=True)

@@ -12,11 +12,20 @@ from tieout.operators.frames import stack
 from tieout.operators.reconcile import enrich
 from tieout.policy import TOLERANCE
 from tieout.reports.concentration import CENTER, center_summary, tally
-from tieout.sinks.files import write_csv, write_parquet
-from tieout.sources.extract_lines import ACCEPTED, accepted_rows, line_counts, parse_feed, rejected_lines
+from tieout.sinks.files import write_csv, write_parquet, write_tables_by
+from tieout.sources.extract_lines import (
+    ACCEPTED,
+    OUTCOME,
+    QUARANTINE,
+    accepted_rows,
+    is_rejected,
+    line_counts,
+    parse_feed,
+    rejected_lines,
+)
 from tieout.sources.schemas import EXTRACT_LINES, FEEDS, LEDGER, ORIGINATION, RISK, SCHEMAS
 from tieout.sources.tables import read_table
-from tieout.workspace import output_folder, run_together, scratch_scope, stage
+from tieout.workspace import output_folder, run_together
 
 
 class Load(NamedTuple):
@@ -28,20 +37,22 @@ class Load(NamedTuple):
 
 
 def load_feed(lines: DataFrame, feed: str, folder: str) -> Load:
-    """Write ``<feed>.parquet``, ``quarantine/<feed>`` and ``line_counts/<feed>``, replacing earlier ones.
+    """Write the typed rows to ``<feed>/outcome=ok`` and the rejected lines to ``<feed>/outcome=quarantine``.
 
-    Once all three feeds are loaded, the folder can serve as the data folder of other jobs.
+    One pass parses the lines and writes each of them once, replacing an earlier load. ``line_counts/<feed>`` has the
+    control figures. Once all three feeds are loaded, the folder can serve as the data folder of other jobs.
     """
-    spark = lines.sparkSession
-    with scratch_scope(spark):
-        parsed = stage(parse_feed(lines, feed))
-        written = run_together(
-            spark,
-            lambda: write_parquet(accepted_rows(parsed, feed), f"{folder}/{feed}.parquet"),
-            lambda: write_parquet(rejected_lines(parsed), f"{folder}/quarantine/{feed}"),
-            lambda: write_csv(line_counts(parsed, feed), f"{folder}/line_counts/{feed}"),
-        )
-    return Load(*written)
+    status = F.col("status")
+    judged = parse_feed(lines, feed).withColumns(
+        {"reason": F.when(is_rejected(), status), OUTCOME: F.when(is_rejected(), QUARANTINE).otherwise(status)}
+    )
+    written = write_tables_by(judged.drop("status"), f"{folder}/{feed}", OUTCOME, (ACCEPTED, QUARANTINE))
+    parsed = written.withColumn("status", F.coalesce("reason", OUTCOME))
+    return Load(
+        accepted_rows(parsed.where(F.col(OUTCOME) == ACCEPTED), feed),
+        rejected_lines(parsed.where(F.col(OUTCOME) == QUARANTINE)),
+        write_csv(line_counts(parsed, feed), f"{folder}/line_counts/{feed}"),
+    )
 
 
 def load_origination_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

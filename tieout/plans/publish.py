@@ -11,10 +11,10 @@ from tieout.functions.checks import failure_reasons, quality_checks
 from tieout.plans.full_run import write_kpis
 from tieout.policy import TOLERANCE
 from tieout.reports.kpis import kpis
-from tieout.sinks.files import publish_table, write_empty_partitions, write_partitioned
+from tieout.sinks.files import publish_table, write_tables_by
 from tieout.sources.portfolio import read_enriched
 from tieout.sources.schemas import LOAN_KEY
-from tieout.workspace import list_paths, output_folder
+from tieout.workspace import output_folder
 
 ENRICHED_TABLE = "enriched_loans"
 PUBLISHED, QUARANTINE = "published", "quarantine"
@@ -47,11 +47,7 @@ def gate(enriched: DataFrame, path: str, checks: Mapping[str, Column] | None = N
     judged = enriched.withColumn("reasons", failure_reasons(checks or quality_checks())).withColumn(
         "destination", F.when(F.col("reasons") == "", PUBLISHED).otherwise(QUARANTINE)
     )
-    written = write_partitioned(judged, path, "destination", keep_others=False)
-    spark = enriched.sparkSession
-    unused = [name for name in (PUBLISHED, QUARANTINE) if not list_paths(spark, f"{path}/destination={name}")]
-    write_empty_partitions(judged, path, "destination", unused)
-    return written
+    return write_tables_by(judged, path, "destination", (PUBLISHED, QUARANTINE))
 
 
 def quality_gate_publish(

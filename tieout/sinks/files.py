@@ -50,6 +50,14 @@ def write_empty_partitions(like: DataFrame, path: str, column: str, values: Iter
         nothing.write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
+def write_tables_by(rows: DataFrame, path: str, column: str, values: Iterable[str]) -> DataFrame:
+    """Replace ``path`` by one table per value of ``column``. Each of ``values`` gets one, even without rows."""
+    written = write_partitioned(rows, path, column, keep_others=False)
+    unused = [value for value in values if not list_paths(rows.sparkSession, f"{path}/{column}={value}")]
+    write_empty_partitions(rows, path, column, unused)
+    return written
+
+
 def publish_table(rows: DataFrame, name: str, path: str, table_format: str = "parquet") -> DataFrame:
     """Create or replace a catalog table at ``path``, in any format that the session has a connector for.
 

@@ -15,6 +15,10 @@ BAD_HEADER = "bad_header"
 BAD_LINE = "bad_line"
 BAD_VALUE = "bad_value"
 
+# A loaded feed has one folder per outcome: ``ok``, ``empty``, or this one for every rejected line.
+OUTCOME, QUARANTINE = "outcome", "quarantine"
+QUARANTINE_COLUMNS = ("feed", "file_name", "raw_line", "reason", "detail")
+
 
 def header_names() -> Column:
     return F.split(F.lower("header_line"), ",")
@@ -80,9 +84,7 @@ def accepted_rows(parsed: DataFrame, feed: str) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """What goes to quarantine: enough to correct a line and deliver it again."""
-    return parsed.where(is_rejected()).select(
-        "line_id", "feed", "file_name", "raw_line", F.col("status").alias("reason"), "detail"
-    )
+    return parsed.where(is_rejected()).withColumn("reason", F.col("status")).select("line_id", *QUARANTINE_COLUMNS)
 
 
 def line_counts(parsed: DataFrame, feed: str, *by: str) -> DataFrame:

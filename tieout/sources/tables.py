@@ -1,4 +1,4 @@
-"""Input tables in a data folder, each stored as ``<table>.parquet`` or ``<table>.csv`` (a file or a folder)."""
+"""Input tables in a data folder: ``<table>.parquet`` or ``<table>.csv`` (a file or a folder), or a loaded feed."""
 
 from __future__ import annotations
 
@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.sources.csv_files import CsvFormat, read_csv
+from tieout.sources.extract_lines import ACCEPTED, OUTCOME, QUARANTINE_COLUMNS
 from tieout.sources.schemas import DIMENSION_HOMES, FEEDS, LOAN_KEY, SCHEMAS, MissingColumnsError, require_columns
 from tieout.workspace import list_paths, run_together
 
+_LOADED = f"/{OUTCOME}={ACCEPTED}"
+
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
-    parquet, csv = f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"
-    return csv if list_paths(spark, csv) and not list_paths(spark, parquet) else parquet
+    paths = [f"{data_dir}/{table}{ending}" for ending in (".parquet", ".csv", _LOADED)]
+    return next((path for path in paths if list_paths(spark, path)), paths[0])
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,7 +28,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = table_path(spark, data_dir, table)
     if path.endswith(".csv"):
         return read_csv(spark, path, table, CsvFormat.of_session(spark))
-    return conform(spark.read.parquet(path), table)
+    rows = spark.read.parquet(path)
+    return conform(rows.drop(*QUARANTINE_COLUMNS) if path.endswith(_LOADED) else rows, table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
