@@ -51,6 +51,17 @@ def test_the_end_of_a_very_long_text_counts_and_so_does_a_new_word_of_a_known_st
     assert calm < coined and calm < 0.5 < rude
 
 
+def test_several_words_of_a_stem_are_toxic_where_one_alone_is_innocent(spark, rng):
+    def with_words(n_words):
+        return " ".join([clean(rng), *(f"blerg{rng.randrange(10**6)}" for _ in range(n_words))])
+
+    confirmed = [with_words(4) for _ in range(60)]
+    unlabelled = [with_words(n_words) for n_words in [4] * 120 + [1] * 160 + [0] * 320]
+    model = fit_toxicity(documents(spark, numbered(confirmed)), documents(spark, numbered(unlabelled)), prior=0.2)
+    innocent, repeated, rude = scores(spark, model, [with_words(1), "Blergy, blergy BLERGY! (blergy)", with_words(4)])
+    assert max(innocent, repeated) < 0.5 < rude
+
+
 def test_odd_rows_score_as_clean(spark, model):
     found = rows_of(score_toxicity(documents(spark, ODD_ROWS), model))
     assert_same_rows((row[:3] for row in found), ODD_ROWS)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.arrays import Words, map_texts, run_starts, text_chunks
+from tieout.llm.arrays import Words, map_texts, ranges, run_starts, text_chunks
 from tieout.llm.columns import text_or_empty
 from tieout.llm.tables import label_held_out, labelled_texts, read_corpus, sample_values, training_labels
 from tieout.operators.frames import stack
@@ -31,19 +31,26 @@ THRESHOLD = 0.5
 _PUNCTUATION = string.punctuation + "«»“”‘’„…¿¡"
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_TOXIC_SHARE = 0.25
+_MIN_TOXIC_TEXTS = 3
+# A long text meets a stem again by chance, so a family needs one further word for every so many different ones.
+_WORDS_PER_RELATIVE = 400
 _STEPS, _LEARNING_RATE, _SPARSITY = 400, 0.08, 25.0
 
 
 class ToxicityModel(NamedTuple):
-    """A linear model over the ``terms`` that a text contains, each a word or the beginning of one."""
+    """A linear model over the ``terms`` that a text contains, each a word or the beginning of one.
+
+    A term has two ``weights``: one for occurring at all, and one for beginning a *family* of different words. So a run
+    of related insults outweighs one innocent word that happens to begin like them.
+    """
 
     terms: pa.Array
     weights: np.ndarray
     bias: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        rows, terms = _occurrences(texts, self.terms)
-        return pa.array(_sigmoid(np.bincount(rows, self.weights[terms], len(texts)) + self.bias))
+        rows, features = _features(texts, self.terms)
+        return pa.array(_sigmoid(np.bincount(rows, self.weights[features], len(texts)) + self.bias))
 
 
 def fit_toxicity(
@@ -75,13 +82,13 @@ def fit_toxicity(
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), float(np.log(share / (1 - share))))
         terms = _telling_terms(examples, sizes[True], sizes[False], prior, max_terms)
 
-        def list_terms(texts: pa.Array) -> pa.Array:
-            rows, found = _occurrences(texts, terms)
+        def list_features(texts: pa.Array) -> pa.Array:
+            rows, found = _features(texts, terms)
             return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), found.astype(np.int32))
 
-        # Texts with the same terms are one weighted example, and most have none.
-        patterns = examples.groupBy("confirmed", map_texts(list_terms, "array<int>").alias("terms")).count()
-        return ToxicityModel(terms, *_minimise_risk(sorted(patterns.collect()), len(terms), prior))
+        # Texts with the same features are one weighted example, and most have none.
+        patterns = examples.groupBy("confirmed", map_texts(list_features, "array<int>").alias("features")).count()
+        return ToxicityModel(terms, *_minimise_risk(sorted(patterns.collect()), 2 * len(terms), prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,20 +109,43 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", label_held_out().alias("held_out"), "score", predicted)
 
 
-def _term_forms(words: Words) -> list[pa.Array]:
-    """For each vocabulary entry, the bare lower-case word ended by a space, and its beginnings."""
-    bare = pc.binary_join_element_wise(pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION), "", " ")
+def _bare_words(words: Words) -> pa.DictionaryArray:
+    """Each vocabulary entry in lower case, without the punctuation around it, and ended by a space."""
+    trimmed = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
+    return pc.binary_join_element_wise(trimmed, "", " ").dictionary_encode()
+
+
+def _term_forms(bare: pa.Array) -> list[pa.Array]:
+    """The bare words, and their beginnings of each length."""
     return [bare, *(pc.utf8_slice_codeunits(bare, 0, length) for length in _STEM_LENGTHS)]
 
 
-def _occurrences(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the number of a term in it, sorted."""
-    words, pairs, width = Words(texts), [], len(terms) + 1
-    for forms in _term_forms(words):
-        numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy()[words.codes]
-        pairs.append(words.owners[numbers >= 0] * width + numbers[numbers >= 0])
-    pairs = np.sort(np.concatenate(pairs))
-    return np.divmod(pairs[run_starts(pairs)], width)
+def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted pairs of a text's number and a feature of it: twice a term's number, plus one for a family."""
+    rows, found, is_family = _occurrences(texts, terms)
+    n_features = 1 + is_family
+    return np.repeat(rows, n_features), ranges(2 * found, n_features)
+
+
+def _occurrences(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and the number of a term in it, sorted, and whether it has a family."""
+    words = Words(texts)
+    bare = _bare_words(words)
+    owners, codes, _ = _count_pairs(words.owners, bare.indices.to_numpy()[words.codes])
+    numbers = np.sort([pc.index_in(forms, terms).fill_null(-1).to_numpy() for forms in _term_forms(bare.dictionary)], 0)
+    # A short word is its own beginning at several lengths, and counts once.
+    numbers[1:][numbers[1:] == numbers[:-1]] = -1
+    forms, places = np.nonzero((numbers >= 0)[:, codes])
+    rows, found, n_words = _count_pairs(owners[places], numbers[forms, codes[places]])
+    return rows, found, (n_words - 1) * _WORDS_PER_RELATIVE >= np.bincount(owners)[rows]
+
+
+def _count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of small numbers, sorted, and how often each occurs."""
+    width = int(second.max(initial=0)) + 1
+    pairs = np.sort(first * width + second)
+    starts = run_starts(pairs)
+    return *np.divmod(pairs[starts], width), np.diff(starts, append=len(pairs))
 
 
 def _telling_terms(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, limit: int) -> pa.Array:
@@ -125,8 +155,8 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior:
         for batch in batches:
             confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)
             for chunk in text_chunks(batch["text"], 1 << 20):
-                terms = pa.concat_arrays(_term_forms(Words(batch["text"][chunk]))).unique()
-                rows, found = _occurrences(batch["text"][chunk], terms)
+                terms = pa.concat_arrays(_term_forms(_bare_words(Words(batch["text"][chunk])).dictionary)).unique()
+                rows, found, _ = _occurrences(batch["text"][chunk], terms)
                 toxic = np.bincount(found[confirmed[chunk][rows]], minlength=len(terms))
                 yield pa.record_batch({"term": terms, "toxic": toxic, "unlabelled": np.bincount(found) - toxic})
 
@@ -137,31 +167,34 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior:
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
     # Discounting one toxic text keeps out the many terms that only chance put into one or two.
     toxic_share = prior * rate("toxic", n_toxic, -1) / rate("unlabelled", n_unlabelled, 1)
-    telling = totals.where((F.col("toxic") > 2) & (toxic_share >= max(_MIN_TOXIC_SHARE, prior)))
+    telling = totals.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (toxic_share >= max(_MIN_TOXIC_SHARE, prior)))
     return telling.orderBy(F.desc("toxic"), "term").limit(limit).toArrow()["term"].combine_chunks().cast(pa.string())
 
 
-def _minimise_risk(patterns: list, n_terms: int, prior: float) -> tuple[np.ndarray, float]:
+def _minimise_risk(patterns: list, n_features: int, prior: float) -> tuple[np.ndarray, float]:
     """Adam on ``risk on toxic text + max(0, risk on clean text)`` with the sigmoid loss. No weight is negative."""
-    confirmed, term_lists, counts = zip(*patterns)
+    confirmed, feature_lists, counts = zip(*patterns)
     toxic, unlabelled = np.where(confirmed, counts, 0), np.where(confirmed, 0, counts)
-    rows = np.repeat(np.arange(len(patterns)), list(map(len, term_lists)))
-    terms = np.array([term for found in term_lists for term in found], np.int64)
+    rows = np.repeat(np.arange(len(patterns)), list(map(len, feature_lists)))
+    features = np.array([feature for found in feature_lists for feature in found], np.int64)
+    is_attested = np.bincount(features, toxic[rows], n_features)[features] >= _MIN_TOXIC_TEXTS
+    rows, features = rows[is_attested], features[is_attested]
     as_toxic = prior * toxic / toxic.sum()
     as_clean = unlabelled / unlabelled.sum() - as_toxic
 
-    # An adaptive lasso: the likelier it is that chance put a term among the toxic texts, the more its weight costs.
+    # An adaptive lasso: the likelier it is that chance put a feature among the toxic texts, the more its weight costs.
     share = toxic.sum() / sum(counts)
-    expected = np.bincount(terms, (toxic + unlabelled)[rows], n_terms) * share
-    deviations = (np.bincount(terms, toxic[rows], n_terms) - expected) / np.sqrt(expected * (1 - share))
+    expected = np.bincount(features, (toxic + unlabelled)[rows], n_features) * share
+    spread = np.sqrt(expected * (1 - share)).clip(min=1e-9)
+    deviations = (np.bincount(features, toxic[rows], n_features) - expected) / spread
     penalties = _SPARSITY * prior / toxic.sum() / deviations.clip(min=0.5) ** 4
 
-    parameters = np.append(np.zeros(n_terms), np.log(prior / (1 - prior)))
-    mean, variance = np.zeros((2, n_terms + 1))
+    parameters = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
+    mean, variance = np.zeros((2, n_features + 1))
     for step in range(1, _STEPS + 1):
-        scores = _sigmoid(np.bincount(rows, parameters[terms], len(patterns)) + parameters[-1])
+        scores = _sigmoid(np.bincount(rows, parameters[features], len(patterns)) + parameters[-1])
         slopes = (as_clean * (as_clean @ scores > 0) - as_toxic) * scores * (1 - scores)
-        gradient = np.append(np.bincount(terms, slopes[rows], n_terms) + penalties, slopes.sum())
+        gradient = np.append(np.bincount(features, slopes[rows], n_features) + penalties, slopes.sum())
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
         parameters -= _LEARNING_RATE * mean / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
         parameters[:-1] = parameters[:-1].clip(min=0)
