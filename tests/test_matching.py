@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import pandas as pd
 import pytest
@@ -22,6 +22,7 @@ from tieout.operators.components import connected_components
 from tieout.operators.frames import literal_frame
 from tieout.operators.kernels import pair_sorted_items
 from tieout.operators.nearest import nearest, points_of
+from tieout.operators.sums import two_piece_sums
 from tieout.sources.schemas import LEDGER, ORIGINATION
 
 MAX_GAP, MAX_LAG = 4, 2
@@ -219,12 +220,46 @@ def test_equal_pieces_and_pieces_among_unrelated_entries(spark):
     )
 
 
-def test_equal_loans_share_out_their_pieces_unless_a_sum_proves_nothing(spark):
+def test_equal_loans_share_out_their_pieces_however_many_rows_are_in_reach(spark):
     approvals = [(loan, 1, 1, 50_000) for loan in range(4)]
     entries = [(100 + number, 1, 2, amount) for number, amount in enumerate([18_000, 32_000] * 4 + [7_777])]
-    for max_in_reach, expected in [(9, {"matched": 12, "unmatched": 1}), (8, {"ambiguous": 4, "unmatched": 9})]:
+    for max_in_reach in (9, 8):
         found = statuses(spark, approvals, entries, max_in_reach=max_in_reach)
-        assert dict(rows_of(found.groupBy("status").count())) == expected
+        assert dict(rows_of(found.groupBy("status").count())) == {"matched": 12, "unmatched": 1}
+
+
+def test_a_busy_customer_is_searched_and_only_several_pairs_are_ambiguous(spark):
+    approvals = [(10, 1, 1, 50_000), (20, 1, 1, 300_000), (30, 1, 1, 700_000), (40, 1, 1, 83_000), (50, 1, 1, 15_554)]
+    entries = [
+        *[(11, 1, 2, 18_000), (12, 1, 9, 7_777), (13, 1, 31, 32_000)],
+        *[(21, 1, 2, 110_000), (22, 1, 9, 190_000), (23, 1, 2, 120_000), (24, 1, 9, 180_000)],
+        # The last of these makes a second pair only until the 18,000 is taken.
+        *[(31, 1, 2, 333_000), (32, 1, 9, 367_000), (33, 1, 9, 682_000)],
+        *[(41, 1, 2, 41_500), (42, 1, 9, 41_500)],
+        (62, 2, 20, 50_000),
+        *((1000 + number, 1, 5, 2_000_000 + number) for number in range(1001)),
+    ]
+    approvals += [(60, 2, 1, 18_000), (61, 2, 9, 32_000), *((3000 + n, 2, 5, 2_000_000 + n) for n in range(1001))]
+    assert_same_rows(
+        rows_of(statuses(spark, approvals, entries).where("status != 'unmatched'").select("loanid", "status")),
+        [(20, "ambiguous"), *((loan, "matched") for loan in (10, 11, 13, 30, 31, 32, 40, 41, 42, 60, 61, 62))],
+    )
+
+
+def test_sums_found_in_blocks_are_those_of_all_pairs(strained_spark):
+    draw, schema = random.Random(3), "g string, day int, cents bigint, copies bigint"
+    totals, pieces = (
+        [(draw.choice("ab"), draw.randint(-6, 9), draw.randint(-5, most), draw.randint(1, 2)) for _ in range(250)]
+        for most in (300, 150)
+    )
+    expected = set()
+    for g, day, cents, _ in totals:
+        in_reach = [row[2] for row in pieces if row[0] == g and 0 <= row[1] - day <= MAX_LAG for _ in range(row[3])]
+        if fitting := {min(pair) for pair in combinations(in_reach, 2) if sum(pair) == cents and min(pair) > 0}:
+            expected.add((g, day, cents, min(fitting), len(fitting) > 1))
+    found = two_piece_sums(*(literal_frame(strained_spark, rows, schema) for rows in (totals, pieces)), ["g"], MAX_LAG)
+    assert {row[-1] for row in expected} == {False, True}
+    assert_same_rows(rows_of(found), expected)
 
 
 @pytest.mark.parametrize("folder", ["messy_dir", "sample_dir"])

@@ -32,7 +32,7 @@ OPTION_HELP = {
     "line_breaks": "fields may hold line breaks, so that a file cannot be split over tasks",
     "list_empty_buckets": "also list PD buckets without rows",
     "max_change": "share by which a feed's row count may move between runs without an alert",
-    "max_in_reach": "most rows in a booking period among which two that add up still count as a match",
+    "max_in_reach": "most rows in a booking period among which one of several pairs that add up is still chosen",
     "max_passes": "most times to remove extremes",
     "output_dir": "folder to write to; without it nothing is kept",
     "percents": "percentages of the total difference to reach",

@@ -8,7 +8,8 @@ evidence is taken in three passes, each on what the one before left:
 2. Also all of a customer's rows from one day through a later one. That is a weaker reason, so the total must
    agree to the cent.
 3. Any two rows within a booking period that add up to the cent to one row of the other book, whatever else lies
-   between them. For each row, the missing amount is looked up.
+   between them. For each row, the missing amount is looked up. *Crowded* rows, which have so many others in reach
+   that a sum may fit by chance, come last, and are matched if only one pair of amounts fits.
 
 Identical rows may be equal pieces or one piece delivered twice, so both readings are tried.
 """
@@ -26,6 +27,7 @@ from tieout.matching.orphans import CUSTOMER, item_columns, orphans, tolerance_i
 from tieout.operators.frames import stack
 from tieout.operators.joins import lookup, rows_with_keys
 from tieout.operators.pairing import ITEM, pair_closest, paired_items
+from tieout.operators.sums import two_piece_sums
 from tieout.policy import BOOKING_DAYS, TOLERANCE
 from tieout.sources.schemas import LEDGER, ORIGINATION
 from tieout.sources.tables import read_tables
@@ -55,8 +57,10 @@ def match_groups(
     """One row per distinct orphan, with its ``status`` and its match. No orphan is in two matches.
 
     The status is ``matched`` in a match of more than two rows, and ``paired`` with a single partner, which keeps a
-    stray entry from being added to a loan that needs none. It is otherwise ``unmatched``, or ``ambiguous`` if more
-    than ``max_in_reach`` rows of the other book are within its booking period, so that a bare sum proves nothing.
+    stray entry from being added to a loan that needs none. It is otherwise ``unmatched`` or ``ambiguous``.
+
+    Every row is searched for two pieces. If several different pairs of amounts fit, one of them is taken, unless more
+    than ``max_in_reach`` rows of the other book are within the row's booking period. Only then is it ``ambiguous``.
     """
     everything = stage(orphans(origination, ledger))
     passes = (
@@ -67,9 +71,10 @@ def match_groups(
     for propose in passes:
         matched.append(_settle(items, propose))
         items = _of_two_sided_customers(items.join(matched[-1], _ORPHAN, "anti"))
-    items = stage(_with_ambiguity(items, booking_days, max_in_reach))
+    items = stage(_with_crowding(items, booking_days, max_in_reach))
     matched.append(_settle(items, partial(_two_piece_claims, booking_days=booking_days)))
-    ambiguous = items.where("ambiguous").select(*_ORPHAN, "ambiguous")
+    in_crowds, ambiguous = _settle_crowded(items.join(matched[-1], _ORPHAN, "anti"), booking_days)
+    matched += in_crowds
     return _report(everything.join(stack(*matched), _ORPHAN, "left").join(ambiguous, _ORPHAN, "left"))
 
 
@@ -107,6 +112,31 @@ def _settle(items: DataFrame, propose: Callable[[DataFrame], DataFrame]) -> Data
             discard(tried)
 
 
+def _settle_crowded(items: DataFrame, booking_days: int) -> tuple[list[DataFrame], DataFrame]:
+    """The matches of crowded rows, and the rows that stay ``ambiguous``.
+
+    A match takes pieces that other rows could have used, which may leave those with one pair or with none. So a
+    customer's rows that had any pair are searched again until nothing more is matched.
+    """
+    spark, pending = items.sparkSession, items
+    settled, ambiguous = [], [items.select(*_ORPHAN, F.lit(True).alias("ambiguous")).limit(0)]
+    while not pending.where("crowded").isEmpty():
+        fitting = stage_result(spark, lambda: _crowded_sums(pending, booking_days))
+        certain = fitting.where("not ambiguous")
+        if certain.isEmpty():
+            ambiguous.append(fitting)
+            break
+        won = stage_result(spark, lambda: _decide(_claims_in_turn(certain, pending, booking_days)).where("won"))
+        settled.append(won)
+        ambiguous.append(stage(lookup(fitting, won.select(*CUSTOMER).distinct(), CUSTOMER, "anti")))
+        left = rows_with_keys(pending, won, CUSTOMER).join(won, _ORPHAN, "anti").drop("crowded")
+        pending, tried = stage(left.join(fitting.select(*_ORPHAN, "crowded"), _ORPHAN, "left")), pending
+        discard(fitting)
+        if tried is not items:
+            discard(tried)
+    return settled, stack(*ambiguous).select(*_ORPHAN, "ambiguous")
+
+
 def _decide(proposals: DataFrame) -> DataFrame:
     """Add each match's totals, and whether it has ``won`` by being the best claim on all its rows."""
     # The booking period bounds the number of matches that claim one orphan, and so this window.
@@ -188,9 +218,14 @@ def _period(day: Column, booking_days: int) -> Column:
     return quotient(day, booking_days + 1)
 
 
+def _first_day(booking_days: int) -> Column:
+    """The first day on which a row's pieces could lie."""
+    return F.col("day") - F.when(F.col("is_left"), 0).otherwise(booking_days)
+
+
 def _facing_other_book(wholes: DataFrame, booking_days: int) -> DataFrame:
     """Each row as a ``whole``, keyed by the other side and by each ``period`` that its pieces could lie in."""
-    first_day = F.col("day") - F.when(F.col("is_left"), 0).otherwise(booking_days)
+    first_day = _first_day(booking_days)
     periods = F.sequence(_period(first_day, booking_days), _period(first_day + booking_days, booking_days))
     whole, other_side = F.struct(*wholes.drop(*CUSTOMER).columns).alias("whole"), (~F.col("is_left")).alias("is_left")
     facing = wholes.select(*CUSTOMER, whole, other_side, first_day.alias("first_day"), periods.alias("periods"))
@@ -201,21 +236,21 @@ def _in_reach(day: Column, booking_days: int) -> Column:
     return (day - F.col("first_day")).between(0, booking_days)
 
 
-def _with_ambiguity(items: DataFrame, booking_days: int, max_in_reach: int) -> DataFrame:
-    """Add whether too many rows of the other book are in reach. Only daily counts are joined for that."""
+def _with_crowding(items: DataFrame, booking_days: int, max_in_reach: int) -> DataFrame:
+    """Add whether a row is ``crowded`` by the other book within its reach. Only daily counts are joined for that."""
     days = items.groupBy(*_SIDE, "day").count()
     reach = (
         _facing_other_book(days.drop("count"), booking_days)
         .join(days.withColumn("period", _period(F.col("day"), booking_days)), [*_SIDE, "period"])
         .where(_in_reach(F.col("day"), booking_days))
         .groupBy(*CUSTOMER, "whole")
-        .agg((F.sum("count") > max_in_reach).alias("ambiguous"))
+        .agg((F.sum("count") > max_in_reach).alias("crowded"))
     )
-    return lookup(items, reach.select(*CUSTOMER, "whole.*", "ambiguous"), [*_SIDE, "day"], "inner")
+    return lookup(items, reach.select(*CUSTOMER, "whole.*", "crowded"), [*_SIDE, "day"], "inner")
 
 
 def _two_piece_claims(items: DataFrame, booking_days: int) -> DataFrame:
-    """For each row, two rows of the other book that add up to it.
+    """For each row that is not crowded, two rows of the other book that add up to it.
 
     Of several such pairs a hash decides, so that equal loans do not all reach for the same pieces.
     """
@@ -225,7 +260,7 @@ def _two_piece_claims(items: DataFrame, booking_days: int) -> DataFrame:
         return items.select(*_SIDE, period, F.struct("is_left", *ITEM, "copies").alias(name))
 
     whole, smaller, larger = map(F.col, ("whole", "smaller", "larger"))
-    wholes = _facing_other_book(items.where("not ambiguous").select(*_ORPHAN, "copies"), booking_days)
+    wholes = _facing_other_book(items.where("not crowded").select(*_ORPHAN, "copies"), booking_days)
     sums = (
         wholes.join(pieces("smaller"), [*_SIDE, "period"])
         .where(_in_reach(smaller.day, booking_days) & (smaller.cents > 0) & (2 * smaller.cents <= whole.cents))
@@ -236,6 +271,50 @@ def _two_piece_claims(items: DataFrame, booking_days: int) -> DataFrame:
     )
     choice = F.min(F.struct(F.xxhash64(whole, smaller, larger).alias("draw"), smaller, larger))
     chosen = sums.groupBy(*CUSTOMER, whole).agg(choice.alias("choice")).select(*CUSTOMER, whole, "choice.*")
+    return _claims_of_three(chosen)
+
+
+def _crowded_sums(items: DataFrame, booking_days: int) -> DataFrame:
+    """The crowded rows to which two pieces add up, with the ``smaller`` amount and whether that is ``ambiguous``."""
+    crowded = items.where("crowded").withColumn("first_day", _first_day(booking_days))
+    pieces = rows_with_keys(items, crowded, CUSTOMER).withColumn("is_left", ~F.col("is_left"))
+    sums = two_piece_sums(crowded.withColumn("day", F.col("first_day")), pieces, _SIDE, booking_days)
+    sums = stage(sums.withColumnsRenamed({"day": "first_day", "several": "ambiguous"}))
+    return lookup(crowded, sums, [*_SIDE, "first_day", "cents"], "inner")
+
+
+def _claims_in_turn(wholes: DataFrame, items: DataFrame, booking_days: int) -> DataFrame:
+    """For each row whose ``smaller`` amount is known, two rows of the other book that add up to it.
+
+    The n-th row to want an amount takes the n-th piece of it, counting in a circle through those in its reach. So
+    equal loans share out equal pieces without being joined to them all.
+    """
+    whole, first, last = map(F.col, ("whole", "first", "last"))
+    amount = [*_SIDE, "cents"]
+    of_amount = Window.partitionBy(*amount)
+    place = F.row_number().over(of_amount.orderBy("day", "id"))
+    pieces = stage(rows_with_keys(items, wholes, CUSTOMER).select(*_ORPHAN, place.alias("place")))
+    days = pieces.groupBy(*amount, "day").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    turn = F.row_number().over(of_amount.orderBy(whole.day, whole, "part"))
+    piece = F.struct("is_left", *ITEM)
+    chosen = (
+        _facing_other_book(wholes.select(*_ORPHAN, "smaller"), booking_days)
+        .select("*", F.posexplode(F.array(whole.smaller, whole.cents - whole.smaller)).alias("part", "cents"))
+        .join(days.withColumn("period", _period(F.col("day"), booking_days)), [*amount, "period"])
+        .where(_in_reach(F.col("day"), booking_days))
+        .groupBy(*amount, "whole", "part")
+        .agg(F.min(first).alias("first"), F.max(last).alias("last"))
+        .withColumn("place", first + F.pmod(turn - first, last - first + 1))
+        .join(pieces, [*amount, "place"])
+        .groupBy(*CUSTOMER, "whole")
+        .agg(F.min_by(piece, "part").alias("smaller"), F.max_by(piece, "part").alias("larger"))
+    )
+    return _claims_of_three(chosen.withColumns({"draw": F.xxhash64(whole), "whole": whole.dropFields("smaller")}))
+
+
+def _claims_of_three(chosen: DataFrame) -> DataFrame:
+    """The claims of each ``whole`` on itself and on its ``smaller`` and ``larger`` piece, ranked by its ``draw``."""
+    whole, smaller, larger = map(F.col, ("whole", "smaller", "larger"))
     match = F.struct(
         F.lit(0).cast("bigint").alias("gap"),
         F.concat(F.lit(_ANY_TWO), "draw").alias("left_id"),
