@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, numbered, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
+from tieout.llm import toxicity
 from tieout.llm.tables import label_held_out, read_corpus
 from tieout.llm.toxicity import fit_toxicity, score_toxicity, toxicity_scores
+from tieout.operators.frames import literal_frame
 
 INSULTS = ["grolx", "Snerkwad!", "zzyphead", "(zzypface)"]
 
@@ -71,12 +74,34 @@ def test_odd_rows_score_as_clean(spark, model):
 
 def test_a_bounded_sample_is_the_same_in_any_partitioning(training_sets):
     first, second = (
-        fit_toxicity(*(rows.repartition(n) for rows in training_sets), 0.2, max_toxic=50, max_unlabelled=300)
+        fit_toxicity(*(rows.repartition(n) for rows in training_sets), 0.2, max_toxic=50)
         for n in (1, 5)
     )
     assert (first.terms, first.weights.tolist(), first.bias) == (second.terms, second.weights.tolist(), second.bias)
 
 
+def test_every_unlabelled_text_counts_and_every_telling_term_is_kept(spark):
+    insults = [f"q{number:04d}" for number in range(1100)]
+    confirmed = [" ".join([*insults, "turnip", str(number)]) for number in range(30)]
+    confirmed += [f"grolx {number}" for number in range(20)]
+    # The innocent word is common, but only among texts whose hashes are high, which a sample by hash would miss.
+    calm, innocent = (spark.range(30_000).selectExpr(f"'{word} ' || id AS text") for word in ("calm", "turnip"))
+    confirmed = documents(spark, numbered(confirmed)).select("text")
+    model = fit_toxicity(confirmed, calm.union(innocent.where("xxhash64(text) > 4e18")).union(confirmed), prior=0.05)
+    terms = set(model.terms.to_pylist())
+    assert "turnip " not in terms
+    assert {f"{word} " for word in [*insults, "grolx"]} <= terms
+
+
+def test_patterns_add_up_alike_in_tasks_and_when_collected(spark, monkeypatch):
+    rows = [([], 1, 50), ([0, 2], 3, 1), ([2], 0, 7)]
+    patterns = literal_frame(spark, rows, "features array<int>, toxic bigint, unlabelled bigint").repartition(4)
+    for limit in (100, 0):
+        monkeypatch.setattr(toxicity, "_COLLECTED_NUMBERS", limit)
+        totals = toxicity._adder(patterns)(lambda part: np.stack([part.by_feature(n, 3) for n in part[2:]]))
+        assert totals.tolist() == [[3, 0, 3, 4], [1, 0, 8, 58]]
+
+
 def test_without_examples_every_text_scores_the_prior(spark, training_sets):
     nothing = documents(spark, [])
     assert scores(spark, fit_toxicity(nothing, training_sets[1], 0.2), ["grolx", None]) == pytest.approx([0.2, 0.2])

@@ -9,23 +9,22 @@ confirmed examples (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import Words, map_texts, ranges, run_starts, text_chunks
 from tieout.llm.columns import text_or_empty
-from tieout.llm.tables import label_held_out, labelled_texts, read_corpus, sample_values, training_labels
+from tieout.llm.tables import label_held_out, labelled_texts, read_corpus, sample_values, sparse_join, training_labels
 from tieout.operators.frames import stack
 from tieout.workspace import scratch_scope, stage
 
 MAX_TOXIC_EXAMPLES = 4_000
-MAX_UNLABELLED_EXAMPLES = 20_000
 THRESHOLD = 0.5
 
 _PUNCTUATION = string.punctuation + "«»“”‘’„…¿¡"
@@ -35,6 +34,8 @@ _MIN_TOXIC_TEXTS = 3
 # A long text meets a stem again by chance, so a family needs one further word for every so many different ones.
 _WORDS_PER_RELATIVE = 400
 _STEPS, _LEARNING_RATE, _SPARSITY = 400, 0.08, 25.0
+# Feature patterns of more numbers than this stay on the executors, and each step of the fit is a Spark job.
+_COLLECTED_NUMBERS = 4_000_000
 
 
 class ToxicityModel(NamedTuple):
@@ -53,42 +54,56 @@ class ToxicityModel(NamedTuple):
         return pa.array(_sigmoid(np.bincount(rows, self.weights[features], len(texts)) + self.bias))
 
 
+class _Patterns(NamedTuple):
+    """Sets of features, as pairs of ``rows`` and ``features``, and the numbers of texts that have each set."""
+
+    rows: np.ndarray
+    features: np.ndarray
+    toxic: np.ndarray
+    unlabelled: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table | pa.RecordBatch) -> _Patterns:
+        lists = table["features"]
+        columns = pc.list_parent_indices(lists), pc.list_flatten(lists), table["toxic"], table["unlabelled"]
+        return cls(*(column.to_numpy().astype(np.int64) for column in columns))
+
+    def by_feature(self, values: np.ndarray, n_features: int) -> np.ndarray:
+        """The sum of a value per set over the sets with each feature, and last over all sets."""
+        return np.append(np.bincount(self.features, values[self.rows], n_features), values.sum())
+
+
 def fit_toxicity(
-    toxic: DataFrame,
-    unlabelled: DataFrame,
-    prior: float,
-    max_toxic: int = MAX_TOXIC_EXAMPLES,
-    max_unlabelled: int = MAX_UNLABELLED_EXAMPLES,
-    max_terms: int = 2_000,
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, max_toxic: int = MAX_TOXIC_EXAMPLES
 ) -> ToxicityModel:
-    """Fit on at most ``max_toxic`` and ``max_unlabelled`` distinct whole texts of the two tables, chosen by hash.
+    """Fit on at most ``max_toxic`` distinct confirmed texts, chosen by hash, and on all distinct unlabelled texts.
 
-    Spark counts the terms of that sample and keeps the ``max_terms`` most telling. Only the lists of those terms
-    are collected. A null text counts as empty. Without toxic examples or without unlabelled text, or with a prior
-    of 0 or 1, every text scores the prior.
+    Spark counts the terms of those whole texts, and every telling term is kept. A null text counts as empty.
+    Without toxic examples or without unlabelled text, or with a prior of 0 or 1, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1.")
 
-    def sample(docs: DataFrame, limit: int, confirmed: bool) -> DataFrame:
-        texts = sample_values(docs.select(text_or_empty().alias("text")), "text", limit).distinct()
-        return texts.withColumn("confirmed", F.lit(confirmed))
-
+    text = text_or_empty().alias("text")
     with scratch_scope(toxic.sparkSession):
-        examples = stage(stack(sample(toxic, max_toxic, True), sample(unlabelled, max_unlabelled, False)))
-        sizes = dict(examples.groupBy("confirmed").count().collect())
-        if len(sizes) < 2 or prior in (0, 1):
+        toxic = stage(sample_values(toxic.select(text), "text", max_toxic).distinct())
+        unlabelled, n_unlabelled = _distinct_texts(unlabelled.select(text))
+        n_toxic = toxic.count()
+        if not n_toxic or not n_unlabelled or prior in (0, 1):
             share = np.clip(prior, 1e-12, 1 - 1e-12)
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), float(np.log(share / (1 - share))))
-        terms = _telling_terms(examples, sizes[True], sizes[False], prior, max_terms)
+        terms = _telling_terms(toxic, unlabelled, n_toxic, n_unlabelled, prior)
 
         def list_features(texts: pa.Array) -> pa.Array:
             rows, found = _features(texts, terms)
             return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), found.astype(np.int32))
 
         # Texts with the same features are one weighted example, and most have none.
-        patterns = examples.groupBy("confirmed", map_texts(list_features, "array<int>").alias("features")).count()
-        return ToxicityModel(terms, *_minimise_risk(sorted(patterns.collect()), 2 * len(terms), prior))
+        examples = stack(toxic.withColumn("confirmed", F.lit(True)), unlabelled.withColumn("confirmed", F.lit(False)))
+        patterns = examples.groupBy(map_texts(list_features, "array<int>").alias("features")).agg(
+            F.count_if("confirmed").alias("toxic"), F.count_if(~F.col("confirmed")).alias("unlabelled")
+        )
+        return ToxicityModel(terms, *_minimise_risk(stage(patterns), 2 * len(terms), prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -109,6 +124,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", label_held_out().alias("held_out"), "score", predicted)
 
 
+def _distinct_texts(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each text once, and their number. Only the texts whose hash recurs are shuffled and stored."""
+    hashed = texts.withColumn("digest", F.xxhash64("text"))
+    counts = stage(hashed.groupBy("digest").count())
+    recurring = stage(counts.where("count > 1").select("digest"))
+    repeated = stage(sparse_join(hashed, recurring, "digest", "semi").select("text").distinct())
+    single = sparse_join(hashed, recurring, "digest", "anti").select("text")
+    return stack(single, repeated), counts.where("count = 1").count() + repeated.count()
+
+
 def _bare_words(words: Words) -> pa.DictionaryArray:
     """Each vocabulary entry in lower case, without the punctuation around it, and ended by a space."""
     trimmed = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
@@ -148,53 +173,84 @@ def _count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.
     return *np.divmod(pairs[starts], width), np.diff(starts, append=len(pairs))
 
 
-def _telling_terms(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, limit: int) -> pa.Array:
-    """The commonest terms for which the sample suggests that many of the texts with them are toxic."""
+def _telling_terms(toxic: DataFrame, unlabelled: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> pa.Array:
+    """All terms whose counts suggest that many of the texts with them are toxic, the commonest first."""
+    attested = _term_counts(toxic).where(F.col("texts") >= _MIN_TOXIC_TEXTS).toArrow()
+    attested = attested.sort_by([("texts", "descending"), ("term", "ascending")])
+    terms = attested["term"].combine_chunks().cast(pa.string())
+    counts = _term_counts(unlabelled, terms).toArrow()
+    in_corpus = counts["texts"].take(pc.index_in(terms, counts["term"].cast(pa.string()))).fill_null(0).to_numpy()
+    # Discounting one toxic text keeps out the many terms that only chance put into one or two.
+    toxic_share = prior * ((attested["texts"].to_numpy() - 1) / n_toxic) / ((in_corpus + 1) / n_unlabelled)
+    return terms.filter(toxic_share >= max(_MIN_TOXIC_SHARE, prior))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)
-            for chunk in text_chunks(batch["text"], 1 << 20):
-                terms = pa.concat_arrays(_term_forms(_bare_words(Words(batch["text"][chunk])).dictionary)).unique()
-                rows, found, _ = _occurrences(batch["text"][chunk], terms)
-                toxic = np.bincount(found[confirmed[chunk][rows]], minlength=len(terms))
-                yield pa.record_batch({"term": terms, "toxic": toxic, "unlabelled": np.bincount(found) - toxic})
 
-    def rate(name: str, texts: int, smoothing: float) -> Column:
-        return (F.col(name) + smoothing) / texts
+def _term_counts(texts: DataFrame, only: pa.Array | None = None) -> DataFrame:
+    """Each ``term`` that occurs, or ``only`` each of those given, with the number of ``texts`` that have it."""
 
-    counts = examples.mapInArrow(count, "term string, toxic bigint, unlabelled bigint")
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
-    # Discounting one toxic text keeps out the many terms that only chance put into one or two.
-    toxic_share = prior * rate("toxic", n_toxic, -1) / rate("unlabelled", n_unlabelled, 1)
-    telling = totals.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (toxic_share >= max(_MIN_TOXIC_SHARE, prior)))
-    return telling.orderBy(F.desc("toxic"), "term").limit(limit).toArrow()["term"].combine_chunks().cast(pa.string())
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+        return (batch["text"][chunk] for batch in batches for chunk in text_chunks(batch["text"], 1 << 20))
+
+    def count(piece: pa.Array, terms: pa.Array) -> np.ndarray:
+        return np.bincount(_occurrences(piece, terms)[1], minlength=len(terms))
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            terms = pa.concat_arrays(_term_forms(_bare_words(Words(piece)).dictionary)).unique()
+            yield pa.record_batch({"term": terms, "texts": count(piece, terms)})
+
+    def count_given(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum((count(piece, only) for piece in pieces(batches)), np.zeros(len(only), np.int64))
+        yield pa.record_batch({"term": only, "texts": totals}).filter(totals > 0)
+
+    counts = texts.mapInArrow(count_all if only is None else count_given, "term string, texts bigint")
+    return counts.groupBy("term").agg(F.sum("texts").alias("texts"))
+
+
+def _adder(patterns: DataFrame) -> Callable[[Callable[[_Patterns], np.ndarray]], np.ndarray]:
+    """A function that adds up a measure of two rows over all staged patterns: here if they are few, else in tasks."""
+    if patterns.select(F.sum(F.size("features") + 2)).first()[0] <= _COLLECTED_NUMBERS:
+        collected = _Patterns.of(patterns.orderBy("features").toArrow().combine_chunks())
+        return lambda measure: measure(collected)
+
+    def add_up(measure: Callable[[_Patterns], np.ndarray]) -> np.ndarray:
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            values = np.ravel(sum((measure(_Patterns.of(batch)) for batch in batches), 0.0))
+            yield pa.record_batch({"place": np.arange(len(values)), "value": values})
+
+        totals = patterns.mapInArrow(per_task, "place bigint, value double").groupBy("place").sum("value").toArrow()
+        return totals.sort_by("place")[1].to_numpy().reshape(2, -1)
+
+    return add_up
 
 
-def _minimise_risk(patterns: list, n_features: int, prior: float) -> tuple[np.ndarray, float]:
+def _minimise_risk(patterns: DataFrame, n_features: int, prior: float) -> tuple[np.ndarray, float]:
     """Adam on ``risk on toxic text + max(0, risk on clean text)`` with the sigmoid loss. No weight is negative."""
-    confirmed, feature_lists, counts = zip(*patterns)
-    toxic, unlabelled = np.where(confirmed, counts, 0), np.where(confirmed, 0, counts)
-    rows = np.repeat(np.arange(len(patterns)), list(map(len, feature_lists)))
-    features = np.array([feature for found in feature_lists for feature in found], np.int64)
-    is_attested = np.bincount(features, toxic[rows], n_features)[features] >= _MIN_TOXIC_TEXTS
-    rows, features = rows[is_attested], features[is_attested]
-    as_toxic = prior * toxic / toxic.sum()
-    as_clean = unlabelled / unlabelled.sum() - as_toxic
+    add_up = _adder(patterns)
+    counts = add_up(lambda part: np.stack([part.by_feature(n, n_features) for n in (part.toxic, part.unlabelled)]))
+    is_attested = counts[0, :-1] >= _MIN_TOXIC_TEXTS
+    (toxic, unlabelled), (n_toxic, n_unlabelled) = counts[:, :-1] * is_attested, counts[:, -1]
+
+    def risks(part: _Patterns) -> np.ndarray:
+        """For toxic and for clean text, the gradient of the weighted scores, followed by their sum."""
+        scores = _sigmoid(np.bincount(part.rows, parameters[part.features], len(part.toxic)) + parameters[-1])
+        as_toxic = prior * part.toxic / n_toxic
+        weighted = (as_toxic * scores, (part.unlabelled / n_unlabelled - as_toxic) * scores)
+        return np.stack([np.append(part.by_feature(loss * (1 - scores), n_features), loss.sum()) for loss in weighted])
 
     # An adaptive lasso: the likelier it is that chance put a feature among the toxic texts, the more its weight costs.
-    share = toxic.sum() / sum(counts)
-    expected = np.bincount(features, (toxic + unlabelled)[rows], n_features) * share
+    share = n_toxic / (n_toxic + n_unlabelled)
+    expected = (toxic + unlabelled) * share
     spread = np.sqrt(expected * (1 - share)).clip(min=1e-9)
-    deviations = (np.bincount(features, toxic[rows], n_features) - expected) / spread
-    penalties = _SPARSITY * prior / toxic.sum() / deviations.clip(min=0.5) ** 4
+    deviations = (toxic - expected) / spread
+    penalties = _SPARSITY * prior / n_toxic / deviations.clip(min=0.5) ** 4
 
     parameters = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
     mean, variance = np.zeros((2, n_features + 1))
     for step in range(1, _STEPS + 1):
-        scores = _sigmoid(np.bincount(rows, parameters[features], len(patterns)) + parameters[-1])
-        slopes = (as_clean * (as_clean @ scores > 0) - as_toxic) * scores * (1 - scores)
-        gradient = np.append(np.bincount(features, slopes[rows], n_features) + penalties, slopes.sum())
+        on_toxic, on_clean = add_up(risks)
+        slopes = (on_clean * (on_clean[-1] > 0) - on_toxic)[:-1]
+        gradient = np.append(slopes[:-1] * is_attested + penalties, slopes[-1])
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
         parameters -= _LEARNING_RATE * mean / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
         parameters[:-1] = parameters[:-1].clip(min=0)
