@@ -15,6 +15,7 @@ from tieout.operators.frames import literal_frame
 
 LONG = "A paragraph that runs on for long enough to make the curve surge well above its threshold."
 LINKS = "".join(f'<li><a href="/{n}">A rather long link to another page, number {n}</a></li>' for n in range(5))
+DIVE = f"<div><ul>{LINKS}</ul></div>"
 
 CASES = {
     "furniture": (
@@ -31,8 +32,23 @@ CASES = {
         f"<div><h2>Title</h2><p>{LONG}</p><p>Short.</p></div><div>© us</div>",
         f"Title\n\n{LONG}\n\nShort.",
     ),
-    "two surges": (f"<div>{LONG}</div><div>Print</div><div>{LONG}</div>", f"{LONG}\n\n{LONG}"),
-    "tied peaks of a short page": ("<div>abcd</div><div>x</div><div>efgh</div>", "abcd\n\nefgh"),
+    "two surges": (f"<div>{LONG}</div>{DIVE}<div>Print</div>{DIVE}<div>{LONG}</div>", f"{LONG}\n\n{LONG}"),
+    "tied peaks of a short page": (f"<div>abcd</div>{DIVE}<div>x</div>{DIVE}<div>efgh</div>", "abcd\n\nefgh"),
+    "a word between long blocks": (f"<div>{LONG}</div><div>Print</div><div>{LONG}</div>", f"{LONG}\n\nPrint\n\n{LONG}"),
+    "a page of short blocks": ("<div>abcd</div><div>x</div><div>efgh</div>", "abcd\n\nx\n\nefgh"),
+    "a div for every block": (
+        f"<div><h1>Title</h1></div><div><a href=/us>By us</a></div><div>{LONG}</div><div class=ad>Buy</div>"
+        f"<section><div><p>Short.</p></div></section><div>{LONG}</div><div>End.</div>",
+        f"Title\n\n{LONG}\n\nShort.\n\n{LONG}\n\nEnd.",
+    ),
+    "a window over two divs": (
+        f"<div>{LONG}</div>{DIVE}<div>{'a' * 40}</div><div>{'b' * 40}</div>",
+        f"{LONG}\n\n{'a' * 40}\n\n{'b' * 40}",
+    ),
+    "running text outside the article": (
+        "<article><h1>Title</h1></article><div>" + f"<p>{LONG} {LONG}</p>" * 2 + "</div>",
+        f"Title\n\n{LONG} {LONG}\n\n{LONG} {LONG}",
+    ),
     "short article": (f"<div>{LONG}</div><article><p>Yes.</p></article>", "Yes."),
     "the article's own header": (
         f"<header><h1>Site</h1></header><article><header><h1>A <i>title</i></h1>By us</header><p>{LONG}</p>"

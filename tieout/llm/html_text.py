@@ -11,7 +11,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,6 +40,8 @@ _FURNITURE_WORDS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements by which a page marks its main text. The higher the rank, the more closely they do so.
 _CONTENT_RANKS = {"main": 1, "article": 2}
+# What a character outside the marked main text adds to the curve.
+_UNMARKED_WEIGHT = 0.25
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -76,8 +78,10 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
     The curve surges where ``window`` lines hold ``surge`` characters, or at its peak on a page with less than
     that. All stretches that surge are kept, tied ones too, in page order. Menus, headers, footers, sidebars,
-    adverts, notices, forms and reader comments add nothing to the curve, nor does hidden text, or text outside
-    an article that the page marks as such. Of the article's own header, only the headings are kept.
+    adverts, notices, forms and reader comments add nothing to the curve, nor does hidden text, or a copyright line
+    outside the article. Short blocks next to long ones are kept, also in a ``div`` of their own. Where the page
+    marks an article as such, that always surges, and text outside it counts a quarter. Of the article's own header,
+    only the headings are kept.
 
     Character references are decoded, white space in a block becomes one space, and an empty line separates
     blocks. Broken or cut-off markup is read as far as it goes. Null, and a page without text, give the empty text.
@@ -98,25 +102,41 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _main_text(source: str, window: int, surge: int) -> str:
-    lines = list(_strip_markup(source))
+    lines = [line for line in _strip_markup(source) if not line.place.in_form]
+    lines = [line for line in lines if line.place.rank or not line.text.startswith("©")]
     rank = _content_rank(lines, surge)
-    texts, lengths = [], []
-    for line in lines:
-        counts = not line.place.in_form and line.place.rank >= rank
-        gap = window if line.after_gap else 0
-        texts += [""] * gap + [line.text if counts else ""]
-        lengths += [0] * gap + [line.length if counts else 0]
+    # The curve dives at the edges of the marked text, so each region has one of its own.
+    by_marking = groupby(lines, key=lambda line: line.place.rank >= rank)
+    regions = [(marked, _curve(list(region), window)) for marked, region in by_marking]
+    peak = max((height for marked, curve in regions if marked for height, _ in curve), default=0)
 
-    curve = [sum(lengths[first : first + window]) for first in range(len(lengths))]
-    surge = max(1, min(surge, max(curve, default=0)))
     kept = []
-    for _, points in groupby(zip(curve, texts), key=lambda point: point[0] > 0):
-        heights, between_dives = zip(*points)
-        if max(heights) >= surge:
-            kept += filter(None, between_dives)
+    for marked, curve in regions:
+        weight, needed = (1, min(surge, peak)) if marked else (_UNMARKED_WEIGHT, surge)
+        for _, points in groupby(curve, key=lambda point: point[0] > 0):
+            heights, between_dives = zip(*points)
+            if weight * max(heights) >= max(1, needed):
+                kept += filter(None, between_dives)
     return "\n\n".join(kept)
 
 
+def _curve(lines: list[_Line], window: int) -> list[tuple[int, str]]:
+    """Each line's text with the length of the ``window`` that starts there.
+
+    A new part of the layout adds half a window of blank lines, which alone never makes the curve dive. A part that
+    holds nothing but links is blank lines itself.
+    """
+    texts, lengths = [], []
+    starts = [number for number, line in enumerate(lines) if line.after_gap or not number]
+    for first, end in pairwise([*starts, len(lines)]):
+        part = lines[first:end]
+        has_text = any(line.length for line in part)
+        gap = window // 2 if has_text else 0
+        texts += [""] * gap + [line.text if has_text else "" for line in part]
+        lengths += [0] * gap + [line.length for line in part]
+    return [(sum(lengths[first : first + window]), text) for first, text in enumerate(texts)]
+
+
 def _content_rank(lines: list[_Line], surge: int) -> int:
     """The closest marking that holds enough text to surge, or else the loosest that holds any; 0 if none does."""
     lengths = Counter()
