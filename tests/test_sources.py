@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -59,6 +60,15 @@ def test_format_options(spark, tmp_path):
     assert rows_of(ledger) == [("L-01", "007", DAY, None, "NA")]
 
 
+@pytest.mark.parametrize("csv_format", [CsvFormat(), CsvFormat("MM/dd/yyyy", text_ids=True)])
+@pytest.mark.parametrize("feed", FEEDS)
+def test_parsing_stays_in_methods_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys, feed, csv_format):
+    """HotSpot only interprets a method of over 8,000 bytes, however often it runs."""
+    read_csv(spark, f"{write_csv_files(tmp_path, EDGE_CSV)}/{feed}.csv", feed, csv_format).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert sizes and all(0 < size <= 8000 for size in sizes), sizes
+
+
 UNTIDY_LINES = (
     '1,1,,1,Sur\r\n2,1,,1,"a,b"\r\n  \n\n\r\n3,1,,1\n4,1,,1\r\n5,1,,1,Canal 5"\n6,1,,1,\r\n \t\r\n7\n8,1,,1, x '
 )
