@@ -10,9 +10,10 @@ from functools import partial
 import pytest
 
 from tests.portfolios import MessyPortfolio, deliver, write_tables
-from tests.support import assert_meets_spec, assert_same_rows, data_files, rows_of, stopped_while_writing
+from tests.support import assert_meets_spec, assert_same_rows, data_files, plan_of, rows_of, stopped_while_writing
 from tieout import streaming
 from tieout.jobs import JOBS
+from tieout.sinks.batches import BatchLog
 from tieout.sources.schemas import EXTRACT_LINES, LEDGER, LEDGER_CHANGES, ORIGINATION
 from tieout.streaming.booking import unbooked_table
 
@@ -111,3 +112,16 @@ def test_unbooked_loans_are_reported_while_the_stream_runs(spark, tmp_path):
         deliver(tmp_path, ORIGINATION, [(loan, 1, "2025-01-01", 7000, "A") for loan in (1, 2)])
         wait_for_batch(2)
         assert waiting() == [(2, 5000), (2, 7000)]
+
+
+def test_a_batch_of_bookings_is_not_searched_for_its_own_keys(strained_spark, tmp_path, messy_dir, monkeypatch):
+    write, plans = BatchLog.write, {}
+
+    def recording_write(log, batch_id, rows):
+        plans[log.path.rpartition("booking_match/")[2]] = plan_of(rows)
+        return write(log, batch_id, rows)
+
+    monkeypatch.setattr(BatchLog, "write", recording_write)
+    matched = streaming.stream_booking_match(strained_spark, messy_dir, str(tmp_path))
+    assert_meets_spec(matched, "stream_booking_match", messy_dir)
+    assert [table for table in ("pairs", "unbooked/changes") if "LeftSemi" in plans[table]] == []

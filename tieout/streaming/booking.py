@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import quotient
 from tieout.operators.frames import stack
-from tieout.operators.joins import balanced_join, lookup, rows_with_keys
+from tieout.operators.joins import balanced_join, lookup
 from tieout.operators.reconcile import compare_amounts
 from tieout.policy import BOOKING_DAYS, TOLERANCE
 from tieout.sinks.batches import BatchLog
@@ -19,7 +19,7 @@ from tieout.sinks.keyed import KeyedLog, KeyedTable
 from tieout.sources.schemas import LEDGER, LOAN_KEY, ORIGINATION
 from tieout.sources.tables import stream_table
 from tieout.streaming.runner import run_stream
-from tieout.workspace import output_folder, run_together
+from tieout.workspace import output_folder, run_together, stage
 
 _APPROVAL_SCHEMA = "loanid bigint, clienteid bigint, fechadesembolso date, importeaprobado decimal(18,2)"
 _ENTRY_SCHEMA = "loanid bigint, clienteid bigint, fecha date, saldocontable decimal(18,2)"
@@ -84,12 +84,19 @@ def stream_booking_match(
             lambda: approvals.append(batch_id, arrivals.where(F.col("book") == ORIGINATION)),
             lambda: entries.append(batch_id, arrivals.where(F.col("book") == LEDGER)),
         )
+        # Only earlier batches are searched by key. What is found is staged, since the joins read it more than once.
+        earlier_entries, earlier_approvals, waiting_twins = run_together(
+            spark,
+            lambda: stage(entries.read(batch_id, only=new_approvals)),
+            lambda: stage(approvals.read(batch_id, only=new_entries)),
+            lambda: stage(waiting.read(batch_id, only=new_approvals).select(*new_approvals.columns)),
+        )
         formed = stack(
-            booked_pairs(new_approvals, entries.read(batch_id + 1, only=new_approvals), tolerance, booking_days),
-            booked_pairs(approvals.read(batch_id, only=new_entries), new_entries, tolerance, booking_days),
+            booked_pairs(new_approvals, stack(new_entries, earlier_entries), tolerance, booking_days),
+            booked_pairs(earlier_approvals, new_entries, tolerance, booking_days),
         )
         formed = pairs.write(batch_id, formed)
-        with_twins = rows_with_keys(approvals.read(batch_id + 1, only=new_approvals), new_approvals, _DATED_KEY)
+        with_twins = stack(new_approvals, waiting_twins)
         now_booked = waiting.read(batch_id, only=formed)
         waiting.replace(batch_id, unbooked(with_twins, formed, tolerance), cleared=now_booked)
 
