token_counts: count byte-level BPE tokens with tiktoken

Symptom: token_counts took 1,208 CPU seconds per GB on 0.51 GB of documents, 1,125 of them in Python.
Evidence: The encoding stage held 634 of 685 task seconds. The tokenizers library tracks offsets and builds a string per token, and only their number was used.
Fix: Restate a plain byte-level BPE definition for tiktoken, a new dependency of the llm extra, when its merges must give the same cuts. Other definitions, and texts that tiktoken refuses, stay on their own library. The digest cache and its keys are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1167 -> 499 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 78 -> 22 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 15936 -> 2557 s, shuffle 7.31 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 24.44 -> 24.44 GB, longest task 89 -> 15 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 624 -> 306 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -6,19 +6,23 @@ appended to. Two runs that append the same digest store the same count, so a rac
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sized
 from importlib import metadata
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import text_chunks
+from tieout.llm.byte_bpe import tiktoken_arguments
 from tieout.llm.columns import digest, text_or_empty
 from tieout.llm.tables import attach, read_corpus, screen
 from tieout.operators.frames import literal_frame
@@ -90,10 +94,11 @@ def _read_cache(spark: SparkSession, cache: str) -> DataFrame:
 
 
 def _encode(texts: DataFrame, suffix: str, definition: bytes) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast(definition)
+    byte_bpe = tiktoken_arguments(definition) if suffix == ".json" else None
+    shipped = texts.sparkSession.sparkContext.broadcast((definition, byte_bpe))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _load_encoder(suffix, shipped.value)
+        encoder = _load_encoder(suffix, *shipped.value)
         for batch in batches:
             contents, lengths = batch["content"], []
             for chunk in text_chunks(contents, _ENCODED_BYTES_AT_ONCE):
@@ -103,11 +108,28 @@ def _encode(texts: DataFrame, suffix: str, definition: bytes) -> DataFrame:
     return texts.mapInArrow(encode, _CACHE_SCHEMA)
 
 
-def _load_encoder(suffix: str, definition: bytes) -> Callable[[list[str]], list]:
+def _load_encoder(suffix: str, definition: bytes, byte_bpe: dict[str, Any] | None) -> Callable[[list[str]], list]:
     """Encodes on one thread, since Spark already runs a task on every core."""
     if suffix == ".model":
         processor = sentencepiece.SentencePieceProcessor(model_proto=definition)
         return lambda texts: processor.encode(texts, num_threads=1)
+    return _byte_bpe_encoder(definition, byte_bpe) if byte_bpe else _general_encoder(definition)
+
+
+def _byte_bpe_encoder(definition: bytes, byte_bpe: dict[str, Any]) -> Callable[[list[str]], list]:
+    encoding, general_encoder = tiktoken.Encoding(**byte_bpe), functools.cache(_general_encoder)
+
+    def encode(text: str) -> Sized:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # tiktoken gives up on a run of about a million white-space characters.
+            return general_encoder(definition)([text])[0]
+
+    return lambda texts: [encode(text) for text in texts]
+
+
+def _general_encoder(definition: bytes) -> Callable[[list[str]], list]:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
