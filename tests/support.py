@@ -5,12 +5,13 @@ from __future__ import annotations
 import contextlib
 import math
 import re
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tieout.sinks.batches import BatchLog
 from tieout.sources.schemas import SCHEMAS
@@ -66,6 +67,21 @@ def assert_plan_scales(frame: DataFrame) -> None:
     assert not re.search(r"Window .*\n(.* Sort .*\n)?.*Exchange SinglePartition", plan), plan
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.portfolios import MessyPortfolio, deliver, frame, write_tables
-from tests.support import assert_meets_spec, assert_same_rows, data_files, rows_of, stopped_while_writing
+from tests.support import assert_meets_spec, assert_same_rows, data_files, rows_of, rows_read_by, stopped_while_writing
 from tieout import plans, quality, read_table, read_tables
 from tieout.plans.ledger_feed import StoredLedger, StoredReconciliation
 from tieout.plans.risk_history import RiskHistory
@@ -17,8 +17,8 @@ from tieout.sources.schemas import DAILY_LEDGER, DAILY_RISK, LEDGER, LEDGER_CHAN
 RUN_DATES = MessyPortfolio.RUN_DATES
 
 
-def change(change_id, op, loan, balance, changed_on):
-    return change_id, op, loan, 1, None, balance, "Sur", f"{changed_on} 00:00:00", "2025-06-01 00:00:00"
+def change(change_id, op, loan, balance, changed_on, received_on="2025-06-01"):
+    return change_id, op, loan, 1, None, balance, "Sur", f"{changed_on} 00:00:00", f"{received_on} 00:00:00"
 
 
 def test_a_late_older_change_neither_overwrites_nor_revives(spark, tmp_path):
@@ -46,6 +46,53 @@ def test_only_the_touched_keys_are_reconciled_again(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/changes").where("batch > 0 and loanid = 1").isEmpty()
 
 
+def test_more_periods_do_not_mean_more_reads_of_the_books_or_the_feed(spark, tmp_path):
+    session, loans = spark.newSession(), range(5000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    origination = frame(session, ORIGINATION, [(loan, 1, None, 5000, "A") for loan in loans])
+    table = StoredReconciliation(session, f"{tmp_path}/out", origination)
+    table.open(frame(session, LEDGER, [(loan, 1, None, 5000, "Sur") for loan in loans]))
+    days = [f"2025-0{month}-01" for month in (1, 2, 3, 4)]
+    deliver(tmp_path, LEDGER_CHANGES, [change(n, "upsert", n % 5, n, days[n % 4], days[n % 4]) for n in loans])
+
+    # The feed once, the approvals for their hot keys and for the lookup, and the untouched opening rows never.
+    assert 3 * len(loans) <= rows_read_by(session, lambda: table.follow(str(tmp_path))) < 3.1 * len(loans)
+    assert len(list(tmp_path.glob("out/changes/batch=*"))) == 5
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_each_period_stores_only_what_is_newer_than_all_before_it(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    origination = frame(spark, ORIGINATION, [(loan, 1, None, 5000, "A") for loan in (*[None] * 20, 1, 1)])
+    table = StoredReconciliation(spark, str(tmp_path), origination)
+    table.open(frame(spark, LEDGER, [(loan, 1, None, 5, "Sur") for loan in (None, 1, 1)]))
+    table.catch_up(frame(spark, LEDGER_CHANGES, []))
+    table.catch_up(frame(spark, LEDGER_CHANGES, [change(1, "upsert", 1, 10, "2025-01-20", "2025-01-31")]))
+    feed = [
+        *[change(2, "upsert", None, 20, "2025-02-05", "2025-02-28")] * 2,
+        change(3, "upsert", 1, 30, "2025-01-10", "2025-02-28"),
+        change(4, "upsert", None, 40, "2025-02-01", "2025-03-01"),
+        change(5, "upsert", 1, None, "2025-01-20", "2025-03-01"),
+        change(6, "delete", None, None, "2025-04-01", "2025-04-01"),
+        change(7, "upsert", 2, 70, "2025-04-01", "2025-04-01"),
+        change(8, "upsert", 2, 80, "2025-05-01", "2025-05-01"),
+    ]
+    undated_last = F.when(F.col("change_id") != 8, F.col("received_at"))
+    table.catch_up(frame(spark, LEDGER_CHANGES, feed).withColumn("received_at", undated_last))
+
+    stored = spark.read.parquet(f"{tmp_path}/changes").where("batch > 0 and not _cleared")
+    assert_same_rows(
+        rows_of(stored.groupBy("batch", "loanid", "saldocontable", "_merge").count()),
+        [
+            (1, 1, 10, "both", 2),
+            (2, None, 20, "both", 20),
+            (3, 1, 0, "both", 2),
+            (4, None, 0, "left_only", 20),
+            (4, 2, 70, "right_only", 1),
+        ],
+    )
+
+
 def test_batches_in_any_order_and_repeated(bucketing_spark, tmp_path, messy_dir):
     spark = bucketing_spark
     origination, ledger, feed = read_tables(spark, messy_dir, ORIGINATION, LEDGER, LEDGER_CHANGES)

incremental_reconciliation: look changes up once for all periods

Symptom: incremental_reconciliation read 26.4 million rows, in 62 Parquet scans and 112 stages, for 2.7 million input rows.
Evidence: Each monthly batch scanned the whole feed and all approvals again. Each large one also counted hot keys over all approvals and over the whole stored table, opening rows included.
Fix: Find every period's new changes, their approvals and their hot keys once per catch-up, and stage them by period. Each period is still reconciled and stored as its own batch; one without new changes no longer leaves an empty batch. ledger_upsert shares this path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 809 -> 878 s, shuffle 2.50 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.84 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 3032 -> 2472 s, shuffle 21.76 -> 19.67 GB, spill 0.00 -> 0.00 GB, read 36.10 -> 18.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 829 -> 882 s, shuffle 2.60 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.00 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import equi_join, rows_with_keys
@@ -40,10 +40,19 @@ def unseen_changes(changes: DataFrame, seen: DataFrame) -> DataFrame:
     return changes.distinct().join(rows_with_keys(same_days, changes, ["change_id"]), "change_id", "anti")
 
 
-def unapplied_changes(changes: DataFrame, applied_to: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The winning change of each key, unless the changes ``applied_to`` those keys have it or a later one."""
-    winners = stage(latest_changes(changes))
-    applied = applied_to(winners).where(F.isnotnull("change_id"))
+def unapplied_changes(changes: DataFrame, applied_to: Callable[..., DataFrame], batch: str | None = None) -> DataFrame:
+    """The winning change of each key, unless the changes ``applied_to`` those keys have it or a later one.
+
+    ``applied_to`` takes the keys and a condition ``where``. If the column ``batch`` orders the changes into batches,
+    each has its own winners, and those of earlier batches count as applied.
+    """
+    winners = stage(latest_changes(changes, [*LOAN_KEY, batch] if batch else LOAN_KEY))
+    applied = applied_to(winners, where=F.isnotnull("change_id"))
     known = applied.groupBy(*LOAN_KEY).agg(F.max(change_position()).alias("_applied"))
     is_news = F.isnull("_applied") | (change_position() > F.col("_applied"))
-    return equi_join(winners, known, LOAN_KEY, "left").where(is_news).drop("_applied")
+    news = equi_join(winners, known, LOAN_KEY, "left").where(is_news)
+    if batch:
+        # A key has one row per batch at most, however busy it is.
+        earlier = Window.partitionBy(*LOAN_KEY).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+        news = news.withColumn("_applied", F.max(change_position()).over(earlier)).where(is_news)
+    return news.drop("_applied")

@@ -13,6 +13,7 @@ import functools
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from types import EllipsisType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -61,13 +62,20 @@ def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, wanted.select(*keys).distinct(), keys, "semi")
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None | EllipsisType = ...,
+) -> DataFrame:
     """``equi_join`` for sides that may both have hot keys; ``how`` is inner, left, right or full.
 
-    The keys of both sides are read beforehand, which should be cheap.
+    The keys of both sides are read beforehand, which should be cheap, unless ``counts`` has their ``hot_keys``.
     """
     broadcastable = {"inner": (left, right), "left": (right,), "right": (left,), "full": ()}[how]
-    counts = None if any(map(fits_broadcast, broadcastable)) else hot_keys(keys, left, right)
+    if counts is ...:
+        counts = None if any(map(fits_broadcast, broadcastable)) else hot_keys(keys, left, right)
     return sliced_join(left, right, keys, how, counts)
 
 

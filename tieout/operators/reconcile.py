@@ -80,12 +80,13 @@ def reconcile(
     amounts: tuple[str, str] = ("importeaprobado", "saldocontable"),
     suffixes: tuple[str, str] = ("_orig", "_cont"),
     match_nulls: bool = True,
+    join: Join = balanced_join,
 ) -> DataFrame:
     """Reconcile two books, by default origination against the ledger.
 
     ``amounts`` names the compared columns after pairing, so with their suffixes if the books share a name.
     """
-    return compare_amounts(pair_books(left, right, keys, suffixes, match_nulls), tolerance, amounts)
+    return compare_amounts(pair_books(left, right, keys, suffixes, match_nulls, join), tolerance, amounts)
 
 
 def attach_risk(

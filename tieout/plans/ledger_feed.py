@@ -8,20 +8,25 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.calendar import distinct_dates
 from tieout.operators.changes import is_delete, unapplied_changes
+from tieout.operators.joins import balanced_join, hot_keys
 from tieout.operators.reconcile import reconcile
 from tieout.policy import TOLERANCE
+from tieout.sinks.files import write_partitioned
 from tieout.sinks.keyed import KeyedLog, KeyedTable
 from tieout.sources.incremental import new_deliveries
 from tieout.sources.schemas import LEDGER, LEDGER_CHANGES, LOAN_KEY, ORIGINATION
 from tieout.sources.tables import read_table, read_tables
-from tieout.workspace import output_folder, scratch_scope, stage
+from tieout.workspace import output_folder, scratch_folder, scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +34,7 @@ Period = Literal["day", "week", "month", "quarter"]
 
 _STAMP = ("change_id", "changed_at", "received_at")
 _STAMP_SCHEMA = "change_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz"
+_PERIOD = "_period"
 
 
 class ChangeFedTable(ABC):
@@ -46,8 +52,8 @@ class ChangeFedTable(ABC):
         """The table's rows before any change."""
 
     @abstractmethod
-    def _apply(self, batch_id: int, changes: DataFrame) -> None:
-        """Replace the rows of the changed keys, given one change for each."""
+    def _apply(self, changes: DataFrame, starts: Sequence[date]) -> None:
+        """Replace the rows of the changed keys period by period, given one change per key and period."""
 
     def open(self, ledger: DataFrame) -> None:
         """Store the opening rows, unless the table exists already."""
@@ -55,19 +61,24 @@ class ChangeFedTable(ABC):
             with scratch_scope(self.spark):
                 self._table.replace(0, self._opening_rows(ledger))
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply one batch of changes, whole or not at all."""
+    def merge(self, changes: DataFrame, period_start: Column | None = None) -> None:
+        """Apply the changes as one batch, or as one per date of ``period_start`` in turn; each whole or not at all.
+
+        The changes and the stored tables are read once for all batches, and each batch then reads only its own part.
+        """
         with scratch_scope(self.spark):
-            self._apply(self._table.next_batch_id(), unapplied_changes(changes, self._table.read_versions))
+            if period_start is None:
+                news = unapplied_changes(changes, self._table.read_versions).withColumn(_PERIOD, F.current_date())
+            else:
+                dated = changes.withColumn(_PERIOD, period_start).dropna(subset=_PERIOD)
+                news = unapplied_changes(dated, self._table.read_versions, _PERIOD)
+            news = _stage_by_period(news)
+            if starts := distinct_dates(news, column=_PERIOD):
+                self._apply(news, starts)
 
     def catch_up(self, feed: DataFrame, period: Period = "month") -> None:
         """Merge all of ``feed`` in order of receipt, one batch per calendar period."""
-        received_in = F.to_date("received_at") if period == "day" else F.trunc("received_at", period)
-        starts = distinct_dates(feed, column=received_in)
-        for start, end in zip(starts, [*starts[1:], None]):
-            batch = feed.where(F.col("received_at") >= start)
-            self.merge(batch.where(F.col("received_at") < end) if end else batch)
-            logger.info("Merged the changes received in the %s of %s", period, start)
+        self.merge(feed, F.to_date("received_at") if period == "day" else F.trunc("received_at", period))
 
     def follow(self, data_dir: str, period: Period = "month") -> None:
         """Catch up with the feed's files that are new to this table, however old the changes in them are."""
@@ -77,6 +88,17 @@ class ChangeFedTable(ABC):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _write_batches(
+        self, changes: DataFrame, starts: Sequence[date], new_rows: Callable[[Column], DataFrame]
+    ) -> None:
+        """Store one batch per period. ``new_rows`` gets the condition that selects the period."""
+        for start in starts:
+            in_period = F.col(_PERIOD) == start
+            with scratch_scope(self.spark):
+                deletes = changes.where(in_period & is_delete())
+                self._table.replace(self._table.next_batch_id(), new_rows(in_period), cleared=deletes)
+            logger.info("Merged the batch of changes of %s", start)
+
 
 class StoredLedger(ChangeFedTable):
     """The ledger itself. ``change_id`` is null on rows that no change has touched."""
@@ -86,8 +108,8 @@ class StoredLedger(ChangeFedTable):
     def _opening_rows(self, ledger: DataFrame) -> DataFrame:
         return ledger
 
-    def _apply(self, batch_id: int, changes: DataFrame) -> None:
-        self._table.replace(batch_id, changes.where(~is_delete()), cleared=changes.where(is_delete()))
+    def _apply(self, changes: DataFrame, starts: Sequence[date]) -> None:
+        self._write_batches(changes, starts, lambda in_period: changes.where(in_period & ~is_delete()))
 
 
 class StoredReconciliation(ChangeFedTable):
@@ -107,11 +129,23 @@ class StoredReconciliation(ChangeFedTable):
     def _opening_rows(self, ledger: DataFrame) -> DataFrame:
         return reconcile(self._approvals.append(0, self.origination), ledger, self.tolerance)
 
-    def _apply(self, batch_id: int, changes: DataFrame) -> None:
-        changes = stage(changes)
+    def _apply(self, changes: DataFrame, starts: Sequence[date]) -> None:
         approvals = stage(self._approvals.read(only=changes))
-        rows = reconcile(approvals, changes.where(~is_delete()), self.tolerance)
-        self._table.replace(batch_id, rows, cleared=changes.where(is_delete()))
+        counts = hot_keys(LOAN_KEY, approvals, changes)
+        if starts[1:]:
+            periods = changes.select(*LOAN_KEY, _PERIOD)
+            approvals = _stage_by_period(balanced_join(approvals, periods, LOAN_KEY, counts=counts))
+        else:
+            approvals = approvals.withColumn(_PERIOD, F.lit(starts[0]))
+        if counts is not None:
+            # Within a batch, a key has all its approvals but a single change.
+            counts = counts.withColumn("_rows", F.array(F.col("_rows")[0], F.lit(1.0)))
+
+        def reconciled(in_period: Column) -> DataFrame:
+            books = approvals.where(in_period), changes.where(in_period & ~is_delete())
+            return reconcile(*books, self.tolerance, join=partial(balanced_join, counts=counts))
+
+        self._write_batches(changes, starts, reconciled)
 
 
 def ledger_upsert(
@@ -138,3 +172,7 @@ def incremental_reconciliation(
     table.open(ledger)
     table.follow(data_dir, period)
     return table.read().drop(*_STAMP)
+
+
+def _stage_by_period(rows: DataFrame) -> DataFrame:
+    return write_partitioned(rows, scratch_folder(rows.sparkSession), _PERIOD, keep_others=False)

@@ -122,10 +122,13 @@ class KeyedLog:
     def _combine(self, parts: Sequence[tuple[_BucketedLog, int]], only: DataFrame | None) -> DataFrame:
         return self._stored(parts, only).drop(BATCH)
 
-    def _stored(self, parts: Sequence[tuple[_BucketedLog, int]], only: DataFrame | None) -> DataFrame:
+    def _stored(
+        self, parts: Sequence[tuple[_BucketedLog, int]], only: DataFrame | None, where: Column | None = None
+    ) -> DataFrame:
         def scan(hashes: Sequence[int] | None) -> DataFrame:
             logs = (self._merges, self._changes)
-            return stack(*(log.read_batches([i for owner, i in parts if owner is log], hashes) for log in logs))
+            rows = stack(*(log.read_batches([i for owner, i in parts if owner is log], hashes) for log in logs))
+            return rows if where is None else rows.where(where)
 
         rows = scan(None)
         if only is None:
@@ -156,9 +159,12 @@ class KeyedTable(KeyedLog):
     def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
         return super().read(before, only).where(~F.col(_CLEARED)).drop(_CLEARED)
 
-    def read_versions(self, only: DataFrame, before: float = math.inf) -> DataFrame:
-        """All that is stored for some keys: current rows, the rows given as ``cleared``, and some replaced rows."""
-        return self._stored(self._live_parts(before), only).drop(BATCH, _CLEARED)
+    def read_versions(self, only: DataFrame, before: float = math.inf, where: Column | None = None) -> DataFrame:
+        """All that is stored for some keys: current rows, the rows given as ``cleared``, and some replaced rows.
+
+        Unlike a filter on the result, ``where`` also narrows what is read in search of hot keys.
+        """
+        return self._stored(self._live_parts(before), only, where).drop(BATCH, _CLEARED)
 
     def _combine(self, parts: Sequence[tuple[_BucketedLog, int]], only: DataFrame | None) -> DataFrame:
         rows = self._stored(parts, only)
