@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, rows_read_by
 from tieout import enrich, reconcile, stage
 from tieout.operators import joins
 from tieout.operators.frames import literal_frame
@@ -117,6 +117,44 @@ def test_hot_loans_are_spread_at_the_default_task_size(spark, monkeypatch, key,
         assert max(loads) <= 2 * sum(loads) / 8
 
 
+def books(spark, approvals, entries, ratings):
+    def book(keys, schema, *columns):
+        return stage(literal_frame(spark, keys, schema).selectExpr("*", *columns))
+
+    return (
+        book(approvals, "loanid int, clienteid int", "2.00 AS importeaprobado"),
+        book(entries, "loanid int, clienteid int", "1.00 AS saldocontable"),
+        book(zip(ratings), "loanid int", "0.1d AS pd", "0.1d AS lgd"),
+    )
+
+
+@pytest.mark.parametrize("sampled", [False, True])
+def test_keys_are_counted_once_for_both_joins(spark, monkeypatch, sampled):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "20000")
+    if sampled:
+        monkeypatch.setattr(joins, "_COUNTED_DIRECTLY_BYTES", 0)
+    feeds = books(session, [(1, 1)] * 200, [(1, 1)] * 200, [1])
+    assert rows_read_by(session, lambda: enrich(*feeds)) == (2 if sampled else 1) * 401
+
+
+def test_missing_loan_ids_of_different_customers_are_not_sliced(strained_spark):
+    keys = [(None, customer) for customer in range(10)]
+    assert "_cell" not in plan_of(enrich(*books(strained_spark, keys, keys, [None])))
+
+
+@pytest.mark.parametrize("match_nulls", [True, False])
+def test_null_repeated_and_unpaired_keys_survive_the_slicing_of_both_joins(spark, strained_spark, match_nulls):
+    approvals = [*[(1, 1)] * 20, (1, 2), (2, None), (None, 1), (None, None), (3, 1), *((4, n) for n in range(15))]
+    entries = [(1, 1), (1, 3), *[(2, None)] * 20, (None, 1), (None, 2), *[(5, 1)] * 20]
+    ratings = [1, 1, 4, *[3, 6, None] * 20]
+    plain, sliced = (
+        enrich(*books(session, approvals, entries, ratings), match_nulls=match_nulls)
+        for session in (spark, strained_spark)
+    )
+    assert_same_rows(rows_of(sliced), rows_of(plain))
+
+
 def test_losing_shuffle_files_half_way_neither_drops_nor_doubles_rows(strained_spark):
     def in_random_order(batches):
         return (batch.sample(frac=1) for batch in batches)

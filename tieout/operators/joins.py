reconciliation_run: count hot keys once for both joins

Symptom: reconciliation_run read 22.4 million rows and shuffled 232 MB for 3.2 million input rows.
Evidence: Once a loan looked hot, both books were scanned and counted again by loan and customer: 2.2 million rows, 23 MB. Missing loan ids of different customers were enough to trigger that, and to salt every row.
Fix: enrich counts by loan and customer once and rolls that up to the rows each loan really yields. With match_nulls off, risk rows without a loan id no longer count as partners.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1379 -> 1580 s, shuffle 2.21 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.88 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7416 -> 5626 s, shuffle 13.36 -> 13.29 GB, spill 0.00 -> 0.00 GB, read 31.56 -> 29.63 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1769 -> 1651 s, shuffle 2.21 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.88 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -79,25 +79,29 @@ def balanced_join(
     return sliced_join(left, right, keys, how, counts)
 
 
-def hot_keys(keys: Sequence[str], *sides: DataFrame) -> DataFrame | None:
+def hot_keys(keys: Sequence[str], *sides: DataFrame, paired_by: Sequence[str] = ()) -> DataFrame | None:
     """The keys whose numbers of ``_rows`` on the sides multiply to more than a task should handle; None if none do.
 
     Such a key has at least the n-th root of that on one of the n sides. So for large inputs a sample tells which
     keys are worth counting, and the others are never shuffled.
+
+    With ``paired_by``, one count serves two joins of three sides: the first two on those columns and the keys, and
+    their result with the third on the keys alone. ``_first_join`` tells in which of the two a key is hot.
     """
     spark = sides[0].sparkSession
     limit = rows_per_task(spark)
-    tagged = stack(*(side.select(*keys, F.lit(number).alias("_side")) for number, side in enumerate(sides)))
+    keyed = (side.select(*keys, *(paired_by if number < 2 else ())) for number, side in enumerate(sides))
+    tagged = stack(*(side.withColumn("_side", F.lit(number)) for number, side in enumerate(keyed)))
     fraction = _EXPECTED_HITS / limit ** (1 / len(sides))
-    if fraction < 1 and estimated_bytes(tagged) > _COUNTED_DIRECTLY_BYTES:
+    if fraction < 1 and estimated_bytes(tagged.drop(*paired_by)) > _COUNTED_DIRECTLY_BYTES:
         hits = tagged.sample(fraction=fraction, seed=0).groupBy(*keys).count()
         suspects = _fixed(hits.where(F.col("count") >= _SUSPECT_HITS).select(*keys))
         if suspects is None:
             return None
         tagged = equi_join(tagged, suspects, keys, "semi")
-    counts = [F.count_if(F.col("_side") == number).cast("double") for number in range(len(sides))]
-    product = functools.reduce(operator.mul, (F.greatest(F.col("_rows")[n], F.lit(1)) for n in range(len(sides))))
-    return _fixed(tagged.groupBy(*keys).agg(F.array(*counts).alias("_rows")).where(product > limit))
+    if paired_by:
+        return _fixed(_count_for_two_joins(tagged, keys, paired_by).where(_joined_rows(2) > limit))
+    return _fixed(_count_by_side(tagged, keys, len(sides)).where(_joined_rows(len(sides)) > limit))
 
 
 def sliced_join(
@@ -162,6 +166,24 @@ class _HotKeys:
         )
 
 
+def _count_by_side(tagged: DataFrame, keys: Sequence[str], num_sides: int) -> DataFrame:
+    counts = [F.count_if(F.col("_side") == number).cast("double") for number in range(num_sides)]
+    return tagged.groupBy(*keys).agg(F.array(*counts).alias("_rows"))
+
+
+def _count_for_two_joins(tagged: DataFrame, keys: Sequence[str], paired_by: Sequence[str]) -> DataFrame:
+    """The second join's counts are rolled up from the first's, whose shuffle Spark reuses."""
+    first = _count_by_side(tagged.where(F.col("_side") < 2), [*keys, *paired_by], 2)
+    inputs = stack(first.select(*keys, _joined_rows(2).alias("_pairs")), tagged.where(F.col("_side") == 2))
+    second = inputs.groupBy(*keys).agg(F.array(F.sum("_pairs"), F.count("_side")).alias("_rows"))
+    return stack(first.withColumn("_first_join", F.lit(True)), second.withColumn("_first_join", F.lit(False)))
+
+
+def _joined_rows(num_sides: int) -> Column:
+    """How many rows a key with these ``_rows`` yields in a full outer join."""
+    return functools.reduce(operator.mul, (F.greatest(F.col("_rows")[n], F.lit(1)) for n in range(num_sides)))
+
+
 def _fixed(keys: DataFrame) -> DataFrame | None:
     """A list of keys computed once, so that both sides and any repeated task go by the same; None if it is empty."""
     found = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()

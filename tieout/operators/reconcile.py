@@ -128,14 +128,15 @@ def enrich(
     Rows pair only if they also agree on the ``within`` columns, such as the run date of daily extracts.
     """
     loan = ["loanid", *within]
-    # Loans are counted once for both joins. Unless one is hot, no key of the first join can be.
-    hot_loans = hot_keys(loan, origination, ledger, risk)
+    # Keys are counted once for both joins. Risk rows that can match nothing must not count as partners.
+    ratings = risk if match_nulls else risk.dropna(subset=loan)
+    hot = hot_keys(loan, origination, ledger, ratings, paired_by=["clienteid"])
     first_join = second_join = equi_join
-    if hot_loans is not None:
-        approvals, entries, ratings = (F.col("_rows")[side] for side in range(3))
-        most_pairs = F.greatest(approvals * entries, approvals, entries)
-        origination, ledger, first_join = with_salt(origination), with_salt(ledger), balanced_join
-        second_join = partial(sliced_join, counts=hot_loans.withColumn("_rows", F.array(most_pairs, ratings)))
+    if hot is not None:
+        hot_pairs, hot_loans = hot.where("_first_join"), hot.where("not _first_join")
+        origination, ledger = with_salt(origination), with_salt(ledger)
+        first_join = partial(balanced_join, counts=None if hot_pairs.isEmpty() else hot_pairs)
+        second_join = partial(sliced_join, counts=hot_loans)
     paired = pair_books(origination, ledger, [*LOAN_KEY, *within], match_nulls=match_nulls, join=first_join)
     rated = attach_risk(paired, risk, keys=loan, match_nulls=match_nulls, join=second_join)
     # The differences are worked out last, so that they do not travel through the shuffle of the second join.
